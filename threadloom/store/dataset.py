@@ -222,6 +222,9 @@ class Change(Snapshot):
         self.tables[name] = Table(table.columns, table.profile, part.folders, part.n_rows, clustered)
         return Written(self.dataset, part)
 
+    def empty(self, name: str) -> None:
+        self.tables[name] = replace(self.table(name), folders=[], n_rows=0)
+
     def commit(self) -> None:
         """Show everything done so far to readers, at once. Without news, nothing is written."""
         content = self._as_json()
