@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -14,6 +13,7 @@ from threadloom import (
     ArchiveTable,
     Dataset,
     Field,
+    LineTable,
     Profile,
     build_dataset,
     build_study_dataset,
@@ -98,7 +98,7 @@ def test_refused_and_failed_loads_leave_a_dataset_as_it_was(dataset, release):
     load_dumps(dataset, release / "vol2", "comments", "thin")
     with pytest.raises(ProfileMismatch):
         load_dumps(dataset, release / "vol2", "comments", "full")
-    failing = Profile("failing", "submissions", [Field("id", expression=lambda _: F.raise_error("no"))])
+    failing = Profile("failing", "submissions", [Field("id", expression="string(raise_error(file))")])
     with pytest.raises(PySparkException):
         load_dumps(dataset, release / "vol1", "submissions", failing)
     assert dataset.version() == 1
@@ -106,7 +106,8 @@ def test_refused_and_failed_loads_leave_a_dataset_as_it_was(dataset, release):
 
 
 def test_shards_add_up_to_the_whole_list(dataset, release):
-    loads = [load_communities(dataset, release, NAMES[:3], "comments", part=f"{n}::2") for n in (0, 1)]
+    names = [*NAMES[:3], NAMES[0]]
+    loads = [load_communities(dataset, release, names, "comments", part=f"{n}::2") for n in (0, 1)]
     assert [load.n_rows for load in loads] == [6, 3]
     assert column(dataset.read("comments"), "subreddit") == sorted(NAMES[:3] * 3)
     assert dataset.read("history").count() == 2
@@ -134,7 +135,8 @@ def test_a_stopped_load_resumes_without_rereading_committed_files(spark, dataset
         load_in_batches(dataset, release, batch_size=3, before_commit=stop_at_third)
     assert seen == [("comments", 9), ("comments", 6), ("submissions", 6)]
     assert dataset.read("submissions").count() == 0
-    assert len(dataset.unused_folders()) == 2
+    # Rows and ledger entries of both submission batches were written, but are not part of it.
+    assert len(dataset.unused_folders()) == 4
 
     for path in (release / "vol2").iterdir():
         path.write_bytes(b"would be reported as damaged if it were read again")
@@ -149,11 +151,20 @@ def test_a_stopped_load_resumes_without_rereading_committed_files(spark, dataset
     assert dataset.version() == version
 
 
-def test_archive_tables_load_in_batches_too(spark, dataset):
-    payloads = [(f"{name}_comments.zst", pack(b'{"id":"%s"}' % name.encode())) for name in "abc"]
-    archives = ArchiveTable(frame(spark, "file string, payload binary", payloads))
-    assert [batch.n_rows for batch in load_in_batches(dataset, archives, 2).batches] == [2, 1]
-    assert column(dataset.read("comments"), "id") == ["a", "b", "c"]
+@pytest.mark.parametrize("batch_size, sizes", [(1, [1, 1, 1, 1, 0]), (3, [3, 1])])
+@pytest.mark.parametrize("form", [ArchiveTable, LineTable])
+def test_tables_of_dumps_load_in_batches_too(spark, dataset, form, batch_size, sizes):
+    texts = {f"{name}_comments.zst": json.dumps({"id": name}) for name in "abcd"}
+    files = [*texts, "empty_comments.zst"]
+    if form is ArchiveTable:
+        payloads = [(file, 0, pack(texts.get(file, "").encode())) for file in files]
+        dumps = ArchiveTable(frame(spark, "dump_archives", payloads))
+    else:
+        lines = frame(spark, "dump_lines", [(file, 0, text) for file, text in texts.items()])
+        dumps = LineTable(lines, frame(spark, "dump_files", [(file, 1, 0) for file in files]))
+    assert [batch.n_rows for batch in load_in_batches(dataset, dumps, batch_size).batches] == sizes
+    assert column(dataset.read("comments"), "id") == list("abcd")
+    assert column(dataset.read("loaded_files"), "file") == files
 
 
 def test_only_a_finished_build_is_published(dataset, release):

@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, connect, rows_of
 from tests.conftest import session_settings
 from tests.samples import frame, read_rows
 from threadloom.operators import audiences, lookups, queries, sketches
-from threadloom.operators.ranking import cut_into_bands, running_totals, top_per_group
+from threadloom.operators.ranking import running_totals, top_per_group
 from threadloom.operators.skew import find_hot_keys, lookup_join
 from threadloom.operators.vocabulary import keyword_trends
 from threadloom.sources.tables import read_comments
@@ -81,14 +81,15 @@ def test_salting_spreads_even_identical_rows(spark, as_if_large):
 def test_running_totals_span_bands_and_null_groups(spark, as_if_large):
     rng = random.Random(1)
     rows = [(rng.choice(["hot", "hot", "a", None]), n, rng.randrange(9)) for n in range(400)]
-    banded = cut_into_bands(frame(spark, "g string, n int, x int", rows), ["g", "n"])
-    assert banded.where("g = 'hot'").select("band").distinct().count() > 1
+    table = frame(spark, "g string, n int, x int", rows)
     expected = []
     for group in ("hot", "a", None):
         own = [row for row in rows if row[0] == group]
         sums = list(accumulate(row[2] for row in own))
         expected += [(*row, so_far, sums[-1]) for row, so_far in zip(own, sums)]
-    summed = running_totals(banded, ["g"], ["n"], {"sum": F.col("x")})
+    summed = running_totals(table, ["g"], ["n"], {"sum": F.col("x")})
+    places = rows_of(summed.select("g", "sum", F.spark_partition_id()))
+    assert len({task for group, _, task in places if group == "hot"}) > 1
     assert_same_rows(summed.select("g", "n", "x", "sum", "sum_total"), expected)
 
 
@@ -145,12 +146,10 @@ def test_estimates_hold_where_the_summaries_overflow(spark):
     comments = spark.range(300_000).selectExpr(
         "IF(id % 3 = 0, 'hot', string(id % 7)) AS subreddit",
         "0L AS created_utc",
-        "IF(id % 2 = 0, repeat('x', int(log(1.3, id + 1)) - 40), hex(id)) AS author",
+        """CASE WHEN id % 2 = 0 THEN repeat('x', int(log(1.3, id + 1)) - 20)
+                WHEN id % 10 = 1 THEN string(int(sqrt(id / 10))) ELSE 'u' || id END AS author""",
         "bigint(pow(pmod(hash(id), 1000), 1.5)) AS score",
     )
-    comments = comments.withColumn(
-        "author", F.expr("IF(id % 10 = 1, string(int(sqrt(id / 10))), author)")
-    )
     rows = comments.toArrow().to_pylist()
     counts, scores = Counter(row["author"] for row in rows), defaultdict(list)
     for row in sorted(rows, key=lambda row: row["score"]):

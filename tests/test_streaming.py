@@ -1,5 +1,7 @@
 """Streams under late rows, redelivery, restarts and crashes."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -59,6 +61,8 @@ def test_a_crash_counts_nothing_twice(spark, dataset, tmp_path, monkeypatch, aft
     inbox.deliver(comment("2", 9, link_id=None))
     run()
     assert_same_rows(counts.DAILY_ACTIVITY.read(dataset).drop("day"), [("c", 5, 2, 2)])
+    query_id = json.loads((tmp_path / "progress" / "metadata").read_text())["id"]
+    assert dataset.snapshot().marks == {f"last batch of stream {query_id}": 2}
 
 
 def test_a_late_comment_joins_two_stored_sessions(spark, dataset, tmp_path, monkeypatch):

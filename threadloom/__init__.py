@@ -4,7 +4,7 @@ from threadloom.ingest.building import build_dataset, build_study_dataset
 from threadloom.ingest.loading import load_communities, load_dumps, load_in_batches, load_raw
 from threadloom.ingest.releases import upsert_release
 from threadloom.profiles import Field, Profile
-from threadloom.runtime import build_session
+from threadloom.runtime import build_session, release_scratch
 from threadloom.sources.dumps import ArchiveTable, DumpFiles, LineTable
 from threadloom.store.dataset import Dataset
 from threadloom.store.layout import optimize_layout
@@ -28,6 +28,7 @@ __all__ = [
     "load_raw",
     "open_forum",
     "optimize_layout",
+    "release_scratch",
     "run_sql",
     "upsert_release",
 ]

@@ -18,7 +18,7 @@ from threadloom.ingest import building, loading, releases, reports
 from threadloom.plans.batches import DEFAULT_BATCH_SIZE
 from threadloom.plans.selection import EVERY_COMMUNITY
 from threadloom.profiles import PROFILE_NAMES
-from threadloom.runtime import Saved, build_session
+from threadloom.runtime import Saved, build_session, release_scratch
 from threadloom.sources.dumps import DumpFiles
 from threadloom.store.dataset import Dataset
 from threadloom.store.layout import optimize_layout
@@ -181,11 +181,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("threadloom").setLevel(logging.INFO)
+    borrowed = SparkSession.getActiveSession()
     try:
-        return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
+        return options.run(borrowed or build_session(), options) or 0
     except Refused as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 2
+    finally:
+        if not borrowed:
+            release_scratch()
 
 
 def _names(options: Options) -> str:

@@ -38,14 +38,17 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Make ``path`` appear whole or not at all. An existing file is never replaced."""
-        draft = f"{path}.{uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft), False)
+    def create(self, path: str, content: bytes) -> None:
+        stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_at_once(self, path: str, content: bytes) -> None:
+        """Make ``path`` appear whole or not at all. An existing file is never replaced."""
+        draft = f"{path}.{uuid4().hex}.draft"
+        self.create(draft, content)
         self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:

@@ -13,34 +13,37 @@ from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
 
+_DAY = f"try_cast(floor({{}} / {DAY_SECONDS}) AS int)"
+_DATE = f"date_from_unix_date({_DAY})"
+
 
 def day_number(seconds: str = "created_utc") -> Column:
     """Days since 1970-01-01; null for times that no date can hold."""
-    return F.floor(F.col(seconds) / DAY_SECONDS).try_cast("int")
+    return F.expr(_DAY.format(seconds))
 
 
 def utc_date(seconds: str = "created_utc") -> Column:
-    return F.date_from_unix_date(day_number(seconds))
+    return F.expr(_DATE.format(seconds))
 
 
 def utc_year(seconds: str = "created_utc") -> Column:
     """The year as a number. Group by this, and apply ``year_label`` to the groups."""
-    return F.year(utc_date(seconds))
+    return F.expr(f"year({_DATE.format(seconds)})")
 
 
 def utc_month(seconds: str = "created_utc") -> Column:
     """The first day of the month. Group by this, and apply ``month_label`` to the groups."""
-    return F.trunc(utc_date(seconds), "month")
+    return F.expr(f"trunc({_DATE.format(seconds)}, 'month')")
 
 
-def year_label(year: Column | str) -> Column:
+def year_label(year: str) -> Column:
     """A year number as ``YYYY``."""
-    return F.when(F.isnotnull(year), F.format_string("%04d", year))
+    return F.expr(f"IF({year} BETWEEN 0 AND 999, lpad({year}, 4, '0'), string({year}))")
 
 
 def month_label(day: str) -> Column:
     """The month of a date as ``YYYY-MM``."""
-    return F.regexp_replace(F.col(day).cast("string"), r"-\d\d$", "")
+    return F.expr(f"left(string({day}), length(string({day})) - 3)")
 
 
 def month_bounds(year: int, month: int, zone: str = "UTC") -> tuple[int, int]:

@@ -1,4 +1,9 @@
-"""Strict parsing of JSON lines, and conversion of loosely typed values."""
+"""Strict parsing of JSON lines.
+
+Spark's parser stops at the first closing brace, and would take two glued records for one. So a
+line is parsed as the first element of an array whose second element is a seal. The parser finds
+the seal in second place only if nothing but white space surrounds the object.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +12,17 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
 
 # A key that no line can hold, because it is drawn anew in every run.
 _SEAL = f"k{uuid4().hex[:16]}"
 
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'broken')"""
+
+_RECORD = f"""IF(
+    parsed.broken IS NULL AND size(parsed.{_SEAL}) = 2 AND get(parsed.{_SEAL}, 1).{_SEAL} IS NOT NULL,
+    get(parsed.{_SEAL}, 0), NULL)"""
+
 # A parsed struct takes the last value of a repeated key, but a parsed map keeps them all.
 _LAST_OF_EACH_KEY = """
     IF(size(array_distinct(map_keys(record))) = size(record), record, map_from_entries(filter(
@@ -25,76 +30,51 @@ _LAST_OF_EACH_KEY = """
         (entry, i) -> NOT array_contains(slice(map_keys(record), i + 2, size(record)), entry.key)
     )))"""
 
-_WHOLE = r"^-?[0-9]+(\.0+)?\z"
-_SCIENTIFIC = r"^-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+\z"
 
+def with_object(lines: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """Add ``record``: some top-level keys of ``line``, or null unless it is exactly one object.
+
+    ``keys`` gives each key's type: ``string``, or ``variant`` to keep its JSON type and all digits.
+    """
+
+    def struct(types: Mapping[str, str]) -> str:
+        return "struct<" + "".join(f"`{key}` {types[key]}, " for key in types) + f"{_SEAL} boolean>"
+
+    parsed = _once(lines, "parsed", _parse(struct(keys)))
+    if "variant" in keys.values():
+        # A variant cannot hold an object with a repeated key. That is no reason to lose a record,
+        # so the few lines that failed are read again as plain text.
+        as_text = _parse(struct(dict.fromkeys(keys, "string")))
+        retried = f"CAST({as_text} AS struct<{_wrapper(struct(keys))}>)"
+        parsed = _once(parsed, "parsed", f"IF(parsed.broken IS NULL, parsed, {retried})")
+    return parsed.withColumn("record", F.expr(_RECORD)).drop("parsed")
 
-def with_object(lines: DataFrame, keys: Mapping[str, T.DataType] | None) -> DataFrame:
-    """Add ``record``: the parsed ``line``, or null unless it is exactly one JSON object.
 
-    ``record`` is a struct of the given top-level keys, or without ``keys`` a map of all of them.
+def with_all_keys(lines: DataFrame) -> DataFrame:
+    """Like ``with_object``, but ``record`` maps every top-level key to a variant.
 
-    Spark's parser stops at the first closing brace and would accept two glued records as one.
-    So the line is parsed as the first element of an array whose second element is a seal, which
-    the parser reaches in second place only if nothing but white space follows the object.
+    Lines with a repeated key in a nested object need ``spark.sql.variant.allowDuplicateKeys``.
     """
-    if keys is None:
-        element = T.MapType(T.StringType(), T.VariantType())
-    else:
-        fields = {**keys, _SEAL: T.BooleanType()}
-        element = T.StructType([T.StructField(*field) for field in fields.items()])
-    schema = T.StructType().add(_SEAL, T.ArrayType(element)).add("broken", T.StringType())
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), "line", F.lit(f',{{"{_SEAL}":true}}]}}'))
-    items = f"parsed.{_SEAL}"
-    intact = f"parsed.broken IS NULL AND size({items}) = 2 AND get({items}, 1).{_SEAL} IS NOT NULL"
-    # Filters cannot be pushed through a generator, so each line is parsed exactly once.
-    parsed = lines.withColumn("parsed", F.explode(F.array(F.from_json(sealed, schema, _STRICT))))
-    objects = parsed.withColumn("record", F.expr(f"IF({intact}, get({items}, 0), NULL)"))
-    if keys is None:
-        objects = objects.withColumn("record", F.explode(F.array(F.expr(_LAST_OF_EACH_KEY))))
-    return objects.drop("parsed")
-
-
-def to_bigint(value: Column) -> Column:
-    """Whole 64-bit numbers in any spelling, quoted or not, and true/false as 1/0; else null."""
-    text = value.try_cast("string")
-    exact = text.try_cast("decimal(38,19)")
-    is_whole = (exact % 1 == 0) & ((exact != 0) | (text.try_cast("double") == 0))
-    return (
-        F.when(text.rlike(_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
-        .when(text == "true", 1)
-        .when(text == "false", 0)
-        .when(text.rlike(_SCIENTIFIC) & is_whole, exact.try_cast("bigint"))
-    )
-
-
-def to_boolean(value: Column) -> Column:
-    """true, false, 1 and 0, quoted or not; else null."""
-    text = value.try_cast("string")
-    return F.when(text.isin("true", "1"), True).when(text.isin("false", "0"), False)
-
-
-def coerce(value: Column, sql_type: str) -> Column:
-    """Fit a JSON value to a column type. What does not fit becomes null and raises nothing."""
-    if sql_type == "bigint":
-        return to_bigint(value)
-    if sql_type == "boolean":
-        return to_boolean(value)
-    return value.try_cast(sql_type)
-
-
-def member(value: Column, key: str) -> Column:
-    """One key of a JSON object; null if ``value`` is no object or lacks the key."""
-    return F.try_variant_get(value, f'$["{key}"]', "variant")
-
-
-def array_length(value: Column) -> Column:
-    """The length of a JSON array; null for any other value."""
-    return F.array_size(value.try_cast("array<variant>"))
-
-
-def json_type(value: Column) -> Column:
-    """The type of a JSON value as it was written: a quoted number is a string."""
-    initial = F.substring(F.schema_of_variant(value), 1, 2)
-    names = F.expr("map('ST', 'string', 'BO', 'boolean', 'VO', 'null', 'AR', 'array', 'OB', 'object')")
-    return F.coalesce(F.try_element_at(names, initial), F.lit("number"))
+    parsed = _once(lines, "parsed", _parse("map<string, variant>"))
+    objects = parsed.withColumn("record", F.expr(_RECORD)).drop("parsed")
+    return _once(objects, "record", _LAST_OF_EACH_KEY)
+
+
+def json_type(value: str) -> Column:
+    """The type of a variant as JSON has it: a quoted number is a string."""
+    names = "map('ST', 'string', 'BO', 'boolean', 'VO', 'null', 'AR', 'array', 'OB', 'object')"
+    return F.expr(f"coalesce({names}[left(schema_of_variant({value}), 2)], 'number')")
+
+
+def _wrapper(element: str) -> str:
+    return f"{_SEAL} array<{element}>, broken string"
+
+
+def _parse(element: str) -> str:
+    sealed = f"""concat('{{"{_SEAL}":[', line, ',{{"{_SEAL}":true}}]}}')"""
+    return f"from_json({sealed}, '{_wrapper(element)}', {_STRICT})"
+
+
+def _once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly column through a generator, so that the optimizer cannot copy it into filters."""
+    return rows.withColumn(name, F.expr(f"explode(array({expression}))"))

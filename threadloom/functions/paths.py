@@ -1,4 +1,4 @@
-"""What a dump's path says: dumps are named ``<community>_<kind>.zst``."""
+"""What the path in the column ``file`` says: dumps are named ``<community>_<kind>.zst``."""
 
 from __future__ import annotations
 
@@ -13,30 +13,33 @@ SUBMISSIONS = "submissions"
 COMMENTS = "comments"
 KINDS = (SUBMISSIONS, COMMENTS)
 
+DUMP_COMMUNITY = (
+    rf"regexp_extract(substring_index(file, '/', -1), r'(?s)(.*)_({'|'.join(KINDS)})\.zst', 1)"
+)
+_IS_OF_KIND = {kind: f"endswith(file, '_{kind}.zst')" for kind in KINDS}
+_IS_DUMP = " OR ".join(_IS_OF_KIND.values())
 
-def is_dump_of(kind: str, path: str = "file") -> Column:
-    return F.col(path).endswith(f"_{kind}.zst")
 
+def is_dump_of(kind: str) -> Column:
+    return F.expr(_IS_OF_KIND[kind])
 
-def is_dump(path: str = "file") -> Column:
-    return is_dump_of(SUBMISSIONS, path) | is_dump_of(COMMENTS, path)
 
+def is_dump() -> Column:
+    return F.expr(_IS_DUMP)
 
-def dump_kind(path: str = "file") -> Column:
+
+def dump_kind() -> Column:
     """``submissions`` or ``comments``; null for any other file."""
-    return F.when(is_dump_of(SUBMISSIONS, path), SUBMISSIONS).when(
-        is_dump_of(COMMENTS, path), COMMENTS
-    )
+    return F.expr("CASE " + " ".join(f"WHEN {_IS_OF_KIND[k]} THEN '{k}'" for k in KINDS) + " END")
 
 
-def dump_community(path: str = "file") -> Column:
+def dump_community() -> Column:
     """A dump's base name before its last underscore; null for any other file."""
-    base_name = F.substring_index(path, "/", -1)
-    return F.when(is_dump(path), F.regexp_extract(base_name, "(?s)(.*)_", 1))
+    return F.expr(f"IF({_IS_DUMP}, {DUMP_COMMUNITY}, NULL)")
 
 
-def matches_any(patterns: Sequence[str], path: str = "file") -> Column:
+def matches_any(patterns: Sequence[str]) -> Column:
     """True if the whole path matches at least one of the glob patterns."""
     if not patterns:
         return F.lit(False)
-    return F.col(path).rlike(r"\A(?:" + "|".join(map(path_regex, patterns)) + r")\z")
+    return F.col("file").rlike(r"\A(?:" + "|".join(map(path_regex, patterns)) + r")\z")

@@ -43,7 +43,8 @@ def map_chunks(
         if sum(map(len, held)):
             yield from routine(pa.Table.from_batches(held)).to_batches()
 
-    ordered = in_ranges(rows, order).sortWithinPartitions(*order)
+    # With all columns in the order, a task that is run again cuts the very same chunks.
+    ordered = in_ranges(rows, order).sortWithinPartitions(*order, *columns)
     return ordered.select(*columns).mapInArrow(run, schema)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.graph.network import AuthorGraph, session_for
@@ -17,17 +17,18 @@ from threadloom.operators.skew import find_hot_keys, lookup_join
 from threadloom.runtime import Saved
 
 
-def author_groups(graph: AuthorGraph, steps_per_level: int = 4, min_gain: float = 0.02) -> DataFrame:
+def author_groups(graph: AuthorGraph, steps: int = 4, min_gain: float = 0.06) -> DataFrame:
     """Each author's ``group_id``, which is the smallest author of their group.
 
-    Levels are added until one raises modularity by less than ``min_gain``.
+    Nodes move up to ``steps`` times per level. Levels are added until one contributes less than
+    the share ``min_gain`` of the modularity reached.
     """
     total = graph.total_strength or 1
     arcs = graph.arcs.select("src", "dst", "weight")
     nodes = Saved(graph.nodes.selectExpr("node", "strength", "0L AS inside"), q=_modularity(total))
     levels = []
     for level in count():
-        labels = _move_nodes(arcs, nodes.rows, total, steps_per_level, seed=level)
+        labels = _move_nodes(arcs, nodes.rows, total, steps, seed=level)
         merged = Saved(_merge_groups(arcs, labels), n_arcs=F.count("*"))
         arcs = merged.read_in(session_for(graph.session, merged.measured["n_arcs"]))
         groups = arcs.groupBy(F.expr("src AS node")).agg(
@@ -37,7 +38,7 @@ def author_groups(graph: AuthorGraph, steps_per_level: int = 4, min_gain: float
         gain = nodes.measured["q"] - earlier.measured["q"]
         if gain > 0:
             levels.append(labels.select("node", "label"))
-        if gain < min_gain:
+        if gain <= min_gain * abs(nodes.measured["q"]):
             break
 
     members = graph.nodes.select("author", "node")
@@ -52,7 +53,7 @@ def author_groups(graph: AuthorGraph, steps_per_level: int = 4, min_gain: float
     return graph.hand_back(lookup_join(members, names, "node").select("author", "group_id"))
 
 
-def _modularity(total: int):
+def _modularity(total: int) -> Column:
     return F.expr(f"coalesce(sum(inside) / {total} - sum(pow(strength / {total}, 2)), 0)")
 
 
@@ -66,26 +67,30 @@ def _move_nodes(arcs: DataFrame, nodes: DataFrame, total: int, steps: int, seed:
         "dst",
         hot=hubs,
     )
-    state, earlier = nodes.selectExpr("node", "strength", "node AS label"), None
+    gain = f"ties - strength / {total} * (volume - IF(own, strength, 0))"
+    choice = F.expr(f"max(struct({gain} AS gain, own, label)) AS best")
+    state = None
     for step in range(steps):
-        volumes = state.groupBy("label").agg(F.expr("sum(strength) AS volume"), F.expr("count(*) n"))
-        groups = lookup_join(state.selectExpr("node AS src", "label"), volumes, "label")
-        deciding = offers.where(f"src = dst OR pmod(hash(dst, {seed}, {step}), 4) < {3 if step else 4}")
-        # Two nodes that are both alone would swap labels, so at the start only one of them may move.
-        allowed = "true" if step else "label <= dst"
-        gain = f"ties - strength / {total} * (volume - IF(own, strength, 0))"
-        saved = Saved(
-            lookup_join(deciding, groups, "src", hot=hubs)
+        if state is None:
+            # Two lone nodes would just swap labels, so at first a node may only join a stronger one.
+            groups = nodes.selectExpr("node AS src", "node AS label", "strength AS volume")
+            allowed = "volume > strength OR volume = strength AND src <= dst"
+        else:
+            volumes = state.rows.groupBy("label").agg(F.expr("sum(strength) AS volume"))
+            groups = lookup_join(state.rows.selectExpr("node AS src", "label"), volumes, "label")
+            allowed = f"src = dst OR pmod(hash(dst, {seed}, {step}), 4) > 0"
+        chosen = (
+            lookup_join(offers, groups, "src", hot=hubs)
             .where(allowed)
             .groupBy("dst", "strength", "label", "volume")
             .agg(F.expr("sum(weight) AS ties"), F.expr("bool_or(src = dst) AS own"))
             .groupBy(F.expr("dst AS node"), "strength")
-            .agg(F.expr(f"max(struct({gain} AS gain, own, label)).label AS label"))
+            .agg(choice)
         )
+        earlier, state = state, Saved(chosen.selectExpr("node", "strength", "best.label"))
         if earlier:
             earlier.release()
-        state, earlier = saved.rows, saved
-    return state
+    return state.rows
 
 
 def _merge_groups(arcs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ import json
 import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 from os import PathLike
 
@@ -23,7 +25,7 @@ from threadloom.plans.batches import DEFAULT_BATCH_SIZE, LOAD_ORDER, plan_batche
 from threadloom.plans.ledger import pending_files
 from threadloom.plans.selection import Names, as_names, pick_communities
 from threadloom.profiles import Profile, get_profile
-from threadloom.runtime import Saved, side_by_side
+from threadloom.runtime import Saved, in_turn, side_by_side
 from threadloom.sources.dumps import Dumps, DumpsLike, as_dumps
 from threadloom.store.dataset import (
     DAMAGED,
@@ -38,6 +40,13 @@ from threadloom.store.dataset import (
 
 log = logging.getLogger(__name__)
 
+# table_rows is the size of the load's table just after it.
+HISTORY_COLUMNS = "run_no bigint, time timestamp, command string, table_name string, table_rows bigint"
+
+# Batches are committed in order, but written this many at a time, so that one large archive does
+# not keep the rest of the cluster waiting.
+_BATCHES_UNDER_WAY = 4
+
 
 @dataclass(frozen=True)
 class Load:
@@ -145,17 +154,27 @@ def load_in_batches(
     log.info("%d file(s) to load, %d skipped as already loaded", pending.count(), n_skipped)
 
     batch_of, loads = _cut_into_batches(pending, sizes), []
-    for each in profiles:
-        for number in range(1, math.ceil(pending.count(each.kind) / sizes[each.kind]) + 1):
-            batch = batch_of(each.kind, number)
-            entries = batch.files.select("file", F.unix_timestamp().alias("load_time"))
-            load, _ = side_by_side(
-                dataset.spark,
-                partial(append_lines, change, batch.lines(), each),
-                partial(change.append, LEDGER, entries),
-            )
+
+    def write(profile: Profile, number: int) -> tuple[Change, Load]:
+        batch, prepared = batch_of(profile.kind, number), change.blank()
+        entries = batch.files.selectExpr("file", "unix_timestamp() AS load_time")
+        load, _ = side_by_side(
+            dataset.spark,
+            lambda: append_lines(prepared, batch.lines(), profile),
+            lambda: prepared.append(LEDGER, entries),
+        )
+        return prepared, load
+
+    writes = (
+        partial(write, each, number + 1)
+        for each in profiles
+        for number in range(math.ceil(pending.count(each.kind) / sizes[each.kind]))
+    )
+    with closing(in_turn(dataset.spark, writes, _BATCHES_UNDER_WAY)) as written:
+        for prepared, load in written:
             if before_commit:
                 before_commit(load)
+            change.absorb(prepared)
             change.commit()
             loads.append(load)
     change.commit()
@@ -188,27 +207,19 @@ def append_lines(change: Change, lines: DataFrame, profile: Profile) -> Load:
 
 
 def _cut_into_batches(dumps: Dumps, sizes: Mapping[str, int]) -> Callable[[str, int], Dumps]:
-    if all(dumps.count(kind) <= sizes[kind] for kind in KINDS):
+    most = max(math.ceil(dumps.count(kind) / sizes[kind]) for kind in KINDS)
+    if most <= 1:
         return lambda kind, _: dumps.of_kind(kind)
     size = F.when(F.col("kind") == COMMENTS, sizes[COMMENTS]).otherwise(sizes[SUBMISSIONS])
     plan = plan_batches(dumps.files, size).select("file", "size_bytes", "kind", "batch")
-    return dumps.in_batches(Saved(plan).rows)
+    return dumps.in_batches(Saved(plan).rows, most)
 
 
 def _append_history(change: Change, arguments: Sequence[str], table: str) -> None:
     run_no = change.count(HISTORY) + 1 if HISTORY in change.tables else 1
     command = json.dumps(list(arguments), separators=(",", ":"), ensure_ascii=False)
-    entry = change.dataset.spark.sql(
-        """SELECT bigint(:run_no) AS run_no, now() AS time, :command AS command,
-                  :table_name AS table_name, bigint(:table_rows) AS table_rows""",
-        args={
-            "run_no": run_no,
-            "command": command,
-            "table_name": table,
-            "table_rows": change.count(table),
-        },
-    )
-    change.append(HISTORY, entry)
+    entry = (run_no, datetime.now(UTC), command, table, change.count(table))
+    change.append_row(HISTORY, HISTORY_COLUMNS, entry)
 
 
 def describe_load(dumps: DumpsLike, profile: Profile) -> list[str]:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.errors import Stopped
-from threadloom.functions.jsonl import array_length, member, to_bigint
-from threadloom.functions.paths import COMMENTS, KINDS, SUBMISSIONS, dump_kind, is_dump
+from threadloom.functions.coercion import to_bigint
+from threadloom.functions.paths import COMMENTS, KINDS, SUBMISSIONS, dump_kind
 from threadloom.ingest import building, loading, releases, reports
 from threadloom.operators.activity import yearly_activity
 from threadloom.operators.skew import lookup_join
@@ -41,9 +41,19 @@ ENGAGEMENT = Profile(
     COMMENTS,
     [
         *known_fields("id", "subreddit", "retrieved_on", "stickied"),
-        Field("edited_utc", "bigint", lambda v: F.when(to_bigint(v) > 1, v), ["edited"]),
-        Field("gid_1", "bigint", lambda v: member(v, "gid_1"), ["gildings"]),
-        Field("n_awards", "bigint", lambda v: F.zeroifnull(array_length(v)), ["all_awardings"]),
+        Field(
+            "edited_utc",
+            "bigint",
+            f"IF({to_bigint('record.edited')} > 1, record.edited, NULL)",
+            keys=["edited"],
+        ),
+        Field("gid_1", "bigint", "try_variant_get(record.gildings, '$.gid_1')", keys=["gildings"]),
+        Field(
+            "n_awards",
+            "bigint",
+            "zeroifnull(array_size(try_cast(record.all_awardings AS array<variant>)))",
+            keys=["all_awardings"],
+        ),
     ],
 )
 
@@ -88,7 +98,7 @@ def load_custom_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the compressed dumps without loss, and return both raw tables."""
     dataset = Dataset.scratch(spark)
-    loading.load_raw(dataset, read_archives(spark, data_dir).where(is_dump()))
+    loading.load_raw(dataset, read_archives(spark, data_dir).without_strays())
     return both_kinds(*(dataset.read(f"raw_{kind}") for kind in KINDS), "*")
 
 
@@ -198,7 +208,7 @@ def build_thin_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_full_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish a full dataset from the compressed dumps, and return both its tables."""
     dataset = Dataset.scratch(spark)
-    building.build_dataset(dataset, read_archives(spark, data_dir).where(is_dump()))
+    building.build_dataset(dataset, read_archives(spark, data_dir).without_strays())
     return posts_and_comments(*open_forum(dataset))
 
 

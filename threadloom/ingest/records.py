@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from threadloom.functions.jsonl import coerce, with_object
+from threadloom.functions.coercion import coerce
+from threadloom.functions.jsonl import with_object
 from threadloom.profiles import ID_PREFIXES, Field, Profile
 from threadloom.store.dataset import DAMAGED, QUARANTINE
 
@@ -20,7 +20,7 @@ REJECT_COLUMNS = {
 
 
 def judge_lines(
-    lines: DataFrame, keys: Mapping[str, T.DataType] | None = None, require_id: bool = True
+    lines: DataFrame, keys: Mapping[str, str] | None = None, require_id: bool = True
 ) -> DataFrame:
     """Add ``record``, a struct of ``id`` and the given keys, and ``reason``, null for good lines.
 
@@ -33,7 +33,7 @@ def judge_lines(
         WHEN record IS NULL THEN IF(line RLIKE r'[^ \t\r]', 'malformed', 'blank')
         WHEN {require_id} AND record.id IS NULL THEN 'missing_id'
     END"""
-    parsed = with_object(lines, {**(keys or {}), "id": T.StringType()})
+    parsed = with_object(lines, {**(keys or {}), "id": "string"})
     return parsed.withColumn("reason", F.expr(reason))
 
 
@@ -43,24 +43,24 @@ def parse_lines(lines: DataFrame, profile: Profile) -> DataFrame:
     ``target`` is the table that the row belongs in: the profile's own, ``quarantine`` for a bad
     line, or ``damaged_archives``. Only bad lines keep their ``line``.
     """
-    keys: dict[str, T.DataType] = {}
+    keys: dict[str, str] = {}
     for field in profile.fields:
         # A variant keeps a value's JSON type and all its digits; plain text has no need of that.
         is_text = field.type == "string" and field.expression is None
         for key in field.keys:
-            keys[key] = keys.get(key, T.StringType()) if is_text else T.VariantType()
+            keys[key] = keys.get(key, "string") if is_text else "variant"
     target = f"""CASE
         WHEN reason IS NULL THEN '{profile.table}'
         WHEN line_no IS NULL THEN '{DAMAGED}'
         ELSE '{QUARANTINE}'
     END AS target"""
-    return judge_lines(lines, keys, profile.prefixed_ids).select(
-        *(_column(field, profile).alias(field.name) for field in profile.fields),
+    return judge_lines(lines, keys, profile.prefixed_ids).selectExpr(
+        *(f"{_column(field, profile)} AS `{field.name}`" for field in profile.fields),
         "file",
         "line_no",
-        F.expr("IF(reason IS NULL, NULL, line) AS line"),
+        "IF(reason IS NULL, NULL, line) AS line",
         "reason",
-        F.expr(target),
+        target,
     )
 
 
@@ -69,10 +69,10 @@ def read_records(lines: DataFrame, profile: Profile) -> DataFrame:
     return parse_lines(lines, profile).where("reason IS NULL").drop("line", "reason", "target")
 
 
-def _column(field: Field, profile: Profile) -> Column:
-    values = [F.col(f"record.`{key}`") for key in field.keys]
+def _column(field: Field, profile: Profile) -> str:
     if field.expression is not None:
-        return coerce(field.expression(*values), field.type)
+        return coerce(field.expression, field.type)
+    value = coerce(f"record.`{field.keys[0]}`", field.type)
     if field.name == "id" and profile.prefixed_ids:
-        return F.concat(F.lit(ID_PREFIXES[profile.kind]), values[0])
-    return coerce(values[0], field.type)
+        return f"'{ID_PREFIXES[profile.kind]}' || {value}"
+    return value

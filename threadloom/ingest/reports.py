@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
+from threadloom.functions.coercion import to_bigint, to_boolean
 from threadloom.functions.dates import utc_year, year_label
-from threadloom.functions.jsonl import json_type, to_bigint, to_boolean, with_object
-from threadloom.functions.paths import COMMENTS, SUBMISSIONS, dump_kind, is_dump
+from threadloom.functions.jsonl import json_type, with_all_keys
+from threadloom.functions.paths import COMMENTS, SUBMISSIONS, dump_kind
 from threadloom.ingest.records import judge_lines
 from threadloom.profiles import KEY_TYPES
-from threadloom.runtime import Saved
+from threadloom.runtime import Saved, under_settings
 from threadloom.sources.dumps import Dumps
 
 TOTAL = "(total)"
@@ -37,8 +37,8 @@ def ingest_report(dumps: Dumps) -> DataFrame:
 
 def coercion_report(dumps: Dumps) -> DataFrame:
     """Per kind and typed field: how many values are missing, convert, or are lost as null."""
-    keys = {key: VariantType() for keys in TYPED_KEYS.values() for key in keys}
-    records = judge_lines(dumps.where(is_dump()).lines(), keys).where("reason IS NULL")
+    keys = {key: "variant" for keys in TYPED_KEYS.values() for key in keys}
+    records = judge_lines(dumps.without_strays().lines(), keys).where("reason IS NULL")
     fields = {
         kind: "map(" + ", ".join(f"'{key}', try_cast(record.{key} AS string)" for key in keys) + ")"
         for kind, keys in TYPED_KEYS.items()
@@ -47,12 +47,10 @@ def coercion_report(dumps: Dumps) -> DataFrame:
         "kind",
         f"explode(IF(kind = '{COMMENTS}', {fields[COMMENTS]}, {fields[SUBMISSIONS]})) (field, text)",
     )
-    flags = [key for key in keys if KEY_TYPES[key] == "boolean"]
-    converted = F.when(
-        F.col("field").isin(flags), to_boolean(F.col("text")).cast("bigint")
-    ).otherwise(to_bigint(F.col("text")))
+    flags = tuple(key for key in keys if KEY_TYPES[key] == "boolean")
+    converted = f"IF(field IN {flags}, bigint({to_boolean('text')}), {to_bigint('text')})"
     return (
-        values.withColumn("value", converted)
+        values.withColumn("value", F.expr(converted))
         .groupBy("kind", "field")
         .agg(
             F.count_if(F.isnull("text")).alias("n_missing"),
@@ -66,16 +64,18 @@ def coercion_report(dumps: Dumps) -> DataFrame:
 
 def key_census(dumps: Dumps) -> DataFrame:
     """Per kind and year: which top-level keys occur with which JSON type, and in what share."""
-    objects = with_object(dumps.where(is_dump()).lines(), keys=None)
+    lines = dumps.without_strays().lines()
+    objects = with_all_keys(under_settings(lines, {"spark.sql.variant.allowDuplicateKeys": True}))
     records = objects.where("NOT is_variant_null(record.id) AND record.id IS NOT NULL").select(
-        dump_kind().alias("kind"), to_bigint(F.col("record.created_utc")).alias("time"), "record"
+        dump_kind().alias("kind"), F.expr(f"{to_bigint('record.created_utc')} AS time"), "record"
     )
-    counts = Saved(
+    saved = Saved(
         records.withColumn("year", utc_year("time"))
         .select("kind", "year", F.explode("record").alias("field", "value"))
-        .groupBy("kind", "year", "field", json_type(F.col("value")).alias("json_type"))
+        .groupBy("kind", "year", "field", json_type("value").alias("json_type"))
         .agg(F.count("*").alias("n_records"))
-    ).rows.withColumn("cohort", F.struct("kind", "year"))
+    )
+    counts = saved.read_in(lines.sparkSession).withColumn("cohort", F.struct("kind", "year"))
     # Every record has exactly one id, so the ids count the records.
     totals = counts.where("field = 'id'").groupBy("cohort").agg(F.sum("n_records").alias("n_all"))
     return counts.join(totals, "cohort").select(

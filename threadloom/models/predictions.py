@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -38,9 +39,13 @@ def predict_controversial(comments: DataFrame, cutoff: int) -> DataFrame:
     )
     if not split.n_train:
         return later.select("id", "label", F.lit(0.5).alias("probability"))
-    model = LogisticRegression(
-        regParam=0.6 / math.sqrt(split.n_train), elasticNetParam=1.0, maxIter=_MAX_ITERATIONS
-    ).fit(train)
+    regression = LogisticRegression(
+        family="binomial",
+        regParam=0.6 / math.sqrt(split.n_train),
+        elasticNetParam=1.0,
+        maxIter=_MAX_ITERATIONS,
+    )
+    model = _fit(regression, train.select("label", "features"))
     probability = vector_to_array("probability")[1].alias("probability")
     return model.transform(later).select("id", "label", probability)
 
@@ -69,14 +74,15 @@ def predict_thread_size(submissions: DataFrame, cutoff: int) -> DataFrame:
     )
     if not split.n_train:
         return later.select("id", "actual", F.lit(0.0).alias("predicted"))
-    model = LinearRegression(
+    regression = LinearRegression(
         labelCol="actual",
         predictionCol="predicted",
         regParam=2 / math.sqrt(split.n_train),
         elasticNetParam=1.0,
         solver="l-bfgs",
         maxIter=_MAX_ITERATIONS,
-    ).fit(train)
+    )
+    model = _fit(regression, train.select("actual", "features"))
     return model.transform(later).select("id", "actual", "predicted")
 
 
@@ -101,3 +107,12 @@ def classify_community(comments: DataFrame, names: Sequence[str], cutoff: int) -
     model = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="").fit(labelled)
     predicted = F.get(seen, F.col("prediction").cast("int")).alias("predicted")
     return model.transform(later).select("id", "subreddit", predicted)
+
+
+def _fit(estimator: Estimator, train: DataFrame) -> Model:
+    """Fit on cached vectors, since a regression reads its input more than once."""
+    train.cache()
+    try:
+        return estimator.fit(train)
+    finally:
+        train.unpersist()

@@ -1,33 +1,113 @@
-"""Topics of submissions, learned without labels by latent Dirichlet allocation."""
+"""Topics of submissions, learned without labels.
+
+The model is probabilistic latent semantic analysis (Hofmann, 1999): each text is a mix of topics,
+and each topic a distribution over a vocabulary of bounded size. In every pass, tasks share their
+texts' words out among the topics, and Spark adds the shares up per word. Shares are whole numbers,
+so the model comes out the same however the texts are partitioned.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadloom.functions.text import has_text
-from threadloom.models.features import hasher, tokens
-from threadloom.operators.ranking import top_per_group
+from threadloom.models.features import tokens
 from threadloom.operators.versions import merge_versions
-from threadloom.runtime import Saved
+from threadloom.runtime import Saved, ship_with_tasks, small_table
 from threadloom.store.dataset import Dataset
 
+ship_with_tasks(__name__)
+
 TOPICS = "submission_topics"
 TOPIC_WORDS = "topic_words"
 
-# A word that makes up more than this share of all words tells no topics apart, in any language.
-# There can be at most a few hundred of them.
-_FILLER_SHARE = 0.003
-_MIN_FILLER_USES = 20
+# Words in more than this share of the texts tell no topics apart, in whatever language.
+_MAX_TEXT_SHARE = 0.06
+_MIN_TEXTS = 3
+_MAX_VOCABULARY = 50_000
+
+_SMOOTHING = 0.05
+_STEPS_PER_TEXT = 6
+_PARTS_PER_WORD = 1024
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """``uses`` has a row for each word of the vocabulary, and its uses in each topic."""
+
+    vocabulary: pa.Array
+    uses: np.ndarray
+
+    def reestimate(self, texts: DataFrame) -> TopicModel:
+        """One pass of expectation maximisation over all texts."""
+        names = [f"topic{topic}" for topic in range(self.uses.shape[1])]
+
+        def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = np.zeros(self.uses.shape, np.int64)
+            for _, words, shares, _ in self._explain(batches):
+                for topic, share in enumerate(np.rint(shares * _PARTS_PER_WORD)):
+                    parts[:, topic] += np.bincount(words, share, len(parts)).astype(np.int64)
+            seen = np.flatnonzero(parts.any(axis=1))
+            yield pa.record_batch([seen, *parts[seen].T], names=["word", *names])
+
+        schema = ", ".join(f"{name} bigint" for name in ["word", *names])
+        totals = texts.select("words").mapInArrow(count_uses, schema).groupBy("word").sum(*names)
+        words, *parts = (column.to_numpy() for column in totals.toArrow().columns)
+        uses = np.zeros(self.uses.shape)
+        uses[words] = np.column_stack(parts) / _PARTS_PER_WORD
+        return TopicModel(self.vocabulary, uses)
+
+    def assign(self, texts: DataFrame) -> DataFrame:
+        """Each text's main ``topic`` and its ``weight``. Texts without a known word draw by lot."""
 
-_ITERATIONS = 15
-_TEXTS_PER_TASK = 200_000
+        def main_topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, _, _, mixes in self._explain(batches):
+                decided = np.ptp(mixes, axis=0) > 0
+                topic = np.where(decided, mixes.argmax(axis=0), batch["lot"].to_numpy())
+                weight = mixes.max(axis=0) / sum(mixes)
+                columns = {"id": batch["id"], "subreddit": batch["subreddit"]}
+                yield pa.record_batch({**columns, "topic": topic, "weight": weight})
+
+        lots = texts.withColumn("lot", F.expr(f"pmod(xxhash64(words), {self.uses.shape[1]})"))
+        return lots.mapInArrow(main_topics, "id string, subreddit string, topic bigint, weight double")
+
+    def leading_words(self, count: int) -> Iterator[tuple[int, int, str, float]]:
+        """(topic, rank, word, share) for the most used words of every topic."""
+        for topic, uses in enumerate(self.uses.T):
+            for rank, word in enumerate(np.argsort(-uses, kind="stable")[:count], start=1):
+                yield topic, rank, self.vocabulary[word].as_py(), uses[word] / (uses.sum() or 1)
+
+    def _explain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Per batch: its known words, and per topic its share of each word and of each text."""
+        smoothed = self.uses + _SMOOTHING
+        likelihood = np.ascontiguousarray((smoothed / smoothed.sum(axis=0)).T)
+        for batch in batches:
+            found = pc.index_in(batch["words"].flatten(), self.vocabulary)
+            texts = pc.list_parent_indices(batch["words"]).filter(found.is_valid()).to_numpy()
+            words = found.drop_null().to_numpy()
+            fits, mixes = likelihood.take(words, axis=1), np.ones((len(likelihood), len(batch)))
+            for _ in range(_STEPS_PER_TEXT):
+                shares = fits * mixes.take(texts, axis=1)
+                shares /= sum(shares)
+                mixes = np.array([np.bincount(texts, row, len(batch)) for row in shares]) + _SMOOTHING
+            yield batch, words, shares, mixes
 
 
 def discover_topics(
-    destination: Dataset, submissions: DataFrame, k: int = 10, n_words: int = 10, seed: int = 0
+    destination: Dataset,
+    submissions: DataFrame,
+    k: int = 10,
+    n_words: int = 10,
+    passes: int = 8,
+    seed: int = 0,
 ) -> DataFrame:
     """Learn ``k`` topics from titles and post texts, and write two tables to ``destination``.
 
@@ -35,56 +115,32 @@ def discover_topics(
     word and that topic's ``weight`` in it. ``topic_words`` has each topic's leading words.
     """
     parts = (F.when(has_text(part), F.col(part)) for part in ("title", "selftext"))
+    words = F.array_distinct(tokens(F.concat_ws(" ", *parts))).alias("words")
     merged = merge_versions(submissions, "subreddit", "title", "selftext")
-    texts = merged.select("id", "subreddit", tokens(F.concat_ws(" ", *parts)).alias("tokens"))
-    saved = Saved(texts.where("size(tokens) > 0"), n=F.count("*"), n_words=F.sum(F.size("tokens")))
-    telling = _without_fillers(saved.rows, saved.measured["n_words"] or 0)
-    mixed = _topic_shares(telling, saved.measured["n"], k, seed)
-    assigned = Saved(
-        mixed.selectExpr(
-            "id",
-            "subreddit",
-            "array_position(shares, array_max(shares)) - 1 AS topic",
-            "array_max(shares) AS weight",
-            "tokens",
-        )
-    ).rows
-    uses = (
-        assigned.select("topic", F.explode("tokens").alias("word"))
-        .groupBy("topic", "word")
-        .agg(F.count("*").alias("n_uses"))
+    saved = Saved(merged.select("id", "subreddit", words), n=F.expr("count_if(size(words) > 0)"))
+    texts = saved.rows.where("size(words) > 0")
+
+    most = max(_MIN_TEXTS, int(_MAX_TEXT_SHARE * saved.measured["n"]))
+    vocabulary = (
+        texts.select(F.explode("words").alias("word"))
+        .groupBy("word")
+        .count()
+        .where(f"count BETWEEN {_MIN_TEXTS} AND {most}")
+        .orderBy(F.desc("count"), "word")
+        .limit(_MAX_VOCABULARY)
+        .toArrow()
     )
+    noise = np.random.default_rng(seed).gamma(10, 1 / (10 * k), (len(vocabulary), k))
+    uses = vocabulary["count"].to_numpy()[:, None] * noise
+    model = TopicModel(vocabulary["word"].combine_chunks(), uses)
+    for _ in range(passes if len(vocabulary) else 0):
+        model = model.reestimate(texts)
+
+    schema = StructType.fromDDL("topic bigint, rank bigint, word string, share double")
+    leading = small_table(destination.spark, model.leading_words(n_words), schema)
     change = destination.change()
-    change.replace(TOPIC_WORDS, top_per_group(uses, ["topic"], [F.desc("n_uses"), "word"], n_words))
-    change.replace(TOPICS, assigned.drop("tokens"))
+    change.replace(TOPIC_WORDS, leading.coalesce(1))
+    change.replace(TOPICS, model.assign(texts))
     change.commit()
+    saved.release()
     return change.read(TOPICS)
-
-
-def _without_fillers(texts: DataFrame, n_words: int) -> DataFrame:
-    """Drop the most common words, except from texts that have no others."""
-    uses = texts.select(F.explode("tokens").alias("word")).groupBy("word").count()
-    common = uses.where(F.col("count") > max(_MIN_FILLER_USES, _FILLER_SHARE * n_words))
-    fillers = [row.word for row in common.collect()]
-    rest = F.filter("tokens", lambda word: ~word.isin(fillers))
-    return texts.withColumn("rest", rest).selectExpr(
-        "id", "subreddit", "IF(size(rest) > 0, rest, tokens) AS tokens"
-    )
-
-
-def _topic_shares(texts: DataFrame, n_texts: int, k: int, seed: int) -> DataFrame:
-    if not n_texts:
-        return texts.withColumn("shares", F.lit([1.0]))
-    # Training draws its mini-batches by position, so the layout is made to depend on the ids alone.
-    tasks = max(min(8, n_texts // 1000), n_texts // _TEXTS_PER_TASK, 1)
-    ordered = texts.repartition(tasks, "id").sortWithinPartitions("id")
-    vectors = hasher(n_texts, max_bits=16).transform(ordered)
-    model = LDA(
-        k=k,
-        seed=seed,
-        maxIter=_ITERATIONS,
-        subsamplingRate=min(1.0, max(0.2, 4000 / n_texts)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(vectors)
-    return model.transform(vectors).withColumn("shares", vector_to_array("topicDistribution"))

@@ -9,7 +9,9 @@ from threadloom.functions.dates import day_number, utc_year, year_label
 from threadloom.functions.text import is_named
 from threadloom.operators.activity import PLACED
 from threadloom.operators.ranking import most_frequent, top_per_group
+from threadloom.operators.skew import lookup_join
 from threadloom.operators.versions import both_kinds
+from threadloom.runtime import Saved
 
 
 def author_scores(comments: DataFrame) -> DataFrame:
@@ -111,17 +113,18 @@ def author_migration(comments: DataFrame) -> DataFrame:
         .agg(most_frequent("subreddit", "count").alias("from_subreddit"))
     )
     next_year = Window.partitionBy("author").orderBy("year").rangeBetween(1, 1)
-    flows = (
+    flows = Saved(
         homes.withColumn("to_subreddit", F.max("from_subreddit").over(next_year))
         .groupBy("year", "from_subreddit", "to_subreddit")
         .agg(F.count("*").alias("n_authors"))
-    )
-    # A community has at most one flow to each other community, however many authors it has.
-    residents = F.sum("n_authors").over(Window.partitionBy("year", "from_subreddit"))
-    return (
-        flows.withColumn("share", F.col("n_authors") / residents)
-        .where("from_subreddit != to_subreddit")
-        .withColumn("year", year_label(F.col("year") + 1))
+    ).rows.withColumn("origin", F.concat_ws(" ", "year", "from_subreddit"))
+    residents = flows.groupBy("origin").agg(F.sum("n_authors").alias("n_residents"))
+    return lookup_join(flows.where("from_subreddit != to_subreddit"), residents, "origin").select(
+        year_label("year + 1").alias("year"),
+        "from_subreddit",
+        "to_subreddit",
+        "n_authors",
+        F.expr("n_authors / n_residents AS share"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.dates import month_bounds
 from threadloom.functions.paths import COMMENTS, SUBMISSIONS
-from threadloom.operators.ranking import cut_into_bands, running_totals
+from threadloom.operators.ranking import running_totals
 from threadloom.operators.skew import find_hot_keys, lookup_join
 from threadloom.operators.versions import both_kinds
 
@@ -107,6 +107,7 @@ def author_timelines(submissions: DataFrame, comments: DataFrame, authors: DataF
     hot = find_hot_keys(rows.select(place), "place")
     matched = lookup_join(followed, places, "place", "left", hot).where("everywhere OR here")
     in_order = [F.asc_nulls_last(column) for column in order]
-    banded = cut_into_bands(matched.select("author", *order), ["author", *in_order])
-    numbered = running_totals(banded, ["author"], in_order, {"seq": F.lit(1)})
+    numbered = running_totals(
+        matched.select("author", *order), ["author"], in_order, {"seq": F.lit(1)}
+    )
     return numbered.select("author", "seq", "kind", "subreddit", "id", "created_utc", "score")

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadloom.operators.skew import fits_one_task
 from threadloom.runtime import Saved
 
 
@@ -40,41 +41,52 @@ def in_ranges(rows: DataFrame, order: Sequence[Column | str], count: int | None
     return tagged.repartitionByRange(*([count] if count else []), *order, "_source").drop("_source")
 
 
-def cut_into_bands(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``band``, which cuts the rows into consecutive stretches of ``order`` of similar size.
-
-    The borders come from a sample, so the result is saved for all readers to see the same bands.
-    """
-    return Saved(in_ranges(rows, order).withColumn("band", F.spark_partition_id())).rows
-
-
 def running_totals(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[Column | str],
     values: Mapping[str, Column],
+    band: Column | None = None,
 ) -> DataFrame:
     """Sum each value over a group's rows, up to and including the row, without gathering groups.
 
-    ``rows`` needs a ``band`` column that never falls along ``order`` within a group. Each band is
-    summed by itself, and starts from the totals of the bands before it. For every name in
-    ``values`` the result has the running total as ``<name>`` and the group's as ``<name>_total``.
+    For every name in ``values`` the result has the running total as ``<name>`` and the group's as
+    ``<name>_total``. Groups are cut into bands, each of which is summed by itself and starts from
+    the totals of those before it. ``band`` must never fall along ``order``; by default the bands
+    come from sampling the rows, which are then saved so that all readers see the same ones.
     """
-    keys = [*group, "band"]
-    earlier = Window.partitionBy(*group).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = rows.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    if fits_one_task(rows):
+        return rows.withColumns(_window_sums(values, group, order))
+    if band is None:
+        ranged = in_ranges(rows, [*group, *order])
+        rows = Saved(ranged.withColumn("_band", F.spark_partition_id())).rows
+    else:
+        rows = rows.withColumn("_band", band)
+    # Joining on a struct lets null keys form groups like any other.
+    key = F.struct(*group, "_band").alias("_key")
+    bands = rows.groupBy(*group, "_band").agg(*(F.sum(v).alias(name) for name, v in values.items()))
+    across = _window_sums({name: F.col(name) for name in values}, group, ["_band"])
     starts = bands.select(
-        F.struct(*keys).alias("_band"),
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in values),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in values),
+        key,
+        *((across[name] - F.col(name)).alias(f"_{name}") for name in values),
+        *(across[f"{name}_total"].alias(f"{name}_total") for name in values),
     )
-    so_far = Window.partitionBy("_band").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.col(f"_{name}") + F.sum(value).over(so_far) for name, value in values.items()}
-    # Joining on a struct lets null keys form groups like any other.
+    within = _window_sums(values, ["_key"], order)
     return (
-        rows.withColumn("_band", F.struct(*keys))
-        .join(starts, "_band")
-        .withColumns(totals)
-        .drop("band", "_band", *(f"_{name}" for name in values))
+        rows.select("*", key)
+        .join(starts, "_key")
+        .withColumns({name: F.col(f"_{name}") + within[name] for name in values})
+        .drop("_band", "_key", *(f"_{name}" for name in values))
     )
+
+
+def _window_sums(
+    values: Mapping[str, Column], group: Sequence[str], order: Sequence[Column | str]
+) -> dict[str, Column]:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    frames = {"": so_far, "_total": Window.partitionBy(*group)}
+    return {
+        name + suffix: F.sum(value).over(frame)
+        for name, value in values.items()
+        for suffix, frame in frames.items()
+    }

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from threadloom.runtime import MIB, estimated_bytes, shuffle_partitions, small_table
 
-# Session setting: inputs below this many bytes cannot overload a task and are not probed.
+# Session setting: inputs below this many bytes cannot overload a task and get plain plans.
 MIN_SKEWED_BYTES = "spark.threadloom.skew.minBytes"
 
 _SAMPLE_BYTES_PER_PARTITION = 64 << 10
@@ -23,17 +23,21 @@ _SAMPLE_BYTES_PER_PARTITION = 64 << 10
 HotKeys = dict[Any, int]
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """True if the rows are known to be so few that no skew among them could matter."""
+    limit = int(rows.sparkSession.conf.get(MIN_SKEWED_BYTES, str(16 * MIB)))
+    return estimated_bytes(rows) < limit
+
+
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The values of ``key``, null included, that need several tasks, and how many each needs.
 
     A key is hot if it would fill more than half a shuffle partition, so there are at most twice
     as many as partitions. They are estimated from a sample, which affects balance but no result.
     """
-    spark = rows.sparkSession
-    size = estimated_bytes(rows)
-    if size < int(spark.conf.get(MIN_SKEWED_BYTES, str(32 * MIB))):
+    if fits_one_task(rows):
         return {}
-    partitions = shuffle_partitions(spark)
+    size, partitions = estimated_bytes(rows), shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, max(1e-4, partitions * _SAMPLE_BYTES_PER_PARTITION / max(size, 1)))
     largest = (
         rows.select(key)
@@ -56,7 +60,7 @@ def lookup_join(
     key's lookup rows. ``how`` is inner, left, left_semi or left_anti. Where ``rows`` is costly to
     compute, pass the ``hot`` keys of the table that it comes from.
     """
-    if hot is None:
+    if hot is None and not fits_one_task(rows) and not _will_be_broadcast(lookup):
         hot = find_hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, key, how)
@@ -71,3 +75,9 @@ def lookup_join(
     dealt = salted(rows, "IF(_pieces IS NULL, 0, pmod(hash(spark_partition_id(), *), _pieces))")
     copied = salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    """True if Spark's own size check lets it join without a shuffle, where skew does no harm."""
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()

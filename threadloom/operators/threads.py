@@ -88,9 +88,9 @@ def reply_latency(submissions: DataFrame, comments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
     ).rows
     # The square root cuts delays of up to D seconds into sqrt(D) bands of at most 2 sqrt(D) values.
-    banded = histogram.withColumn("band", F.floor(F.sqrt("delay")))
+    band = F.floor(F.sqrt("delay"))
     return (
-        running_totals(banded, group, ["delay"], {"place": F.col("n")})
+        running_totals(histogram, group, ["delay"], {"place": F.col("n")}, band)
         .groupBy(*group)
         .agg(
             F.expr("sum(n) AS n_replies"),

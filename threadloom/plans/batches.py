@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadloom.functions.paths import COMMENTS, SUBMISSIONS, dump_kind, is_dump
-from threadloom.operators.ranking import cut_into_bands, running_totals
+from threadloom.operators.ranking import running_totals
 
 DEFAULT_BATCH_SIZE = 10_000
 
@@ -23,7 +23,7 @@ def plan_batches(listing: DataFrame, *batch_sizes: int | Column) -> DataFrame:
     """
     files = listing.where(is_dump()).select("file", dump_kind().alias("kind"), "size_bytes")
     by_path = running_totals(
-        cut_into_bands(files, ["kind", "file"]),
+        files,
         group=[],
         order=["kind", "file"],
         values={

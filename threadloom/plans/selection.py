@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from threadloom.errors import MissingDump, UnexpectedDump
 from threadloom.functions.paths import KINDS, dump_community, dump_kind, is_dump, matches_any
 from threadloom.functions.text import split_names
-from threadloom.operators.ranking import cut_into_bands, running_totals
+from threadloom.operators.ranking import running_totals
 from threadloom.runtime import Saved, small_table
 from threadloom.sources.dumps import Dumps
 
@@ -111,16 +111,18 @@ def pick_communities(
 ) -> Dumps:
     """The dumps of one kind that a slice of a name list takes.
 
-    Any listed name without a file raises ``MissingDump``. The list ``*`` stands for every file of
-    the kind, and is sliced in path order.
+    A repeated name counts at its first place only, so separate slices never share a file. Any
+    listed name without a file raises ``MissingDump``. The list ``*`` stands for every file of the
+    kind, and is sliced in path order.
     """
     dumps, names = dumps.of_kind(kind), as_names(names)
     if names == [EVERY_COMMUNITY]:
         if part is None:
             return dumps
-        banded = cut_into_bands(dumps.files, ["file"])
-        numbered = running_totals(banded, [], ["file"], {"place": F.lit(1)})
+        numbered = running_totals(dumps.files, [], ["file"], {"place": F.lit(1)})
         return dumps.only(Saved(numbered.where(in_slice(F.col("place") - 1, part))).rows)
     if missing := missing_dumps(dumps, names, [kind]):
         raise MissingDump(f"no {kind} dump for: {' '.join(name for name, _ in missing)}")
-    return of_communities(dumps, names[as_slice(part)])
+    first_places = {name: place for place, name in reversed(list(enumerate(names)))}
+    taken = range(len(names))[as_slice(part)]
+    return of_communities(dumps, [name for name, place in first_places.items() if place in taken])

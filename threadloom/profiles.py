@@ -12,13 +12,10 @@ A ``Profile`` built from your own ``Field`` list works wherever these do.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from threadloom.functions.paths import COMMENTS, KINDS, SUBMISSIONS, dump_community
+from threadloom.functions.paths import COMMENTS, DUMP_COMMUNITY, KINDS, SUBMISSIONS
 
 # Prefixes that put both kinds of id in the namespace that link_id and parent_id use.
 ID_PREFIXES = {SUBMISSIONS: "t3_", COMMENTS: "t1_"}
@@ -31,13 +28,13 @@ RESERVED_NAMES = frozenset({"file", "line_no", "line", "reason", "target"})
 class Field:
     """One column: by default the top-level key of the same name, fitted to ``type``.
 
-    ``keys`` names other top-level keys to read. ``expression`` receives their values as variant
-    columns, one argument per key, and computes the column from them.
+    ``keys`` names other top-level keys to read. ``expression`` is Spark SQL that computes the
+    column; it finds each of the keys as a variant in ``record.<key>``, beside ``file`` and ``line``.
     """
 
     name: str
     type: str = "string"
-    expression: Callable[..., Column] | None = None
+    expression: str | None = None
     keys: Sequence[str] | None = None
 
     def __post_init__(self):
@@ -105,10 +102,10 @@ _COLUMNS = {
 }
 
 _RAW_FIELDS = (
-    Field("sub", expression=dump_community, keys=()),
+    Field("sub", expression=DUMP_COMMUNITY, keys=()),
     Field("time", "bigint", keys=["created_utc"]),
     Field("author"),
-    Field("body", expression=lambda: F.col("line"), keys=()),
+    Field("body", expression="line", keys=()),
 )
 
 PROFILE_NAMES = ("thin", "full", "wide", "raw")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import sys
 import tempfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -29,6 +31,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_roots: dict[str, NewFolder] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,6 +52,13 @@ def side_session(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSessi
     return session
 
 
+def under_settings(rows: DataFrame, settings: Mapping[str, Any]) -> DataFrame:
+    """The same rows in a ``side_session``."""
+    session = side_session(rows.sparkSession, settings)
+    datasets = session._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(session._jsparkSession, rows._jdf.logicalPlan()), session)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts out with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -63,7 +74,14 @@ def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="threadloom-"))
         shared = context.getCheckpointDir()
-    return NewFolder(spark, f"{shared.rstrip('/')}/threadloom-{context.applicationId}", label)
+    own = _scratch_roots.setdefault(shared, NewFolder(spark, shared.rstrip("/"), "threadloom"))
+    return NewFolder(spark, own.path, label)
+
+
+def release_scratch() -> None:
+    """Remove all that this process put in scratch space. Results that still read from it break."""
+    while _scratch_roots:
+        _scratch_roots.popitem()[1].remove()
 
 
 def write_parquet(
@@ -106,8 +124,12 @@ class Saved:
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A job's parameters as a table. Going through Arrow spares its readers any Python task."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -122,9 +144,10 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    if size < MIB // 4 or size > cores * 64 * MIB or len(rows.inputFiles()) >= cores:
+    tasks = min(cores, size // (MIB // 2))
+    if tasks < 2 or size > cores * 64 * MIB or len(rows.inputFiles()) >= tasks:
         return rows
-    return rows.repartition(min(cores, size // (MIB // 8)), *keys)
+    return rows.repartition(tasks, *keys)
 
 
 def file_count_for(rows: DataFrame) -> int:
@@ -134,11 +157,22 @@ def file_count_for(rows: DataFrame) -> int:
     return max(1, size // (256 * MIB), min(cores, size // MIB))
 
 
+def in_turn(spark: SparkSession, actions: Iterable[Callable[[], Any]], ahead: int) -> Iterator[Any]:
+    """Yield the results of independent Spark actions in order, with ``ahead`` of them under way.
+
+    The later ones fill the cores that the last tasks of an earlier one leave idle.
+    """
+    with ThreadPoolExecutor(max(1, ahead)) as pool:
+        started = (pool.submit(inheritable_thread_target(spark)(action)) for action in actions)
+        running = deque(islice(started, ahead))
+        while running:
+            yield running.popleft().result()
+            running.extend(islice(started, 1))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run a few independent Spark actions at once, so that one fills the other's idle cores."""
-    with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [run.result() for run in runs]
+    """Run a few independent Spark actions at once."""
+    return list(in_turn(spark, actions, len(actions)))
 
 
 def ship_with_tasks(module_name: str) -> None:

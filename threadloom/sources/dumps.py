@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.errors import UnexpectedDump
-from threadloom.functions.paths import dump_kind, is_dump_of, matches_any
+from threadloom.functions.paths import KINDS, dump_kind, is_dump, is_dump_of, matches_any
 from threadloom.operators.skew import lookup_join
 from threadloom.runtime import MIB, scratch_folder, use_all_cores, write_parquet
 from threadloom.sources.archives import check_archives, unpack_lines
@@ -27,12 +27,17 @@ from threadloom.sources.listing import list_files
 MIN_TASK_BYTES = MIB // 4
 MAX_TASK_BYTES = 64 * MIB
 
+# Copying a table into one folder per batch costs about as much as this many scans of it.
+_MAX_RESCANS = 4
+
 
 class Dumps(ABC):
     """Some dump files. ``files`` lists each of them once, with ``file`` and ``size_bytes``."""
 
     def __init__(self, files: DataFrame):
         self.files = files
+        # What the files can be, judging by how they were selected. None is a stray file.
+        self._possible_kinds = {*KINDS, None}
 
     def __str__(self) -> str:
         return f"<{type(self).__name__}>"
@@ -42,25 +47,48 @@ class Dumps(ABC):
         """The lines of all files: file, line_no, line and fault, as ``unpack_lines`` has them."""
 
     @abstractmethod
+    def _where(self, condition: Column) -> Dumps: ...
+
+    @abstractmethod
+    def _only(self, files: DataFrame) -> Dumps: ...
+
     def where(self, condition: Column) -> Dumps:
         """The dumps whose ``file`` meets a condition."""
+        subset = self._where(condition)
+        subset._possible_kinds &= self._possible_kinds
+        return subset
 
-    @abstractmethod
     def only(self, files: DataFrame) -> Dumps:
         """The dumps in ``files``, a selection of this set's own listing."""
+        subset = self._only(files)
+        subset._possible_kinds &= self._possible_kinds
+        return subset
 
     def of_kind(self, kind: str) -> Dumps:
         subset = self.where(is_dump_of(kind))
+        subset._possible_kinds = {kind}
         if "census" in vars(self):
             subset.census = {kind: self.census[kind]} if kind in self.census else {}
         return subset
 
+    def without_strays(self) -> Dumps:
+        """Leave out the files that are no dumps of either kind."""
+        subset = self.where(is_dump())
+        subset._possible_kinds -= {None}
+        return subset
+
     def matching(self, *patterns: str) -> Dumps:
         return self.where(matches_any(patterns))
 
-    def in_batches(self, plan: DataFrame) -> Callable[[str, int], Dumps]:
-        """A function from kind and batch number to that batch of a load plan."""
-        return lambda kind, batch: self.only(plan.where(_is_batch(kind, batch)))
+    def in_batches(self, plan: DataFrame, n_batches: int) -> Callable[[str, int], Dumps]:
+        """A function from kind and number to a batch of a plan with ``n_batches`` per kind."""
+        if n_batches > _MAX_RESCANS and (sorted_batches := self._sorted_into(plan)):
+            return sorted_batches
+        return lambda kind, batch: self.of_kind(kind).only(_files_of(plan, kind, batch))
+
+    def _sorted_into(self, plan: DataFrame) -> Callable[[str, int], Dumps] | None:
+        """For tables: like ``in_batches``, but without a scan of the whole table for each batch."""
+        return None
 
     @cached_property
     def census(self) -> dict[str | None, Row]:
@@ -79,6 +107,8 @@ class Dumps(ABC):
 
     def require(self, *kinds: str) -> None:
         """Raise ``UnexpectedDump``, naming a file, unless all files are dumps of these kinds."""
+        if self._possible_kinds <= set(kinds):
+            return
         for kind, found in self.census.items():
             if kind not in kinds:
                 raise UnexpectedDump(
@@ -118,7 +148,7 @@ class CompressedDumps(Dumps):
         """Check every archive without loading it; see ``check_archives``."""
         return check_archives(self._deal(self._archives))
 
-    def where(self, condition: Column) -> CompressedDumps:
+    def _where(self, condition: Column) -> CompressedDumps:
         return type(self)(self._archives.where(condition))
 
     @abstractmethod
@@ -143,7 +173,7 @@ class DumpFiles(CompressedDumps):
         """The files named by paths, folders and globs; see ``list_files``."""
         return cls(list_files(spark, [str(pattern) for pattern in patterns]))
 
-    def only(self, files: DataFrame) -> DumpFiles:
+    def _only(self, files: DataFrame) -> DumpFiles:
         return DumpFiles(files.select("file", "size_bytes"))
 
     def _deal(self, archives: DataFrame) -> DataFrame:
@@ -160,12 +190,12 @@ class ArchiveTable(CompressedDumps):
         sized = archives.selectExpr("file", "bigint(length(payload)) AS size_bytes", "payload")
         super().__init__(sized)
 
-    def only(self, files: DataFrame) -> ArchiveTable:
+    def _only(self, files: DataFrame) -> ArchiveTable:
         return ArchiveTable(self._archives.join(files.select("file"), "file", "left_semi"))
 
-    def in_batches(self, plan: DataFrame) -> Callable[[str, int], Dumps]:
-        archives = _sort_into_batches(self._archives, plan)
-        return lambda kind, batch: ArchiveTable(archives.where(_is_batch(kind, batch)))
+    def _sorted_into(self, plan: DataFrame) -> Callable[[str, int], Dumps]:
+        archives_of = _copy_into_batches(self._archives, plan)
+        return lambda kind, batch: ArchiveTable(archives_of(kind, batch))
 
     def _deal(self, archives: DataFrame) -> DataFrame:
         return use_all_cores(archives, "file")
@@ -187,19 +217,20 @@ class LineTable(Dumps):
             lines = lookup_join(lines, self._listing.select("file"), "file", "left_semi")
         return use_all_cores(lines, "file", "line_no").selectExpr("*", "string(NULL) AS fault")
 
-    def where(self, condition: Column) -> LineTable:
+    def _where(self, condition: Column) -> LineTable:
         listing = None if self._listing is None else self._listing.where(condition)
         return LineTable(self._lines.where(condition), listing)
 
-    def only(self, files: DataFrame) -> LineTable:
+    def _only(self, files: DataFrame) -> LineTable:
         return LineTable(self._lines, files.select("file", "size_bytes"))
 
-    def in_batches(self, plan: DataFrame) -> Callable[[str, int], Dumps]:
-        lines = _sort_into_batches(self._lines, plan)
+    def _sorted_into(self, plan: DataFrame) -> Callable[[str, int], Dumps]:
+        lines_of = _copy_into_batches(self._lines, plan)
 
         def one_batch(kind: str, batch: int) -> LineTable:
-            listing = plan.where(_is_batch(kind, batch)).select("file", "size_bytes")
-            return LineTable(lines.where(_is_batch(kind, batch)), listing)
+            table = LineTable(lines_of(kind, batch))
+            table.files = _files_of(plan, kind, batch)
+            return table
 
         return one_batch
 
@@ -214,14 +245,20 @@ def as_dumps(spark: SparkSession, dumps: DumpsLike) -> Dumps:
     return DumpFiles.find(spark, *([dumps] if isinstance(dumps, (str, PathLike)) else dumps))
 
 
-def _is_batch(kind: str, batch: int) -> Column:
-    return (F.col("kind") == kind) & (F.col("batch") == batch)
+def _files_of(plan: DataFrame, kind: str, batch: int) -> DataFrame:
+    return plan.where(f"kind = '{kind}' AND batch = {batch}").select("file", "size_bytes")
 
 
-def _sort_into_batches(contents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Copy a table into one folder per batch, so that no batch has to scan all of it."""
+def _copy_into_batches(contents: DataFrame, plan: DataFrame) -> Callable[[str, int], DataFrame]:
     spark = contents.sparkSession
     folder = scratch_folder(spark, "batches").path
     batched = lookup_join(contents, plan.select("file", "kind", "batch"), "file")
     write_parquet(batched.hint("rebalance", "kind", "batch"), folder, {}, ["kind", "batch"])
-    return spark.read.schema(batched.schema).parquet(folder)
+
+    def read(kind: str, batch: int) -> DataFrame:
+        path = f"{folder}/kind={kind}/batch={batch}"
+        if not FileSystem(spark, path).exists(path):
+            return contents.limit(0)
+        return spark.read.schema(contents.schema).parquet(path)
+
+    return read

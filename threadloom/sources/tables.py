@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadloom.functions.paths import COMMENTS, SUBMISSIONS, is_dump
+from threadloom.functions.paths import COMMENTS, SUBMISSIONS
 from threadloom.profiles import get_profile
 from threadloom.sources.dumps import ArchiveTable, LineTable
 
@@ -56,7 +56,7 @@ def read_name_list(spark: SparkSession, folder: str, list_name: str) -> list[str
 def read_release(spark: SparkSession, folder: str) -> LineTable:
     """The dumps of the ``dump_files`` listing, with their ``dump_lines``. Stray files are left out."""
     listed = LineTable(read_table(spark, folder, "dump_lines"), read_table(spark, folder, "dump_files"))
-    return listed.where(is_dump())
+    return listed.without_strays()
 
 
 def read_lines(spark: SparkSession, folder: str) -> LineTable:

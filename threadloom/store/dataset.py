@@ -8,19 +8,21 @@ stop at any point. One job at a time should write; one that was overtaken is ref
 
 from __future__ import annotations
 
+import io
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadloom.errors import ConcurrentChange, ProfileMismatch
 from threadloom.filesystem import FileSystem, NewFolder
-from threadloom.runtime import scratch_folder, small_table, write_parquet
+from threadloom.runtime import arrow_table, scratch_folder, small_table, write_parquet
 
 HISTORY = "history"
 LEDGER = "loaded_files"
@@ -196,6 +198,14 @@ class Change(Snapshot):
         self.declare(name, columns_of(rows.schema), profile)
         return self._extend(name, self._write(name, rows))
 
+    def append_row(self, name: str, columns: str, row: tuple) -> None:
+        """Append one bookkeeping row, which is not worth a Spark job."""
+        self.declare(name, columns)
+        folder, content = self._new_folder(name), io.BytesIO()
+        pq.write_table(arrow_table([row], StructType.fromDDL(columns)), content)
+        self.dataset._files.create(f"{folder.path}/row.parquet", content.getvalue())
+        self._extend(name, Table(columns, folders=[f"data/{folder.name}"], n_rows=1))
+
     def append_routed(self, rows: DataFrame, names: Sequence[str]) -> dict[str, Written]:
         """Append each row to the declared table that its ``target`` names, in a single pass."""
         folder = self._new_folder("load")
@@ -222,6 +232,16 @@ class Change(Snapshot):
         self.tables[name] = Table(table.columns, table.profile, part.folders, part.n_rows, clustered)
         return Written(self.dataset, part)
 
+    def blank(self) -> Change:
+        """A change without tables, in which to prepare rows on the side for ``absorb``."""
+        return Change(self.dataset, 0)
+
+    def absorb(self, prepared: Change) -> None:
+        """Append all tables of a ``blank`` change to those of this one."""
+        for name, table in prepared.tables.items():
+            self.declare(name, table.columns, table.profile)
+            self._extend(name, table)
+
     def empty(self, name: str) -> None:
         self.tables[name] = replace(self.table(name), folders=[], n_rows=0)
 
@@ -231,7 +251,8 @@ class Change(Snapshot):
         if content == self._committed:
             return
         try:
-            self.dataset._files.create_text(self.dataset._version_file(self.version + 1), content)
+            path = self.dataset._version_file(self.version + 1)
+            self.dataset._files.create_at_once(path, content.encode())
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.dataset.path} was changed by another job") from error
         self.version, self._committed = self.version + 1, content

@@ -91,12 +91,8 @@ def draw_threads(submissions: DataFrame, share: float, seed: int) -> DataFrame:
     tickets = merge_versions(submissions, "subreddit").withColumn(
         "ticket", F.xxhash64(F.lit(seed), "id")
     )
-    ranked = running_totals(
-        tickets.withColumn("band", F.shiftright("ticket", 52)),
-        group=["subreddit"],
-        order=["ticket", "id"],
-        values={"place": F.lit(1)},
-    )
+    band = F.shiftright("ticket", 52)
+    ranked = running_totals(tickets, ["subreddit"], ["ticket", "id"], {"place": F.lit(1)}, band)
     is_drawn = (F.col("place") - 1) * exact.denominator < F.col("place_total") * exact.numerator
     return ranked.where(is_drawn).select("id", "subreddit")
 

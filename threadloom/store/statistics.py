@@ -25,7 +25,7 @@ def analyze_dataset(dataset: Dataset, exact: bool = True) -> DataFrame:
     tables = {name: change.read(name) for name in RECORD_TABLES if name in change.tables}
     if not tables:
         raise FileNotFoundError(f"there are no record tables at {dataset.path}")
-    change.replace(STATISTICS, column_statistics(tables, exact))
+    change.replace(STATISTICS, column_statistics(tables, exact).coalesce(1))
     change.commit()
     return change.read(STATISTICS)
 

@@ -1,4 +1,4 @@
-"""Feeding stored tables to a streaming job, to give it the history from before it was started."""
+"""Replaying stored tables through a streaming job, to rebuild its result from history."""
 
 from __future__ import annotations
 
@@ -59,3 +59,4 @@ def backfill(
             if files.exists(waiting := f"{folder.path}/waiting-{number}/_part={part}"):
                 files.rename(waiting, f"{folder.path}/inbox-{number}/{part}")
         job(*streams, dataset, f"{folder.path}/checkpoint").awaitTermination()
+    folder.remove()

@@ -38,13 +38,14 @@ class LiveTable:
         change.declare(self.updates, self.columns)
         change.append(self.updates, partial_result)
         if len(change.table(self.updates).folders) >= _MAX_PENDING_BATCHES:
-            self.compact(change)
+            self._fold(change)
 
-    def compact(self, change: Change) -> None:
-        """Fold the pending updates into the table, where plain SQL finds them too."""
-        if self.updates in change.tables and change.table(self.updates).folders:
-            change.replace(self.name, self.read(change))
-            change.empty(self.updates)
+    def compact(self, dataset: Dataset) -> DataFrame:
+        """Fold the pending updates into the table, where plain SQL finds them too, and return it."""
+        change = dataset.change()
+        self._fold(change)
+        change.commit()
+        return change.read(self.name)
 
     def read(self, source: Dataset | Snapshot) -> DataFrame:
         """The result as of the last committed batch."""
@@ -56,6 +57,12 @@ class LiveTable:
         rows = snapshot.dataset.scan(Table(self.columns, folders=stored + updates))
         return self.merge(rows) if updates else rows
 
+    def _fold(self, change: Change) -> None:
+        change.declare(self.name, self.columns)
+        if self.updates in change.tables and change.table(self.updates).folders:
+            change.rewrite(self.name, self.read(change))
+            change.empty(self.updates)
+
 
 def start(
     stream: DataFrame,

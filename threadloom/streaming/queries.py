@@ -19,14 +19,14 @@ def stream_yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions and distinct authors per year and community, from a stream of dump lines."""
     dataset = Dataset.scratch(spark)
     backfill(counts.track_yearly_activity, [_submission_lines(spark, data_dir)], dataset)
-    return counts.YEARLY_ACTIVITY.read(dataset)
+    return counts.YEARLY_ACTIVITY.compact(dataset)
 
 
 def stream_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest crawl of each submission, from a stream of dump lines."""
     dataset = Dataset.scratch(spark)
     backfill(versions.track_latest_versions, [_submission_lines(spark, data_dir)], dataset)
-    return versions.LATEST_SUBMISSIONS.read(dataset).drop("file", "line_no")
+    return versions.LATEST_SUBMISSIONS.compact(dataset).drop("file", "line_no")
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = read_comments(spark, data_dir).select("subreddit", "created_utc", "id", "link_id")
     dataset = Dataset.scratch(spark)
     backfill(counts.track_daily_activity, [comments], dataset)
-    return counts.DAILY_ACTIVITY.read(dataset)
+    return counts.DAILY_ACTIVITY.compact(dataset)
 
 
 def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = read_comments(spark, data_dir).select("author", "id", "created_utc")
     dataset = Dataset.scratch(spark)
     backfill(sessions.track_author_sessions, [comments], dataset)
-    return sessions.AUTHOR_SESSIONS.read(dataset)
+    return sessions.AUTHOR_SESSIONS.compact(dataset)
 
 
 def stream_first_hour_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def stream_first_hour_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = [submissions.select("id", "created_utc"), comments.select("id", "link_id", "created_utc")]
     dataset = Dataset.scratch(spark)
     backfill(replies.track_first_hour_replies, tables, dataset)
-    return replies.FIRST_HOUR_REPLIES.read(dataset)
+    return replies.FIRST_HOUR_REPLIES.compact(dataset)
 
 
 def _submission_lines(spark: SparkSession, folder: str) -> DataFrame:
