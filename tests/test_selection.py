@@ -8,7 +8,7 @@ from tests.comparing import assert_same_rows
 from tests.samples import frame, write_dump
 from threadloom import DumpFiles
 from threadloom.errors import MissingDump, UnexpectedDump
-from threadloom.plans import selection
+from threadloom.plans import batches, selection
 from threadloom.sources.listing import list_files
 
 PATHS = [
@@ -93,3 +93,13 @@ def test_slices_work_as_in_python(spark, part, every):
 def test_odd_slices_are_refused(part):
     with pytest.raises(ValueError):
         selection.as_slice(part)
+
+
+def test_long_listings_are_cut_into_the_same_batches_as_short_ones(spark, as_if_large):
+    files = listing(spark, [f"{n:02d}_{kind}.zst" for n in range(30) for kind in batches.LOAD_ORDER])
+    sizes = {"comments": 4, "submissions": 7}
+    expected = [
+        (f"{n:02d}_{kind}.zst", 1, kind, n // size + 1) for n in range(30) for kind, size in sizes.items()
+    ]
+    for claimed_length in (60, 10**9):
+        assert_same_rows(batches.number_batches(files, sizes, claimed_length), expected)

@@ -13,11 +13,12 @@ from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.samples import OCTOBER_2020, frame, read_rows
 from threadloom import Dataset, analyze_dataset, optimize_layout, run_sql
-from threadloom.errors import ConcurrentChange, NotAQuery
+from threadloom.errors import ConcurrentChange, NotAQuery, Refused
 from threadloom.operators import lookups
 from threadloom.sources.tables import read_forum
 from threadloom.store import extracts, layout, queries
 from threadloom.store.repair import drop_repeated_rows
+from threadloom.store.statistics import register_in_catalog
 
 
 def store(dataset, **tables):
@@ -140,6 +141,27 @@ def test_sql_takes_parameters_as_values_and_only_reads(spark, dataset, tmp_path)
     assert dataset.read("comments").count() == 2
 
 
+def test_sql_formats_epoch_seconds_in_utc(spark, dataset):
+    times = [("a", 1640995199), ("a", 1640995200), ("a", None)]
+    store(dataset, submissions=frame(spark, "subreddit string, created_utc bigint", times))
+    years = """select strftime('%Y', created_utc, 'unixepoch') as year, count(*) from submissions
+               group by year order by year"""
+    assert_same_rows(run_sql(dataset, years), [(None, 1), ("2021", 1), ("2022", 1)], ordered=True)
+    first = "select min(strftime('%Y-%m-%d %H:%M:%S', created_utc)) from submissions"
+    assert_same_rows(run_sql(dataset, first), [("2021-12-31 23:59:59",)])
+
+
+def test_laid_out_tables_can_enter_the_catalog(spark, dataset, thin_comments):
+    store(dataset, comments=thin_comments.limit(7))
+    with pytest.raises(Refused):
+        register_in_catalog(dataset, "forum")
+    optimize_layout(dataset)
+    register_in_catalog(dataset, "forum")
+    assert spark.table("forum.comments").count() == 7
+    described = dict(spark.sql("DESCRIBE EXTENDED forum.comments id").collect())
+    assert described["distinct_count"] == "7"
+
+
 def test_repair_keeps_the_schema_and_is_repeatable(spark, dataset):
     rows = [("a", None), ("a", None), ("a", "x"), ("a", "X"), ("b", "x")]
     store(dataset, comments=frame(spark, "id string, body string", rows))

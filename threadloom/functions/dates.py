@@ -8,7 +8,7 @@ from __future__ import annotations
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
@@ -16,6 +16,18 @@ DAY_SECONDS = 86_400
 _DAY = f"try_cast(floor({{}} / {DAY_SECONDS}) AS int)"
 _DATE = f"date_from_unix_date({_DAY})"
 
+_CLOCK = f"lpad(pmod(seconds, {DAY_SECONDS}) DIV {{}} % 60, 2, '0')"
+
+# The fields that the SQL function strftime fills in.
+_PATTERN_FIELDS = {
+    "%Y": f"lpad(year({_DATE.format('seconds')}), 4, '0')",
+    "%m": f"lpad(month({_DATE.format('seconds')}), 2, '0')",
+    "%d": f"lpad(day({_DATE.format('seconds')}), 2, '0')",
+    "%H": _CLOCK.format(3600),
+    "%M": _CLOCK.format(60),
+    "%S": _CLOCK.format(1),
+}
+
 
 def day_number(seconds: str = "created_utc") -> Column:
     """Days since 1970-01-01; null for times that no date can hold."""
@@ -51,3 +63,15 @@ def month_bounds(year: int, month: int, zone: str = "UTC") -> tuple[int, int]:
     start = datetime(year, month, 1, tzinfo=ZoneInfo(zone))
     end = start.replace(year=year + month // 12, month=month % 12 + 1)
     return int(start.timestamp()), int(end.timestamp())
+
+
+def define_strftime(spark: SparkSession) -> None:
+    """Offer ``strftime('%Y-%m-%d %H:%M:%S', seconds[, 'unixepoch'])`` to SQL, always in UTC."""
+    text = "pattern"
+    for field, value in _PATTERN_FIELDS.items():
+        text = f"replace({text}, '{field}', IF(contains(pattern, '{field}'), {value}, ''))"
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION
+            strftime(pattern string, seconds bigint, unit string DEFAULT 'unixepoch')
+            RETURNS string RETURN IF(unit = 'unixepoch', {text}, NULL)"""
+    )

@@ -17,11 +17,10 @@ from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from threadloom.functions.paths import COMMENTS, KINDS, SUBMISSIONS
+from threadloom.functions.paths import COMMENTS, KINDS
 from threadloom.ingest.records import REJECT_COLUMNS, judge_lines, parse_lines
-from threadloom.plans.batches import DEFAULT_BATCH_SIZE, LOAD_ORDER, plan_batches
+from threadloom.plans.batches import DEFAULT_BATCH_SIZE, LOAD_ORDER, number_batches
 from threadloom.plans.ledger import pending_files
 from threadloom.plans.selection import Names, as_names, pick_communities
 from threadloom.profiles import Profile, get_profile
@@ -210,9 +209,7 @@ def _cut_into_batches(dumps: Dumps, sizes: Mapping[str, int]) -> Callable[[str,
     most = max(math.ceil(dumps.count(kind) / sizes[kind]) for kind in KINDS)
     if most <= 1:
         return lambda kind, _: dumps.of_kind(kind)
-    size = F.when(F.col("kind") == COMMENTS, sizes[COMMENTS]).otherwise(sizes[SUBMISSIONS])
-    plan = plan_batches(dumps.files, size).select("file", "size_bytes", "kind", "batch")
-    return dumps.in_batches(Saved(plan).rows, most)
+    return dumps.in_batches(Saved(number_batches(dumps.files, sizes, dumps.count())).rows, most)
 
 
 def _append_history(change: Change, arguments: Sequence[str], table: str) -> None:

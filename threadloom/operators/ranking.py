@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadloom.operators.skew import fits_one_task
 from threadloom.runtime import Saved
 
 
@@ -55,8 +54,6 @@ def running_totals(
     the totals of those before it. ``band`` must never fall along ``order``; by default the bands
     come from sampling the rows, which are then saved so that all readers see the same ones.
     """
-    if fits_one_task(rows):
-        return rows.withColumns(_window_sums(values, group, order))
     if band is None:
         ranged = in_ranges(rows, [*group, *order])
         rows = Saved(ranged.withColumn("_band", F.spark_partition_id())).rows
@@ -65,28 +62,18 @@ def running_totals(
     # Joining on a struct lets null keys form groups like any other.
     key = F.struct(*group, "_band").alias("_key")
     bands = rows.groupBy(*group, "_band").agg(*(F.sum(v).alias(name) for name, v in values.items()))
-    across = _window_sums({name: F.col(name) for name in values}, group, ["_band"])
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     starts = bands.select(
         key,
-        *((across[name] - F.col(name)).alias(f"_{name}") for name in values),
-        *(across[f"{name}_total"].alias(f"{name}_total") for name in values),
+        *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"_{name}") for name in values),
+        *(F.sum(name).over(whole).alias(f"{name}_total") for name in values),
     )
-    within = _window_sums(values, ["_key"], order)
+    so_far = Window.partitionBy("_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.col(f"_{name}") + F.sum(value).over(so_far) for name, value in values.items()}
     return (
         rows.select("*", key)
         .join(starts, "_key")
-        .withColumns({name: F.col(f"_{name}") + within[name] for name in values})
+        .withColumns(totals)
         .drop("_band", "_key", *(f"_{name}" for name in values))
     )
-
-
-def _window_sums(
-    values: Mapping[str, Column], group: Sequence[str], order: Sequence[Column | str]
-) -> dict[str, Column]:
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    frames = {"": so_far, "_total": Window.partitionBy(*group)}
-    return {
-        name + suffix: F.sum(value).over(frame)
-        for name, value in values.items()
-        for suffix, frame in frames.items()
-    }

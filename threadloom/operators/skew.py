@@ -60,7 +60,7 @@ def lookup_join(
     key's lookup rows. ``how`` is inner, left, left_semi or left_anti. Where ``rows`` is costly to
     compute, pass the ``hot`` keys of the table that it comes from.
     """
-    if hot is None and not fits_one_task(rows) and not _will_be_broadcast(lookup):
+    if hot is None and not fits_one_task(rows) and not will_be_broadcast(lookup):
         hot = find_hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, key, how)
@@ -77,7 +77,7 @@ def lookup_join(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def _will_be_broadcast(lookup: DataFrame) -> bool:
+def will_be_broadcast(lookup: DataFrame) -> bool:
     """True if Spark's own size check lets it join without a shuffle, where skew does no harm."""
     settings = lookup.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()

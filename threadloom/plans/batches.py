@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ DEFAULT_BATCH_SIZE = 10_000
 # Batched loads take the kinds in this order, which is also their alphabetical one.
 LOAD_ORDER = (COMMENTS, SUBMISSIONS)
 
+_MAX_PLAINLY_SORTED_FILES = 100_000
+
 
 def plan_batches(listing: DataFrame, *batch_sizes: int | Column) -> DataFrame:
     """Plan a batched load of a listing's dumps, once for each batch size.
@@ -48,3 +52,12 @@ def plan_batches(listing: DataFrame, *batch_sizes: int | Column) -> DataFrame:
         *"batch_size file kind batch rank size_bytes cum_bytes".split(),
         "try_divide(100D * cum_bytes, bytes_total) AS pct_done",
     )
+
+
+def number_batches(listing: DataFrame, sizes: Mapping[str, int], n_files: int) -> DataFrame:
+    """The part of the plan that a loader needs: file, size_bytes, kind and batch."""
+    size = f"IF(kind = '{COMMENTS}', {sizes[COMMENTS]}, {sizes[SUBMISSIONS]})"
+    if n_files > _MAX_PLAINLY_SORTED_FILES:
+        return plan_batches(listing, F.expr(size)).select("file", "size_bytes", "kind", "batch")
+    batch = f"(row_number() OVER (PARTITION BY kind ORDER BY file) - 1) DIV {size} + 1 AS batch"
+    return listing.select("file", "size_bytes", dump_kind().alias("kind")).selectExpr("*", batch)

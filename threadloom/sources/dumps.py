@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.errors import UnexpectedDump
+from threadloom.filesystem import FileSystem
 from threadloom.functions.paths import KINDS, dump_kind, is_dump, is_dump_of, matches_any
-from threadloom.operators.skew import lookup_join
+from threadloom.operators.skew import lookup_join, will_be_broadcast
 from threadloom.runtime import MIB, scratch_folder, use_all_cores, write_parquet
 from threadloom.sources.archives import check_archives, unpack_lines
 from threadloom.sources.listing import list_files
@@ -212,11 +213,18 @@ class LineTable(Dumps):
         super().__init__(listing)
 
     def lines(self) -> DataFrame:
-        lines = self._lines
-        if self._listing is not None:
-            lines = lookup_join(lines, self._listing.select("file"), "file", "left_semi")
+        lines = self._lines if self._listing is None else self._listed_lines()
         return use_all_cores(lines, "file", "line_no").selectExpr("*", "string(NULL) AS fault")
 
+    def _listed_lines(self) -> DataFrame:
+        """Filter by the listing. One that is too large to broadcast usually leaves out few files,
+        and going by those instead keeps the lines from being shuffled."""
+        listed = self._listing.select("file")
+        if will_be_broadcast(listed):
+            return self._lines.join(listed, "file", "left_semi")
+        others = Saved(self._lines.select("file").distinct().join(listed, "file", "left_anti"))
+        return lookup_join(self._lines, others.rows, "file", "left_anti")
+
     def _where(self, condition: Column) -> LineTable:
         listing = None if self._listing is None else self._listing.where(condition)
         return LineTable(self._lines.where(condition), listing)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.errors import NotAQuery
+from threadloom.functions.dates import define_strftime
 from threadloom.functions.paths import COMMENTS, SUBMISSIONS
 from threadloom.profiles import ID_PREFIXES
 from threadloom.store.dataset import Dataset, Snapshot
@@ -39,13 +40,16 @@ def run_sql(dataset: Dataset, query: str, parameters: Mapping[str, Any] | None =
     """Run one Spark SQL query over a dataset, whose tables become views under their own names.
 
     ``:name`` markers take their values from ``parameters`` and are never read as SQL. Anything
-    but a single query raises ``NotAQuery`` before it is run.
+    but a single query raises ``NotAQuery`` before it is run. Besides Spark's own functions there
+    is ``strftime`` for epoch seconds.
     """
     spark, snapshot = dataset.spark, dataset.snapshot()
     query = query.rstrip("; \t\r\n")
     _require_query(spark, query)
     for name in snapshot.tables:
         snapshot.read(name).createOrReplaceTempView(name)
+    if "strftime" in query.lower():
+        define_strftime(spark)
     result = spark.sql(query, args=dict(parameters or {}))
     plan = json.loads(result._jdf.queryExecution().analyzed().toJSON())
     if any(name.endswith(_ESCAPES) for name in _class_names(plan)):

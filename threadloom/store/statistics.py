@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadloom.errors import Refused
 from threadloom.runtime import small_table
 from threadloom.store.dataset import STATISTICS, Dataset
 from threadloom.store.layout import RECORD_TABLES
@@ -30,6 +31,22 @@ def analyze_dataset(dataset: Dataset, exact: bool = True) -> DataFrame:
     return change.read(STATISTICS)
 
 
+def register_in_catalog(dataset: Dataset, database: str) -> None:
+    """Enter the laid-out record tables in a new catalog database, with statistics for the optimizer.
+
+    The entries are external tables that point at the current version's files.
+    """
+    spark, snapshot = dataset.spark, dataset.snapshot()
+    names = [name for name in RECORD_TABLES if name in snapshot.tables and snapshot.folders(name)]
+    if not all(snapshot.table(name).clustered for name in names):
+        raise Refused("run optimize_layout first, which gathers each table in one folder")
+    spark.sql("CREATE DATABASE IDENTIFIER(:database)", {"database": database})
+    for name in names:
+        table, [folder] = f"{database}.{name}", snapshot.folders(name)
+        spark.catalog.createTable(table, folder, "parquet", snapshot.read(name).schema)
+        spark.sql("ANALYZE TABLE IDENTIFIER(:t) COMPUTE STATISTICS FOR ALL COLUMNS", {"t": table})
+
+
 def column_statistics(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
     """Rows, nulls, distinct values, minimum and maximum of every column, from one scan per table.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import time
 from os import PathLike
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.filesystem import LOCAL_SCHEME, absolute_paths
