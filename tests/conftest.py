@@ -10,6 +10,14 @@ from tests import samples
 from threadloom import Dataset, build_session
 from threadloom.operators.skew import MIN_SKEWED_BYTES
 
+# Plan as for huge tables: nothing is broadcast unasked, and hot keys are found and salted.
+LARGE_TABLE_PLANS = {
+    MIN_SKEWED_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,9 +28,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, for which the quick compiler is the better one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -52,14 +61,7 @@ def dataset(spark, tmp_path) -> Dataset:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as for huge tables: nothing is broadcast unasked, and hot keys are found and salted."""
-    settings = {
-        MIN_SKEWED_BYTES: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_TABLE_PLANS):
         yield
 
 

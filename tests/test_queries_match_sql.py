@@ -1,8 +1,12 @@
 """Every ready-made query that SQL can state returns what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql, queries_of, sql_of
+from tests.conftest import LARGE_TABLE_PLANS
+from threadloom.runtime import side_session
 
 QUERIES = queries_of("plans", "ingest", "store", "operators", "graph", "streaming")
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -14,22 +18,34 @@ MULTI_STEP = """analyze_tables author_timelines author_triangles build_study_dat
     load_incremental load_plan reply_depths reply_subtree_sizes stream_daily_activity
     stream_first_hour_replies upsert_new_release""".split()
 
-
-def check(spark, name, folder):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, folder), sql_of(query), folder, ordered=name in ORDERED)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_archive(spark, data_dir, name):
-    check(spark, name, data_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, odd_dir, as_if_large, name):
-    check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", MULTI_STEP)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+# Odd rows go through the plans for large tables, so both sets of plans are covered.
+CASES = [
+    *((name, "archive") for name in STATED),
+    *((name, "odd rows") for name in STATED),
+    *((name, "no rows") for name in MULTI_STEP),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_dir, empty_dir):
+    """Runs the selected cases a few at a time, since none of them fills the cores alone."""
+    setups = {
+        "archive": (spark, data_dir),
+        "odd rows": (side_session(spark, LARGE_TABLE_PLANS), odd_dir),
+        "no rows": (spark, empty_dir),
+    }
+
+    def compare(name, tables):
+        query, (session, folder) = QUERIES[name], setups[tables]
+        assert_matches_sql(query(session, folder), sql_of(query), folder, ordered=name in ORDERED)
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = [test.callspec.params["case"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(compare, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids=" on ".join)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()

@@ -27,7 +27,9 @@ SESSION_DEFAULTS = {
     # A load writes records, bad lines and damage reports in one pass. With a writer open for
     # each of them, tasks need not sort their rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Batches and iterations repeat the same plans, whose compiled code should stay at hand.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -20,7 +20,7 @@ from threadloom.errors import UnexpectedDump
 from threadloom.filesystem import FileSystem
 from threadloom.functions.paths import KINDS, dump_kind, is_dump, is_dump_of, matches_any
 from threadloom.operators.skew import lookup_join, will_be_broadcast
-from threadloom.runtime import MIB, scratch_folder, use_all_cores, write_parquet
+from threadloom.runtime import MIB, Saved, scratch_folder, use_all_cores, write_parquet
 from threadloom.sources.archives import check_archives, unpack_lines
 from threadloom.sources.listing import list_files
 
