@@ -141,7 +141,9 @@ def core_numbers(around: Mapping[str, set[str]]) -> dict[str, int]:
 def distances(around: Mapping[str, set[str]], sources: Iterable[str]) -> dict[str, tuple[int, str]]:
     found = ring = {source: (0, source) for source in sources if source in around}
     while ring:
-        offers = sorted((hops + 1, by, other) for n, (hops, by) in ring.items() for other in around[n])
+        offers = sorted(
+            (hops + 1, by, other) for n, (hops, by) in ring.items() for other in around[n]
+        )
         ring = {other: (hops, by) for hops, by, other in reversed(offers) if other not in found}
         found = found | ring
     return found
@@ -154,7 +156,9 @@ def pagerank(weights: Mapping[tuple[str, str], int]) -> dict[str, float]:
     for (src, dst), weight in weights.items():
         moves[place[dst], place[src]] = weight
     moves[:, moves.sum(axis=0) == 0] = 1
-    ranks = np.linalg.solve(np.eye(size) - 0.85 * moves / moves.sum(axis=0), np.full(size, 0.15 / size))
+    ranks = np.linalg.solve(
+        np.eye(size) - 0.85 * moves / moves.sum(axis=0), np.full(size, 0.15 / size)
+    )
     return dict(zip(place, ranks))
 
 

@@ -52,7 +52,7 @@ def rows_of(result: DataFrame | Iterable) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, ordered=False):
-    """Both hold the same rows equally often. Floating-point values may differ in the last digits."""
+    """Both hold the same rows equally often. Doubles may differ in the last digits."""
     actual, expected = rows_of(actual), rows_of(expected)
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

@@ -27,7 +27,9 @@ _ARROW_TYPES = {
 
 def arrow_table(columns: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows as tuples, or as mappings in which absent columns are null."""
-    fields = (column.replace("`", "").split() for column in SCHEMAS.get(columns, columns).split(","))
+    fields = (
+        column.replace("`", "").split() for column in SCHEMAS.get(columns, columns).split(",")
+    )
     schema = pa.schema({name: _ARROW_TYPES[sql_type] for name, sql_type in fields})
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, schema)
@@ -80,7 +82,7 @@ def records(community: str, count: int, **fields) -> list[dict]:
 
 
 def odd_tables(seed: int = 7) -> dict[str, list]:
-    """Random input tables in which a third of the rows share a community, thread, parent or file."""
+    """Random tables in which a third of the rows share a community, thread, parent or file."""
     rng = random.Random(seed)
 
     def skewed(values: list):
@@ -91,9 +93,12 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
 
     communities = ["harbor_talk", "Harbor_Talk", "_x", "007", "a_comments", "é", "🙂", "～", "", None]
     authors = ["bot", "[deleted]", None, "", "Ash", "ash", "🙂", "～", *(f"u{n}" for n in range(25))]
-    vocabulary = "ballot BALLOT ballots café CAFÉ cafe harvest, x_harvest 茶港 3.5 so-so\n the the".split(" ")
+    vocabulary = ["ballot", "BALLOT", "ballots", "café", "CAFÉ", "cafe", "harvest,", "x_harvest"]
+    vocabulary += ["茶港", "3.5", "so-so\n", "the", "the"]
     urls = ["https://www.a.example/x", "HTTP://WWW.A.example:80?q", "http://", "/r/x", "", None]
-    urls += ["https://www.www.b.example#top", "ftp://c.example", "https://www./", " http://d.example"]
+    urls += [
+        "https://www.www.b.example#top", "ftp://c.example", "https://www./", " http://d.example"
+    ]
 
     def moment():
         start = skewed([OCTOBER_2020, 1604188800, 1609459200, 1577836800, 1640995200, 0])
@@ -157,7 +162,9 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
                 "all_awardings": rng.choice([[], [{"id": "a"}, None], None, {}]),
             }
         good = json.dumps(row, ensure_ascii=rng.random() < 0.5)
-        return rng.choice([good] * 30 + [f"{good}\r", good[:-9], good * 2, "", " \t", "[1]", "null"])
+        return rng.choice(
+            [good] * 30 + [f"{good}\r", good[:-9], good * 2, "", " \t", "[1]", "null"]
+        )
 
     names = ["harbor_talk", "_x", "007", "a_comments", "kites"]
     files = [
@@ -218,5 +225,7 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
             *[("bot", None), ("bot", "007"), ("Ash", "harbor_talk"), ("Ash", "harbor_talk")],
             *[("", None), (None, None), ("nobody", None), ("u1", "_x"), ("u1", "harbor_talk")],
         ],
-        "wanted_ids": [(id,) for id in [None, "T1_5", " t1_5", "5", *threads[:9], *comment_ids[:50] * 2]],
+        "wanted_ids": [
+            (id,) for id in [None, "T1_5", " t1_5", "5", *threads[:9], *comment_ids[:50] * 2]
+        ],
     }

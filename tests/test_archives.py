@@ -19,10 +19,12 @@ CASES = {
     "_long_window": (pack(b"far\n", window_log=31), [b"far"]),
     "unterminated": (pack(b"a\n\nlast"), [b"a", b"", b"last"]),
     "only_a_line_feed": (pack(b"\n"), [b""]),
-    "other_breaks": (pack("a\rb c\r\n".encode()), ["a\rb c\r".encode()]),
+    "other_breaks": (pack("a\rb\u2028c\r\n".encode()), ["a\rb\u2028c\r".encode()]),
     "cut_character": (pack(b"caf\xc3") + pack(b"\xa9\n"), ["café".encode()]),
     "skippable": (SKIPPABLE_FRAME + pack(b"a\n") + SKIPPABLE_FRAME, [b"a"]),
-    "bad_bytes": (pack(b"\xff\nok\n\xed\xa0\x80\n\xc0\x80"), [b"\xff", b"ok", b"\xed\xa0\x80", b"\xc0\x80"]),
+    "bad_bytes": (
+        pack(b"\xff\nok\n\xed\xa0\x80\n\xc0\x80"), [b"\xff", b"ok", b"\xed\xa0\x80", b"\xc0\x80"]
+    ),
     "no_content": (pack(b""), []),
     "no_bytes": (b"", None),
     "truncated": (pack(b"a\n") + pack(b"b\n" * 50)[:-2], None),
@@ -77,7 +79,9 @@ def test_lines_of_a_large_archive_are_dealt_to_several_tasks(spark, tmp_path, mo
     write_dump(tmp_path / "small_comments.zst", ["x"])
     lines = DumpFiles.find(spark, tmp_path).lines().selectExpr("*", "spark_partition_id() task")
     rows = [row for row in lines.collect() if row.file == str(large)]
-    assert sorted((row.line_no, row.line) for row in rows) == [(n, str(n * n)) for n in range(20_000)]
+    assert sorted((row.line_no, row.line) for row in rows) == [
+        (n, str(n * n)) for n in range(20_000)
+    ]
     assert len({row.task for row in rows}) > 1
 
 

@@ -21,7 +21,7 @@ def test_a_session_at_the_command_line(spark, tmp_path, capsys):
     assert "refused" in run("sync", dataset, dumps, status=2)
     assert "3 repeated rows" in run("repair", dataset, "--comments")
     assert "n_distinct" in run("index", dataset)
-    query = "SELECT concat('n=', count(*)) FROM comments WHERE subreddit = :name AND score >= :least"
+    query = "SELECT 'n=' || count(*) FROM comments WHERE subreddit = :name AND score >= :least"
     assert "n=2" in run("sql", dataset, query, "--set", "name=tea", "--set", "least=1")
     assert "comments: 6 rows in 1 folder" in run("status", dataset)
 

@@ -18,15 +18,21 @@ from threadloom.sources.tables import read_forum, read_table
 
 
 def replies_in(folder):
-    return brute_force.replies(read_rows(folder, "forum_submissions"), read_rows(folder, "forum_comments"))
+    return brute_force.replies(
+        read_rows(folder, "forum_submissions"), read_rows(folder, "forum_comments")
+    )
 
 
 def graph_of(spark, edges):
     """The network in which each edge is one reply."""
     authors = brute_force.neighbours(edges)
     posts = [{"id": f"t3_{author}", "author": author} for author in authors]
-    comments = [{"id": f"t1_{n}", "author": a, "parent_id": f"t3_{b}"} for n, (a, b) in enumerate(edges)]
-    return AuthorGraph(frame(spark, "forum_submissions", posts), frame(spark, "forum_comments", comments))
+    comments = [
+        {"id": f"t1_{n}", "author": a, "parent_id": f"t3_{b}"} for n, (a, b) in enumerate(edges)
+    ]
+    return AuthorGraph(
+        frame(spark, "forum_submissions", posts), frame(spark, "forum_comments", comments)
+    )
 
 
 def expected_components(folder):
@@ -134,7 +140,9 @@ def test_stars_paths_and_cycles(spark):
     edges += [(f"path{n}", f"path{n + 1}") for n in range(8)] + [("path8", "loop0")]
     edges += [(f"loop{n}", f"loop{(n + 1) % 3}") for n in range(3)]
     graph, around = graph_of(spark, edges), brute_force.neighbours(edges)
-    assert dict(pagerank(graph).collect()) == pytest.approx(brute_force.pagerank(Counter(edges)), rel=2e-7)
+    assert dict(pagerank(graph).collect()) == pytest.approx(
+        brute_force.pagerank(Counter(edges)), rel=2e-7
+    )
     cores = core_numbers(graph, block_arcs=10).select("author", "core_number")
     assert_same_rows(cores, brute_force.core_numbers(around).items())
 
@@ -142,5 +150,7 @@ def test_stars_paths_and_cycles(spark):
 def test_an_empty_network(spark, empty_dir):
     graph = AuthorGraph(*read_forum(spark, empty_dir))
     sources = read_table(spark, empty_dir, "study_authors")
-    for result in (pagerank(graph), core_numbers(graph), author_groups(graph), reach(graph, sources)):
+    for result in (
+        pagerank(graph), core_numbers(graph), author_groups(graph), reach(graph, sources)
+    ):
         assert result.count() == 0

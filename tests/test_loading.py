@@ -40,7 +40,9 @@ def release(tmp_path) -> Path:
     folder = tmp_path / "release"
     for name in NAMES:
         write_dump(folder / "vol1" / f"{name}_submissions.zst", records(name, 2, title="Hello"))
-        write_dump(folder / "vol2" / f"{name}_comments.zst", records(name, 3, link_id=f"t3_{name}0"))
+        write_dump(
+            folder / "vol2" / f"{name}_comments.zst", records(name, 3, link_id=f"t3_{name}0")
+        )
     return folder
 
 
@@ -98,7 +100,9 @@ def test_refused_and_failed_loads_leave_a_dataset_as_it_was(dataset, release):
     load_dumps(dataset, release / "vol2", "comments", "thin")
     with pytest.raises(ProfileMismatch):
         load_dumps(dataset, release / "vol2", "comments", "full")
-    failing = Profile("failing", "submissions", [Field("id", expression="string(raise_error(file))")])
+    failing = Profile(
+        "failing", "submissions", [Field("id", expression="string(raise_error(file))")]
+    )
     with pytest.raises(PySparkException):
         load_dumps(dataset, release / "vol1", "submissions", failing)
     assert dataset.version() == 1
@@ -143,7 +147,9 @@ def test_a_stopped_load_resumes_without_rereading_committed_files(spark, dataset
     resumed = load_in_batches(Dataset(spark, dataset.path), release, batch_size=3)
 
     assert (resumed.n_files_loaded, resumed.n_files_skipped) == (5, 5)
-    assert column(dataset.read("submissions"), "id") == sorted(f"{c}{n}" for c in NAMES for n in (0, 1))
+    assert column(dataset.read("submissions"), "id") == sorted(
+        f"{c}{n}" for c in NAMES for n in (0, 1)
+    )
     assert (dataset.read("comments").count(), dataset.read("damaged_archives").count()) == (15, 0)
     assert column(dataset.read("loaded_files"), "file") == sorted(map(str, release.rglob("*.zst")))
     version = dataset.version()
@@ -221,7 +227,9 @@ def test_archive_queries_match_a_plain_reader(spark, request, tables):
         for file, line in lines:
             if (record := brute_force.parse_object(line)) is not None:
                 time = brute_force.convert(record.get("created_utc"), "bigint")
-                raw.append((kind, Path(file).name.rpartition("_")[0], time, record.get("author"), line))
+                raw.append(
+                    (kind, Path(file).name.rpartition("_")[0], time, record.get("author"), line)
+                )
         for row in brute_force.typed_rows((line for _, line in lines), get_profile("full", kind)):
             typed.append({**row, "kind": kind, "text": row.get("body", row.get("selftext"))})
     assert_same_rows(queries.load_raw_records(spark, folder), raw)

@@ -17,7 +17,8 @@ from threadloom.sources.tables import read_comments, read_name_list, read_submis
 def merged(folder, kind):
     rows = brute_force.merge(read_rows(folder, f"forum_{kind}")).values()
     timed = [row for row in rows if row["created_utc"] is not None]
-    return [r for r in timed if r["created_utc"] < CUTOFF], [r for r in timed if r["created_utc"] >= CUTOFF]
+    earlier = [row for row in timed if row["created_utc"] < CUTOFF]
+    return earlier, [row for row in timed if row["created_utc"] >= CUTOFF]
 
 
 def n_pairs(counts):
@@ -47,7 +48,11 @@ def test_later_comments_do_not_affect_the_model(spark, data_dir):
 def test_thread_size_correlates_with_the_outcome(spark, data_dir):
     scored = queries.predict_thread_size(spark, data_dir).toPandas()
     earlier, later = (
-        {p["id"]: np.log1p(p["num_comments"]) for p in posts if (p["num_comments"] or 0) >= 0 and p["num_comments"] is not None}
+        {
+            p["id"]: np.log1p(p["num_comments"])
+            for p in posts
+            if p["num_comments"] is not None and p["num_comments"] >= 0
+        }
         for posts in merged(data_dir, "submissions")
     )
     assert dict(zip(scored.id, scored.actual)) == pytest.approx(later)
@@ -60,7 +65,11 @@ def test_communities_are_told_apart(spark, data_dir):
     scored = queries.classify_community(spark, data_dir).toPandas()
     names = read_name_list(spark, data_dir, "study")
     earlier, later = (
-        [c for c in rows if c["subreddit"] in names and c["body"] not in (None, "[deleted]", "[removed]")]
+        [
+            c
+            for c in rows
+            if c["subreddit"] in names and c["body"] not in (None, "[deleted]", "[removed]")
+        ]
         for rows in merged(data_dir, "comments")
     )
     assert sorted(scored.id) == sorted(comment["id"] for comment in later)
@@ -80,13 +89,17 @@ def test_topics_follow_communities_and_are_repeatable(spark, dataset, data_dir):
     both = n_pairs(Counter((row.subreddit, row.topic) for row in rows))
     near, alike = (n_pairs(Counter(row[key] for row in rows)) for key in ("subreddit", "topic"))
     assert both / near >= 1.5 * (alike - both) / (len(rows) * (len(rows) - 1) - near)
-    assert_same_rows(dataset.read(topics.TOPIC_WORDS).groupBy("topic").count(), [(n, 10) for n in range(10)])
+    assert_same_rows(
+        dataset.read(topics.TOPIC_WORDS).groupBy("topic").count(), [(n, 10) for n in range(10)]
+    )
 
 
 def test_embeddings_put_similar_audiences_close(spark, data_dir):
     found = queries.community_embeddings(spark, data_dir)
     comments = read_comments(spark, data_dir)
-    assert_same_rows(found, embeddings.community_embeddings(comments.union(comments).repartition(3)))
+    assert_same_rows(
+        found, embeddings.community_embeddings(comments.union(comments).repartition(3))
+    )
     members = defaultdict(set)
     for row in read_rows(data_dir, "forum_comments"):
         if row["subreddit"] is not None and row["author"] not in (None, "[deleted]"):
@@ -98,7 +111,9 @@ def test_embeddings_put_similar_audiences_close(spark, data_dir):
     hits = 0
     for name, own in vectors.items():
         others = sorted(set(vectors) - {name})
-        overlap = [len(members[name] & members[o]) / len(members[name] | members[o]) for o in others]
+        overlap = [
+            len(members[name] & members[o]) / len(members[name] | members[o]) for o in others
+        ]
         cosines = [own @ vectors[other] for other in others]
         hits += cosines[np.argmax(overlap)] > np.median(cosines)
     assert hits >= 0.8 * len(vectors)

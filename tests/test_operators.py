@@ -42,7 +42,9 @@ def test_lookups_reach_the_scan(spark, data_dir):
 
 
 def test_an_authors_rows_come_in_time_order(spark):
-    rows = [("a", "ash", "1", None), ("a", "ash", "2", 5), ("b", "ash", "3", 1), ("a", "Ash", "4", 0)]
+    rows = [
+        ("a", "ash", "1", None), ("a", "ash", "2", 5), ("b", "ash", "3", 1), ("a", "Ash", "4", 0)
+    ]
     table = frame(spark, "subreddit string, author string, id string, created_utc bigint", rows)
     assert [row.id for row in lookups.by_author(table, "ash").collect()] == ["3", "2", "1"]
     assert [row.id for row in lookups.by_author(table, "ash", "a").collect()] == ["2", "1"]
@@ -50,14 +52,18 @@ def test_an_authors_rows_come_in_time_order(spark):
 
 def test_a_preview_shows_ten_of_the_rows(spark, odd_dir):
     preview = queries.preview_submissions(spark, odd_dir)
-    stored = Counter(tuple(map(row.get, preview.columns)) for row in read_rows(odd_dir, "forum_submissions"))
+    stored = Counter(
+        tuple(map(row.get, preview.columns)) for row in read_rows(odd_dir, "forum_submissions")
+    )
     shown = Counter(rows_of(preview))
     assert shown.total() == 10 and shown <= stored
 
 
 def test_keywords_match_whole_words_in_any_case(spark):
     bodies = ["ΟΔΟΣ.Α", "οδοσ", "x" * 20_000 + " Οδος", "οδος2"]
-    comments = frame(spark, "subreddit string, created_utc bigint, body string", [("a", 0, b) for b in bodies])
+    comments = frame(
+        spark, "subreddit string, created_utc bigint, body string", [("a", 0, b) for b in bodies]
+    )
     assert_same_rows(keyword_trends(comments, ["Οδος"]), [("a", "1970-01", "οδος", 2, 4, 0.5)])
 
 
@@ -99,7 +105,9 @@ def test_top_per_group(spark, k):
     assert_same_rows(top, [(n % 2, n, n // 2 + 1) for n in range(2 * k)])
 
 
-@pytest.mark.parametrize("name", ["top_authors_per_community", "link_domain_ranking", "link_spread"])
+@pytest.mark.parametrize(
+    "name", ["top_authors_per_community", "link_domain_ranking", "link_spread"]
+)
 def test_rankings_thin_out_groups_before_the_shuffle(spark, data_dir, name):
     plan = plan_of(getattr(queries, name)(spark, data_dir))
     assert "Partial" in plan and "WindowGroupLimit" in plan
@@ -110,11 +118,20 @@ def test_rankings_thin_out_groups_before_the_shuffle(spark, data_dir, name):
 def test_overlap_is_exact_with_bots_everywhere_and_tiny_tiles(spark, min_shared):
     rng = random.Random(2)
     members = {
-        f"c{n}": {"bot1", "bot2", *(f"u{rng.randrange(40)}" for _ in range(n % 9))} for n in range(30)
+        f"c{n}": {
+            "bot1", "bot2", *(f"u{rng.randrange(40)}" for _ in range(n % 9))
+        } for n in range(30)
     }
     rows = [(community, author) for community, authors in members.items() for author in authors]
     expected = [
-        (a, b, len(both), len(members[a]), len(members[b]), len(both) / len(members[a] | members[b]))
+        (
+            a,
+            b,
+            len(both),
+            len(members[a]),
+            len(members[b]),
+            len(both) / len(members[a] | members[b]),
+        )
         for a, b in combinations(sorted(members), 2)
         if len(both := members[a] & members[b]) >= min_shared
     ]
@@ -160,10 +177,14 @@ def test_estimates_hold_where_the_summaries_overflow(spark):
 
     frequent = dict(sketches.frequent_authors(comments).collect())
     assert {author for author, n in counts.items() if n >= 600} <= set(frequent)
-    assert all(counts[author] >= 300 and abs(counts[author] - n) <= 150 for author, n in frequent.items())
+    assert all(
+        counts[author] >= 300 and abs(counts[author] - n) <= 150 for author, n in frequent.items()
+    )
 
     quantiles = sketches.score_quantiles(comments).collect()
-    assert {row.subreddit: row.n_scores for row in quantiles} == {c: len(s) for c, s in scores.items()}
+    assert {row.subreddit: row.n_scores for row in quantiles} == {
+        c: len(s) for c, s in scores.items()
+    }
     for row in quantiles:
         own, slack = scores[row.subreddit], 0.005 * row.n_scores + 1
         for share, value in [(0.5, row.p50), (0.9, row.p90), (0.99, row.p99)]:

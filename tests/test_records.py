@@ -30,7 +30,7 @@ REASONS = {
     '{"id":"a","score":[{"y":{"x":1,"x":2}}],"title":"t"}': None,
     "": "blank",
     " \t\r": "blank",
-    " ": "malformed",
+    "\xa0": "malformed",
     '{"id":"a"': "malformed",
     '{"id":"a"}{"id":"b"}': "malformed",
     '{"id":"a"},{"id":"b"}': "malformed",
@@ -42,7 +42,7 @@ REASONS = {
     '{"id":"a","score":NaN}': "malformed",
     '{"id":"a","other":01}': "malformed",
     '{"id":"a","title":"raw\t,"score":1}': "malformed",
-    '﻿{"id":"a"}': "malformed",
+    '\ufeff{"id":"a"}': "malformed",
     '[{"id":"a"}]': "malformed",
     "null": "malformed",
     '""': "malformed",
@@ -118,7 +118,9 @@ def test_expressions_see_json_types(spark):
         '{"id":"b","edited":true,"gildings":"{\\"gid_1\\":3}","all_awardings":"[1]"}',
     ]
     rows = parse(spark, lines, ENGAGEMENT)
-    assert [(r.edited_utc, r.gid_1, r.n_awards) for r in rows] == [(1600000000, 3, 2), (None, None, 0)]
+    assert [(r.edited_utc, r.gid_1, r.n_awards) for r in rows] == [
+        (1600000000, 3, 2), (None, None, 0)
+    ]
 
 
 @pytest.mark.parametrize("names", [["id", "ID"], ["line"]])
@@ -138,7 +140,9 @@ def test_the_census_counts_the_last_of_repeated_keys(spark):
 
 
 def test_each_line_is_parsed_once(spark):
-    plan = read_records(spark.range(3).selectExpr("'f' file", "id line_no", "string(id) line"), FULL)
+    plan = read_records(
+        spark.range(3).selectExpr("'f' file", "id line_no", "string(id) line"), FULL
+    )
     assert plan._jdf.queryExecution().optimizedPlan().toString().count("Generate") == 1
 
 

@@ -41,16 +41,21 @@ def listing(spark, paths):
 def test_folders_and_listings_match_like_the_shell(spark, tmp_path, patterns):
     for path in PATHS:
         write_dump(tmp_path / path, path.encode())
-    found = {f for p in patterns for f in glob.glob(p, root_dir=tmp_path, recursive=True)} & {*PATHS}
+    found = {f for p in patterns for f in glob.glob(p, root_dir=tmp_path, recursive=True)}
+    found &= set(PATHS)
     assert found
-    assert_same_rows(selection.match_files(listing(spark, PATHS), patterns).select("file"), zip(found))
+    assert_same_rows(
+        selection.match_files(listing(spark, PATHS), patterns).select("file"), zip(found)
+    )
     listed = list_files(spark, [f"{tmp_path}/{pattern}" for pattern in patterns])
     sizes = [(f"{tmp_path}/{path}", len(path.encode())) for path in found]
     assert_same_rows(listed.select("file", "size_bytes"), sizes)
 
 
 def test_braces_list_alternatives(spark):
-    matched = selection.match_files(listing(spark, PATHS), ["a/*/{b,n*}_{submissions,comments}.zst"])
+    matched = selection.match_files(
+        listing(spark, PATHS), ["a/*/{b,n*}_{submissions,comments}.zst"]
+    )
     assert {row.file for row in matched.collect()} == {PATHS[3], PATHS[5]}
 
 
@@ -96,10 +101,14 @@ def test_odd_slices_are_refused(part):
 
 
 def test_long_listings_are_cut_into_the_same_batches_as_short_ones(spark, as_if_large):
-    files = listing(spark, [f"{n:02d}_{kind}.zst" for n in range(30) for kind in batches.LOAD_ORDER])
+    files = listing(
+        spark, [f"{n:02d}_{kind}.zst" for n in range(30) for kind in batches.LOAD_ORDER]
+    )
     sizes = {"comments": 4, "submissions": 7}
     expected = [
-        (f"{n:02d}_{kind}.zst", 1, kind, n // size + 1) for n in range(30) for kind, size in sizes.items()
+        (
+            f"{n:02d}_{kind}.zst", 1, kind, n // size + 1
+        ) for n in range(30) for kind, size in sizes.items()
     ]
     for claimed_length in (60, 10**9):
         assert_same_rows(batches.number_batches(files, sizes, claimed_length), expected)

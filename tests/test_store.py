@@ -77,7 +77,9 @@ def test_layout_keeps_rows_and_lets_lookups_skip_most_of_them(dataset, thin_comm
     def scanned():
         rows = dataset.read("comments")
         month = lookups.in_month(rows, "c3", 2020, 11)
-        found = [month, lookups.by_ids(rows, [one.id]), lookups.by_ids(rows, [one.author], "author")]
+        found = [
+            month, lookups.by_ids(rows, [one.id]), lookups.by_ids(rows, [one.author], "author")
+        ]
         return [rows_scanned(result) for result in found]
 
     before = scanned()
@@ -166,7 +168,9 @@ def test_repair_keeps_the_schema_and_is_repeatable(spark, dataset):
     rows = [("a", None), ("a", None), ("a", "x"), ("a", "X"), ("b", "x")]
     store(dataset, comments=frame(spark, "id string, body string", rows))
     report = drop_repeated_rows(dataset, "comments")
-    assert_same_rows(report, [("a", None, 2, 3), ("a", "x", 1, 3), ("a", "X", 1, 3), ("b", "x", 1, 1)])
+    assert_same_rows(
+        report, [("a", None, 2, 3), ("a", "x", 1, 3), ("a", "X", 1, 3), ("b", "x", 1, 1)]
+    )
     assert {row.n_copies for row in drop_repeated_rows(dataset, "comments").collect()} == {1}
     assert_same_rows(dataset.read("comments"), rows[1:])
 
@@ -189,7 +193,9 @@ def test_a_sample_holds_a_share_of_whole_threads(spark, dataset, odd_dir, as_if_
     posts, comments = read_rows(odd_dir, "forum_submissions"), read_rows(odd_dir, "forum_comments")
     drawn = extracts.sample_threads(dataset, *read_forum(spark, odd_dir), share=0.3).collect()
     sizes = Counter(post["subreddit"] for post in brute_force.merge(posts).values())
-    assert Counter(row.subreddit for row in drawn) == {c: (3 * n + 9) // 10 for c, n in sizes.items()}
+    assert Counter(row.subreddit for row in drawn) == {
+        c: (3 * n + 9) // 10 for c, n in sizes.items()
+    }
     replies = Counter(comment["link_id"] for comment in comments)
     assert all(row.n_comment_rows == replies[row.id] for row in drawn)
     ids = {row.id for row in drawn}

@@ -70,21 +70,27 @@ def test_a_late_comment_joins_two_stored_sessions(spark, dataset, tmp_path, monk
     inbox = Inbox(spark, tmp_path, "forum_comments")
 
     def run():
-        sessions.track_author_sessions(inbox.stream, dataset, tmp_path / "progress").awaitTermination()
+        query = sessions.track_author_sessions(inbox.stream, dataset, tmp_path / "progress")
+        query.awaitTermination()
         return run_sql(dataset, "SELECT * FROM author_sessions")
 
-    inbox.deliver(comment("1", 0), comment("2", 3600), comment("3", 5401), comment("4", 1, "[deleted]"))
+    inbox.deliver(
+        comment("1", 0), comment("2", 3600), comment("3", 5401), comment("4", 1, "[deleted]")
+    )
     assert_same_rows(run(), [("ash", 0, 0, 1), ("ash", 3600, 3600, 1), ("ash", 5401, 5401, 1)])
     inbox.deliver(comment("5", 1800), comment("1", 0))
     assert_same_rows(run(), [("ash", 0, 3600, 3), ("ash", 5401, 5401, 1)])
 
 
 def test_comments_may_come_long_before_their_submission(spark, dataset, tmp_path):
-    posts, comments = (Inbox(spark, tmp_path, f"forum_{kind}") for kind in ("submissions", "comments"))
+    posts, comments = (
+        Inbox(spark, tmp_path, f"forum_{kind}") for kind in ("submissions", "comments")
+    )
 
     def run():
         progress = tmp_path / "progress"
-        replies.track_first_hour_replies(posts.stream, comments.stream, dataset, progress).awaitTermination()
+        query = replies.track_first_hour_replies(posts.stream, comments.stream, dataset, progress)
+        query.awaitTermination()
         return replies.FIRST_HOUR_REPLIES.read(dataset)
 
     comments.deliver(comment("1", 3700), comment("early", 99), comment("late", 3701))
@@ -97,7 +103,9 @@ def test_comments_may_come_long_before_their_submission(spark, dataset, tmp_path
 
 def test_an_older_crawl_never_displaces_a_newer_one(spark, dataset, tmp_path):
     inbox = Inbox(spark, tmp_path, "dump_lines")
-    query = versions.track_latest_versions(inbox.stream, dataset, tmp_path / "progress", "0 seconds")
+    query = versions.track_latest_versions(
+        inbox.stream, dataset, tmp_path / "progress", "0 seconds"
+    )
     crawls = ['{"id":"a","retrieved_on":2}', '{"id":"a","retrieved_on":1,"score":5}', "{cut off"]
     try:
         for number, line in enumerate(crawls):
@@ -107,12 +115,16 @@ def test_an_older_crawl_never_displaces_a_newer_one(spark, dataset, tmp_path):
         query.stop()
     latest = versions.LATEST_SUBMISSIONS.read(dataset).select("id", "score", "n_records")
     assert_same_rows(latest, [("t3_a", None, 2)])
-    assert_same_rows(dataset.read("quarantine"), [("a_submissions.zst", 2, "{cut off", "malformed")])
+    assert_same_rows(
+        dataset.read("quarantine"), [("a_submissions.zst", 2, "{cut off", "malformed")]
+    )
 
 
 def test_bad_lines_do_not_stop_or_skew_the_yearly_counts(spark, dataset, tmp_path):
     inbox = Inbox(spark, tmp_path, "dump_lines")
-    inbox.deliver(("a_submissions.zst", 0, '{"author":"ash"}'), ("a_submissions.zst", 1, '{"id":1}'))
+    inbox.deliver(
+        ("a_submissions.zst", 0, '{"author":"ash"}'), ("a_submissions.zst", 1, '{"id":1}')
+    )
     counts.track_yearly_activity(inbox.stream, dataset, tmp_path / "progress").awaitTermination()
     assert_same_rows(counts.YEARLY_ACTIVITY.read(dataset), [(None, None, 1, 0)])
     assert_same_rows(dataset.read("quarantine").select("line_no", "reason"), [(0, "missing_id")])

@@ -1,4 +1,4 @@
-"""Threadloom loads discussion-forum archives into Parquet datasets with Spark, and analyses them."""
+"""Load discussion-forum archives into Parquet datasets with Spark, and analyse them."""
 
 from threadloom.ingest.building import build_dataset, build_study_dataset
 from threadloom.ingest.loading import load_communities, load_dumps, load_in_batches, load_raw

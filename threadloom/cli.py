@@ -70,7 +70,8 @@ def load(spark: SparkSession, options: Options) -> None:
         )
     else:
         done = loading.load_dumps(dataset, options.dumps, options.kind, options.profile)
-    print(f"{done.n_rows} rows, {done.n_bad_lines} bad lines, {done.n_damaged_archives} damaged files")
+    print(f"{done.n_rows} rows loaded")
+    print(f"set aside: {done.n_bad_lines} bad lines, {done.n_damaged_archives} damaged archives")
 
 
 def sync(spark: SparkSession, options: Options) -> None:
@@ -171,7 +172,9 @@ _COMMANDS: dict[Callable, str] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="threadloom", description="Load and query forum archives.")
+    parser = argparse.ArgumentParser(
+        prog="threadloom", description="Load and query forum archives."
+    )
     commands = parser.add_subparsers(required=True)
     for run, names in _COMMANDS.items():
         command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)

@@ -24,7 +24,10 @@ def to_bigint(value: str) -> str:
 def to_boolean(value: str) -> str:
     """true, false, 1 and 0, quoted or not."""
     text = f"try_cast({value} AS string)"
-    return f"CASE WHEN {text} IN ('true', '1') THEN true WHEN {text} IN ('false', '0') THEN false END"
+    return f"""CASE
+        WHEN {text} IN ('true', '1') THEN true
+        WHEN {text} IN ('false', '0') THEN false
+    END"""
 
 
 def coerce(value: str, sql_type: str) -> str:

@@ -20,7 +20,8 @@ _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'
                  'columnNameOfCorruptRecord', 'broken')"""
 
 _RECORD = f"""IF(
-    parsed.broken IS NULL AND size(parsed.{_SEAL}) = 2 AND get(parsed.{_SEAL}, 1).{_SEAL} IS NOT NULL,
+    parsed.broken IS NULL AND size(parsed.{_SEAL}) = 2
+        AND get(parsed.{_SEAL}, 1).{_SEAL} IS NOT NULL,
     get(parsed.{_SEAL}, 0), NULL)"""
 
 # A parsed struct takes the last value of a repeated key, but a parsed map keeps them all.
@@ -76,5 +77,5 @@ def _parse(element: str) -> str:
 
 
 def _once(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column through a generator, so that the optimizer cannot copy it into filters."""
+    """Add a costly column through a generator, so the optimizer cannot copy it into filters."""
     return rows.withColumn(name, F.expr(f"explode(array({expression}))"))

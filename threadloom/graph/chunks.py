@@ -106,7 +106,9 @@ def sum_subtrees(comments: pa.Table, from_outside: pa.Table) -> pa.Table:
         np.maximum.at(height, above[rising], height[rising] + span)
         above[rising] = above[above[rising]]
         rising, span = rising[above[rising] >= 0], 2 * span
-    return pa.table({"id": ids, "n_children": children, "n_descendants": size - 1, "height": height})
+    return pa.table(
+        {"id": ids, "n_children": children, "n_descendants": size - 1, "height": height}
+    )
 
 
 CONNECTED = "node string, label string, n_edges bigint"

@@ -23,15 +23,16 @@ from threadloom.runtime import Saved, ship_with_tasks
 ship_with_tasks(__name__)
 
 _LEVEL = "int(log2(bound))"
+_N_LEVELS = 64
 
 
 def core_numbers(graph: AuthorGraph, block_arcs: int = 2_000_000) -> DataFrame:
-    """Each author's ``degree`` and ``core_number``. Blocks have about ``block_arcs`` arcs at most."""
+    """Each author's ``degree`` and ``core_number``. ``block_arcs`` bounds the size of blocks."""
     bounds, earlier = graph.nodes.selectExpr("node", "degree", "degree AS bound"), None
     for number in count():
-        levels = bounds.groupBy(F.expr(_LEVEL)).sum("degree").collect()
-        cuts = "".join(f"WHEN {level} THEN {math.ceil(n / block_arcs)} " for level, n in levels)
-        block = f"{_LEVEL} + 64 * pmod(hash(node, {number}), CASE {_LEVEL} {cuts}WHEN -1 THEN 1 END)"
+        levels = dict(bounds.groupBy(F.expr(_LEVEL)).sum("degree").collect())
+        cuts = tuple(math.ceil(levels.get(level, 1) / block_arcs) for level in range(_N_LEVELS))
+        block = f"{_LEVEL} + {_N_LEVELS} * pmod(hash(node, {number}), array{cuts}[{_LEVEL}])"
         arcs = graph.arcs.select("src", "dst")
         for end in ("src", "dst"):
             values = bounds.selectExpr("node", f"bound AS {end}_bound", f"{block} AS {end}_block")
@@ -59,7 +60,9 @@ def core_numbers(graph: AuthorGraph, block_arcs: int = 2_000_000) -> DataFrame:
 def _settle(block: pa.Table) -> pa.Table:
     """Lower a block's bounds until none falls any more. Only neighbours of fallers are redone."""
     block = block.sort_by("node")
-    nodes, starts, lengths = np.unique(block["node"].to_numpy(), return_index=True, return_counts=True)
+    nodes, starts, lengths = np.unique(
+        block["node"].to_numpy(), return_index=True, return_counts=True
+    )
     before = block["bound"].to_numpy()[starts]
     offered, weight = block["offered"].to_numpy(), block["count"].to_numpy()
     inside = block["neighbour"].is_valid().to_numpy()

@@ -47,7 +47,8 @@ def author_groups(graph: AuthorGraph, steps: int = 4, min_gain: float = 0.06) ->
         final = levels.pop()
         for labels in reversed(levels):
             final = lookup_join(labels, final.toDF("label", "top"), "label").select("node", "top")
-        members = members.join(final.toDF("node", "top"), "node").selectExpr("author", "top AS node")
+        labelled = members.join(final.toDF("node", "top"), "node")
+        members = labelled.selectExpr("author", "top AS node")
     members = Saved(members).rows
     names = members.groupBy("node").agg(F.min("author").alias("group_id"))
     return graph.hand_back(lookup_join(members, names, "node").select("author", "group_id"))
@@ -72,7 +73,7 @@ def _move_nodes(arcs: DataFrame, nodes: DataFrame, total: int, steps: int, seed:
     state = None
     for step in range(steps):
         if state is None:
-            # Two lone nodes would just swap labels, so at first a node may only join a stronger one.
+            # Two lone nodes would swap labels, so at first a node may only join a stronger one.
             groups = nodes.selectExpr("node AS src", "node AS label", "strength AS volume")
             allowed = "volume > strength OR volume = strength AND src <= dst"
         else:

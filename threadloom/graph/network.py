@@ -28,13 +28,14 @@ def author_pairs(submissions: DataFrame, comments: DataFrame) -> DataFrame:
     ``first_utc`` and ``last_utc``.
     """
     replies = merged_replies(submissions, comments, ["author", "created_utc"], ["author"])
+    directions = {"forth": "author < parent_author", "back": "author > parent_author"}
     summaries = (
         F.expr(
             f"""struct(count_if({direction}) AS n_replies,
                        min(created_utc) FILTER (WHERE {direction}) AS first_utc,
                        max(created_utc) FILTER (WHERE {direction}) AS last_utc) AS {name}"""
         )
-        for name, direction in [("forth", "author < parent_author"), ("back", "author > parent_author")]
+        for name, direction in directions.items()
     )
     return (
         replies.where(is_named() & is_named("parent_author"))

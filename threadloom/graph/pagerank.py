@@ -38,16 +38,17 @@ def pagerank(graph: AuthorGraph, damping: float = 0.85, tolerance: float = 1e-7)
     arcs = Saved(shares.union(graph.nodes.selectExpr("node", "node", "0D"))).rows
 
     pushes = [f"push{step}" for step in range(_STEPS_PER_PASS + 1)]
+    carried = [("value", "value"), *zip(pushes, pushes[1:])]
     step = [
-        F.expr("sum(IF(src = dst, value, NULL)) AS value"),
-        *(F.expr(f"sum(IF(src = dst, {new}, NULL)) AS {old}") for old, new in zip(pushes, pushes[1:])),
+        *(F.expr(f"sum(IF(src = dst, {source}, NULL)) AS {name}") for name, source in carried),
         F.expr(f"sum(share * {pushes[-1]}) AS {pushes[-1]}"),
     ]
     # Adding a push to the estimate takes its difference from the next one off the residual.
     effects = [f"({this} - {following})" for this, following in zip(pushes, pushes[1:])]
     vectors = [*effects, pushes[-1]]
     cells = list(combinations_with_replacement(range(len(vectors)), 2))
-    products = F.expr("array(" + ", ".join(f"sum({vectors[i]} * {vectors[j]})" for i, j in cells) + ")")
+    sums = ", ".join(f"sum({vectors[i]} * {vectors[j]})" for i, j in cells)
+    products = F.expr(f"array({sums})")
 
     estimate, earlier = graph.nodes.selectExpr("node", "0D AS value", "1D AS residual"), None
     for number in count():

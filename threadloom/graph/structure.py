@@ -64,9 +64,11 @@ def reach(graph: AuthorGraph, sources: DataFrame) -> DataFrame:
         if not saved.measured["size"]:
             break
         frontier = saved.rows.withColumnRenamed("node", "src")
-        offers = lookup_join(graph.arcs, frontier, "src", hot=graph.hubs)
+        offers = lookup_join(graph.arcs, frontier, "src", hot=graph.hubs).selectExpr(
+            "dst AS node", "hops + 1 AS hops", "nearest_source"
+        )
         ring = (
-            reduce(DataFrame.union, [*rings[-2:], offers.selectExpr("dst", "hops + 1", "nearest_source")])
+            reduce(DataFrame.union, [*rings[-2:], offers])
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min("nearest_source").alias("nearest_source"))
             .where(F.col("hops") == len(rings))

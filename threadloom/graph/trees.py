@@ -47,7 +47,7 @@ def reply_depths(
         "id",
         "root_id",
         "IF(root_id IS NULL, NULL, steps + further) AS depth",
-        "CASE WHEN root_id IS NULL THEN 'cycle' WHEN is_post THEN 'rooted' ELSE 'broken' END status",
+        "IF(root_id IS NULL, 'cycle', IF(is_post, 'rooted', 'broken')) AS status",
     )
 
 
@@ -88,14 +88,17 @@ def components(
     edges = (
         comments.where("parent_id IS NOT NULL AND id IS NOT NULL")
         .groupBy(F.col("parent_id").alias("src"), F.col("id").alias("dst"))
-        .agg(F.max(F.xxhash64("link_id")).alias("link_id"), F.max("created_utc").alias("created_utc"))
+        .agg(F.expr("max(xxhash64(link_id)) AS link_id"), F.max("created_utc").alias("created_utc"))
     )
 
     def connect(edges: DataFrame, order: tuple[str, ...]) -> DataFrame:
-        return map_chunks(edges, order, ["src", "dst"], chunks.connect, chunks.CONNECTED, chunk_rows)
+        return map_chunks(
+            edges, order, ["src", "dst"], chunks.connect, chunks.CONNECTED, chunk_rows
+        )
 
     # A hash in front puts the labels in random order, in which even a long path shrinks fast.
-    labelled = connect(edges, _LOCALITY).withColumn("label", F.expr("concat(hash(label), ' ', label)"))
+    shuffled = F.expr("concat(hash(label), ' ', label)")
+    labelled = connect(edges, _LOCALITY).withColumn("label", shuffled)
     labels = F.expr("sort_array(collect_set(label)) AS labels")
     totals = [
         F.expr("min(component_id) AS component_id"),
@@ -111,7 +114,9 @@ def components(
         .selectExpr("*", "node AS component_id", "1 AS n_nodes")
     )
     while True:
-        saved = Saved(nodes.groupBy("labels").agg(*totals), ties=F.expr("count_if(size(labels) > 1)"))
+        saved = Saved(
+            nodes.groupBy("labels").agg(*totals), ties=F.expr("count_if(size(labels) > 1)")
+        )
         parts = saved.rows.selectExpr("labels[0] AS node", "*")
         if not saved.measured["ties"]:
             return parts.drop("node", "labels")
@@ -129,7 +134,8 @@ def components(
 def _climb(comments: DataFrame, chunk_rows: int) -> DataFrame:
     merged = merge_versions(comments.where("id IS NOT NULL"), "parent_id", *_LOCALITY)
     columns = ["id", "parent_id"]
-    return Saved(map_chunks(merged, _LOCALITY, columns, chunks.climb, chunks.CLIMBED, chunk_rows)).rows
+    climbed = map_chunks(merged, _LOCALITY, columns, chunks.climb, chunks.CLIMBED, chunk_rows)
+    return Saved(climbed).rows
 
 
 def _follow(junctions: DataFrame) -> DataFrame:

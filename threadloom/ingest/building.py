@@ -51,7 +51,11 @@ def build_dataset(
 
 
 def build_study_dataset(
-    dataset: Dataset, base: DumpsLike, names: Names, profile: str = "full", audit: Audit | None = None
+    dataset: Dataset,
+    base: DumpsLike,
+    names: Names,
+    profile: str = "full",
+    audit: Audit | None = None,
 ) -> list[tuple[str, str]]:
     """Build a dataset of the named communities, whose dumps lie anywhere below ``base``.
 

@@ -40,7 +40,9 @@ from threadloom.store.dataset import (
 log = logging.getLogger(__name__)
 
 # table_rows is the size of the load's table just after it.
-HISTORY_COLUMNS = "run_no bigint, time timestamp, command string, table_name string, table_rows bigint"
+HISTORY_COLUMNS = (
+    "run_no bigint, time timestamp, command string, table_name string, table_rows bigint"
+)
 
 # Batches are committed in order, but written this many at a time, so that one large archive does
 # not keep the rest of the cluster waiting.
@@ -184,7 +186,8 @@ def quarantine_bad_lines(dataset: Dataset, lines: DataFrame) -> DataFrame:
     """Append the bad lines to the dataset's ``quarantine``, and hand on the good ones."""
     judged = judge_lines(lines)
     change = dataset.change()
-    change.append(QUARANTINE, judged.where("reason IS NOT NULL").select(*REJECT_COLUMNS[QUARANTINE]))
+    bad = judged.where("reason IS NOT NULL")
+    change.append(QUARANTINE, bad.select(*REJECT_COLUMNS[QUARANTINE]))
     change.commit()
     return judged.where("reason IS NULL").select(*lines.columns)
 

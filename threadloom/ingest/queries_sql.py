@@ -13,7 +13,7 @@ def as_bigint(text: str) -> str:
 
 
 def as_boolean(text: str) -> str:
-    return f"CASE WHEN {text} IN ('true', '1') THEN true WHEN {text} IN ('false', '0') THEN false END"
+    return f"CASE WHEN {text} IN ('true', '1', 'false', '0') THEN {text} IN ('true', '1') END"
 
 
 def year_of(seconds: str) -> str:

@@ -55,7 +55,8 @@ def upsert_release(
     )
     records = parsed.rows.where("reason IS NULL")
     latest = records.groupBy("id").agg(newest(profile.columns).alias("row")).select("row.*")
-    kept = lookup_join(change.read(profile.table), records.select("id").distinct(), "id", "left_anti")
+    crawled = records.select("id").distinct()
+    kept = lookup_join(change.read(profile.table), crawled, "id", "left_anti")
     side_by_side(
         dataset.spark,
         partial(change.rewrite, profile.table, latest.unionByName(kept)),
@@ -93,7 +94,7 @@ def diff_release(stored: DataFrame, lines: DataFrame, kind: str = SUBMISSIONS) -
         .selectExpr(
             "id",
             "subreddit",
-            "CASE WHEN n IS NULL THEN 'added' WHEN equal THEN 'unchanged' ELSE 'changed' END status",
+            "IF(n IS NULL, 'added', IF(equal, 'unchanged', 'changed')) AS status",
             "old_score",
             "score AS new_score",
         )

@@ -27,7 +27,7 @@ def ingest_report(dumps: Dumps) -> DataFrame:
     """Compressed bytes, lines and bad lines of every file, and their sums as file ``(total)``."""
     lines = judge_lines(dumps.lines().where("line_no IS NOT NULL"))
     counted = (
-        lines.selectExpr("file", "0L AS size_bytes", "1 AS n_lines", "int(reason IS NOT NULL) n_bad")
+        lines.selectExpr("file", "0L AS size_bytes", "1 AS n_lines", "nvl2(reason, 1, 0) AS n_bad")
         .union(dumps.files.selectExpr("file", "size_bytes", "0", "0"))
         .withColumn("file", F.explode(F.array("file", F.lit(TOTAL))))
         .union(lines.sparkSession.sql(f"SELECT '{TOTAL}', 0, 0, 0"))
@@ -43,9 +43,9 @@ def coercion_report(dumps: Dumps) -> DataFrame:
         kind: "map(" + ", ".join(f"'{key}', try_cast(record.{key} AS string)" for key in keys) + ")"
         for kind, keys in TYPED_KEYS.items()
     }
+    own_fields = f"IF(kind = '{COMMENTS}', {fields[COMMENTS]}, {fields[SUBMISSIONS]})"
     values = records.select(dump_kind().alias("kind"), "record").selectExpr(
-        "kind",
-        f"explode(IF(kind = '{COMMENTS}', {fields[COMMENTS]}, {fields[SUBMISSIONS]})) (field, text)",
+        "kind", f"explode({own_fields}) AS (field, text)"
     )
     flags = tuple(key for key in keys if KEY_TYPES[key] == "boolean")
     converted = f"IF(field IN {flags}, bigint({to_boolean('text')}), {to_bigint('text')})"

@@ -28,7 +28,9 @@ def split_by_time(rows: DataFrame, cutoff: int) -> TimeSplit:
     # A fitted model keeps the session of its training data and is sent to the executors with it.
     # That fails for a session that has observed metrics, so training gets a fresh one.
     train = saved.read_in(side_session(rows.sparkSession, {})).where(earlier)
-    return TimeSplit(use_all_cores(train, "id"), saved.rows.where(~earlier), saved.measured["n_train"])
+    return TimeSplit(
+        use_all_cores(train, "id"), saved.rows.where(~earlier), saved.measured["n_train"]
+    )
 
 
 def tokens(text: Column | str) -> Column:

@@ -96,7 +96,8 @@ def classify_community(comments: DataFrame, names: Sequence[str], cutoff: int) -
     split = split_by_time(merged.where(F.col("subreddit").isin(*names) & has_text("body")), cutoff)
     if not split.n_train:
         return split.later.selectExpr("id", "subreddit", "string(NULL) AS predicted")
-    seen = F.lit(sorted(row.subreddit for row in split.train.select("subreddit").distinct().collect()))
+    communities = split.train.select("subreddit").distinct()
+    seen = F.lit(sorted(row.subreddit for row in communities.collect()))
     # The model holds a number per community and feature, and at most about four million in all.
     max_bits = min(18, 22 - len(names).bit_length())
     train, later = (

@@ -77,7 +77,9 @@ class TopicModel:
                 yield pa.record_batch({**columns, "topic": topic, "weight": weight})
 
         lots = texts.withColumn("lot", F.expr(f"pmod(xxhash64(words), {self.uses.shape[1]})"))
-        return lots.mapInArrow(main_topics, "id string, subreddit string, topic bigint, weight double")
+        return lots.mapInArrow(
+            main_topics, "id string, subreddit string, topic bigint, weight double"
+        )
 
     def leading_words(self, count: int) -> Iterator[tuple[int, int, str, float]]:
         """(topic, rank, word, share) for the most used words of every topic."""
@@ -97,7 +99,8 @@ class TopicModel:
             for _ in range(_STEPS_PER_TEXT):
                 shares = fits * mixes.take(texts, axis=1)
                 shares /= sum(shares)
-                mixes = np.array([np.bincount(texts, row, len(batch)) for row in shares]) + _SMOOTHING
+                per_text = [np.bincount(texts, row, len(batch)) for row in shares]
+                mixes = np.array(per_text) + _SMOOTHING
             yield batch, words, shares, mixes
 
 

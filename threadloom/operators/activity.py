@@ -82,7 +82,8 @@ def moderation_summary(comments: DataFrame) -> DataFrame:
             F.count_if(F.col("distinguished") == "moderator").alias("n_moderator"),
             F.count_if(F.col("controversiality") == 1).alias("n_controversial"),
         )
-        .withColumns({"year": year_label("year"), "removed_share": F.expr("n_removed / n_comments")})
+        .withColumn("year", year_label("year"))
+        .withColumn("removed_share", F.expr("n_removed / n_comments"))
     )
 
 

@@ -90,6 +90,7 @@ def _count_candidates(kept: DataFrame, tile_size: int) -> DataFrame:
     return (
         units.selectExpr("*", "posexplode(lower) AS (place, one)")
         .selectExpr("one", "explode(IF(within, slice(lower, 1, place), upper)) AS two")
-        .groupBy(F.least("one", "two").alias("subreddit_a"), F.greatest("one", "two").alias("subreddit_b"))
+        .selectExpr("least(one, two) AS subreddit_a", "greatest(one, two) AS subreddit_b")
+        .groupBy("subreddit_a", "subreddit_b")
         .agg(F.count("*").alias("n_kept"))
     )

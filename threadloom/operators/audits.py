@@ -52,5 +52,6 @@ def comment_count_reconciliation(submissions: DataFrame, comments: DataFrame) ->
             F.expr("count_if(found < num_comments) AS n_short"),
             F.expr("count_if(found > num_comments) AS n_over"),
         )
-        .withColumns({"year": year_label("year"), "coverage": F.try_divide("n_found", "n_declared")})
+        .withColumn("year", year_label("year"))
+        .withColumn("coverage", F.try_divide("n_found", "n_declared"))
     )

@@ -24,7 +24,7 @@ def domain_ranking(submissions: DataFrame, k: int = 10) -> DataFrame:
 
 
 def link_spread(submissions: DataFrame) -> DataFrame:
-    """Links posted in several communities: where each came first, and how soon it came elsewhere."""
+    """Links posted in several communities: where each came first, and how soon it spread."""
     # Each link gets a row per community and a row of totals, with a null community, that sorts
     # before them. Its first three rows then hold the whole answer.
     arrivals = (

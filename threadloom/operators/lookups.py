@@ -30,7 +30,9 @@ def preview(submissions: DataFrame, n: int = 10, order_by: str | None = None) ->
     return rows.select("subreddit", "title", "author", "created_utc").limit(n)
 
 
-def in_month(rows: DataFrame, subreddit: str, year: int, month: int, zone: str = "UTC") -> DataFrame:
+def in_month(
+    rows: DataFrame, subreddit: str, year: int, month: int, zone: str = "UTC"
+) -> DataFrame:
     """One community's rows of a month. Both bounds are strict: its first second is left out."""
     start, end = month_bounds(year, month, zone)
     time = F.col("created_utc")

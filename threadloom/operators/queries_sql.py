@@ -26,7 +26,8 @@ parents AS (
     FROM posts UNION ALL
     SELECT id, 'comments', author, created_utc FROM comments ANTI JOIN posts USING (id))"""
 
-_OCTOBER_2020 = "subreddit = 'harbor_talk' AND created_utc > 1601510400 AND created_utc < 1604188800"
+_OCTOBER_2020 = """subreddit = 'harbor_talk'
+    AND created_utc > 1601510400 AND created_utc < 1604188800"""
 
 COMMENTS_IN_MONTH = f"""
 SELECT subreddit, author, created_utc, score, body, id, parent_id, link_id FROM forum_comments
@@ -38,7 +39,8 @@ WHERE {_OCTOBER_2020}"""
 
 ACTIVITY_IN_TIME_RANGE = f"""
 WITH {_ACTIVITY}
-SELECT * EXCLUDE (text) FROM activity WHERE created_utc >= 1601510400 AND created_utc < 1609459200"""
+SELECT * EXCLUDE (text) FROM activity
+WHERE created_utc >= 1601510400 AND created_utc < 1609459200"""
 
 AUTHOR_TIMELINES = f"""
 WITH {_ACTIVITY}

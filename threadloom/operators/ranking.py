@@ -33,7 +33,9 @@ def most_frequent(value: str, count: str) -> Column:
     return F.min(F.when(F.isnotnull(value), F.struct(-F.col(count), value)))[value]
 
 
-def in_ranges(rows: DataFrame, order: Sequence[Column | str], count: int | None = None) -> DataFrame:
+def in_ranges(
+    rows: DataFrame, order: Sequence[Column | str], count: int | None = None
+) -> DataFrame:
     """Partition the rows into consecutive stretches of ``order`` of similar size."""
     # The input partition breaks ties, so that a mass of identical rows is cut as well.
     tagged = rows.withColumn("_source", F.spark_partition_id())

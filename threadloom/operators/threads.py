@@ -26,7 +26,8 @@ def thread_comments(submissions: DataFrame, comments: DataFrame, how: str = "inn
     posts = merge_versions(submissions, "title", "author", "created_utc").toDF(
         "link_id", "post_title", "post_author", "post_created_utc"
     )
-    return lookup_join(comments, posts, "link_id", how).select(*comments.columns, *posts.columns[1:])
+    joined = lookup_join(comments, posts, "link_id", how)
+    return joined.select(*comments.columns, *posts.columns[1:])
 
 
 def resolve_parents(submissions: DataFrame, comments: DataFrame) -> DataFrame:

@@ -47,7 +47,9 @@ def posts_and_comments(submissions: DataFrame, comments: DataFrame) -> DataFrame
     """Both tables as one. ``text`` is a submission's selftext or a comment's body."""
     absent = F.lit(None).cast("string")
     return both_kinds(
-        submissions.withColumns({"link_id": absent, "parent_id": absent, "text": F.col("selftext")}),
+        submissions.withColumns(
+            {"link_id": absent, "parent_id": absent, "text": F.col("selftext")}
+        ),
         comments.withColumns({"title": absent, "text": F.col("body")}),
         *"subreddit id author created_utc score link_id parent_id title text".split(),
     )

@@ -20,7 +20,9 @@ def keyword_trends(comments: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Per community, month and keyword: the comments that hold it as a word, and their share."""
     keywords = list(dict.fromkeys(keyword.lower() for keyword in keywords))
     counts = [
-        F.struct(F.lit(keyword).alias("keyword"), F.count_if(_mentions(keyword)).alias("n_matching"))
+        F.struct(
+            F.lit(keyword).alias("keyword"), F.count_if(_mentions(keyword)).alias("n_matching")
+        )
         for keyword in keywords
     ]
     months = (
@@ -31,7 +33,8 @@ def keyword_trends(comments: DataFrame, keywords: Sequence[str]) -> DataFrame:
         .agg(F.array(*counts).alias("counts"), F.count("*").alias("n_comments"))
     )
     return (
-        months.select("subreddit", month_label("month").alias("month"), F.inline("counts"), "n_comments")
+        months.withColumn("month", month_label("month"))
+        .select("subreddit", "month", F.inline("counts"), "n_comments")
         .where("n_matching > 0")
         .withColumn("share", F.expr("n_matching / n_comments"))
     )

@@ -40,7 +40,7 @@ def plan_batches(listing: DataFrame, *batch_sizes: int | Column) -> DataFrame:
     batched = by_path.withColumn("batch_size", F.explode(sizes)).withColumn(
         "batch", F.expr(f"({place} - 1) DIV batch_size + 1")
     )
-    # A batch is a stretch of the path order, so the bytes before it are those before its first path.
+    # Batches follow the path order, so the bytes before one are those before its first path.
     batch = Window.partitionBy("batch_size", "kind", "batch")
     largest_first = batch.orderBy(F.desc("size_bytes"), F.desc("file"))
     before = F.min(F.col("bytes") - F.col("size_bytes")).over(batch)

@@ -90,7 +90,9 @@ def as_names(names: Names) -> list[str]:
     return names.split() if isinstance(names, str) else list(names)
 
 
-def missing_dumps(dumps: Dumps, names: Names, kinds: Sequence[str] = KINDS) -> list[tuple[str, str]]:
+def missing_dumps(
+    dumps: Dumps, names: Names, kinds: Sequence[str] = KINDS
+) -> list[tuple[str, str]]:
     """The (name, kind) pairs that have no file, in list order."""
     present = of_communities(dumps, names).files.select(dump_community(), dump_kind()).distinct()
     found = set(map(tuple, present.collect()))

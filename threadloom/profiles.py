@@ -29,7 +29,7 @@ class Field:
     """One column: by default the top-level key of the same name, fitted to ``type``.
 
     ``keys`` names other top-level keys to read. ``expression`` is Spark SQL that computes the
-    column; it finds each of the keys as a variant in ``record.<key>``, beside ``file`` and ``line``.
+    column; it finds each key as a variant in ``record.<key>``, beside ``file`` and ``line``.
     """
 
     name: str

@@ -69,7 +69,7 @@ def unpack_lines(archives: DataFrame) -> DataFrame:
 
 
 def check_archives(archives: DataFrame) -> DataFrame:
-    """One row per archive (given with ``size_bytes``): is it ok, empty or damaged, and what it holds.
+    """Per archive (given with ``size_bytes``): is it ok, empty or damaged, and what does it hold?
 
     The counts are taken where the bytes are decompressed, so no line leaves its task.
     """

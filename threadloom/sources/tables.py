@@ -54,9 +54,9 @@ def read_name_list(spark: SparkSession, folder: str, list_name: str) -> list[str
 
 
 def read_release(spark: SparkSession, folder: str) -> LineTable:
-    """The dumps of the ``dump_files`` listing, with their ``dump_lines``. Stray files are left out."""
-    listed = LineTable(read_table(spark, folder, "dump_lines"), read_table(spark, folder, "dump_files"))
-    return listed.without_strays()
+    """The dumps listed in ``dump_files``, with their ``dump_lines``. Stray files are left out."""
+    lines, listing = (read_table(spark, folder, name) for name in ("dump_lines", "dump_files"))
+    return LineTable(lines, listing).without_strays()
 
 
 def read_lines(spark: SparkSession, folder: str) -> LineTable:

@@ -101,7 +101,7 @@ class Dataset:
         return Change(self, self.version())
 
     def staging(self) -> Dataset:
-        """An empty dataset under a new staging name, which ``publish`` can put in this one's place."""
+        """An empty dataset under a new staging name, for ``publish`` to put in place of this."""
         return Dataset(self.spark, self.path, f"staging/{uuid4().hex}")
 
     def publish(self, staged: Dataset) -> None:
@@ -229,7 +229,9 @@ class Change(Snapshot):
     ) -> Written:
         """Give an existing table new rows. It keeps its columns and its profile."""
         table, part = self.table(name), self._write(name, rows, **write_options)
-        self.tables[name] = Table(table.columns, table.profile, part.folders, part.n_rows, clustered)
+        self.tables[name] = replace(
+            table, folders=part.folders, n_rows=part.n_rows, clustered=clustered
+        )
         return Written(self.dataset, part)
 
     def blank(self) -> Change:

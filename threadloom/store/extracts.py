@@ -31,12 +31,8 @@ def export_months(
     """
     month = "make_date(req_year, req_month, 1)"
     offset = "60L * coalesce(utc_offset_min, 0)"
-    checked = requests.withColumn(
-        "valid",
-        F.expr(
-            "subreddit IS NOT NULL AND req_year BETWEEN 1970 AND 9998 AND req_month BETWEEN 1 AND 12"
-        ),
-    )
+    is_month = F.col("req_year").between(1970, 9998) & F.col("req_month").between(1, 12)
+    checked = requests.withColumn("valid", F.isnotnull("subreddit") & is_month)
     # An order is listed under each week that it touches, which makes the range join an equi-join.
     orders = checked.selectExpr(
         "request_id",
@@ -52,8 +48,11 @@ def export_months(
 
     def export(kind: str, table: DataFrame) -> None:
         rows = table.select(*MONTH_COLUMNS[kind], slot.alias("slot")).where("slot IS NOT NULL")
-        wanted = lookup_join(rows, orders, "slot").where("created_utc > start AND created_utc < end")
-        extracts = wanted.select(*MONTH_COLUMNS[kind], "request_id")
+        extracts = (
+            lookup_join(rows, orders, "slot")
+            .where("created_utc > start AND created_utc < end")
+            .select(*MONTH_COLUMNS[kind], "request_id")
+        )
         order = ["request_id", "created_utc"]
         spread = in_ranges(extracts, order, shuffle_partitions(destination.spark))
         change.replace(kind, spread.sortWithinPartitions(*order), partition_by=["request_id"])

@@ -63,7 +63,9 @@ def _lay_out(
 ) -> None:
     rows = change.read(name)
     order = [key for key in cluster_by if key in rows.columns] or rows.columns[:1]
-    blooms = {f"parquet.bloom.filter.enabled#{key}": True for key in lookup_keys if key in rows.columns}
+    blooms = {
+        f"parquet.bloom.filter.enabled#{key}": True for key in lookup_keys if key in rows.columns
+    }
     ordered = in_ranges(rows, order, file_count_for(rows)).sortWithinPartitions(*order)
     change.rewrite(name, ordered, clustered=True, options={**_PARQUET_OPTIONS, **blooms})
 

@@ -21,7 +21,7 @@ _FRACTION_TYPES = ("float", "double", "decimal")
 
 
 def analyze_dataset(dataset: Dataset, exact: bool = True) -> DataFrame:
-    """Store ``column_statistics`` of the record tables as the table ``statistics``, and return it."""
+    """Store ``column_statistics`` of the record tables as ``statistics``, and return that table."""
     change = dataset.change()
     tables = {name: change.read(name) for name in RECORD_TABLES if name in change.tables}
     if not tables:
@@ -32,7 +32,7 @@ def analyze_dataset(dataset: Dataset, exact: bool = True) -> DataFrame:
 
 
 def register_in_catalog(dataset: Dataset, database: str) -> None:
-    """Enter the laid-out record tables in a new catalog database, with statistics for the optimizer.
+    """Enter the laid-out record tables in a new catalog database, with optimizer statistics.
 
     The entries are external tables that point at the current version's files.
     """
@@ -80,8 +80,8 @@ def column_statistics(tables: Mapping[str, DataFrame], exact: bool = True) -> Da
         "column_name",
         *(f"coalesce({name}, 0) AS {name}" for name in ("n_rows", "n_nulls", "n_distinct")),
         *(
-            f"""IF(type = 'boolean', string({end}_whole = 1),
-                   coalesce(string({end}_whole), string({end}_fraction), {end}_text)) AS {end}_value"""
+            f"""coalesce(IF(type = 'boolean', string({end}_whole = 1), string({end}_whole)),
+                         string({end}_fraction), {end}_text) AS {end}_value"""
             for end in ("min", "max")
         ),
     )

@@ -41,7 +41,7 @@ class LiveTable:
             self._fold(change)
 
     def compact(self, dataset: Dataset) -> DataFrame:
-        """Fold the pending updates into the table, where plain SQL finds them too, and return it."""
+        """Fold the pending updates into the table, where plain SQL finds them, and return it."""
         change = dataset.change()
         self._fold(change)
         change.commit()

@@ -48,7 +48,9 @@ def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_hour_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each thread's response in its first hour, from streams of submissions and comments."""
     submissions, comments = read_forum(spark, data_dir)
-    tables = [submissions.select("id", "created_utc"), comments.select("id", "link_id", "created_utc")]
+    tables = [
+        submissions.select("id", "created_utc"), comments.select("id", "link_id", "created_utc")
+    ]
     dataset = Dataset.scratch(spark)
     backfill(replies.track_first_hour_replies, tables, dataset)
     return replies.FIRST_HOUR_REPLIES.compact(dataset)
