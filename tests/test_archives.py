@@ -75,12 +75,13 @@ def test_lines_damage_and_report(delivery, tmp_path):
 
 def test_lines_of_a_large_archive_are_dealt_to_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(dumps, "MIN_TASK_BYTES", 1000)
-    large = write_dump(tmp_path / "large_comments.zst", [str(n * n) for n in range(20_000)])
+    monkeypatch.setattr(archives, "_BLOCK_BYTES", 1000)
+    large = write_dump(tmp_path / "large_comments.zst", [f"{n * n:40}" for n in range(20_000)])
     write_dump(tmp_path / "small_comments.zst", ["x"])
     lines = DumpFiles.find(spark, tmp_path).lines().selectExpr("*", "spark_partition_id() task")
     rows = [row for row in lines.collect() if row.file == str(large)]
     assert sorted((row.line_no, row.line) for row in rows) == [
-        (n, str(n * n)) for n in range(20_000)
+        (n, f"{n * n:40}") for n in range(20_000)
     ]
     assert len({row.task for row in rows}) > 1
 
@@ -90,10 +91,11 @@ def test_lines_of_a_large_archive_are_dealt_to_several_tasks(spark, tmp_path, mo
 def test_archives_beyond_a_tasks_memory_give_the_same_lines(frames):
     payload = b"".join(map(pack, frames))
     with pytest.MonkeyPatch.context() as patch:
-        for name, size in {"_FEED_BYTES": 3, "_BLOCK_BYTES": 5, "_KEPT_BYTES": 20}.items():
-            patch.setattr(archives, name, size)
-        batches = list(archives._unpack("f", lambda: pa.BufferReader(payload)))
-    found = [(row["line_no"], row["content"]) for batch in batches for row in batch.to_pylist()]
+        for name, size in {"FEED": 3, "BLOCK": 5, "BATCH": 12, "KEPT": 20}.items():
+            patch.setattr(archives, f"_{name}_BYTES", size)
+        table = pa.record_batch({"file": ["f"], "payload": [payload]})
+        batches = list(archives._split_blocks(archives._unpack_blocks([table])))
+    found = [(row["line_no"], row["line"].encode()) for each in batches for row in each.to_pylist()]
     assert found == list(enumerate(brute_force.split_lines(b"".join(frames))))
 
 

@@ -56,6 +56,12 @@ _ARGUMENTS = {
         "metavar": "NAME=VALUE",
         "help": "a parameter; the value is read as JSON if it can be, else as text",
     },
+    "--conf": {
+        "action": "append",
+        "default": [],
+        "metavar": "KEY=VALUE",
+        "help": "a Spark setting, such as spark.master=local[4]",
+    },
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
 }
@@ -179,14 +185,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     for run, names in _COMMANDS.items():
         command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, profile="wide" if run is sync else "full")
-        for name in names.split():
+        for name in [*names.split(), "--conf"]:
             command.add_argument(name, **_ARGUMENTS[name])
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("threadloom").setLevel(logging.INFO)
     borrowed = SparkSession.getActiveSession()
+    spark = borrowed or build_session(settings=dict(pair.split("=", 1) for pair in options.conf))
     try:
-        return options.run(borrowed or build_session(), options) or 0
+        return options.run(spark, options) or 0
     except Refused as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 2

@@ -13,6 +13,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Ways to read a key. Plain text passes numbers with a fraction through a double, exact text keeps
+# all their digits, and a typed value is a variant, which also knows its JSON type.
+TEXT, EXACT_TEXT, TYPED = range(3)
+
 # A key that no line can hold, because it is drawn anew in every run.
 _SEAL = f"k{uuid4().hex[:16]}"
 
@@ -32,23 +36,25 @@ _LAST_OF_EACH_KEY = """
     )))"""
 
 
-def with_object(lines: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+def with_object(lines: DataFrame, keys: Mapping[str, int]) -> DataFrame:
     """Add ``record``: some top-level keys of ``line``, or null unless it is exactly one object.
 
-    ``keys`` gives each key's type: ``string``, or ``variant`` to keep its JSON type and all digits.
+    ``keys`` says how to read each key: as ``TEXT``, as ``EXACT_TEXT`` or as ``TYPED``.
     """
 
-    def struct(types: Mapping[str, str]) -> str:
-        return "struct<" + "".join(f"`{key}` {types[key]}, " for key in types) + f"{_SEAL} boolean>"
+    def struct(types: Mapping[int, str]) -> str:
+        fields = "".join(f"`{key}` {types.get(way, 'string')}, " for key, way in keys.items())
+        return f"struct<{fields}{_SEAL} boolean>"
 
-    parsed = _once(lines, "parsed", _parse(struct(keys)))
-    if "variant" in keys.values():
+    attempt = as_text = _parse(struct({}))
+    if set(keys.values()) != {TEXT}:
         # A variant cannot hold an object with a repeated key. That is no reason to lose a record,
-        # so the few lines that failed are read again as plain text.
-        as_text = _parse(struct(dict.fromkeys(keys, "string")))
-        retried = f"CAST({as_text} AS struct<{_wrapper(struct(keys))}>)"
-        parsed = _once(parsed, "parsed", f"IF(parsed.broken IS NULL, parsed, {retried})")
-    return parsed.withColumn("record", F.expr(_RECORD)).drop("parsed")
+        # so the few lines that fail are read again as plain text.
+        first = _parse(struct({EXACT_TEXT: "variant", TYPED: "variant"}))
+        wanted = f"struct<{_wrapper(struct({TYPED: 'variant'}))}>"
+        attempt = f"""transform(array({first}), first ->
+            IF(first.broken IS NULL, CAST(first AS {wanted}), CAST({as_text} AS {wanted})))[0]"""
+    return _once(lines, "parsed", attempt).withColumn("record", F.expr(_RECORD)).drop("parsed")
 
 
 def with_all_keys(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadloom.functions.text import is_named
 from threadloom.operators.skew import HotKeys, find_hot_keys, lookup_join
 from threadloom.operators.threads import merged_replies
-from threadloom.runtime import Saved, side_session
+from threadloom.runtime import Saved, in_session, side_session
 
 # Arcs per task: enough to be worth starting one, and few enough to join in memory.
 _MIN_TASK_ARCS = 25_000
@@ -115,8 +115,8 @@ class AuthorGraph:
         return lookup_join(arcs, lookup, end, hot=self.hubs)
 
     def hand_back(self, result: DataFrame) -> DataFrame:
-        """Save a result, and return it in the session that the input came from."""
-        return Saved(result).read_in(self._home)
+        """Return a result to the session that the input came from."""
+        return in_session(result, self._home)
 
 
 def session_for(spark: SparkSession, n_arcs: int) -> SparkSession:

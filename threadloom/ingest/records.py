@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.coercion import coerce
-from threadloom.functions.jsonl import with_object
+from threadloom.functions.jsonl import EXACT_TEXT, TEXT, TYPED, with_object
 from threadloom.profiles import ID_PREFIXES, Field, Profile
 from threadloom.store.dataset import DAMAGED, QUARANTINE
 
@@ -20,7 +20,7 @@ REJECT_COLUMNS = {
 
 
 def judge_lines(
-    lines: DataFrame, keys: Mapping[str, str] | None = None, require_id: bool = True
+    lines: DataFrame, keys: Mapping[str, int] | None = None, require_id: bool = True
 ) -> DataFrame:
     """Add ``record``, a struct of ``id`` and the given keys, and ``reason``, null for good lines.
 
@@ -33,7 +33,7 @@ def judge_lines(
         WHEN record IS NULL THEN IF(line RLIKE r'[^ \t\r]', 'malformed', 'blank')
         WHEN {require_id} AND record.id IS NULL THEN 'missing_id'
     END"""
-    parsed = with_object(lines, {**(keys or {}), "id": "string"})
+    parsed = with_object(lines, {**(keys or {}), "id": TEXT})
     return parsed.withColumn("reason", F.expr(reason))
 
 
@@ -43,12 +43,10 @@ def parse_lines(lines: DataFrame, profile: Profile) -> DataFrame:
     ``target`` is the table that the row belongs in: the profile's own, ``quarantine`` for a bad
     line, or ``damaged_archives``. Only bad lines keep their ``line``.
     """
-    keys: dict[str, str] = {}
+    keys: dict[str, int] = {}
     for field in profile.fields:
-        # A variant keeps a value's JSON type and all its digits; plain text has no need of that.
-        is_text = field.type == "string" and field.expression is None
-        for key in field.keys:
-            keys[key] = keys.get(key, "string") if is_text else "variant"
+        way = TYPED if field.expression else TEXT if field.type == "string" else EXACT_TEXT
+        keys |= {key: max(way, keys.get(key, TEXT)) for key in field.keys}
     target = f"""CASE
         WHEN reason IS NULL THEN '{profile.table}'
         WHEN line_no IS NULL THEN '{DAMAGED}'

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.coercion import to_bigint, to_boolean
 from threadloom.functions.dates import utc_year, year_label
-from threadloom.functions.jsonl import json_type, with_all_keys
+from threadloom.functions.jsonl import EXACT_TEXT, json_type, with_all_keys
 from threadloom.functions.paths import COMMENTS, SUBMISSIONS, dump_kind
 from threadloom.ingest.records import judge_lines
 from threadloom.profiles import KEY_TYPES
-from threadloom.runtime import Saved, under_settings
+from threadloom.runtime import Saved, in_session, side_session
 from threadloom.sources.dumps import Dumps
 
 TOTAL = "(total)"
@@ -37,10 +37,10 @@ def ingest_report(dumps: Dumps) -> DataFrame:
 
 def coercion_report(dumps: Dumps) -> DataFrame:
     """Per kind and typed field: how many values are missing, convert, or are lost as null."""
-    keys = {key: "variant" for keys in TYPED_KEYS.values() for key in keys}
+    keys = {key: EXACT_TEXT for keys in TYPED_KEYS.values() for key in keys}
     records = judge_lines(dumps.without_strays().lines(), keys).where("reason IS NULL")
     fields = {
-        kind: "map(" + ", ".join(f"'{key}', try_cast(record.{key} AS string)" for key in keys) + ")"
+        kind: "map(" + ", ".join(f"'{key}', record.{key}" for key in keys) + ")"
         for kind, keys in TYPED_KEYS.items()
     }
     own_fields = f"IF(kind = '{COMMENTS}', {fields[COMMENTS]}, {fields[SUBMISSIONS]})"
@@ -65,7 +65,8 @@ def coercion_report(dumps: Dumps) -> DataFrame:
 def key_census(dumps: Dumps) -> DataFrame:
     """Per kind and year: which top-level keys occur with which JSON type, and in what share."""
     lines = dumps.without_strays().lines()
-    objects = with_all_keys(under_settings(lines, {"spark.sql.variant.allowDuplicateKeys": True}))
+    lenient = side_session(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": True})
+    objects = with_all_keys(in_session(lines, lenient))
     records = objects.where("NOT is_variant_null(record.id) AND record.id IS NOT NULL").select(
         dump_kind().alias("kind"), F.expr(f"{to_bigint('record.created_utc')} AS time"), "record"
     )

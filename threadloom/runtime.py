@@ -54,9 +54,8 @@ def side_session(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSessi
     return session
 
 
-def under_settings(rows: DataFrame, settings: Mapping[str, Any]) -> DataFrame:
-    """The same rows in a ``side_session``."""
-    session = side_session(rows.sparkSession, settings)
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, to be computed under another session's settings."""
     datasets = session._jvm.org.apache.spark.sql.classic.Dataset
     return DataFrame(datasets.ofRows(session._jsparkSession, rows._jdf.logicalPlan()), session)
 
@@ -139,6 +138,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """Like ``len(rows.inputFiles())``, without bringing every path over to Python."""
+    return len(rows._jdf.inputFiles())
+
+
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan of a few modest files over the cores, ahead of costly per-row work.
 
@@ -147,7 +151,7 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // (MIB // 2))
-    if tasks < 2 or size > cores * 64 * MIB or len(rows.inputFiles()) >= tasks:
+    if tasks < 2 or size > cores * 64 * MIB or count_input_files(rows) >= tasks:
         return rows
     return rows.repartition(tasks, *keys)
 

@@ -9,6 +9,7 @@ otherwise the file is streamed from its file system, whatever its size.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
@@ -29,11 +30,22 @@ BAD_ENCODING = "bad_encoding"
 
 # zstd expands data at most 32,768-fold, so small feeds bound what one call can return.
 _FEED_BYTES = 4096
-_BLOCK_BYTES = 8 * MIB
-_KEPT_BYTES = 128 * MIB
+_BLOCK_BYTES = MIB // 2
+_BATCH_BYTES = 4 * MIB
+_KEPT_BYTES = 256 * MIB
 
+# A block holds whole lines with LF between them; line_no is that of the first.
+_BLOCKS = pa.schema(
+    {"file": pa.string(), "line_no": pa.int64(), "block": pa.binary(), "fault": pa.string()}
+)
 _LINES = pa.schema(
-    {"file": pa.string(), "line_no": pa.int64(), "content": pa.binary(), "damage": pa.string()}
+    {
+        "file": pa.string(),
+        "line_no": pa.int64(),
+        "line": pa.string(),
+        "n_bytes": pa.int64(),
+        "fault": pa.string(),
+    }
 )
 _REPORT = pa.schema(
     {
@@ -50,22 +62,21 @@ _REPORT = pa.schema(
 Opener = Callable[[], pa.NativeFile]
 
 
-def unpack_lines(archives: DataFrame) -> DataFrame:
+def unpack_lines(archives: DataFrame, deal_to: int | None = None) -> DataFrame:
     """One row (file, line_no, line, n_bytes, fault) per line; only LF ends a line.
 
     A line that is not UTF-8 has the fault ``bad_encoding``, and replacement characters for its
     odd bytes. A damaged archive gives none of its lines, but a single row without ``line_no``
     whose fault says what is wrong.
+
+    With ``deal_to``, an archive's task does nothing but decompress, and its blocks are shuffled
+    to that many partitions before they are split.
     """
-    lines = archives.mapInArrow(_unpack_batches, from_arrow_schema(_LINES))
-    checked = lines.selectExpr("*", "is_valid_utf8(string(content)) AS readable")
-    return checked.selectExpr(
-        "file",
-        "line_no",
-        "IF(readable, string(content), make_valid_utf8(string(content))) AS line",
-        "bigint(length(content)) AS n_bytes",
-        f"IF(NOT readable, '{BAD_ENCODING}', damage) AS fault",
-    )
+    lines, blocks = from_arrow_schema(_LINES), from_arrow_schema(_BLOCKS)
+    if deal_to is None:
+        return archives.mapInArrow(lambda batches: _split_blocks(_unpack_blocks(batches)), lines)
+    dealt = archives.mapInArrow(_unpack_blocks, blocks).repartition(deal_to, "file", "line_no")
+    return dealt.mapInArrow(_split_blocks, lines)
 
 
 def check_archives(archives: DataFrame) -> DataFrame:
@@ -82,7 +93,7 @@ def _openers(batch: pa.RecordBatch) -> Iterator[tuple[str, Opener]]:
             yield file, partial(pa.BufferReader, batch["payload"][position].as_buffer())
         else:
             system, path = locate(file)
-            yield file, partial(system.open_input_stream, path, None, _BLOCK_BYTES)
+            yield file, partial(system.open_input_stream, path, None, _BATCH_BYTES)
 
 
 def _decompress(opener: Opener) -> Iterator[bytes]:
@@ -100,10 +111,10 @@ def _decompress(opener: Opener) -> Iterator[bytes]:
         raise zstandard.ZstdError("the file ends before its last frame does")
 
 
-def _blocks(opener: Opener) -> Iterator[bytes]:
-    """The content in blocks of whole lines, so that no line or character is ever cut."""
+def _in_blocks(content: Iterable[bytes]) -> Iterator[bytes]:
+    """Regroup content into blocks of whole lines, so that no line or character is ever cut."""
     held, size = [], 0
-    for piece in _decompress(opener):
+    for piece in content:
         size += len(piece)
         if size >= _BLOCK_BYTES and (end := piece.rfind(b"\n") + 1):
             yield b"".join([*held, piece[:end]])
@@ -116,67 +127,77 @@ def _blocks(opener: Opener) -> Iterator[bytes]:
 
 def _verified_blocks(opener: Opener) -> Iterable[bytes]:
     """Read an archive to its end before handing out anything. Large ones are then read again."""
-    kept, size = [], 0
-    for block in _blocks(opener):
-        size += len(block)
-        kept = [*kept, block] if size <= _KEPT_BYTES else []
-    return kept if size <= _KEPT_BYTES else _blocks(opener)
+    kept, size, pieces = [], 0, _decompress(opener)
+    for piece in pieces:
+        kept.append(piece)
+        if (size := size + len(piece)) > _KEPT_BYTES:
+            deque(pieces, maxlen=0)
+            return _in_blocks(_decompress(opener))
+    return _in_blocks(kept)
 
 
-def _split(block: bytes) -> pa.Array:
-    pieces = pc.split_pattern(pa.array([block], pa.binary()), "\n").values
-    return pieces[:-1] if block.endswith(b"\n") else pieces
-
-
-def _unpack(file: str, opener: Opener) -> Iterator[pa.RecordBatch]:
+def _unpack(file: str, opener: Opener) -> Iterator[dict]:
     try:
         blocks = _verified_blocks(opener)
     except zstandard.ZstdError as error:
-        yield pa.RecordBatch.from_pylist([{"file": file, "damage": str(error)}], _LINES)
+        yield {"file": file, "block": b"", "fault": str(error)}
         return
-    first = 0
-    for lines in map(_split, blocks):
-        count = len(lines)
-        numbers = np.arange(first, first + count)
-        yield pa.record_batch(
-            [pa.repeat(file, count), numbers, lines, pa.nulls(count, pa.string())], schema=_LINES
-        )
-        first += count
-
-
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unpack archives, sending the lines of many small ones back in one batch."""
+    line_no = 0
+    for block in blocks:
+        yield {"file": file, "line_no": line_no, "block": block.removesuffix(b"\n")}
+        line_no += block.count(b"\n")
+
+
+def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
         for file, opener in _openers(batch):
-            for lines in _unpack(file, opener):
-                held.append(lines)
-                size += lines.nbytes
-                if size >= _BLOCK_BYTES:
-                    yield pa.concat_batches(held)
+            for row in _unpack(file, opener):
+                held.append(row)
+                size += len(file) + len(row["block"])
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(held, _BLOCKS)
                     held, size = [], 0
     if held:
-        yield pa.concat_batches(held)
+        yield pa.RecordBatch.from_pylist(held, _BLOCKS)
 
 
-def _count_bad_utf8(lines: pa.Array) -> int:
-    """Arrow validates whole arrays, so the rare bad lines are found by halving."""
+def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pieces = pc.split_pattern(batch["block"], "\n")
+        lines, origin = pieces.flatten(), pc.list_parent_indices(pieces)
+        source = batch.drop_columns("block").take(origin)
+        place = pc.subtract(np.arange(len(lines)), pieces.offsets.take(origin))
+        n_bytes, fault = pc.binary_length(lines).cast(pa.int64()), source["fault"]
+        if bad := list(_find_bad_utf8(lines)):
+            is_bad = np.isin(np.arange(len(lines)), bad)
+            repaired = [line.as_py().decode(errors="replace") for line in lines.take(bad)]
+            lines = pc.replace_with_mask(lines, is_bad, pa.array(repaired, pa.binary()))
+            fault = pc.if_else(is_bad, BAD_ENCODING, fault)
+        line_no, line = pc.add(source["line_no"], place), lines.view(pa.string())
+        yield pa.record_batch([source["file"], line_no, line, n_bytes, fault], schema=_LINES)
+
+
+def _find_bad_utf8(lines: pa.Array, first: int = 0) -> Iterator[int]:
+    """Positions of invalid lines. Arrow validates whole arrays, so they are found by halving."""
     try:
         lines.cast(pa.string())
     except pa.ArrowInvalid:
-        half = len(lines) // 2
-        return _count_bad_utf8(lines[:half]) + _count_bad_utf8(lines[half:]) if half else 1
-    return 0
+        if half := len(lines) // 2:
+            yield from _find_bad_utf8(lines[:half], first)
+            yield from _find_bad_utf8(lines[half:], first + half)
+        else:
+            yield first
 
 
 def _check(opener: Opener) -> dict:
     report = {"n_bytes": 0, "n_lines": 0, "n_bad_utf8": 0, "unterminated": False}
     try:
-        for block in _blocks(opener):
-            lines = _split(block)
+        for block in _in_blocks(_decompress(opener)):
+            lines = pc.split_pattern(block.removesuffix(b"\n"), "\n").values
             report["n_bytes"] += len(block)
             report["n_lines"] += len(lines)
-            report["n_bad_utf8"] += _count_bad_utf8(lines)
+            report["n_bad_utf8"] += len(list(_find_bad_utf8(lines)))
             report["unterminated"] = not block.endswith(b"\n")
     except zstandard.ZstdError:
         return {"status": "damaged"}

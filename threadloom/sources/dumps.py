@@ -132,13 +132,13 @@ class CompressedDumps(Dumps):
         follows. So the lines of large archives, and only those, are dealt out to other tasks.
         """
         total, largest = self._sizes()
-        if largest <= self._task_bytes():
+        task_bytes = self._task_bytes(total)
+        if largest <= task_bytes:
             return unpack_lines(self._deal(self._archives))
-        is_large = F.col("size_bytes") > self._task_bytes()
+        is_large = F.col("size_bytes") > task_bytes
         small = unpack_lines(self._deal(self._archives.where(~is_large)))
-        large = unpack_lines(self._deal(self._archives.where(is_large)))
-        tasks = math.ceil(total / self._task_bytes())
-        return small.union(large.repartition(tasks, "file", F.shiftright("line_no", 8)))
+        large = self._deal(self._archives.where(is_large))
+        return small.union(unpack_lines(large, deal_to=math.ceil(total / task_bytes)))
 
     def text_lines(self) -> DataFrame:
         """The lines of the intact archives: file, line_no, line (null unless UTF-8) and n_bytes."""
@@ -161,9 +161,9 @@ class CompressedDumps(Dumps):
         kinds = self.census.values()
         return sum(k.n_bytes for k in kinds), max((k.largest for k in kinds), default=0)
 
-    def _task_bytes(self) -> int:
+    def _task_bytes(self, total: int) -> int:
         cores = self.files.sparkSession.sparkContext.defaultParallelism
-        return min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, self._sizes()[0] // cores))
+        return min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, total // cores))
 
 
 class DumpFiles(CompressedDumps):
@@ -178,10 +178,9 @@ class DumpFiles(CompressedDumps):
         return DumpFiles(files.select("file", "size_bytes"))
 
     def _deal(self, archives: DataFrame) -> DataFrame:
-        n_files = self.count()
-        # Opening a file costs about as much as unpacking and parsing 16 KiB of it.
-        work = self._sizes()[0] + n_files * (16 << 10)
-        return archives.repartition(max(1, min(n_files, work // self._task_bytes())))
+        # Opening a file costs about as much as unpacking and parsing 4 KiB of it.
+        work = self._sizes()[0] + self.count() * 4096
+        return archives.repartition(max(1, min(self.count(), work // self._task_bytes(work))))
 
 
 class ArchiveTable(CompressedDumps):

@@ -12,7 +12,7 @@ from functools import partial
 
 from threadloom.functions.paths import KINDS
 from threadloom.operators.ranking import in_ranges
-from threadloom.runtime import MIB, file_count_for, side_by_side
+from threadloom.runtime import MIB, count_input_files, file_count_for, side_by_side
 from threadloom.store.dataset import DAMAGED, HISTORY, LEDGER, QUARANTINE, Change, Dataset
 
 RECORD_TABLES = (*KINDS, *(f"raw_{kind}" for kind in KINDS))
@@ -30,8 +30,9 @@ _PARQUET_OPTIONS = {
     "parquet.bloom.filter.adaptive.enabled": True,
 }
 
-# The bookkeeping tables gain a folder with every load, and are compacted beyond this many.
-_MAX_LOG_FOLDERS = 16
+# These tables gain small files with every load, and are compacted beyond this many.
+_LOG_TABLES = (HISTORY, LEDGER, QUARANTINE, DAMAGED)
+_MAX_LOG_FILES = 64
 
 
 def optimize_layout(
@@ -52,7 +53,7 @@ def optimize_layout(
     for name, table in change.tables.items():
         if name in RECORD_TABLES and table.folders and (force or not table.clustered):
             rewrites.append(partial(_lay_out, change, name, cluster_by, lookup_keys))
-        if name in (HISTORY, LEDGER, QUARANTINE, DAMAGED) and len(table.folders) > _MAX_LOG_FOLDERS:
+        if name in _LOG_TABLES and count_input_files(change.read(name)) > _MAX_LOG_FILES:
             rewrites.append(partial(_compact, change, name))
     side_by_side(dataset.spark, *rewrites)
     change.commit()
