@@ -64,6 +64,7 @@ VALUES = {
     '"1e-30"': (None, None, "1e-30"),
     '"12\\n"': (None, None, "12\n"),
     "1": (1, True, "1"),
+    "1.0": (1, None, "1.0"),
     '"0"': (0, False, "0"),
     "2": (2, None, "2"),
     "true": (1, True, "true"),

@@ -45,7 +45,8 @@ def parse_lines(lines: DataFrame, profile: Profile) -> DataFrame:
     """
     keys: dict[str, int] = {}
     for field in profile.fields:
-        way = TYPED if field.expression else TEXT if field.type == "string" else EXACT_TEXT
+        is_plain = field.type in ("string", "boolean")
+        way = TYPED if field.expression else TEXT if is_plain else EXACT_TEXT
         keys |= {key: max(way, keys.get(key, TEXT)) for key in field.keys}
     target = f"""CASE
         WHEN reason IS NULL THEN '{profile.table}'

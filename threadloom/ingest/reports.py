@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.coercion import to_bigint, to_boolean
 from threadloom.functions.dates import utc_year, year_label
-from threadloom.functions.jsonl import EXACT_TEXT, json_type, with_all_keys
+from threadloom.functions.jsonl import EXACT_TEXT, TEXT, json_type, with_all_keys
 from threadloom.functions.paths import COMMENTS, SUBMISSIONS, dump_kind
 from threadloom.ingest.records import judge_lines
 from threadloom.profiles import KEY_TYPES
@@ -37,7 +37,9 @@ def ingest_report(dumps: Dumps) -> DataFrame:
 
 def coercion_report(dumps: Dumps) -> DataFrame:
     """Per kind and typed field: how many values are missing, convert, or are lost as null."""
-    keys = {key: EXACT_TEXT for keys in TYPED_KEYS.values() for key in keys}
+    names = dict.fromkeys(key for keys in TYPED_KEYS.values() for key in keys)
+    flags = tuple(key for key in names if KEY_TYPES[key] == "boolean")
+    keys = {key: TEXT if key in flags else EXACT_TEXT for key in names}
     records = judge_lines(dumps.without_strays().lines(), keys).where("reason IS NULL")
     fields = {
         kind: "map(" + ", ".join(f"'{key}', record.{key}" for key in keys) + ")"
@@ -47,7 +49,6 @@ def coercion_report(dumps: Dumps) -> DataFrame:
     values = records.select(dump_kind().alias("kind"), "record").selectExpr(
         "kind", f"explode({own_fields}) AS (field, text)"
     )
-    flags = tuple(key for key in keys if KEY_TYPES[key] == "boolean")
     converted = f"IF(field IN {flags}, bigint({to_boolean('text')}), {to_bigint('text')})"
     return (
         values.withColumn("value", F.expr(converted))

@@ -5,19 +5,20 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.dates import DAY_SECONDS
 from threadloom.functions.paths import COMMENTS, KINDS, SUBMISSIONS
 from threadloom.operators.lookups import MONTH_COLUMNS
-from threadloom.operators.ranking import in_ranges, running_totals
+from threadloom.operators.ranking import running_totals
 from threadloom.operators.skew import lookup_join
 from threadloom.operators.versions import merge_versions
-from threadloom.runtime import Saved, shuffle_partitions, side_by_side
+from threadloom.runtime import Saved, in_session, side_by_side, side_session
 from threadloom.store.dataset import Dataset
 
 _WEEK_SECONDS = 7 * DAY_SECONDS
+_MAX_PUSHED_NAMES = 1000
 
 
 def export_months(
@@ -42,20 +43,23 @@ def export_months(
     ).selectExpr(
         "*", f"explode(sequence(start DIV {_WEEK_SECONDS}, end DIV {_WEEK_SECONDS})) AS week"
     )
-    orders = orders.selectExpr("request_id", "start", "end", "concat(week, ' ', subreddit) AS slot")
     slot = F.expr(f"concat(created_utc DIV {_WEEK_SECONDS}, ' ', subreddit)")
+    wanted = _wanted_rows(orders)
+    orders = orders.selectExpr("request_id", "start", "end", "concat(week, ' ', subreddit) AS slot")
+    # Every extract costs a file, however small it is, so even little data should use all cores.
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
     change = destination.change()
 
     def export(kind: str, table: DataFrame) -> None:
-        rows = table.select(*MONTH_COLUMNS[kind], slot.alias("slot")).where("slot IS NOT NULL")
+        rows = table.where(wanted).select(*MONTH_COLUMNS[kind], slot.alias("slot"))
         extracts = (
             lookup_join(rows, orders, "slot")
             .where("created_utc > start AND created_utc < end")
             .select(*MONTH_COLUMNS[kind], "request_id")
+            .hint("rebalance", "request_id")
         )
-        order = ["request_id", "created_utc"]
-        spread = in_ranges(extracts, order, shuffle_partitions(destination.spark))
-        change.replace(kind, spread.sortWithinPartitions(*order), partition_by=["request_id"])
+        session = side_session(destination.spark, settings)
+        change.replace(kind, in_session(extracts, session), partition_by=["request_id"])
 
     side_by_side(
         destination.spark,
@@ -73,6 +77,14 @@ def export_months(
     )
 
 
+def _wanted_rows(orders: DataFrame) -> Column:
+    """A condition for the scan, which skips other communities unless very many are ordered."""
+    names = orders.select("subreddit").distinct().take(_MAX_PUSHED_NAMES + 1)
+    if len(names) > _MAX_PUSHED_NAMES:
+        return F.isnotnull("subreddit")
+    return F.col("subreddit").isin([row.subreddit for row in names])
+
+
 def extract_folder(destination: Dataset, request_id: int, kind: str) -> str | None:
     """The Parquet folder with one request's rows of a kind. It exists only if there are any."""
     folders = destination.snapshot().folders(kind)

@@ -20,7 +20,13 @@ from threadloom.runtime import (
 )
 from threadloom.store.dataset import Dataset
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the entries would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+}
 
 # State takes many times the space of the Parquet it comes from. Beyond this much input it is kept
 # off the heap, and each further such amount gets another partition.
@@ -45,7 +51,7 @@ def backfill(
     partitions = max(1, min(cores, size // (MIB // 2)), size // _STATE_INPUT_BYTES)
     settings = {"spark.sql.shuffle.partitions": partitions}
     if size > _STATE_INPUT_BYTES:
-        settings["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
+        settings |= _OFF_HEAP_STATE
     spark = side_session(dataset.spark, settings)
 
     def deal(number: int, rows: DataFrame) -> DataFrame:
