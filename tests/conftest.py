@@ -56,7 +56,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def dataset(spark, tmp_path) -> Dataset:
-    return Dataset(spark, tmp_path / "dataset")
+    return Dataset(spark, tmp_path / "my dataset")
 
 
 @pytest.fixture

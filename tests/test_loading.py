@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -26,6 +27,7 @@ from threadloom import (
 )
 from threadloom.errors import MissingDump, ProfileMismatch, Stopped, UnexpectedDump
 from threadloom.functions.paths import KINDS
+from threadloom.graph.trees import reply_edges
 from threadloom.ingest import queries
 from threadloom.ingest.loading import quarantine_bad_lines
 from threadloom.operators.threads import thread_comments
@@ -93,7 +95,7 @@ def test_refused_loads_write_nothing(dataset, release, tmp_path):
         load_in_batches(dataset, release / "**")
     with pytest.raises(MissingDump, match="Kites"):
         load_communities(dataset, release, "kites Kites", "comments", part=":1")
-    assert not (tmp_path / "dataset").exists()
+    assert not (tmp_path / "my dataset").exists()
 
 
 def test_refused_and_failed_loads_leave_a_dataset_as_it_was(dataset, release):
@@ -185,6 +187,9 @@ def test_only_a_finished_build_is_published(dataset, release):
     assert column(published.read("comments"), "subreddit") == ["kites"] * 3
     assert published.table("comments").clustered and published.read("statistics").count() == 14
 
+    with pytest.raises(PySparkException, match="parent_id"):
+        reply_edges(published.read("comments"))
+
     build_dataset(dataset, release / "*" / "007_*", "wide")
     assert dataset.version() == 2
     assert dataset.read("loaded_files").count() == 2
@@ -203,13 +208,19 @@ def test_a_release_replaces_and_inserts_once(dataset, tmp_path):
         "{oops",
     ]
     new = write_dump(tmp_path / "new" / "a_comments.zst", crawls)
+    other = write_dump(tmp_path / "old" / "b_comments.zst", records("b", 1))
+    [untouched] = load_dumps(dataset, other, "comments").records.read().inputFiles()
     load_dumps(dataset, old, "comments")
     expected = [("t1_a0", 9, None), ("t1_new", 2, None), *[("t1_a1", 1, "author1")] * 2]
     for _ in range(2):
         upsert_release(dataset, new, "comments")
-        assert_same_rows(dataset.read("comments").select("id", "score", "author"), expected)
-        assert dataset.read("quarantine").count() == 1
-    assert dataset.snapshot(1).read("comments").count() == 4
+        merged = dataset.read("comments").select("id", "score", "author")
+        assert_same_rows(merged, [*expected, ("t1_b0", 0, "author0")])
+        assert untouched in merged.inputFiles() and dataset.read("quarantine").count() == 1
+    assert (dataset.snapshot(2).count("comments"), dataset.snapshot().count("comments")) == (5, 5)
+    in_use = [unquote(file).replace(":///", ":/") for file in merged.inputFiles()]
+    unused = dataset.unused_folders()
+    assert unused and not any(file.startswith(tuple(unused)) for file in in_use)
 
 
 def test_good_lines_go_on_when_bad_ones_are_set_aside(spark, dataset):

@@ -52,6 +52,11 @@ def test_folders_and_listings_match_like_the_shell(spark, tmp_path, patterns):
     assert_same_rows(listed.select("file", "size_bytes"), sizes)
 
 
+def test_a_wide_tree_is_listed_in_several_turns(spark, tmp_path):
+    paths = [write_dump(tmp_path / f"{n % 12}/{n}/a_comments.zst", b"") for n in range(40)]
+    assert_same_rows(list_files(spark, [str(tmp_path)]).select("file"), zip(map(str, paths)))
+
+
 def test_braces_list_alternatives(spark):
     matched = selection.match_files(
         listing(spark, PATHS), ["a/*/{b,n*}_{submissions,comments}.zst"]

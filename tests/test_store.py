@@ -65,7 +65,7 @@ def test_the_latest_version_is_found_and_datasets_can_be_copied(spark, dataset,
         change.marks["n"] = version
         change.commit()
         assert dataset.version() == version
-    copy = Dataset(spark, shutil.copytree(tmp_path / "dataset", tmp_path / "copy"))
+    copy = Dataset(spark, shutil.copytree(tmp_path / "my dataset", tmp_path / "copy"))
     assert all("/copy/" in path for path in copy.read("a").inputFiles())
 
 

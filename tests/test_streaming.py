@@ -82,6 +82,19 @@ def test_a_late_comment_joins_two_stored_sessions(spark, dataset, tmp_path, monk
     assert_same_rows(run(), [("ash", 0, 3600, 3), ("ash", 5401, 5401, 1)])
 
 
+def test_small_updates_leave_a_large_table_alone(spark, dataset, monkeypatch):
+    monkeypatch.setattr(batches, "_MAX_PENDING_BATCHES", 2)
+    totals = batches.LiveTable(
+        "totals", "id bigint, n bigint", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n")
+    )
+    change, stored = dataset.change(), []
+    for size in (20, 20, 1, 2):
+        totals.upsert(change, spark.range(size).selectExpr("id", "1L AS n"))
+        stored.append(change.tables.get("totals"))
+    assert stored[1] == stored[3] and change.count(totals.updates) == 2
+    assert_same_rows(totals.read(change), [(0, 4), (1, 3), *((id, 2) for id in range(2, 20))])
+
+
 def test_comments_may_come_long_before_their_submission(spark, dataset, tmp_path):
     posts, comments = (
         Inbox(spark, tmp_path, f"forum_{kind}") for kind in ("submissions", "comments")

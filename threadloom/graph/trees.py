@@ -106,8 +106,9 @@ def components(
         F.expr("sum(n_edges) AS n_edges"),
         F.expr("count_if(has_submission) > 0 AS has_submission"),
     ]
+    posts = submissions.selectExpr("id AS node", "true AS has_submission")
     nodes = (
-        labelled.unionByName(submissions.selectExpr("id AS node", "true AS has_submission"), True)
+        labelled.unionByName(posts, allowMissingColumns=True)
         .groupBy("node")
         .agg(labels, *totals[2:])
         .where("size(labels) > 0")
@@ -124,7 +125,7 @@ def components(
         nodes = (
             connect(ties, ("src", "dst"))
             .drop("n_edges")
-            .unionByName(parts.drop("labels"), True)
+            .unionByName(parts.drop("labels"), allowMissingColumns=True)
             .groupBy("node")
             .agg(labels, *totals)
             .withColumn("labels", F.expr("IF(size(labels) = 0, array(node), labels)"))

@@ -17,11 +17,12 @@ from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadloom.functions.paths import COMMENTS, KINDS
 from threadloom.ingest.records import REJECT_COLUMNS, judge_lines, parse_lines
 from threadloom.plans.batches import DEFAULT_BATCH_SIZE, LOAD_ORDER, number_batches
-from threadloom.plans.ledger import pending_files
+from threadloom.plans.ledger import mark_loaded
 from threadloom.plans.selection import Names, as_names, pick_communities
 from threadloom.profiles import Profile, get_profile
 from threadloom.runtime import Saved, in_turn, side_by_side
@@ -140,18 +141,20 @@ def load_in_batches(
     at any time and simply run again. ``batch_size`` may differ by kind. ``before_commit`` sees
     each written batch, and stops the load by raising.
     """
-    sizes = batch_size if isinstance(batch_size, Mapping) else dict.fromkeys(KINDS, batch_size)
+    given = batch_size if isinstance(batch_size, Mapping) else dict.fromkeys(KINDS, batch_size)
+    sizes = {kind: given.get(kind, DEFAULT_BATCH_SIZE) for kind in KINDS}
     if min(sizes.values()) < 1:
         raise ValueError("a batch needs at least one file")
-    offered = pending = as_dumps(dataset.spark, dumps)
-    offered.require(*kinds)
+    pending = as_dumps(dataset.spark, dumps)
+    pending.require(*kinds)
     change = dataset.change()
     profiles = [get_profile(profile, kind) for kind in kinds]
     for each in profiles:
         change.declare(each.table, each.ddl, each.name)
+    n_skipped = 0
     if LEDGER in change.tables:
-        pending = offered.only(Saved(pending_files(offered.files, change.read(LEDGER))).rows)
-    n_skipped = offered.count() - pending.count()
+        marked = Saved(mark_loaded(pending.files, change.read(LEDGER)), n=F.count_if("loaded"))
+        pending, n_skipped = pending.only(marked.rows.where("NOT loaded")), marked.measured["n"]
     log.info("%d file(s) to load, %d skipped as already loaded", pending.count(), n_skipped)
 
     batch_of, loads = _cut_into_batches(pending, sizes), []

@@ -39,6 +39,9 @@ def upsert_release(
 
     Each id's newest record replaces all stored rows with that id, or is inserted. Other rows stay
     as they are. Merging the same release again changes no row, not even in the quarantine.
+
+    A join on the ids alone finds the files that hold a row to replace, and only those are
+    rewritten. In a laid-out table, these are the files of the release's own communities.
     """
     profile = get_profile(profile, kind)
     if not profile.prefixed_ids or "id" not in profile.columns:
@@ -56,10 +59,15 @@ def upsert_release(
     records = parsed.rows.where("reason IS NULL")
     latest = records.groupBy("id").agg(newest(profile.columns).alias("row")).select("row.*")
     crawled = records.select("id").distinct()
-    kept = lookup_join(change.read(profile.table), crawled, "id", "left_anti")
+    stored = change.read(profile.table)
+    if change.table(profile.table).folders:
+        hits = lookup_join(stored.select("id", "_metadata.file_path"), crawled, "id", "left_semi")
+        files = hits.select("file_path").distinct().collect()
+        stored = change.take_out(profile.table, [row.file_path for row in files])
+    merged = latest.unionByName(lookup_join(stored, crawled, "id", "left_anti"))
     side_by_side(
         dataset.spark,
-        partial(change.rewrite, profile.table, latest.unionByName(kept)),
+        partial(change.append, profile.table, merged, profile.name),
         *(
             partial(_append_new_rejects, change, name, parsed.rows)
             for name in REJECT_COLUMNS

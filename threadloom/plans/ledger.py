@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from threadloom.functions.paths import is_dump
 
 
-def pending_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The listed files that the ledger does not know."""
-    return listing.join(ledger.select("file").distinct(), "file", "left_anti")
+def mark_loaded(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add ``loaded``, which says whether the ledger knows a file."""
+    known = ledger.select("file", F.lit(True).alias("loaded")).distinct()
+    return listing.join(known, "file", "left").fillna({"loaded": False})
 
 
 def reconcile_ledger(listing: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from threadloom.errors import MissingDump, UnexpectedDump
 from threadloom.functions.paths import KINDS, dump_community, dump_kind, is_dump, matches_any
 from threadloom.functions.text import split_names
 from threadloom.operators.ranking import running_totals
+from threadloom.operators.skew import lookup_join
 from threadloom.runtime import Saved, small_table
 from threadloom.sources.dumps import Dumps
 
@@ -74,13 +75,13 @@ def resolve_lists(
         .groupBy("list_name", "name")
         .agg(F.min("place").cast("bigint").alias("position"))
         .withColumn("kind", F.explode(F.lit(list(KINDS))))
+        .withColumn("base_name", F.expr("concat(name, '_', kind, '.zst')"))
     )
-    files = listing.select(
-        "file", "size_bytes", dump_community().alias("name"), dump_kind().alias("kind")
-    )
-    resolved = wanted.join(files, ["name", "kind"], "left")
-    if strict and (missing := resolved.where("file IS NULL").first()):
+    files = listing.selectExpr("substring_index(file, '/', -1) AS base_name", "file", "size_bytes")
+    absent = wanted.join(files.select("base_name").distinct(), "base_name", "left_anti")
+    if strict and (missing := absent.first()):
         raise MissingDump(f"{missing.name} of list {missing.list_name} has no {missing.kind} dump")
+    resolved = lookup_join(files, wanted, "base_name").unionByName(absent, allowMissingColumns=True)
     taken = in_slice(F.col("position"), part).alias("in_slice")
     return resolved.select("list_name", "name", "kind", "file", "position", "size_bytes", taken)
 

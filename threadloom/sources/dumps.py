@@ -7,7 +7,6 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import cached_property
@@ -131,14 +130,17 @@ class CompressedDumps(Dumps):
         An archive cannot be split, but unpacking is many times faster than the parsing that
         follows. So the lines of large archives, and only those, are dealt out to other tasks.
         """
-        total, largest = self._sizes()
-        task_bytes = self._task_bytes(total)
-        if largest <= task_bytes:
-            return unpack_lines(self._deal(self._archives))
+        total, n_files = self._total_bytes(), self.count()
+        task_bytes = min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, total // self._cores()))
+        if all(kind.largest <= task_bytes for kind in self.census.values()):
+            return unpack_lines(self._deal(n_files, total))
         is_large = F.col("size_bytes") > task_bytes
-        small = unpack_lines(self._deal(self._archives.where(~is_large)))
-        large = self._deal(self._archives.where(is_large))
-        return small.union(unpack_lines(large, deal_to=math.ceil(total / task_bytes)))
+        small, large = self._where(~is_large), self._where(is_large)
+        n_large, large_bytes = large.count(), large._total_bytes()
+        tasks = max(self._cores(), large_bytes // MAX_TASK_BYTES)
+        return unpack_lines(small._deal(n_files - n_large, total - large_bytes)).union(
+            unpack_lines(large._archives.repartition(n_large), deal_to=tasks)
+        )
 
     def text_lines(self) -> DataFrame:
         """The lines of the intact archives: file, line_no, line (null unless UTF-8) and n_bytes."""
@@ -147,23 +149,20 @@ class CompressedDumps(Dumps):
 
     def integrity_report(self) -> DataFrame:
         """Check every archive without loading it; see ``check_archives``."""
-        return check_archives(self._deal(self._archives))
+        return check_archives(self._deal(self.count(), self._total_bytes()))
 
     def _where(self, condition: Column) -> CompressedDumps:
         return type(self)(self._archives.where(condition))
 
     @abstractmethod
-    def _deal(self, archives: DataFrame) -> DataFrame:
-        """Distribute archives over tasks."""
+    def _deal(self, n_files: int, n_bytes: int) -> DataFrame:
+        """The archives, which are of this number and total size, distributed over tasks."""
 
-    def _sizes(self) -> tuple[int, int]:
-        """Compressed bytes of all archives, and of the largest."""
-        kinds = self.census.values()
-        return sum(k.n_bytes for k in kinds), max((k.largest for k in kinds), default=0)
+    def _total_bytes(self) -> int:
+        return sum(kind.n_bytes for kind in self.census.values())
 
-    def _task_bytes(self, total: int) -> int:
-        cores = self.files.sparkSession.sparkContext.defaultParallelism
-        return min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, total // cores))
+    def _cores(self) -> int:
+        return self.files.sparkSession.sparkContext.defaultParallelism
 
 
 class DumpFiles(CompressedDumps):
@@ -177,10 +176,11 @@ class DumpFiles(CompressedDumps):
     def _only(self, files: DataFrame) -> DumpFiles:
         return DumpFiles(files.select("file", "size_bytes"))
 
-    def _deal(self, archives: DataFrame) -> DataFrame:
+    def _deal(self, n_files: int, n_bytes: int) -> DataFrame:
         # Opening a file costs about as much as unpacking and parsing 4 KiB of it.
-        work = self._sizes()[0] + self.count() * 4096
-        return archives.repartition(max(1, min(self.count(), work // self._task_bytes(work))))
+        work = n_bytes + n_files * 4096
+        tasks = max(min(self._cores(), work // MIN_TASK_BYTES), work // MAX_TASK_BYTES)
+        return self._archives.repartition(max(1, min(n_files, tasks)))
 
 
 class ArchiveTable(CompressedDumps):
@@ -197,8 +197,8 @@ class ArchiveTable(CompressedDumps):
         archives_of = _copy_into_batches(self._archives, plan)
         return lambda kind, batch: ArchiveTable(archives_of(kind, batch))
 
-    def _deal(self, archives: DataFrame) -> DataFrame:
-        return use_all_cores(archives, "file")
+    def _deal(self, n_files: int, n_bytes: int) -> DataFrame:
+        return use_all_cores(self._archives, "file")
 
 
 class LineTable(Dumps):

@@ -1,14 +1,16 @@
 """Expanding globs over real folders, on the executors.
 
 Spark's own file listing hides names that start with ``_``, as some communities' do, and gathers
-all paths in one place. Here each level of folders is listed by tasks and the result is a table.
+all paths in one place. Here folders are listed by tasks, and the result is a table.
 """
 
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,6 +29,9 @@ ship_with_tasks(globs.__name__)
 
 DUMPS_BELOW = "**/*_{submissions,comments}.zst"
 
+# A task lists this many folders of a subtree itself, and hands the rest on to be dealt out again.
+_FOLDERS_PER_TURN = 8
+
 # A file that was found has a size, a folder still to be searched has the pattern levels left to
 # match, and a path that was named outright but does not exist has neither.
 _ENTRY = pa.schema(
@@ -61,8 +66,10 @@ def list_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
             raise MissingDump(f"no such file or folder: {level.measured['missing']}")
         found.append(level.rows.where("levels IS NULL"))
         pending, n_pending = level.rows.where("levels IS NOT NULL"), level.measured["n_pending"]
-    files = reduce(DataFrame.union, found).groupBy("file")
-    return Saved(files.agg(*(F.max(name).alias(name) for name in _ENTRY.names[2:]))).rows
+    files = reduce(DataFrame.union, found).drop("levels")
+    if len(patterns) == 1 and patterns[0].count(ANY_FOLDERS) < 2:
+        return files
+    return Saved(files.dropDuplicates(["file"])).rows
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -85,9 +92,15 @@ def _start(pattern: str) -> tuple[str, list[str]]:
 def _search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            path, levels = row["file"], row["levels"]
-            entries = _search_folder(path, levels) if levels else _look_up(path)
-            yield pa.RecordBatch.from_pylist(list(entries), _ENTRY)
+            waiting = deque([row])
+            for _ in range(_FOLDERS_PER_TURN):
+                if not waiting:
+                    break
+                path, levels = itemgetter("file", "levels")(waiting.popleft())
+                entries = list(_search_folder(path, levels) if levels else _look_up(path))
+                waiting.extend(entry for entry in entries if "levels" in entry)
+                yield pa.RecordBatch.from_pylist([e for e in entries if "levels" not in e], _ENTRY)
+            yield pa.RecordBatch.from_pylist(list(waiting), _ENTRY)
 
 
 def _look_up(path: str) -> Iterator[dict]:

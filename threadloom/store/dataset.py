@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import io
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -33,7 +35,10 @@ STATISTICS = "statistics"
 
 @dataclass(frozen=True)
 class Table:
-    """What a version records about one table. ``n_rows`` is None where it was never counted."""
+    """What a version records about one table.
+
+    ``folders`` may name single files too. ``n_rows`` is None where the rows were not counted.
+    """
 
     columns: str
     profile: str | None = None
@@ -121,13 +126,16 @@ class Dataset:
         """
         tables = self.snapshot().tables.values()
         used = {folder for table in tables for folder in table.folders}
-        partly_used = {folder.rpartition("/")[0] for folder in used}
-        found = []
-        for name in self._files.names_in(self.locate("data")):
-            folder = f"data/{name}"
-            parts = self._files.names_in(self.locate(folder)) if folder in partly_used else []
-            found += [f"{folder}/{part}" for part in parts] or [folder]
-        return [self.locate(folder) for folder in found if folder not in used]
+        partly_used = {str(above) for folder in used for above in PurePosixPath(folder).parents}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for name in self._files.names_in(self.locate(folder)):
+                if (path := f"{folder}/{name}") in partly_used:
+                    yield from unused_in(path)
+                elif path not in used:
+                    yield self.locate(path)
+
+        return list(unused_in("data"))
 
     def locate(self, folder: str) -> str:
         """The full path of a table's folder. Own folders are relative, so datasets can be moved."""
@@ -234,6 +242,20 @@ class Change(Snapshot):
         )
         return Written(self.dataset, part)
 
+    def take_out(self, name: str, files: Collection[str]) -> DataFrame:
+        """Drop some files, given by their URIs, from a table, and return their rows."""
+
+        def entry(uri: str) -> str:
+            return unquote(uri).replace(":///", ":/", 1).removeprefix(f"{self.dataset.path}/")
+
+        table, taken = self.table(name), set(map(entry, files))
+        if taken:
+            present = set(map(entry, self.read(name).inputFiles()))
+            if not taken <= present:
+                raise ValueError(f"table {name} has no file {min(taken - present)}")
+            self.tables[name] = Table(table.columns, table.profile, sorted(present - taken), None)
+        return self.dataset.scan(Table(table.columns, folders=sorted(taken)))
+
     def blank(self) -> Change:
         """A change without tables, in which to prepare rows on the side for ``absorb``."""
         return Change(self.dataset, 0)

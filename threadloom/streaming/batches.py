@@ -23,7 +23,8 @@ class LiveTable:
 
     A batch appends its own partial result to ``<name>_updates``. ``merge`` combines any partial
     results into one row per key, in any order and grouping. It is applied on reading, and every so
-    many batches its outcome is stored as the table ``<name>``.
+    many batches to the updates. The table ``<name>`` itself is rewritten only once they have grown
+    to a quarter of its size.
     """
 
     name: str
@@ -37,7 +38,12 @@ class LiveTable:
     def upsert(self, change: Change, partial_result: DataFrame) -> None:
         change.declare(self.updates, self.columns)
         change.append(self.updates, partial_result)
-        if len(change.table(self.updates).folders) >= _MAX_PENDING_BATCHES:
+        pending = change.table(self.updates)
+        if len(pending.folders) < _MAX_PENDING_BATCHES:
+            return
+        if self.name in change.tables and 4 * pending.n_rows < change.count(self.name):
+            change.rewrite(self.updates, self.merge(change.read(self.updates)))
+        else:
             self._fold(change)
 
     def compact(self, dataset: Dataset) -> DataFrame:

@@ -19,7 +19,8 @@ from threadloom.runtime import Saved
 from threadloom.store.dataset import QUARANTINE, Change, Dataset
 from threadloom.streaming.batches import LiveTable, exactly_once, sightings, start
 
-# Updates carry a row count's running total, but only the increase of a distinct count.
+# Every row is also sighted under the measure 'rows', so a group's greatest n_seen is its row count.
+# Updates carry that running total, but of a distinct count only the increase.
 YEARLY_ACTIVITY = LiveTable(
     "yearly_activity",
     "year string, subreddit string, n_posts bigint, n_authors bigint",
@@ -45,7 +46,8 @@ def track_yearly_activity(
 ) -> StreamingQuery:
     """Keep ``YEARLY_ACTIVITY`` from a stream of dump lines: submissions and distinct authors.
 
-    Bad lines go to the dataset's quarantine in the same commit.
+    Bad lines pass through the aggregation as keys of their own, which spares parsing all lines a
+    second time, and go to the dataset's quarantine in the same commit.
     """
     bad_line = f"IF(reason IS NULL, NULL, struct({', '.join(REJECT_COLUMNS[QUARANTINE])})) AS bad"
     facts = parse_lines(lines.where(is_dump_of(SUBMISSIONS)), _YEARLY).select(

@@ -53,11 +53,24 @@ def _apply(change: Change, batch: DataFrame) -> None:
     )
     posts = nearby.where("comment IS NULL").selectExpr("thread", "time AS created_utc").distinct()
     touched = posts.join(arrived.select("thread").distinct(), "thread", "left_semi")
+    # With the hour in the key, a submission meets only the comments of its own hour and the next.
+    hours = touched.selectExpr(
+        "thread",
+        "created_utc",
+        f"explode(array({_slot('created_utc', 0)}, {_slot('created_utc', 1)})) AS slot",
+    )
+    comments = nearby.where("comment IS NOT NULL").selectExpr(
+        "comment", "time", f"{_slot('time', 0)} AS slot"
+    )
     responses = (
-        lookup_join(nearby.where("comment IS NOT NULL"), touched, "thread")
+        lookup_join(comments, hours, "slot")
         .withColumn("delay", F.try_subtract("time", "created_utc"))
         .where(f"delay BETWEEN 0 AND {WINDOW_SECONDS}")
         .groupBy(F.col("thread").alias("id"), "created_utc")
         .agg(F.count_distinct("comment").alias("n_replies"), F.min("delay").alias("first_reply_s"))
     )
     FIRST_HOUR_REPLIES.upsert(change, responses)
+
+
+def _slot(time: str, hours_later: int) -> str:
+    return f"concat({time} DIV {WINDOW_SECONDS} + {hours_later}, ' ', thread)"

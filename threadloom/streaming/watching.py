@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from threadloom.filesystem import LOCAL_SCHEME, absolute_paths
 from threadloom.ingest.loading import load_in_batches
 from threadloom.profiles import Profile
+from threadloom.runtime import side_session
 from threadloom.sources.dumps import DumpFiles
 from threadloom.store.dataset import Dataset
 from threadloom.streaming.batches import start
@@ -39,10 +40,16 @@ def ingest_arrivals(
     names = f"*_{kind}.zst"
 
     def load(dumps: DumpFiles) -> None:
-        loaded.append(load_in_batches(dataset, dumps, files_per_batch, profile, [kind]))
+        done = load_in_batches(dataset, dumps.of_kind(kind), files_per_batch, profile, [kind])
+        loaded.append(done.n_files_loaded)
 
+    # Left to itself, the stream would start one task per file just to look at its size.
+    cores = spark.sparkContext.defaultParallelism
+    session = side_session(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    )
     arrivals = (
-        spark.readStream.format("binaryFile")
+        session.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(pathGlobFilter=names, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
         .load(root)
@@ -51,7 +58,7 @@ def ingest_arrivals(
     )
     start(arrivals, lambda files, _: load(DumpFiles(files)), checkpoint).awaitTermination()
     load(DumpFiles.find(spark, f"{root}/**/{names}"))
-    return sum(run.n_files_loaded for run in loaded)
+    return sum(loaded)
 
 
 def watch_folder(*arguments, pause_seconds: float = 60, **options) -> None:
