@@ -13,7 +13,7 @@ from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.samples import OCTOBER_2020, frame, read_rows
 from threadloom import Dataset, analyze_dataset, optimize_layout, run_sql
-from threadloom.errors import ConcurrentChange, NotAQuery, Refused
+from threadloom.errors import ConcurrentChange, MissingTable, NotAQuery, Refused
 from threadloom.operators import lookups
 from threadloom.sources.tables import read_forum
 from threadloom.store import extracts, layout, queries
@@ -101,7 +101,7 @@ def test_layout_keeps_rows_and_lets_lookups_skip_most_of_them(dataset, thin_comm
 
 
 def test_layout_needs_a_dataset(dataset):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(MissingTable):
         optimize_layout(dataset)
 
 
@@ -140,7 +140,7 @@ def test_sql_takes_parameters_as_values_and_only_reads(spark, dataset, tmp_path)
             run_sql(dataset, statement)
     with pytest.raises(ParseException):
         run_sql(dataset, "SELECT 1; DROP VIEW comments")
-    assert dataset.read("comments").count() == 2
+    assert dataset.read("comments").count() == 2 and not spark.catalog.tableExists("comments")
 
 
 def test_sql_formats_epoch_seconds_in_utc(spark, dataset):

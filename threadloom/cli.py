@@ -25,7 +25,7 @@ from threadloom.store.layout import optimize_layout
 from threadloom.store.reading import run_sql
 from threadloom.store.repair import drop_repeated_rows
 from threadloom.store.statistics import analyze_dataset
-from threadloom.streaming.watching import ingest_arrivals, watch_folder
+from threadloom.streaming.watching import ingest_arrivals
 
 Options = argparse.Namespace
 
@@ -100,9 +100,7 @@ def watch(spark: SparkSession, options: Options) -> None:
     """Load the dumps that have arrived in a folder, each exactly once."""
     dataset = Dataset(spark, options.dataset)
     arguments = (options.folder, dataset, options.kind, options.checkpoint, options.profile)
-    if options.every:
-        watch_folder(*arguments, options.batch_size, pause_seconds=options.every)
-    print(f"{ingest_arrivals(*arguments, options.batch_size)} files loaded")
+    print(f"{ingest_arrivals(*arguments, options.batch_size, options.every)} files loaded")
 
 
 def upsert(spark: SparkSession, options: Options) -> None:

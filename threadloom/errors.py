@@ -13,6 +13,10 @@ class UnexpectedDump(Refused):
     """A file is no dump, or a dump of the other kind."""
 
 
+class MissingTable(Refused):
+    """A dataset, or the table of it that a job needs, does not exist."""
+
+
 class ProfileMismatch(Refused):
     """Rows were to be appended to a table with other columns or another profile."""
 

@@ -40,7 +40,7 @@ def pagerank(graph: AuthorGraph, damping: float = 0.85, tolerance: float = 1e-7)
     pushes = [f"push{step}" for step in range(_STEPS_PER_PASS + 1)]
     carried = [("value", "value"), *zip(pushes, pushes[1:])]
     step = [
-        *(F.expr(f"sum(IF(src = dst, {source}, NULL)) AS {name}") for name, source in carried),
+        *(F.expr(f"sum({old}) FILTER (WHERE src = dst) AS {name}") for name, old in carried),
         F.expr(f"sum(share * {pushes[-1]}) AS {pushes[-1]}"),
     ]
     # Adding a push to the estimate takes its difference from the next one off the residual.

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.paths import COMMENTS, KINDS
-from threadloom.ingest.records import REJECT_COLUMNS, judge_lines, parse_lines
+from threadloom.ingest.records import REJECT_COLUMNS, inspect_lines, parse_lines
 from threadloom.plans.batches import DEFAULT_BATCH_SIZE, LOAD_ORDER, number_batches
 from threadloom.plans.ledger import mark_loaded
 from threadloom.plans.selection import Names, as_names, pick_communities
@@ -187,12 +187,12 @@ def load_in_batches(
 
 def quarantine_bad_lines(dataset: Dataset, lines: DataFrame) -> DataFrame:
     """Append the bad lines to the dataset's ``quarantine``, and hand on the good ones."""
-    judged = judge_lines(lines)
+    inspected = inspect_lines(lines)
     change = dataset.change()
-    bad = judged.where("reason IS NOT NULL")
+    bad = inspected.where("reason IS NOT NULL")
     change.append(QUARANTINE, bad.select(*REJECT_COLUMNS[QUARANTINE]))
     change.commit()
-    return judged.where("reason IS NULL").select(*lines.columns)
+    return inspected.where("reason IS NULL").select(*lines.columns)
 
 
 def append_lines(change: Change, lines: DataFrame, profile: Profile) -> Load:

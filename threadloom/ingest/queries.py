@@ -250,6 +250,11 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ingest_report(read_release(spark, data_dir))
 
 
+def misfiled_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that lie in another community's dump."""
+    return reports.misfiled_records(read_lines(spark, data_dir))
+
+
 def field_coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each typed field are missing, convert or are lost."""
     return reports.coercion_report(read_lines(spark, data_dir))

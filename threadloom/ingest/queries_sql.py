@@ -175,6 +175,12 @@ SELECT * FROM files UNION ALL
 SELECT '(total)', coalesce(sum(size_bytes), 0)::BIGINT, coalesce(sum(n_lines), 0)::BIGINT,
        coalesce(sum(n_bad), 0)::BIGINT FROM files"""
 
+MISFILED_RECORDS = f"""
+WITH {RECORDS}
+SELECT file, {BASE_NAME}[:-length(kind) - 6] AS file_subreddit, {keys("subreddit")},
+       count(*) AS n_records, min(line_no) AS first_line_no
+FROM records WHERE subreddit != file_subreddit GROUP BY ALL"""
+
 FIELD_COERCION_REPORT = f"""
 WITH {RECORDS},
 fields AS (

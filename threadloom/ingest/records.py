@@ -19,7 +19,7 @@ REJECT_COLUMNS = {
 }
 
 
-def judge_lines(
+def inspect_lines(
     lines: DataFrame, keys: Mapping[str, int] | None = None, require_id: bool = True
 ) -> DataFrame:
     """Add ``record``, a struct of ``id`` and the given keys, and ``reason``, null for good lines.
@@ -53,7 +53,7 @@ def parse_lines(lines: DataFrame, profile: Profile) -> DataFrame:
         WHEN line_no IS NULL THEN '{DAMAGED}'
         ELSE '{QUARANTINE}'
     END AS target"""
-    return judge_lines(lines, keys, profile.prefixed_ids).selectExpr(
+    return inspect_lines(lines, keys, profile.prefixed_ids).selectExpr(
         *(f"{_column(field, profile)} AS `{field.name}`" for field in profile.fields),
         "file",
         "line_no",

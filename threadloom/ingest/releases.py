@@ -62,6 +62,7 @@ def upsert_release(
     stored = change.read(profile.table)
     if change.table(profile.table).folders:
         hits = lookup_join(stored.select("id", "_metadata.file_path"), crawled, "id", "left_semi")
+        # At most one path per file of the table, a list that planning any scan holds anyway.
         files = hits.select("file_path").distinct().collect()
         stored = change.take_out(profile.table, [row.file_path for row in files])
     merged = latest.unionByName(lookup_join(stored, crawled, "id", "left_anti"))

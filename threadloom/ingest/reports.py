@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from threadloom.functions.coercion import to_bigint, to_boolean
 from threadloom.functions.dates import utc_year, year_label
 from threadloom.functions.jsonl import EXACT_TEXT, TEXT, json_type, with_all_keys
-from threadloom.functions.paths import COMMENTS, SUBMISSIONS, dump_kind
-from threadloom.ingest.records import judge_lines
+from threadloom.functions.paths import COMMENTS, SUBMISSIONS, dump_community, dump_kind
+from threadloom.ingest.records import inspect_lines
 from threadloom.profiles import KEY_TYPES
 from threadloom.runtime import Saved, in_session, side_session
 from threadloom.sources.dumps import Dumps
@@ -25,7 +25,7 @@ TYPED_KEYS = {
 
 def ingest_report(dumps: Dumps) -> DataFrame:
     """Compressed bytes, lines and bad lines of every file, and their sums as file ``(total)``."""
-    lines = judge_lines(dumps.lines().where("line_no IS NOT NULL"))
+    lines = inspect_lines(dumps.lines().where("line_no IS NOT NULL"))
     counted = (
         lines.selectExpr("file", "0L AS size_bytes", "1 AS n_lines", "nvl2(reason, 1, 0) AS n_bad")
         .union(dumps.files.selectExpr("file", "size_bytes", "0", "0"))
@@ -35,12 +35,28 @@ def ingest_report(dumps: Dumps) -> DataFrame:
     return counted.groupBy("file").agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
 
 
+def misfiled_records(dumps: Dumps) -> DataFrame:
+    """Per file, the records that name another community than the file's own.
+
+    Communities are chosen by file name but stored by record. A dataset of chosen communities
+    therefore takes these records in with ``file_subreddit``, and misses them for ``subreddit``.
+    """
+    records = inspect_lines(dumps.without_strays().lines(), {"subreddit": TEXT})
+    return (
+        records.where("reason IS NULL")
+        .select("file", dump_community().alias("file_subreddit"), "record.subreddit", "line_no")
+        .where("subreddit != file_subreddit")
+        .groupBy("file", "file_subreddit", "subreddit")
+        .agg(F.count("*").alias("n_records"), F.min("line_no").alias("first_line_no"))
+    )
+
+
 def coercion_report(dumps: Dumps) -> DataFrame:
     """Per kind and typed field: how many values are missing, convert, or are lost as null."""
     names = dict.fromkeys(key for keys in TYPED_KEYS.values() for key in keys)
     flags = tuple(key for key in names if KEY_TYPES[key] == "boolean")
     keys = {key: TEXT if key in flags else EXACT_TEXT for key in names}
-    records = judge_lines(dumps.without_strays().lines(), keys).where("reason IS NULL")
+    records = inspect_lines(dumps.without_strays().lines(), keys).where("reason IS NULL")
     fields = {
         kind: "map(" + ", ".join(f"'{key}', record.{key}" for key in keys) + ")"
         for kind, keys in TYPED_KEYS.items()

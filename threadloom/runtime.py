@@ -33,6 +33,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Session setting by which a long-running job gathers its scratch folders in one of its own.
+SCRATCH_PARENT = "spark.threadloom.scratchParent"
+
 _scratch_roots: dict[str, NewFolder] = {}
 
 
@@ -68,6 +71,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     """A new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    if parent := spark.conf.get(SCRATCH_PARENT, None):
+        return NewFolder(spark, parent, label)
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -151,7 +156,7 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // (MIB // 2))
-    if tasks < 2 or size > cores * 64 * MIB or count_input_files(rows) >= tasks:
+    if tasks < 2 or size > 512 * MIB or count_input_files(rows) >= tasks:
         return rows
     return rows.repartition(tasks, *keys)
 

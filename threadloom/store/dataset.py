@@ -12,6 +12,7 @@ import io
 import json
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from os import PathLike
 from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadloom.errors import ConcurrentChange, ProfileMismatch
+from threadloom.errors import ConcurrentChange, MissingTable, ProfileMismatch
 from threadloom.filesystem import FileSystem, NewFolder
 from threadloom.runtime import arrow_table, scratch_folder, small_table, write_parquet
 
@@ -72,7 +73,7 @@ def columns_of(schema: StructType, names: Sequence[str] | None = None) -> str:
 class Dataset:
     """A handle on the dataset at ``path``, which need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: Any, _log: str = "versions"):
+    def __init__(self, spark: SparkSession, path: str | PathLike, _log: str = "versions"):
         self.spark = spark
         self._files = FileSystem(spark, str(path))
         self.path = self._files.absolute(str(path))
@@ -99,6 +100,7 @@ class Dataset:
         return Snapshot(self, self.version() if version is None else version)
 
     def read(self, name: str) -> DataFrame:
+        """One table of the latest version."""
         return self.snapshot().read(name)
 
     def change(self) -> Change:
@@ -114,10 +116,10 @@ class Dataset:
         change, built = self.change(), staged.snapshot()
         change.tables, change.marks = built.tables, built.marks
         change.commit()
-        used = [folder.split("/") for table in built.tables.values() for folder in table.folders]
+        used = [PurePosixPath(each) for table in built.tables.values() for each in table.folders]
         for folder in staged._made:
-            if ["data", folder.name] not in used:
-                folder.remove(keep=[parts[2] for parts in used if parts[1] == folder.name])
+            if all(path.name != folder.name for path in used):
+                folder.remove(keep=[path.parts[2] for path in used if folder.name in path.parts])
 
     def unused_folders(self) -> list[str]:
         """Folders that the latest version does without: replaced tables and failed writes.
@@ -164,7 +166,7 @@ class Snapshot:
 
     def table(self, name: str) -> Table:
         if name not in self.tables:
-            raise KeyError(f"{self.dataset.path} has no table {name}")
+            raise MissingTable(f"{self.dataset.path} has no table {name}")
         return self.tables[name]
 
     def read(self, name: str) -> DataFrame:
@@ -203,6 +205,7 @@ class Change(Snapshot):
         self._extend(name, Table(columns, folders=[folder], n_rows=None))
 
     def append(self, name: str, rows: DataFrame, profile: str | None = None) -> Written:
+        """Add rows to a table, which is created if need be."""
         self.declare(name, columns_of(rows.schema), profile)
         return self._extend(name, self._write(name, rows))
 
@@ -267,6 +270,7 @@ class Change(Snapshot):
             self._extend(name, table)
 
     def empty(self, name: str) -> None:
+        """Leave a table without rows."""
         self.tables[name] = replace(self.table(name), folders=[], n_rows=0)
 
     def commit(self) -> None:

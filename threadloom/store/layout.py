@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
+from threadloom.errors import MissingTable
 from threadloom.functions.paths import KINDS
 from threadloom.operators.ranking import in_ranges
 from threadloom.runtime import MIB, count_input_files, file_count_for, side_by_side
@@ -48,7 +49,7 @@ def optimize_layout(
     """
     change = dataset.change()
     if not change.version:
-        raise FileNotFoundError(f"there is no dataset at {dataset.path}")
+        raise MissingTable(f"there is no dataset at {dataset.path}")
     rewrites = []
     for name, table in change.tables.items():
         if name in RECORD_TABLES and table.folders and (force or not table.clustered):

@@ -10,10 +10,11 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.errors import NotAQuery
+from threadloom.errors import MissingTable, NotAQuery
 from threadloom.functions.dates import define_strftime
 from threadloom.functions.paths import COMMENTS, SUBMISSIONS
 from threadloom.profiles import ID_PREFIXES
+from threadloom.runtime import in_session, side_session
 from threadloom.store.dataset import Dataset, Snapshot
 
 # The ways in which a mere query can start a program or call any Java method.
@@ -43,18 +44,21 @@ def run_sql(dataset: Dataset, query: str, parameters: Mapping[str, Any] | None =
     but a single query raises ``NotAQuery`` before it is run. Besides Spark's own functions there
     is ``strftime`` for epoch seconds.
     """
-    spark, snapshot = dataset.spark, dataset.snapshot()
+    # The views live in a session of their own, where they cannot outlast the query or hide others.
+    spark, snapshot = side_session(dataset.spark, {}), dataset.snapshot()
+    if not snapshot.version:
+        raise MissingTable(f"there is no dataset at {dataset.path}")
     query = query.rstrip("; \t\r\n")
     _require_query(spark, query)
     for name in snapshot.tables:
-        snapshot.read(name).createOrReplaceTempView(name)
+        in_session(snapshot.read(name), spark).createOrReplaceTempView(name)
     if "strftime" in query.lower():
         define_strftime(spark)
     result = spark.sql(query, args=dict(parameters or {}))
     plan = json.loads(result._jdf.queryExecution().analyzed().toJSON())
     if any(name.endswith(_ESCAPES) for name in _class_names(plan)):
         raise NotAQuery("queries may not run scripts or call Java methods")
-    return result
+    return in_session(result, dataset.spark)
 
 
 def _require_query(spark: SparkSession, statement: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadloom.errors import Refused
+from threadloom.errors import MissingTable, Refused
 from threadloom.runtime import small_table
 from threadloom.store.dataset import STATISTICS, Dataset
 from threadloom.store.layout import RECORD_TABLES
@@ -25,7 +25,7 @@ def analyze_dataset(dataset: Dataset, exact: bool = True) -> DataFrame:
     change = dataset.change()
     tables = {name: change.read(name) for name in RECORD_TABLES if name in change.tables}
     if not tables:
-        raise FileNotFoundError(f"there are no record tables at {dataset.path}")
+        raise MissingTable(f"there are no record tables at {dataset.path}")
     change.replace(STATISTICS, column_statistics(tables, exact).coalesce(1))
     change.commit()
     return change.read(STATISTICS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threadloom.filesystem import LOCAL_SCHEME, absolute_paths
 from threadloom.ingest.loading import load_in_batches
 from threadloom.profiles import Profile
-from threadloom.runtime import side_session
+from threadloom.runtime import SCRATCH_PARENT, scratch_folder, side_session
 from threadloom.sources.dumps import DumpFiles
 from threadloom.store.dataset import Dataset
 from threadloom.streaming.batches import start
@@ -25,6 +25,7 @@ def ingest_arrivals(
     checkpoint: str,
     profile: str | Profile = "full",
     files_per_batch: int = 1000,
+    pause_seconds: float | None = None,
 ) -> int:
     """Load the dumps of one kind that arrived below ``folder`` since the last run; count them.
 
@@ -34,35 +35,36 @@ def ingest_arrivals(
 
     Spark's file streams pass over empty files and names that start with ``_``. A closing sweep
     finds those, and the same ledger keeps it from loading anything twice.
+
+    With ``pause_seconds`` the job does not end, but looks again after each such pause.
     """
-    spark, loaded = dataset.spark, []
+    scratch = scratch_folder(dataset.spark, "watch")
+    cores = dataset.spark.sparkContext.defaultParallelism
+    settings = {
+        SCRATCH_PARENT: scratch.path,
+        # Left to itself, the stream would start one task per file just to look at its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    spark = side_session(dataset.spark, settings)
     [root] = absolute_paths(spark, [str(folder).rstrip("/")])
-    names = f"*_{kind}.zst"
+    names, loaded = f"*_{kind}.zst", []
 
     def load(dumps: DumpFiles) -> None:
         done = load_in_batches(dataset, dumps.of_kind(kind), files_per_batch, profile, [kind])
         loaded.append(done.n_files_loaded)
 
-    # Left to itself, the stream would start one task per file just to look at its size.
-    cores = spark.sparkContext.defaultParallelism
-    session = side_session(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    )
     arrivals = (
-        session.readStream.format("binaryFile")
+        spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(pathGlobFilter=names, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
         .load(root)
         .select(F.regexp_replace("path", LOCAL_SCHEME, "/"), "length")
         .toDF("file", "size_bytes")
     )
-    start(arrivals, lambda files, _: load(DumpFiles(files)), checkpoint).awaitTermination()
-    load(DumpFiles.find(spark, f"{root}/**/{names}"))
-    return sum(loaded)
-
-
-def watch_folder(*arguments, pause_seconds: float = 60, **options) -> None:
-    """Run ``ingest_arrivals`` with the same arguments again and again, until interrupted."""
     while True:
-        ingest_arrivals(*arguments, **options)
+        start(arrivals, lambda files, _: load(DumpFiles(files)), checkpoint).awaitTermination()
+        load(DumpFiles.find(spark, f"{root}/**/{names}"))
+        scratch.remove()
+        if pause_seconds is None:
+            return sum(loaded)
         time.sleep(pause_seconds)
