@@ -183,6 +183,8 @@ def test_only_a_finished_build_is_published(dataset, release):
     assert dataset.unused_folders() == []
     with pytest.raises(Stopped):
         build_dataset(dataset, release, audit=stop)
+    with pytest.raises(MissingDump):
+        build_dataset(dataset, release / "mistyped*")
     published = dataset.snapshot()
     assert column(published.read("comments"), "subreddit") == ["kites"] * 3
     assert published.table("comments").clustered and published.read("statistics").count() == 14

@@ -1,6 +1,7 @@
 """Finding, classifying and choosing dump files."""
 
 import glob
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests.comparing import assert_same_rows
 from tests.samples import frame, write_dump
 from threadloom import DumpFiles
 from threadloom.errors import MissingDump, UnexpectedDump
+from threadloom.filesystem import absolute_paths
 from threadloom.plans import batches, selection
 from threadloom.sources.listing import list_files
 
@@ -72,6 +74,14 @@ def test_spellings_of_one_file_give_one_row_and_a_missing_one_is_refused(spark,
         DumpFiles.find(spark, path, tmp_path / "b_comments.zst")
 
 
+def test_paths_get_one_spelling(spark):
+    spellings = ["/a/b*", "/a//./b*/", "/a/c/../b*", "file:/a/b*", "file:///a/b*"]
+    assert set(absolute_paths(spark, spellings)) == {"/a/b*"}
+    assert absolute_paths(spark, ["./a", "../b"]) == [
+        f"{Path.cwd()}/a", str(Path.cwd().parent / "b")
+    ]
+
+
 def test_strict_classification_names_the_file(spark):
     dumps = listing(spark, ["d/a_b_comments.zst", "_comments.zst"])
     classified = selection.classify_files(dumps, expect=["comments"])

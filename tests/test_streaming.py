@@ -148,7 +148,8 @@ def test_each_arriving_file_is_loaded_exactly_once(dataset, tmp_path, monkeypatc
     inbox.mkdir()
 
     def run():
-        return ingest_arrivals(inbox, dataset, "comments", tmp_path / "progress", "thin", 2)
+        indirect = f"{inbox}/../{inbox.name}//"
+        return ingest_arrivals(indirect, dataset, "comments", tmp_path / "progress", "thin", 2)
 
     assert run() == 0
     for name in ("a", "b 100%", "_hidden"):

@@ -145,6 +145,7 @@ def status(spark: SparkSession, options: Options) -> None:
     print(f"version {snapshot.version}")
     for name, table in snapshot.tables.items():
         print(f"{name}: {snapshot.count(name)} rows in {len(table.folders)} folder(s)")
+        print(f"    {table.columns}")
     for folder in dataset.unused_folders():
         print(f"unused: {folder}")
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Collection, Iterable
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
+# A path's scheme and authority, if it has them, and the rest.
+_ROOTED = re.compile(r"(?s)([A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*|(?=/)))?(.*)")
 LOCAL_SCHEME = r"^file:/+"
 
 
@@ -76,16 +79,20 @@ class NewFolder:
 
 
 def absolute_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
-    """Spell paths or globs so that they mean the same on every executor.
+    """Spell paths or globs as Spark's own listings do, so that one file has one name everywhere.
 
     Paths without a scheme belong to Spark's default file system. Local paths lose ``file:``.
     """
-    default = FileSystem(spark, "/")
-    root, home = default.absolute("/").rstrip("/"), default.absolute(".").rstrip("/")
+
+    @cache
+    def qualified(start: str) -> str:
+        return FileSystem(spark, start).absolute(start).rstrip("/")
 
     def spell(path: str) -> str:
-        if not _SCHEME.match(path):
-            path = root + path if path.startswith("/") else f"{home}/{path.removeprefix('./')}"
-        return re.sub(LOCAL_SCHEME, "/", path)
+        root, inside = _ROOTED.fullmatch(path).groups("")
+        if not root and not inside.startswith("/"):
+            return spell(f"{qualified('.')}/{path}")
+        whole = qualified(f"{root}/") + posixpath.normpath("/" + inside.lstrip("/"))
+        return re.sub(LOCAL_SCHEME, "/", whole)
 
     return [spell(str(path)) for path in paths]

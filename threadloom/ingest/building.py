@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
+from threadloom.errors import MissingDump
 from threadloom.functions.paths import KINDS
 from threadloom.ingest.loading import describe_load, load_dumps, load_in_batches
 from threadloom.plans.batches import DEFAULT_BATCH_SIZE
@@ -36,6 +37,8 @@ def build_dataset(
     """
     found = as_dumps(dataset.spark, dumps)
     found.require(*KINDS)
+    if dataset.version() and not found.count():
+        raise MissingDump(f"without any dumps, a rebuild would empty {dataset.path}")
     staged = dataset.staging()
     if profile == "wide":
         load_in_batches(staged, found, batch_size)

@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.errors import Stopped
+from threadloom.errors import MissingDump, Stopped
 from threadloom.functions.coercion import to_bigint
 from threadloom.functions.paths import COMMENTS, KINDS, SUBMISSIONS, dump_kind
 from threadloom.ingest import building, loading, releases, reports
@@ -190,7 +190,7 @@ def build_thin_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     def reject(staged: Dataset) -> None:
         raise Stopped(f"the rebuild of {staged.path} lacks the main delivery")
 
-    with suppress(Stopped):
+    with suppress(Stopped, MissingDump):
         extra = dumps.where(F.col("file").startswith("dumps/extra/"))
         building.build_dataset(dataset, extra, "thin", audit=reject)
     return (

@@ -44,10 +44,10 @@ def tag(name: str, value: Column | str) -> Column:
 
 
 def hasher(n_rows: int, max_bits: int = 18, binary: bool = False) -> HashingTF:
-    """Maps ``tokens`` to ``features`` without a vocabulary.
+    """Maps ``tokens`` to ``features`` by hashing.
 
-    The number of features follows the number of rows up to ``2 ** max_bits``, which bounds the
-    size of every model.
+    Like a vocabulary, the features grow with the square root of the rows, but only up to
+    ``2 ** max_bits``, which bounds the size of every model.
     """
-    bits = min(max_bits, max(12, n_rows.bit_length() - 2))
+    bits = min(max_bits, max(12, 6 + n_rows.bit_length() // 2))
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << bits, binary=binary)

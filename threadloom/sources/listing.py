@@ -43,6 +43,8 @@ _ENTRY = pa.schema(
     }
 )
 
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def list_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     """One row (file, size_bytes, modified_utc) per file that any of the patterns matches.
@@ -78,13 +80,16 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
         return fs.LocalFileSystem(), path
     scheme, _, rest = path.partition("://")
     authority, _, inside = rest.partition("/")
-    system, root = fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}/")
+    address = f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}/"
+    if address not in _connections:
+        _connections[address] = fs.FileSystem.from_uri(address)
+    system, root = _connections[address]
     return system, f"{root.rstrip('/')}/{inside}"
 
 
 def _start(pattern: str) -> tuple[str, list[str]]:
     """Split a pattern into its leading plain path and the levels that follow."""
-    levels = split_pattern(pattern.rstrip("/"))
+    levels = split_pattern(pattern)
     plain = next((n for n, level in enumerate(levels) if has_wildcards(level)), len(levels))
     return "/".join(levels[:plain]), levels[plain:]
 

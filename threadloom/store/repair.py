@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.operators.skew import lookup_join
+from threadloom.runtime import Saved
 from threadloom.store.dataset import Dataset
 
 
@@ -21,7 +22,9 @@ def drop_repeated_rows(dataset: Dataset, kind: str) -> DataFrame:
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
     repaired = change.rewrite(kind, counted).read()
     change.commit()
-    conflicts = repaired.groupBy("id").agg(F.count("*").alias("n_versions")).where("n_versions > 1")
+    versions = repaired.groupBy("id").agg(F.count("*").alias("n_versions"))
+    # Once saved, the few conflicts have a known size, so they can be joined without a shuffle.
+    conflicts = Saved(versions.where("n_versions > 1")).rows
     return lookup_join(repaired, conflicts, "id", "left").select(
         *repaired.columns, F.coalesce("n_versions", F.lit(1)).alias("n_versions")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadloom.errors import MissingTable, Refused
-from threadloom.runtime import small_table
+from threadloom.runtime import small_table, use_all_cores
 from threadloom.store.dataset import STATISTICS, Dataset
 from threadloom.store.layout import RECORD_TABLES
 
@@ -98,4 +98,4 @@ def _cells(kind: str, rows: DataFrame, numbers: Mapping[tuple[str, str], int]) -
             for slot, slot_type in _SLOTS.items()
         )
         cells.append(f"struct({numbers[kind, name]} AS number, {', '.join(slots)})")
-    return rows.selectExpr(f"inline(array({', '.join(cells)}))")
+    return use_all_cores(rows, *rows.columns).selectExpr(f"inline(array({', '.join(cells)}))")

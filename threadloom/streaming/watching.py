@@ -46,7 +46,7 @@ def ingest_arrivals(
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
     spark = side_session(dataset.spark, settings)
-    [root] = absolute_paths(spark, [str(folder).rstrip("/")])
+    [root] = absolute_paths(spark, [str(folder)])
     names, loaded = f"*_{kind}.zst", []
 
     def load(dumps: DumpFiles) -> None:
