@@ -25,6 +25,7 @@ LOOKUP_KEYS = ("author", "id", "link_id", "parent_id")
 # The largest Bloom filter, 1 MiB, keeps false hits below 1% for a row group of this many rows.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
     "parquet.block.size": 64 * MIB,
     "parquet.block.row.count.limit": 500_000,
     "parquet.page.row.count.limit": 2_000,

@@ -7,18 +7,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from threadloom.errors import MissingTable, Refused
-from threadloom.runtime import small_table, use_all_cores
+from threadloom.runtime import use_all_cores
 from threadloom.store.dataset import STATISTICS, Dataset
 from threadloom.store.layout import RECORD_TABLES
 
-# A cell's value goes in the slot that orders its column's type rightly; the rest order as text.
-_SLOTS = {"whole": "bigint", "fraction": "double", "text": "string"}
-_WHOLE_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint")
-_FRACTION_TYPES = ("float", "double", "decimal")
-
 
 def analyze_dataset(dataset: Dataset, exact: bool = True) -> DataFrame:
     """Store ``column_statistics`` of the record tables as ``statistics``, and return that table."""
@@ -48,54 +42,50 @@ def register_in_catalog(dataset: Dataset, database: str) -> None:
 
 
 def column_statistics(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
-    """Rows, nulls, distinct values, minimum and maximum of every column, from one scan per table.
+    """Rows, nulls, distinct values, minimum and maximum of every column of some tables.
 
-    Counting distinct values exactly shuffles every one of them, texts included. With ``exact``
-    off they are estimated to about 1%, and only one sketch per column and task is shuffled.
+    Counting distinct values exactly takes a second scan that shuffles every one of them, texts
+    included. With ``exact`` off they are estimated to about 1% from sketches.
     """
-    columns = [(kind, *column) for kind, rows in tables.items() for column in rows.dtypes]
-    numbers = {column[:2]: number for number, column in enumerate(columns)}
-    cells = reduce(DataFrame.union, (_cells(kind, rows, numbers) for kind, rows in tables.items()))
-    filled = "(whole IS NOT NULL OR fraction IS NOT NULL OR text IS NOT NULL)"
-    if exact:
-        cells = cells.groupBy("number", *_SLOTS).agg(F.count("*").alias("n"))
-        distinct = f"count_if({filled})"
-    else:
-        cells = cells.withColumn("n", F.lit(1))
-        hashed = f"IF({filled}, xxhash64(whole, fraction, text), NULL)"
-        distinct = f"hll_sketch_estimate(hll_sketch_agg({hashed}, 14))"
-    measured = cells.groupBy("number").agg(
-        F.expr("sum(n) AS n_rows"),
-        F.expr(f"sum(IF({filled}, 0, n)) AS n_nulls"),
-        F.expr(f"{distinct} AS n_distinct"),
-        *(F.expr(f"{end}({slot}) AS {end}_{slot}") for end in ("min", "max") for slot in _SLOTS),
-    )
-    described = small_table(
-        cells.sparkSession,
-        [(number, *column) for number, column in enumerate(columns)],
-        StructType.fromDDL("number int, kind string, column_name string, type string"),
-    )
-    return described.join(measured, "number", "left").selectExpr(
-        "kind",
-        "column_name",
-        *(f"coalesce({name}, 0) AS {name}" for name in ("n_rows", "n_nulls", "n_distinct")),
-        *(
-            f"""coalesce(IF(type = 'boolean', string({end}_whole = 1), string({end}_whole)),
-                         string({end}_fraction), {end}_text) AS {end}_value"""
-            for end in ("min", "max")
-        ),
+    summaries = reduce(DataFrame.union, (_summary(*table, exact) for table in tables.items()))
+    if not exact:
+        return summaries
+    counts = reduce(DataFrame.union, (_distinct_counts(*table) for table in tables.items()))
+    return (
+        summaries.join(counts, ["kind", "column_name"], "left")
+        .withColumn("n_distinct", F.zeroifnull("count"))
+        .drop("count")
     )
 
 
-def _cells(kind: str, rows: DataFrame, numbers: Mapping[tuple[str, str], int]) -> DataFrame:
-    """One row per cell of a table: its column's number, and its value in one of the slots."""
-    cells = []
-    for name, sql_type in rows.dtypes:
-        own = "fraction" if sql_type.startswith(_FRACTION_TYPES) else "text"
-        own = "whole" if sql_type in _WHOLE_TYPES else own
-        slots = (
-            f"CAST({f'`{name}`' if slot == own else 'NULL'} AS {slot_type}) AS {slot}"
-            for slot, slot_type in _SLOTS.items()
-        )
-        cells.append(f"struct({numbers[kind, name]} AS number, {', '.join(slots)})")
-    return use_all_cores(rows, *rows.columns).selectExpr(f"inline(array({', '.join(cells)}))")
+def _summary(kind: str, rows: DataFrame, exact: bool) -> DataFrame:
+    def describe(name: str) -> str:
+        sketch = f"hll_sketch_agg(nvl2(`{name}`, xxhash64(`{name}`), NULL), 14)"
+        return f"""struct(
+            '{kind}' AS kind, '{name}' AS column_name,
+            count(*) AS n_rows, count(*) - count(`{name}`) AS n_nulls,
+            {"NULL" if exact else f"hll_sketch_estimate({sketch})"} AS n_distinct,
+            string(min(`{name}`)) AS min_value, string(max(`{name}`)) AS max_value)"""
+
+    columns = ", ".join(map(describe, rows.columns))
+    return rows.selectExpr(f"array({columns}) AS columns").select(F.inline("columns"))
+
+
+def _distinct_counts(kind: str, rows: DataFrame) -> DataFrame:
+    """Every cell becomes a narrow row, so that all columns share a single aggregation."""
+    cells = ", ".join(
+        f"{place}, bigint(`{name}`), string(NULL)"
+        if sql_type in ("bigint", "int", "boolean")
+        else f"{place}, bigint(NULL), string(`{name}`)"
+        for place, (name, sql_type) in enumerate(rows.dtypes)
+    )
+    names = ", ".join(f"'{name}'" for name in rows.columns)
+    return (
+        use_all_cores(rows, *rows.columns)
+        .selectExpr(f"stack({len(rows.columns)}, {cells}) AS (place, number, text)")
+        .where("number IS NOT NULL OR text IS NOT NULL")
+        .distinct()
+        .groupBy("place")
+        .count()
+        .selectExpr(f"'{kind}' AS kind", f"array({names})[place] AS column_name", "count")
+    )
