@@ -84,6 +84,11 @@ def test_salting_spreads_even_identical_rows(spark, as_if_large):
     assert per_task.total() == 4000 and max(per_task.values()) <= 2500
 
 
+def test_a_salted_join_reads_only_the_columns_it_needs(spark, odd_dir, as_if_large):
+    plan = plan_of(queries.thread_comments(spark, odd_dir).select("id", "post_title"))
+    assert "_salt" in plan and "body" not in plan
+
+
 def test_running_totals_span_bands_and_null_groups(spark, as_if_large):
     rng = random.Random(1)
     rows = [(rng.choice(["hot", "hot", "a", None]), n, rng.randrange(9)) for n in range(400)]

@@ -23,7 +23,7 @@ _SAMPLE_BYTES_PER_PARTITION = 64 << 10
 HotKeys = dict[Any, int]
 
 
-def fits_one_task(rows: DataFrame) -> bool:
+def _fits_one_task(rows: DataFrame) -> bool:
     """True if the rows are known to be so few that no skew among them could matter."""
     limit = int(rows.sparkSession.conf.get(MIN_SKEWED_BYTES, str(16 * MIB)))
     return estimated_bytes(rows) < limit
@@ -35,7 +35,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     A key is hot if it would fill more than half a shuffle partition, so there are at most twice
     as many as partitions. They are estimated from a sample, which affects balance but no result.
     """
-    if fits_one_task(rows):
+    if _fits_one_task(rows):
         return {}
     size, partitions = estimated_bytes(rows), shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, max(1e-4, partitions * _SAMPLE_BYTES_PER_PARTITION / max(size, 1)))
@@ -48,6 +48,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
         .take(2 * partitions + 1)
     )
     pieces = {row[0]: math.ceil(2 * partitions * row.n / largest[0].n) for row in largest[1:]}
+    # Pieces land on partitions by hash, so twice as many as needed even out the collisions.
     return {value: 2 * count for value, count in pieces.items() if count > 1}
 
 
@@ -60,7 +61,7 @@ def lookup_join(
     key's lookup rows. ``how`` is inner, left, left_semi or left_anti. Where ``rows`` is costly to
     compute, pass the ``hot`` keys of the table that it comes from.
     """
-    if hot is None and not fits_one_task(rows) and not will_be_broadcast(lookup):
+    if hot is None and not _fits_one_task(rows) and not will_be_broadcast(lookup):
         hot = find_hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, key, how)
@@ -72,7 +73,10 @@ def lookup_join(
         return marked.withColumn("_salt", F.expr(salt)).drop("_hot", "_pieces")
 
     # The input partition's number spreads identical rows too, and is the same when a task reruns.
-    dealt = salted(rows, "IF(_pieces IS NULL, 0, pmod(hash(spark_partition_id(), *), _pieces))")
+    # Records are told apart by id and time alone, so that their other columns can still be pruned.
+    telling = [name for name in ("id", "created_utc") if name in rows.columns] or ["*"]
+    ticket = f"hash(spark_partition_id(), {', '.join(telling)})"
+    dealt = salted(rows, f"IF(_pieces IS NULL, 0, pmod({ticket}, _pieces))")
     copied = salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 

@@ -10,7 +10,6 @@ import re
 from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
@@ -97,15 +96,20 @@ def _start(pattern: str) -> tuple[str, list[str]]:
 def _search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            waiting = deque([row])
-            for _ in range(_FOLDERS_PER_TURN):
-                if not waiting:
-                    break
-                path, levels = itemgetter("file", "levels")(waiting.popleft())
-                entries = list(_search_folder(path, levels) if levels else _look_up(path))
-                waiting.extend(entry for entry in entries if "levels" in entry)
-                yield pa.RecordBatch.from_pylist([e for e in entries if "levels" not in e], _ENTRY)
-            yield pa.RecordBatch.from_pylist(list(waiting), _ENTRY)
+            yield pa.RecordBatch.from_pylist(list(_search_subtree(row)), _ENTRY)
+
+
+def _search_subtree(start: dict) -> Iterator[dict]:
+    waiting, n_searched = deque([start]), 0
+    while waiting and n_searched < _FOLDERS_PER_TURN:
+        folder, n_searched = waiting.popleft(), n_searched + 1
+        path, levels = folder["file"], folder["levels"]
+        for entry in _search_folder(path, levels) if levels else _look_up(path):
+            if "levels" in entry:
+                waiting.append(entry)
+            else:
+                yield entry
+    yield from waiting
 
 
 def _look_up(path: str) -> Iterator[dict]:

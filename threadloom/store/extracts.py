@@ -30,22 +30,10 @@ def export_months(
     a month are strict. All orders are served by one join per table, and a rerun replaces all
     extracts at once. Returns each request's ``status``, written or rejected, and its row counts.
     """
-    month = "make_date(req_year, req_month, 1)"
-    offset = "60L * coalesce(utc_offset_min, 0)"
     is_month = F.col("req_year").between(1970, 9998) & F.col("req_month").between(1, 12)
     checked = requests.withColumn("valid", F.isnotnull("subreddit") & is_month)
-    # An order is listed under each week that it touches, which makes the range join an equi-join.
-    orders = checked.selectExpr(
-        "request_id",
-        "subreddit",
-        f"IF(valid, unix_date({month}) * {DAY_SECONDS}L - {offset}, NULL) AS start",
-        f"IF(valid, unix_date(add_months({month}, 1)) * {DAY_SECONDS}L - {offset}, NULL) AS end",
-    ).selectExpr(
-        "*", f"explode(sequence(start DIV {_WEEK_SECONDS}, end DIV {_WEEK_SECONDS})) AS week"
-    )
+    orders, wanted = _orders_by_week(checked), _wanted_rows(checked.where("valid"))
     slot = F.expr(f"concat(created_utc DIV {_WEEK_SECONDS}, ' ', subreddit)")
-    wanted = _wanted_rows(orders)
-    orders = orders.selectExpr("request_id", "start", "end", "concat(week, ' ', subreddit) AS slot")
     # Every extract costs a file, however small it is, so even little data should use all cores.
     settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
     change = destination.change()
@@ -77,6 +65,22 @@ def export_months(
     )
 
 
+def _orders_by_week(requests: DataFrame) -> DataFrame:
+    """List each valid order under every week that it touches, so that an equi-join finds it."""
+    month = "IF(valid, make_date(req_year, req_month, 1), NULL)"
+    offset = "60L * coalesce(utc_offset_min, 0)"
+    weeks = f"sequence(start DIV {_WEEK_SECONDS}, end DIV {_WEEK_SECONDS})"
+    return (
+        requests.selectExpr(
+            "*",
+            f"unix_date({month}) * {DAY_SECONDS}L - {offset} AS start",
+            f"unix_date(add_months({month}, 1)) * {DAY_SECONDS}L - {offset} AS end",
+        )
+        .selectExpr("*", f"explode({weeks}) AS week")
+        .selectExpr("request_id", "start", "end", "concat(week, ' ', subreddit) AS slot")
+    )
+
+
 def _wanted_rows(orders: DataFrame) -> Column:
     """A condition for the scan, which skips other communities unless very many are ordered."""
     names = orders.select("subreddit").distinct().take(_MAX_PUSHED_NAMES + 1)
