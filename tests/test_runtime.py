@@ -2,12 +2,13 @@
 
 import random
 import threading
+from collections import Counter
 from contextlib import contextmanager, suppress
 from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import ArrayIndexOutOfBoundsException
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +21,17 @@ def losing_map_outputs(spark):
     """Make the scheduler forget single map outputs now and then, as if their executor were gone."""
     env = spark._jvm.org.apache.spark.SparkEnv.get()
     tracker, here = env.mapOutputTracker(), env.blockManager().blockManagerId()
-    done, rng = threading.Event(), random.Random(0)
+    done, rng, losses = threading.Event(), random.Random(0), Counter()
 
     def forget():
-        while not done.wait(0.15):
-            shuffles = sorted(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
-            # The shuffle may have been cleaned up by now, or have fewer outputs.
-            with suppress(Py4JJavaError, IndexError, ArrayIndexOutOfBoundsException):
-                tracker.unregisterMapOutput(rng.choice(shuffles[-3:]), rng.randrange(3), here)
+        while not done.wait(0.02):
+            known = sorted(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+            # The shuffle may have been cleaned up by now.
+            with suppress(Py4JJavaError, PySparkException, IndexError):
+                shuffle = rng.choice(known[-3:])
+                if losses[shuffle] < 3 and (n := tracker.getNumAvailableOutputs(shuffle)):
+                    tracker.unregisterMapOutput(shuffle, rng.randrange(n), here)
+                    losses[shuffle] += 1
 
     thread = threading.Thread(target=forget)
     thread.start()
@@ -36,6 +40,7 @@ def losing_map_outputs(spark):
     finally:
         done.set()
         thread.join()
+    assert losses
 
 
 @pytest.mark.parametrize("name", ["author_timelines", "reply_depths", "upsert_new_release"])

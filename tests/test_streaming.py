@@ -108,6 +108,8 @@ def test_comments_may_come_long_before_their_submission(spark, dataset, tmp_path
 
     comments.deliver(comment("1", 3700), comment("early", 99), comment("late", 3701))
     assert run().count() == 0
+    comments.deliver(comment("far away", 10**6))
+    assert run().count() == 0
     posts.deliver({"id": "t3_a", "created_utc": 100})
     assert_same_rows(run(), [("t3_a", 100, 1, 3600)])
     comments.deliver(comment("1", 100), comment("2", 100))

@@ -7,6 +7,8 @@ no thread's comments under a single key. A batch reads only the stretch of time
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,10 +48,19 @@ def track_first_hour_replies(
 
 def _apply(change: Change, batch: DataFrame) -> None:
     """Remember the batch, and count anew for the threads that it mentions."""
-    arrived = change.append(THREAD_EVENTS, batch).read()
-    first, last = arrived.selectExpr("coalesce(min(time), 0)", "coalesce(max(time), 0)").first()
-    nearby = change.read(THREAD_EVENTS).where(
-        f"time BETWEEN {first - WINDOW_SECONDS} AND {last + WINDOW_SECONDS}"
+    written = change.append(THREAD_EVENTS, batch)
+    if not written.n_rows:
+        return
+    arrived = written.read()
+    first, last = arrived.selectExpr("min(time)", "max(time)").first()
+    # The time span of each stored batch is noted, so that those far from this one are not opened.
+    events = change.table(THREAD_EVENTS)
+    spans = change.marks.setdefault(f"time spans of {THREAD_EVENTS}", {})
+    spans |= dict.fromkeys(written.table.folders, (first, last))
+    since, until = first - WINDOW_SECONDS, last + WINDOW_SECONDS
+    folders = [folder for folder, (low, high) in spans.items() if low <= until and high >= since]
+    nearby = change.dataset.scan(replace(events, folders=folders)).where(
+        f"time BETWEEN {since} AND {until}"
     )
     posts = nearby.where("comment IS NULL").selectExpr("thread", "time AS created_utc").distinct()
     touched = posts.join(arrived.select("thread").distinct(), "thread", "left_semi")
