@@ -1,6 +1,8 @@
 """The command line, from a folder of dumps to a query."""
 
+from tests.comparing import assert_same_rows
 from tests.samples import records, write_dump
+from threadloom import Dataset
 from threadloom.cli import main
 
 
@@ -28,3 +30,12 @@ def test_a_session_at_the_command_line(spark, tmp_path, capsys):
     # A made-up failed download.
     write_dump(dumps / "bad_comments.zst", b"<html>")
     assert "bad_comments.zst" in run("check", dumps, status=1)
+
+
+def test_watching_and_merging(spark, tmp_path):
+    inbox, dataset = tmp_path / "inbox", str(tmp_path / "dataset")
+    write_dump(inbox / "tea_comments.zst", records("tea", 2))
+    recrawl = write_dump(tmp_path / "tea_comments.zst", records("tea", 1, score=9))
+    assert main(["watch", dataset, str(inbox), "--comments", f"--checkpoint={tmp_path}/seen"]) == 0
+    assert main(["upsert", dataset, str(recrawl), "--comments"]) == 0
+    assert_same_rows(Dataset(spark, dataset).read("comments").select("score"), [(9,), (1,)])

@@ -106,6 +106,12 @@ def test_numbers_keep_all_their_digits(spark):
     assert [row.score for row in rows] == [9007199254740993, None, 1000, None, 0]
 
 
+def test_huge_texts_and_numbers_do_not_make_a_line_bad(spark):
+    line = json.dumps({"id": "a", "selftext": "x" * 21_000_000, "score": 10**2000})
+    [row] = parse(spark, [line])
+    assert (row.reason, row.score) == (None, None) and len(row.selftext) == 21_000_000
+
+
 def test_ids_are_always_prefixed_except_in_the_wide_profile(spark):
     lines = ['{"id":"t3_a"}', '{"id":7}', "{}"]
     assert [row.id for row in parse(spark, lines)] == ["t3_t3_a", "t3_7", None]

@@ -100,6 +100,15 @@ def test_layout_keeps_rows_and_lets_lookups_skip_most_of_them(dataset, thin_comm
     assert not dataset.snapshot().table("comments").clustered
 
 
+def test_layout_gathers_the_small_files_of_the_ledger(spark, dataset, monkeypatch):
+    monkeypatch.setattr(layout, "_MAX_LOG_FILES", 2)
+    for _ in range(3):
+        store(dataset, loaded_files=spark.range(2))
+    optimize_layout(dataset)
+    assert len(dataset.read("loaded_files").inputFiles()) == 1
+    assert_same_rows(dataset.read("loaded_files"), [(0,), (1,)] * 3)
+
+
 def test_layout_needs_a_dataset(dataset):
     with pytest.raises(MissingTable):
         optimize_layout(dataset)

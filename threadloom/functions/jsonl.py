@@ -20,7 +20,9 @@ TEXT, EXACT_TEXT, TYPED = range(3)
 # A key that no line can hold, because it is drawn anew in every run.
 _SEAL = f"k{uuid4().hex[:16]}"
 
+# Plain JSON only, but with texts and numbers of any length.
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'maxStringLen', '2147483647', 'maxNumLen', '2147483647',
                  'columnNameOfCorruptRecord', 'broken')"""
 
 _RECORD = f"""IF(
