@@ -87,10 +87,13 @@ def _move_nodes(arcs: DataFrame, nodes: DataFrame, total: int, steps: int, seed:
             .agg(F.expr("sum(weight) AS ties"), F.expr("bool_or(src = dst) AS own"))
             .groupBy(F.expr("dst AS node"), "strength")
             .agg(choice)
+            .select("node", "strength", "best.label", "best.own")
         )
-        earlier, state = state, Saved(chosen.selectExpr("node", "strength", "best.label"))
+        earlier, state = state, Saved(chosen, n_moved=F.expr("count_if(NOT own)"))
         if earlier:
             earlier.release()
+        if not state.measured["n_moved"]:
+            break
     return state.rows
 
 
