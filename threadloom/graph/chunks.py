@@ -29,8 +29,12 @@ def map_chunks(
     routine: Callable[[pa.Table], pa.Table],
     schema: str,
     chunk_rows: int,
+    n_tasks: int | None = None,
 ) -> DataFrame:
-    """Apply ``routine`` to the ``columns`` of consecutive chunks of at most ``chunk_rows`` rows."""
+    """Apply ``routine`` to the ``columns`` of consecutive chunks of at most ``chunk_rows`` rows.
+
+    A caller that knows the number of rows can ask for just the ``n_tasks`` that they fill.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -44,7 +48,8 @@ def map_chunks(
             yield from routine(pa.Table.from_batches(held)).to_batches()
 
     # With all columns in the order, a task that is run again cuts the very same chunks.
-    ordered = in_ranges(rows, order).sortWithinPartitions(*order, *columns)
+    ranged = rows.repartition(1) if n_tasks == 1 else in_ranges(rows, order, n_tasks)
+    ordered = ranged.sortWithinPartitions(*order, *columns)
     return ordered.select(*columns).mapInArrow(run, schema)
 
 

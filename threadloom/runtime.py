@@ -120,6 +120,14 @@ class Saved:
         self.measured = write_parquet(rows, self._folder.path, measures)
         self.rows = self.read_in(rows.sparkSession)
 
+    @classmethod
+    def freeing_shuffles(cls, rows: DataFrame, /, **measures: Column) -> Saved:
+        """Save rows that take large shuffles, whose files then need not wait for the collector."""
+        cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+        saved = cls(in_session(rows, side_session(rows.sparkSession, cleanup)), **measures)
+        saved.rows = saved.read_in(rows.sparkSession)
+        return saved
+
     def read_in(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self._schema).parquet(self._folder.path)
 
