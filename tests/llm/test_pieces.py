@@ -1,4 +1,5 @@
 import struct
+from array import array
 
 import pyarrow as pa
 import pytest
@@ -39,7 +40,7 @@ def test_any_words_are_split_as_the_library_splits_them(model):
     @given(st.lists(words.map(lambda word: MARK * (1 + word[0]) + word[1])))
     def compare(marked):
         for word, ids in search.encode(set(marked) - {MARK}):
-            assert ids == library.encode(word[1:].replace(MARK, " "))
+            assert list(array("i", ids)) == library.encode(word[1:].replace(MARK, " "))
 
     compare()
 

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import math
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
-from typing import NamedTuple
 
 MARK = "▁"
 
@@ -23,7 +23,7 @@ _UNIGRAM, _BPE = 1, 2
 # How the format writes an unknown piece, and how much less than the worst piece it scores.
 _UNKNOWN_SURFACE, _UNKNOWN_PENALTY = " ⁇ ", 10.0
 
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -67,11 +67,10 @@ class PieceModel:
         return cls(serialized, is_bpe, adds_prefix, ids, scores, in_order, unknown_id, surfaces)
 
 
-class _Node(NamedTuple):
-    """The best path to a node of the trie: its score, and its last piece."""
-
-    score: float
-    piece: str
+# A piece as an edge of the lattice: its text, its score and its ids as 32-bit integers.
+_Edge = tuple[str, float, bytes]
+# The best path to a node of the trie: its score, its last edge and the path before that.
+_Path = tuple[float, _Edge, "_Path | None"]
 
 
 class SharedPrefixViterbi:
@@ -85,41 +84,63 @@ class SharedPrefixViterbi:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._longest = max(map(len, model.scores), default=1)
+        self._beginnings = {piece[:n] for piece in model.ids for n in range(len(piece))} | {""}
         self._unknown_score = min(model.scores.values(), default=0) - _UNKNOWN_PENALTY
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
+        self._edge = lru_cache(_REMEMBERED)(self._as_edge)
+        self._advance = lru_cache(_REMEMBERED)(self._match_endings)
+        self._may_follow = lru_cache(_REMEMBERED)(self._survive_merging)
 
-    def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
-        """Each word with the ids of its pieces, in sorted order."""
+    def encode(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with the ids of its pieces as 32-bit integers, in sorted order."""
         extend = self._extend_bpe if self._model.is_bpe else self._extend_unigram
-        path, previous = [_Node(0.0, "")], ""
+        # For each node from the root to the current one: its best path, and its open ending.
+        paths, endings, previous = [(0.0, ("", 0.0, b""), None)], [""], ""
         for word in sorted(words):
             shared = 0
             for one, other in zip(previous, word):
                 if one != other:
                     break
                 shared += 1
-            del path[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                path.append(extend(path, word, end))
+            del paths[shared + 1 :], endings[shared + 1 :]
+            for character in word[shared:]:
+                ending, edges = self._advance(endings[-1] + character)
+                endings.append(ending)
+                paths.append(extend(paths, edges))
             previous = word
-            yield word, self._trace_back(path)
-
-    def _extend_unigram(self, path: list[_Node], word: str, end: int) -> _Node:
-        scores, best = self._model.scores, _Node(-math.inf, "")
-        for start in range(max(0, end - self._longest), end):
-            piece = word[start:end]
-            score = scores.get(piece, self._unknown_score if start == end - 1 else -math.inf)
-            if path[start].score + score > best.score:
-                best = _Node(path[start].score + score, piece)
+            yield word, self._trace_back(paths[-1])
+
+    def _match_endings(self, text: str) -> tuple[str, list[_Edge]]:
+        """The longest ending that could grow into a piece, and the pieces that end the text.
+
+        These come longest first, and the last character is always among them.
+        """
+        endings = [text[start:] for start in range(len(text) + 1)]
+        edges = [self._edge(each) for each in endings if len(each) == 1 or each in self._model.ids]
+        return next(each for each in endings if each in self._beginnings), edges
+
+    def _as_edge(self, piece: str) -> _Edge:
+        model = self._model
+        if piece in model.ids or not model.byte_ids:
+            ids = [model.ids.get(piece, model.unknown_id)]
+        else:
+            ids = [model.byte_ids[byte] for byte in piece.encode()]
+        return piece, model.scores.get(piece, self._unknown_score), array("i", ids).tobytes()
+
+    @staticmethod
+    def _extend_unigram(paths: list[_Path], edges: list[_Edge]) -> _Path:
+        best = None
+        for edge in edges:
+            before = paths[-len(edge[0])]
+            if best is None or before[0] + edge[1] > best[0]:
+                best = before[0] + edge[1], edge, before
         return best
 
-    def _extend_bpe(self, path: list[_Node], word: str, end: int) -> _Node:
-        scores = self._model.scores
-        for start in range(max(0, end - self._longest), end - 1):
-            if (piece := word[start:end]) in scores and self._may_follow(path[start].piece, piece):
-                return _Node(0.0, piece)
-        return _Node(0.0, word[end - 1])
+    def _extend_bpe(self, paths: list[_Path], edges: list[_Edge]) -> _Path:
+        for edge in edges[:-1]:
+            before = paths[-len(edge[0])]
+            if self._may_follow(before[1][0], edge[0]):
+                return 0.0, edge, before
+        return 0.0, edges[-1], paths[-1]
 
     def _survive_merging(self, left: str, right: str) -> bool:
         """Whether merging the best pair first, and the leftmost of equals, yields these pieces."""
@@ -138,18 +159,14 @@ class SharedPrefixViterbi:
                 merges[at] = score(symbols[at] + symbols[at + 1], never)
         return symbols[-1] == right
 
-    def _trace_back(self, path: list[_Node]) -> list[int]:
-        model, backwards, end = self._model, [], len(path) - 1
-        while end:
-            piece = path[end].piece
-            end -= len(piece)
-            if piece in model.ids:
-                backwards.append(model.ids[piece])
-            elif model.byte_ids:
-                backwards.extend(model.byte_ids[byte] for byte in reversed(piece.encode()))
-            elif backwards[-1:] != [model.unknown_id]:
-                backwards.append(model.unknown_id)
-        return backwards[::-1]
+    def _trace_back(self, path: _Path) -> bytes:
+        """Without byte pieces, a run of unknown characters is one unknown piece."""
+        (_, edge, before), backwards, model = path, [b""], self._model
+        while before:
+            if model.byte_ids or edge[0] in model.ids or edge[2] != backwards[-1]:
+                backwards.append(edge[2])
+            _, edge, before = before
+        return b"".join(backwards[::-1])
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

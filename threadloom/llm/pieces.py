@@ -8,7 +8,6 @@ of all words in one array operation.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +33,7 @@ from threadloom.llm.piece_model import MARK, PieceModel, SharedPrefixViterbi
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # A task forgets the words it knows when their ids have come to take this many bytes.
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 5 << 20
 
 _ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32()), "lossless": pa.bool_()})
 _DECODED = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
@@ -112,8 +111,8 @@ class _Encoder:
             self._known, self._known_bytes = {}, 0
         known = self._known
         for word, ids in self._search.encode(word for word in words if word not in known):
-            known[word] = array("i", ids).tobytes()
-            self._known_bytes += 4 * len(ids)
+            known[word] = ids
+            self._known_bytes += len(ids)
         return pa.array([known[word] for word in words], pa.binary())
 
 
