@@ -34,6 +34,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # A task forgets the words it knows when their ids have come to take this many bytes.
 _REMEMBERED_BYTES = 5 << 20
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 _ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32()), "lossless": pa.bool_()})
 _DECODED = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
@@ -96,12 +97,13 @@ class _Encoder:
     def __init__(self, model: PieceModel):
         self._normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
         self._search = SharedPrefixViterbi(model)
+        self._separable = _separable_byte_pairs(model)
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         marked = pa.array(map(self._normalize, as_objects(texts)), pa.binary())
-        words, first_words = _marked_words(marked)
+        words, first_words = _marked_words(marked, self._separable)
         codes, distinct = encode_distinct(words)
         packed, at = flatten(self._packed_ids(as_objects(distinct.view(pa.string()))).take(codes))
         return pa.ListArray.from_arrays(at[first_words] // 4, packed.view(np.int32))
@@ -116,12 +118,27 @@ class _Encoder:
         return pa.array([known[word] for word in words], pa.binary())
 
 
-def _marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The marked words of all texts in one array, and the bounds of each text among them."""
+def _separable_byte_pairs(model: PieceModel) -> np.ndarray:
+    """By first and second byte: whether no piece, known or unknown, can hold the two together."""
+    separable = np.full((256, 256), bool(model.byte_ids))
+    separable[:, _CONTINUATION_BYTES] = False
+    data, bounds = flatten(pa.array(model.ids.keys(), pa.string()))
+    inner = np.delete(np.arange(len(data)), bounds[:-1])
+    separable[data[inner - 1], data[inner]] = False
+    return separable
+
+
+def _marked_words(texts: pa.Array, separable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The marked words of all texts in one array, and the bounds of each text among them.
+
+    Words are also cut where no piece could span the cut, as before a comma or a line feed. That
+    changes no id, and leaves far fewer distinct words.
+    """
     data, bounds = flatten(texts)
     first, second, third = MARK.encode()
     marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
     is_start = np.zeros(len(data) + 1, np.bool_)
+    is_start[1:-1] = separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     is_start[marks[np.diff(marks, prepend=-4) > 3]] = is_start[bounds] = True
     starts = np.flatnonzero(is_start)
     return unflatten(data, starts), np.searchsorted(starts, bounds)
