@@ -137,3 +137,30 @@ def test_training_rows_may_be_few_and_all_alike(spark, n_earlier):
     [community] = predictions.classify_community(comments, ["a", "b"], CUTOFF).collect()
     expected = (0, np.log(3), "a") if n_earlier else (0.5, 0, None)
     assert (controversy.probability, size.predicted, community.predicted) == pytest.approx(expected)
+
+
+def test_planted_topics_are_recovered_among_very_many_words(spark, dataset):
+    # Each made-up title has five of its topic's ten words, and thirty that occur nowhere else.
+    random = np.random.default_rng(0)
+    titles = [
+        [f"t{n % 10}w{word}" for word in random.choice(10, 5, replace=False)]
+        + [f"rare{n}x{word}" for word in range(30)]
+        for n in range(2000)
+    ]
+    rows = [{"id": str(n), "subreddit": t[0][:2], "title": " ".join(t)} for n, t in enumerate(titles)]
+    found = topics.discover_topics(dataset, frame(spark, "forum_submissions", rows))
+    planted = found.select("topic", "subreddit").distinct().collect()
+    assert sorted(topic for topic, _ in planted) == list(range(10))
+    expected = [(topic, f"{name}w{word}") for topic, name in planted for word in range(10)]
+    assert_same_rows(dataset.read(topics.TOPIC_WORDS).select("topic", "word"), expected)
+
+
+def test_a_long_list_of_communities_keeps_all_words_apart(spark):
+    names = [f"c{n}" for n in range(3000)]
+    rows = [
+        {"id": f"{name} {time}", "subreddit": name, "created_utc": time, "body": f"about{name}"}
+        for name in names
+        for time in (0, 1)
+    ]
+    found = predictions.classify_community(frame(spark, "forum_comments", rows), names, 1)
+    assert found.where("predicted = subreddit").count() == 3000

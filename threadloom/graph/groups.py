@@ -17,39 +17,41 @@ from threadloom.operators.skew import find_hot_keys, lookup_join
 from threadloom.runtime import Saved
 
 
-def author_groups(graph: AuthorGraph, steps: int = 4, min_gain: float = 0.06) -> DataFrame:
+def author_groups(graph: AuthorGraph, tolerance: float = 1e-3) -> DataFrame:
     """Each author's ``group_id``, which is the smallest author of their group.
 
-    Nodes move up to ``steps`` times per level. Levels are added until one contributes less than
-    the share ``min_gain`` of the modularity reached.
+    Nodes move, and levels are added, for as long as modularity rises by more than ``tolerance``.
     """
     total = graph.total_strength or 1
     arcs = graph.arcs.select("src", "dst", "weight")
     nodes = Saved(graph.nodes.selectExpr("node", "strength", "0L AS inside"), q=_modularity(total))
-    levels = []
+    levels, spent = [], []
     for level in count():
-        labels = _move_nodes(arcs, nodes.rows, total, steps, seed=level)
-        merged = Saved(_merge_groups(arcs, labels), n_arcs=F.count("*"))
+        labels = _move_nodes(arcs, nodes.rows, total, tolerance, seed=level)
+        merged = Saved(_merge_groups(arcs, labels.rows), n_arcs=F.count("*"))
         arcs = merged.read_in(session_for(graph.session, merged.measured["n_arcs"]))
         groups = arcs.groupBy(F.expr("src AS node")).agg(
             F.expr("sum(weight) AS strength"), F.expr("sum(IF(src = dst, weight, 0)) AS inside")
         )
         earlier, nodes = nodes, Saved(groups, q=_modularity(total))
-        gain = nodes.measured["q"] - earlier.measured["q"]
-        if gain > 0:
-            levels.append(labels.select("node", "label"))
-        if gain <= min_gain * abs(nodes.measured["q"]):
+        for each in earlier, *spent:
+            each.release()
+        gain, spent = nodes.measured["q"] - earlier.measured["q"], [merged]
+        (levels if gain > 0 else spent).append(labels)
+        if gain <= tolerance:
             break
 
     members = graph.nodes.select("author", "node")
     if levels:
         # Going from the top down joins the small tables first.
-        final = levels.pop()
-        for labels in reversed(levels):
+        final, *lower = (each.rows.select("node", "label") for each in reversed(levels))
+        for labels in lower:
             final = lookup_join(labels, final.toDF("label", "top"), "label").select("node", "top")
         labelled = members.join(final.toDF("node", "top"), "node")
         members = labelled.selectExpr("author", "top AS node")
     members = Saved(members).rows
+    for each in nodes, *levels, *spent:
+        each.release()
     names = members.groupBy("node").agg(F.min("author").alias("group_id"))
     return graph.hand_back(lookup_join(members, names, "node").select("author", "group_id"))
 
@@ -58,8 +60,13 @@ def _modularity(total: int) -> Column:
     return F.expr(f"coalesce(sum(inside) / {total} - sum(pow(strength / {total}, 2)), 0)")
 
 
-def _move_nodes(arcs: DataFrame, nodes: DataFrame, total: int, steps: int, seed: int) -> DataFrame:
-    """Let the nodes of one level, each alone at first, choose a group ``label``."""
+def _move_nodes(
+    arcs: DataFrame, nodes: DataFrame, total: int, tolerance: float, seed: int
+) -> Saved:
+    """Let the nodes of one level, each alone at first, choose a group ``label``.
+
+    Each step also measures the modularity of the labels that it starts from.
+    """
     hubs = find_hot_keys(arcs, "src")
     # A loop without weight offers every node its own group, also if no neighbour is in it.
     offers = lookup_join(
@@ -69,32 +76,39 @@ def _move_nodes(arcs: DataFrame, nodes: DataFrame, total: int, steps: int, seed:
         hot=hubs,
     )
     gain = f"ties - strength / {total} * (volume - IF(own, strength, 0))"
-    choice = F.expr(f"max(struct({gain} AS gain, own, label)) AS best")
-    state = None
-    for step in range(steps):
-        if state is None:
+    share = F.expr(f"max(IF(own, ties / {total} - strength / {total} * volume / {total}, NULL))")
+    states: list[Saved] = []
+    for step in count():
+        if not states:
             # Two lone nodes would swap labels, so at first a node may only join a stronger one.
             groups = nodes.selectExpr("node AS src", "node AS label", "strength AS volume")
-            allowed = "volume > strength OR volume = strength AND src <= dst"
+            allowed = "volume > strength OR volume = strength AND label <= dst"
         else:
-            volumes = state.rows.groupBy("label").agg(F.expr("sum(strength) AS volume"))
-            groups = lookup_join(state.rows.selectExpr("node AS src", "label"), volumes, "label")
-            allowed = f"src = dst OR pmod(hash(dst, {seed}, {step}), 4) > 0"
+            current = states[-1].rows
+            volumes = current.groupBy("label").agg(F.expr("sum(strength) AS volume"))
+            groups = lookup_join(current.selectExpr("node AS src", "label"), volumes, "label")
+            allowed = f"own OR pmod(hash(dst, {seed}, {step}), 4) > 0"
+        choice = f"max(IF({allowed}, struct({gain} AS gain, own, label), NULL)) AS best"
         chosen = (
             lookup_join(offers, groups, "src", hot=hubs)
-            .where(allowed)
             .groupBy("dst", "strength", "label", "volume")
             .agg(F.expr("sum(weight) AS ties"), F.expr("bool_or(src = dst) AS own"))
             .groupBy(F.expr("dst AS node"), "strength")
-            .agg(choice)
-            .select("node", "strength", "best.label", "best.own")
+            .agg(F.expr(choice), share.cast("decimal(20, 18)").alias("share"))
+            .select("node", "strength", "best.label", "best.own", "share")
         )
-        earlier, state = state, Saved(chosen, n_moved=F.expr("count_if(NOT own)"))
-        if earlier:
-            earlier.release()
-        if not state.measured["n_moved"]:
+        states.append(Saved(chosen, n_moved=F.expr("count_if(NOT own)"), q_before=F.sum("share")))
+        if len(states) > 3:
+            states.pop(0).release()
+        before, now = states[max(0, len(states) - 2)].measured, states[-1].measured
+        rise = now["q_before"] - before["q_before"] if step else 1
+        if not now["n_moved"] or rise <= tolerance:
             break
-    return state.rows
+    # The newest labels are unmeasured, unless nothing moved. Of the two before, take the better.
+    best = states.pop(-1 if not now["n_moved"] else -2 if rise >= 0 else 0)
+    for state in states:
+        state.release()
+    return best
 
 
 def _merge_groups(arcs: DataFrame, labels: DataFrame) -> DataFrame:

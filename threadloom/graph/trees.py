@@ -114,10 +114,11 @@ def components(
         .where("size(labels) > 0")
         .selectExpr("*", "node AS component_id", "1 AS n_nodes")
     )
+    saved, n_ties = None, F.expr("count_if(size(labels) > 1)")
     while True:
-        saved = Saved(
-            nodes.groupBy("labels").agg(*totals), ties=F.expr("count_if(size(labels) > 1)")
-        )
+        earlier, saved = saved, Saved(nodes.groupBy("labels").agg(*totals), ties=n_ties)
+        if earlier:
+            earlier.release()
         parts = saved.rows.selectExpr("labels[0] AS node", "*")
         if not saved.measured["ties"]:
             return parts.drop("node", "labels")

@@ -43,11 +43,6 @@ def tag(name: str, value: Column | str) -> Column:
     return F.concat(F.lit(f"{name}="), F.coalesce(F.concat(value, F.lit("")), F.lit("")))
 
 
-def hasher(n_rows: int, max_bits: int = 18, binary: bool = False) -> HashingTF:
-    """Maps ``tokens`` to ``features`` by hashing.
-
-    Like a vocabulary, the features grow with the square root of the rows, but only up to
-    ``2 ** max_bits``, which bounds the size of every model.
-    """
-    bits = min(max_bits, max(12, 6 + n_rows.bit_length() // 2))
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << bits, binary=binary)
+def hasher(n_features: int) -> HashingTF:
+    """Maps ``tokens`` to so many ``features``, each of which says whether any of its tokens came."""
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True)

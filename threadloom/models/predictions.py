@@ -5,11 +5,12 @@ Repeated ids are merged first, so no later row can leak into training through a
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -17,12 +18,21 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.text import has_text, web_domain
 from threadloom.models.features import hasher, split_by_time, tag, tokens
+from threadloom.operators.skew import lookup_join
 from threadloom.operators.versions import merge_versions
+from threadloom.runtime import Saved, use_all_cores
 
-_MAX_ITERATIONS = 15
+# All tokens are hashed to this many features by default, which bounds a regression's size.
+N_FEATURES = 1 << 16
 
+# A fit ends when its loss has settled to within this share, and not at any count of iterations.
+_UNTIL_SETTLED = {"tol": 1e-6, "maxIter": 2**31 - 1}
+_SMOOTHING = 0.1
 
-def predict_controversial(comments: DataFrame, cutoff: int) -> DataFrame:
+
+def predict_controversial(
+    comments: DataFrame, cutoff: int, n_features: int = N_FEATURES
+) -> DataFrame:
     """The ``probability`` that each later comment splits the vote, beside its true ``label``.
 
     A logistic regression on the words of the body and the community. Few words matter, so an
@@ -32,7 +42,7 @@ def predict_controversial(comments: DataFrame, cutoff: int) -> DataFrame:
     split = split_by_time(merged.where("controversiality IN (0, 1)"), cutoff)
     known = F.array_append(tokens("body"), tag("subreddit", "subreddit")).alias("tokens")
     train, later = (
-        hasher(split.n_train, binary=True).transform(
+        hasher(n_features).transform(
             rows.select("id", F.col("controversiality").alias("label"), known)
         )
         for rows in (split.train, split.later)
@@ -43,14 +53,16 @@ def predict_controversial(comments: DataFrame, cutoff: int) -> DataFrame:
         family="binomial",
         regParam=0.6 / math.sqrt(split.n_train),
         elasticNetParam=1.0,
-        maxIter=_MAX_ITERATIONS,
+        **_UNTIL_SETTLED,
     )
     model = _fit(regression, train.select("label", "features"))
     probability = vector_to_array("probability")[1].alias("probability")
     return model.transform(later).select("id", "label", probability)
 
 
-def predict_thread_size(submissions: DataFrame, cutoff: int) -> DataFrame:
+def predict_thread_size(
+    submissions: DataFrame, cutoff: int, n_features: int = N_FEATURES
+) -> DataFrame:
     """The ``predicted`` and ``actual`` value of ln(1 + num_comments) for each later submission.
 
     An L1-penalised linear regression on what is known at the time of posting: the title's words,
@@ -69,7 +81,7 @@ def predict_thread_size(submissions: DataFrame, cutoff: int) -> DataFrame:
     known = F.concat(tokens("title"), tags).alias("tokens")
     actual = F.log1p("num_comments").alias("actual")
     train, later = (
-        hasher(split.n_train, binary=True).transform(rows.select("id", actual, known))
+        hasher(n_features).transform(rows.select("id", actual, known))
         for rows in (split.train, split.later)
     )
     if not split.n_train:
@@ -80,7 +92,7 @@ def predict_thread_size(submissions: DataFrame, cutoff: int) -> DataFrame:
         regParam=2 / math.sqrt(split.n_train),
         elasticNetParam=1.0,
         solver="l-bfgs",
-        maxIter=_MAX_ITERATIONS,
+        **_UNTIL_SETTLED,
     )
     model = _fit(regression, train.select("actual", "features"))
     return model.transform(later).select("id", "actual", "predicted")
@@ -89,25 +101,47 @@ def predict_thread_size(submissions: DataFrame, cutoff: int) -> DataFrame:
 def classify_community(comments: DataFrame, names: Sequence[str], cutoff: int) -> DataFrame:
     """For each later comment of the named communities, the one ``predicted`` from its text alone.
 
-    Multinomial naive Bayes, which learns in a single pass. ``predicted`` is null only if there is
-    nothing to learn from.
+    Multinomial naive Bayes, whose model is a table of counts by word and community, so it keeps
+    every word however many communities there are. ``predicted`` is null only if there is nothing
+    to learn from.
     """
     merged = merge_versions(comments, "subreddit", "created_utc", "body")
     split = split_by_time(merged.where(F.col("subreddit").isin(*names) & has_text("body")), cutoff)
     if not split.n_train:
         return split.later.selectExpr("id", "subreddit", "string(NULL) AS predicted")
-    communities = split.train.select("subreddit").distinct()
-    seen = F.lit(sorted(row.subreddit for row in communities.collect()))
-    # The model holds a number per community and feature, and at most about four million in all.
-    max_bits = min(18, 22 - len(names).bit_length())
-    train, later = (
-        hasher(split.n_train, max_bits).transform(rows.withColumn("tokens", tokens("body")))
-        for rows in (split.train, split.later)
+    written = split.train.select(F.expr("subreddit AS name"), F.explode(tokens("body")).alias("word"))
+    counts = Saved(written.groupBy("word", "name").count()).rows
+    # A community's score is prior + n_known_words * unseen, plus a bonus for each word it has used.
+    smoothed_total = F.zeroifnull("total") + _SMOOTHING * (counts.select("word").distinct().count() or 1)
+    communities = Saved(
+        split.train.groupBy(F.expr("subreddit AS name"))
+        .agg(F.log(F.count("*")).alias("prior"))
+        .join(counts.groupBy("name").agg(F.sum("count").alias("total")), "name", "left")
+        .select("name", "prior", F.log(_SMOOTHING / smoothed_total).alias("unseen"))
+    ).rows
+    bonus = F.log1p(F.col("count") / _SMOOTHING).cast("decimal(8, 6)").alias("bonus")
+    known = counts.select("word").distinct().select("word", F.lit(None), F.lit(1).cast("decimal(8, 6)"))
+    words = use_all_cores(split.later, "id").select("id", F.explode(tokens("body")).alias("word"))
+    bonuses = (
+        lookup_join(words, counts.select("word", "name", bonus).union(known), "word")
+        .groupBy("id", "name")
+        .agg(F.sum("bonus").cast("double").alias("bonus"))
+        .join(F.broadcast(communities), "name", "left")
+        .groupBy("id")
+        .agg(
+            F.expr("max(IF(name IS NULL, bonus, NULL)) AS n_known"),
+            F.expr("collect_list(struct(name, prior, unseen, bonus)) AS earned"),
+        )
+    )
+    # The caller's list bounds the communities, both here and in the broadcast above.
+    listed = json.dumps([row.asDict() | {"bonus": 0} for row in communities.collect()])
+    entry = "struct<name string, prior double, unseen double, bonus double>"
+    offers = F.concat(F.from_json(F.lit(listed), f"array<{entry}>"), F.coalesce("earned", F.array()))
+    scored = F.transform(
+        offers, lambda c: F.struct(c.prior + F.zeroifnull("n_known") * c.unseen + c.bonus, c["name"].alias("name"))
     )
-    labelled = train.withColumn("label", F.array_position(seen, F.col("subreddit")) - 1)
-    model = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="").fit(labelled)
-    predicted = F.get(seen, F.col("prediction").cast("int")).alias("predicted")
-    return model.transform(later).select("id", "subreddit", predicted)
+    predicted = F.array_max(scored)["name"].alias("predicted")
+    return split.later.join(bonuses, "id", "left").select("id", "subreddit", predicted)
 
 
 def _fit(estimator: Estimator, train: DataFrame) -> Model:

@@ -1,15 +1,16 @@
 """Topics of submissions, learned without labels.
 
 The model is probabilistic latent semantic analysis (Hofmann, 1999): each text is a mix of topics,
-and each topic a distribution over a vocabulary of bounded size. In every pass, tasks share their
-texts' words out among the topics, and Spark adds the shares up per word. Shares are whole numbers,
-so the model comes out the same however the texts are partitioned.
+and each topic a distribution over words. Every word is hashed to one of a fixed number of slots,
+which bounds the model without losing any, and common words weigh less. In every pass, tasks share
+their texts' words out among the topics, and Spark adds the shares up per slot. Shares are whole
+numbers, so the model comes out the same however the texts are partitioned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,22 +30,40 @@ ship_with_tasks(__name__)
 TOPICS = "submission_topics"
 TOPIC_WORDS = "topic_words"
 
-# Words in more than this share of the texts tell no topics apart, in whatever language.
-_MAX_TEXT_SHARE = 0.06
-_MIN_TEXTS = 3
-_MAX_VOCABULARY = 50_000
+# Words in more than this share of the texts weigh less and less.
+_FULL_WEIGHT_SHARE = 0.03
+# About so many texts give the topics their starting point. The fit itself takes all texts.
+_SEED_TEXTS = 5000
 
 _SMOOTHING = 0.05
-_STEPS_PER_TEXT = 6
-_PARTS_PER_WORD = 1024
+_PARTS_PER_WORD = 1 << 16
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``uses`` has a row for each word of the vocabulary, and its uses in each topic."""
+    """For each of the sorted ``slots`` in use: its weight, and its weighted uses in each topic."""
 
-    vocabulary: pa.Array
+    slots: np.ndarray
+    weights: np.ndarray
     uses: np.ndarray
+    tolerance: float
+
+    def seeded(self, texts: pa.ListArray) -> TopicModel:
+        """Start each topic from a group of like texts around the commonest word left over."""
+        text, word = self._entries(texts)
+        uses, free = np.zeros(self.uses.shape), np.ones(len(texts), np.bool_)
+        weight = self.weights[word]
+        length = np.sqrt(np.bincount(text, weight))
+        for topic in uses.T:
+            commonest = np.bincount(word, weight**2 * free[text]).argmax()
+            members = np.bincount(text, word == commonest) > 0
+            for _ in range(3):
+                centre = np.bincount(word, weight * members[text])
+                likeness = np.bincount(text, weight * centre[word]) * free / length
+                members = (likeness > 0) & (likeness >= np.quantile(likeness, 1 - 1 / len(uses.T)))
+            topic += np.bincount(word, weight * members[text], len(topic))
+            free &= ~members
+        return replace(self, uses=uses)
 
     def reestimate(self, texts: DataFrame) -> TopicModel:
         """One pass of expectation maximisation over all texts."""
@@ -59,49 +78,65 @@ class TopicModel:
             yield pa.record_batch([seen, *parts[seen].T], names=["word", *names])
 
         schema = ", ".join(f"{name} bigint" for name in ["word", *names])
-        totals = texts.select("words").mapInArrow(count_uses, schema).groupBy("word").sum(*names)
+        totals = texts.select("slots").mapInArrow(count_uses, schema).groupBy("word").sum(*names)
         words, *parts = (column.to_numpy() for column in totals.toArrow().columns)
         uses = np.zeros(self.uses.shape)
         uses[words] = np.column_stack(parts) / _PARTS_PER_WORD
-        return TopicModel(self.vocabulary, uses)
+        return replace(self, uses=uses)
+
+    def fitted(self, texts: DataFrame) -> TopicModel:
+        """Make passes until one moves less than the share ``tolerance`` of all uses."""
+        earlier, model = self, self.reestimate(texts)
+        while np.abs(model.uses - earlier.uses).sum() / 2 > self.tolerance * model.uses.sum():
+            earlier, model = model, model.reestimate(texts)
+        return model
 
     def assign(self, texts: DataFrame) -> DataFrame:
-        """Each text's main ``topic`` and its ``weight``. Texts without a known word draw by lot."""
+        """Each text's main ``topic`` and its ``weight``."""
 
         def main_topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, _, _, mixes in self._explain(batches):
-                decided = np.ptp(mixes, axis=0) > 0
-                topic = np.where(decided, mixes.argmax(axis=0), batch["lot"].to_numpy())
-                weight = mixes.max(axis=0) / sum(mixes)
-                columns = {"id": batch["id"], "subreddit": batch["subreddit"]}
-                yield pa.record_batch({**columns, "topic": topic, "weight": weight})
-
-        lots = texts.withColumn("lot", F.expr(f"pmod(xxhash64(words), {self.uses.shape[1]})"))
-        return lots.mapInArrow(
-            main_topics, "id string, subreddit string, topic bigint, weight double"
-        )
-
-    def leading_words(self, count: int) -> Iterator[tuple[int, int, str, float]]:
-        """(topic, rank, word, share) for the most used words of every topic."""
+                found = {"topic": mixes.argmax(axis=0), "weight": mixes.max(axis=0)}
+                yield pa.record_batch({"id": batch["id"], "subreddit": batch["subreddit"], **found})
+
+        schema = "id string, subreddit string, topic bigint, weight double"
+        return texts.select("id", "subreddit", "slots").mapInArrow(main_topics, schema)
+
+    def leading_slots(self, count: int) -> Iterator[tuple[int, int, int, float]]:
+        """(topic, rank, slot, share) for the most used slots of every topic."""
         for topic, uses in enumerate(self.uses.T):
             for rank, word in enumerate(np.argsort(-uses, kind="stable")[:count], start=1):
-                yield topic, rank, self.vocabulary[word].as_py(), uses[word] / (uses.sum() or 1)
+                yield topic, rank, self.slots[word], uses[word] / (uses.sum() or 1)
+
+    def _entries(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word of some texts: the number of its text, and its row in the model."""
+        rows = np.searchsorted(self.slots, texts.flatten().to_numpy())
+        return pc.list_parent_indices(texts).to_numpy(), rows
 
     def _explain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Per batch: its known words, and per topic its share of each word and of each text."""
+        """Per batch: its words, and per topic its share of each word and of each text.
+
+        A text's mix is refined until it has settled, whatever the other texts of its batch do.
+        """
         smoothed = self.uses + _SMOOTHING
         likelihood = np.ascontiguousarray((smoothed / smoothed.sum(axis=0)).T)
+
+        def share_out(words: np.ndarray, mixes: np.ndarray) -> np.ndarray:
+            shares = likelihood.take(words, axis=1) * mixes
+            return shares * (self.weights[words] / sum(shares))
+
         for batch in batches:
-            found = pc.index_in(batch["words"].flatten(), self.vocabulary)
-            texts = pc.list_parent_indices(batch["words"]).filter(found.is_valid()).to_numpy()
-            words = found.drop_null().to_numpy()
-            fits, mixes = likelihood.take(words, axis=1), np.ones((len(likelihood), len(batch)))
-            for _ in range(_STEPS_PER_TEXT):
-                shares = fits * mixes.take(texts, axis=1)
-                shares /= sum(shares)
-                per_text = [np.bincount(texts, row, len(batch)) for row in shares]
-                mixes = np.array(per_text) + _SMOOTHING
-            yield batch, words, shares, mixes
+            texts, words = self._entries(batch["slots"])
+            mixes = np.full((len(likelihood), len(batch)), 1 / len(likelihood))
+            moving, lengths, own_words = np.arange(len(batch)), np.bincount(texts), words
+            while len(moving):
+                shares = share_out(own_words, np.repeat(mixes[:, moving], lengths, axis=1))
+                mixed = np.add.reduceat(shares, np.cumsum(lengths) - lengths, axis=1) + _SMOOTHING
+                mixed /= sum(mixed)
+                moved = np.abs(mixed - mixes[:, moving]).max(axis=0) > self.tolerance
+                mixes[:, moving], own_words = mixed, own_words[np.repeat(moved, lengths)]
+                moving, lengths = moving[moved], lengths[moved]
+            yield batch, words, share_out(words, mixes.take(texts, axis=1)), mixes
 
 
 def discover_topics(
@@ -109,38 +144,43 @@ def discover_topics(
     submissions: DataFrame,
     k: int = 10,
     n_words: int = 10,
-    passes: int = 8,
+    n_slots: int = 1 << 18,
+    tolerance: float = 0.01,
     seed: int = 0,
 ) -> DataFrame:
     """Learn ``k`` topics from titles and post texts, and write two tables to ``destination``.
 
     ``submission_topics``, which is returned, has the main ``topic`` of every submission with any
-    word and that topic's ``weight`` in it. ``topic_words`` has each topic's leading words.
+    word and that topic's ``weight`` in it. ``topic_words`` has each topic's leading words; where
+    several share one of the ``n_slots`` slots, the commonest stands for them.
     """
     parts = (F.when(has_text(part), F.col(part)) for part in ("title", "selftext"))
     words = F.array_distinct(tokens(F.concat_ws(" ", *parts))).alias("words")
+    slot = f"int(pmod(xxhash64(word), {n_slots}))"
     merged = merge_versions(submissions, "subreddit", "title", "selftext")
-    saved = Saved(merged.select("id", "subreddit", words), n=F.expr("count_if(size(words) > 0)"))
-    texts = saved.rows.where("size(words) > 0")
-
-    most = max(_MIN_TEXTS, int(_MAX_TEXT_SHARE * saved.measured["n"]))
-    vocabulary = (
-        texts.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(f"count BETWEEN {_MIN_TEXTS} AND {most}")
-        .orderBy(F.desc("count"), "word")
-        .limit(_MAX_VOCABULARY)
-        .toArrow()
+    hashed = merged.select("id", "subreddit", words).withColumn(
+        "slots", F.expr(f"transform(words, word -> {slot})")
+    )
+    saved = Saved(hashed, n=F.expr("count_if(size(slots) > 0)"))
+    texts = saved.rows.where("size(slots) > 0")
+
+    counted = texts.selectExpr("explode(array_distinct(slots)) AS slot").groupBy("slot").count()
+    slots, counts = (column.to_numpy() for column in counted.toArrow().sort_by("slot").columns)
+    rarity = np.log(counts / (saved.measured["n"] + 1)) / np.log(_FULL_WEIGHT_SHARE)
+    model = TopicModel(slots, rarity.clip(0.03, 1) ** 2, np.zeros((len(slots), k)), tolerance)
+    if len(slots):
+        drawn = texts.where(f"pmod(xxhash64({seed}, id), {saved.measured['n']}) < {_SEED_TEXTS}")
+        seeds = drawn.select("id", "slots").toArrow().sort_by("id")
+        model = model.seeded(seeds["slots"].combine_chunks()).fitted(texts)
+
+    schema = StructType.fromDDL("topic bigint, rank bigint, slot int, share double")
+    leading = (
+        texts.selectExpr("explode(words) AS word")
+        .withColumn("slot", F.expr(slot))
+        .join(small_table(destination.spark, model.leading_slots(n_words), schema), "slot")
+        .groupBy("topic", "rank")
+        .agg(F.mode("word", deterministic=True).alias("word"), F.max("share").alias("share"))
     )
-    noise = np.random.default_rng(seed).gamma(10, 1 / (10 * k), (len(vocabulary), k))
-    uses = vocabulary["count"].to_numpy()[:, None] * noise
-    model = TopicModel(vocabulary["word"].combine_chunks(), uses)
-    for _ in range(passes if len(vocabulary) else 0):
-        model = model.reestimate(texts)
-
-    schema = StructType.fromDDL("topic bigint, rank bigint, word string, share double")
-    leading = small_table(destination.spark, model.leading_words(n_words), schema)
     change = destination.change()
     change.replace(TOPIC_WORDS, leading.coalesce(1))
     change.replace(TOPICS, model.assign(texts))
