@@ -170,3 +170,16 @@ def damaged_lines(draw):
 def test_records_are_those_of_a_plain_json_parser(spark, lines):
     expected = [tuple(row.values()) for row in brute_force.typed_rows(lines, FULL)]
     assert_same_rows(read_records(lines_of(spark, lines), FULL).select(*FULL.columns), expected)
+
+
+def test_numbers_in_text_columns_stay_as_written(spark):
+    values = ["9007199254740993.0", "1e400", "-12.50", '{"a":[1.10,"\\"2.0",3]}', '"1.0 \\"x"']
+    lines = [f'{{"id":12345678.0,"score":7.0,"title":{value}}}' for value in values]
+    found = read_records(lines_of(spark, lines), FULL).select("id", "score", "title")
+    assert_same_rows(found, [("t3_12345678.0", 7, title) for title in [*values[:-1], '1.0 "x']])
+
+
+def test_deep_nesting_in_an_unused_key_loses_no_record(spark):
+    lines = [f'{{"x":{"[" * depth}{"]" * depth},"id":"a","score":1}}' for depth in (999, 50_000)]
+    found = read_records(lines_of(spark, lines), FULL).select("id", "score")
+    assert_same_rows(found, [("t3_a", 1)] * 2)

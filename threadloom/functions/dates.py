@@ -26,6 +26,10 @@ _PATTERN_FIELDS = {
     "%H": _CLOCK.format(3600),
     "%M": _CLOCK.format(60),
     "%S": _CLOCK.format(1),
+    "%j": f"lpad(dayofyear({_DATE.format('seconds')}), 3, '0')",
+    "%w": f"string(dayofweek({_DATE.format('seconds')}) - 1)",
+    "%W": "lpad((dayofyear({0}) + 6 - weekday({0})) DIV 7, 2, '0')".format(_DATE.format("seconds")),
+    "%s": "string(seconds)",
 }
 
 
@@ -66,12 +70,23 @@ def month_bounds(year: int, month: int, zone: str = "UTC") -> tuple[int, int]:
 
 
 def define_strftime(spark: SparkSession) -> None:
-    """Offer ``strftime('%Y-%m-%d %H:%M:%S', seconds[, 'unixepoch'])`` to SQL, always in UTC."""
-    text = "pattern"
+    """Offer ``strftime('%Y-%m-%d %H:%M:%S', seconds[, 'unixepoch'])`` to SQL, always in UTC.
+
+    Further fields are the day of the year ``%j``, the weekday ``%w`` from Sunday as 0, the week
+    ``%W`` from the first Monday, epoch seconds ``%s``, and ``%%``. Any other fails the query.
+    """
+    # No field's value has a percent sign, so an unknown field can stand in for the escaped ones.
+    text = "replace(pattern, '%%', '%!')"
     for field, value in _PATTERN_FIELDS.items():
         text = f"replace({text}, '{field}', IF(contains(pattern, '{field}'), {value}, ''))"
+    known = "".join(field[1] for field in _PATTERN_FIELDS)
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION
             strftime(pattern string, seconds bigint, unit string DEFAULT 'unixepoch')
-            RETURNS string RETURN IF(unit = 'unixepoch', {text}, NULL)"""
+            RETURNS string RETURN CASE
+                WHEN contains(regexp_replace(pattern, '%[{known}%]', ''), '%')
+                    THEN raise_error('strftime has an unknown field in ' || pattern)
+                WHEN unit != 'unixepoch' THEN raise_error('strftime has no modifier ' || unit)
+                WHEN seconds IS NOT NULL THEN replace({text}, '%!', '%')
+            END"""
     )

@@ -13,8 +13,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Ways to read a key. Plain text passes numbers with a fraction through a double, exact text keeps
-# all their digits, and a typed value is a variant, which also knows its JSON type.
+# Ways to read a key. Plain text has numbers as they were written, exact text has their value in a
+# standard spelling, and a typed value is a variant, which also knows its JSON type.
 TEXT, EXACT_TEXT, TYPED = range(3)
 
 # A key that no line can hold, because it is drawn anew in every run.
@@ -23,7 +23,15 @@ _SEAL = f"k{uuid4().hex[:16]}"
 # Plain JSON only, but with texts and numbers of any length.
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'maxStringLen', '2147483647', 'maxNumLen', '2147483647',
-                 'columnNameOfCorruptRecord', 'broken')"""
+                 'maxNestingDepth', '{depth}', 'columnNameOfCorruptRecord', 'broken')"""
+
+# Variants are built by recursion, so only a parse without them may nest without limit.
+_VARIANT_DEPTH, _ANY_DEPTH = 1000, 2**31 - 1
+
+# The parser turns a number with a fraction or an exponent into text by way of a double. These are
+# the beginnings of values that may have suffered so, and all of a line up to the next such number.
+_MAYBE_ROUNDED = r"""\n(?:-?\d++\.\d|[\[{](?!deleted|removed)|"?-?Infinity)"""
+_NEXT_FRACTION = r"""\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE])|[^"\d-]++)*+)([-+.\deE]++)"""
 
 _RECORD = f"""IF(
     parsed.broken IS NULL AND size(parsed.{_SEAL}) = 2
@@ -56,7 +64,26 @@ def with_object(lines: DataFrame, keys: Mapping[str, int]) -> DataFrame:
         wanted = f"struct<{_wrapper(struct({TYPED: 'variant'}))}>"
         attempt = f"""transform(array({first}), first ->
             IF(first.broken IS NULL, CAST(first AS {wanted}), CAST({as_text} AS {wanted})))[0]"""
-    return _once(lines, "parsed", attempt).withColumn("record", F.expr(_RECORD)).drop("parsed")
+    record = f"transform(array({attempt}), parsed -> {_RECORD})"
+    if TEXT in keys.values():
+        record = f"transform({record}, found -> {_with_written_numbers(keys, struct({}))})"
+    return _once(lines, "record", f"{record}[0]")
+
+
+def _with_written_numbers(keys: Mapping[str, int], text_struct: str) -> str:
+    """The record ``found``, or in the rare case that its text may hold a rounded number, a copy
+    from a second parse, for which such numbers are wrapped in sealed strings."""
+    plain = [key for key, way in keys.items() if way == TEXT]
+    beginnings = ", ".join(f"left(found.`{key}`, 12)" for key in plain)
+    wrapped = f"""regexp_replace(line, r'{_NEXT_FRACTION}', '$1"{_SEAL}$2"')"""
+    unwrap = rf"""regexp_replace(again.`{{}}`, r'"?{_SEAL}([-+.\deE]+)"?', '$1')"""
+    values = (
+        f"{unwrap.format(key) if key in plain else f'found.`{key}`'} AS `{key}`"
+        for key in (*keys, _SEAL)
+    )
+    reread = f"transform({_parse(text_struct, wrapped)}.{_SEAL}, again -> struct({', '.join(values)}))"
+    suspect = rf"concat_ws('\n', '', {beginnings}) RLIKE r'{_MAYBE_ROUNDED}'"
+    return f"IF({suspect}, coalesce(get({reread}, 0), found), found)"
 
 
 def with_all_keys(lines: DataFrame) -> DataFrame:
@@ -79,9 +106,10 @@ def _wrapper(element: str) -> str:
     return f"{_SEAL} array<{element}>, broken string"
 
 
-def _parse(element: str) -> str:
-    sealed = f"""concat('{{"{_SEAL}":[', line, ',{{"{_SEAL}":true}}]}}')"""
-    return f"from_json({sealed}, '{_wrapper(element)}', {_STRICT})"
+def _parse(element: str, line: str = "line") -> str:
+    sealed = f"""concat('{{"{_SEAL}":[', {line}, ',{{"{_SEAL}":true}}]}}')"""
+    options = _STRICT.format(depth=_VARIANT_DEPTH if " variant" in element else _ANY_DEPTH)
+    return f"from_json({sealed}, '{_wrapper(element)}', {options})"
 
 
 def _once(rows: DataFrame, name: str, expression: str) -> DataFrame:
