@@ -120,7 +120,7 @@ def test_statistics_follow_each_types_order(spark, dataset, exact):
     store(dataset, comments=rows)
     analyze_dataset(dataset, exact)
     assert_same_rows(
-        dataset.read("statistics").drop("kind"),
+        dataset.read("statistics").where(f"is_exact = {exact}").drop("kind", "is_exact"),
         [
             ("n", 2, 0, 2, "9", "10"),
             ("x", 2, 0, 2, "9.5", "10.5"),

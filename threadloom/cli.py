@@ -7,10 +7,9 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from threadloom.errors import Refused
 from threadloom.functions.paths import COMMENTS, SUBMISSIONS
@@ -21,7 +20,8 @@ from threadloom.profiles import PROFILE_NAMES
 from threadloom.runtime import Saved, build_session, release_scratch
 from threadloom.sources.dumps import DumpFiles
 from threadloom.store.dataset import Dataset
-from threadloom.store.layout import optimize_layout
+from threadloom.store.directory import build_key_directory, look_up
+from threadloom.store.layout import LOOKUP_KEYS, optimize_layout
 from threadloom.store.reading import run_sql
 from threadloom.store.repair import drop_repeated_rows
 from threadloom.store.statistics import analyze_dataset
@@ -35,6 +35,9 @@ _ARGUMENTS = {
     "dumps": {"nargs": "+", "help": "dump files, folders or quoted globs"},
     "folder": {"help": "the folder that dumps arrive in"},
     "query": {"help": "a Spark SQL query, with :name for parameters"},
+    "key": {"choices": LOOKUP_KEYS, "help": "the column to search"},
+    "value": {"help": "the value to look for"},
+    "--keys": {"action": "store_true", "help": "also record where each author and id occurs"},
     "--comments": {
         "dest": "kind",
         "action": "store_const",
@@ -46,15 +49,15 @@ _ARGUMENTS = {
     "--communities": {"metavar": "NAMES", "help": "only these; @FILE reads the names from a file"},
     "--slice": {"metavar": "START:STOP:STEP", "help": "take only this part of the list"},
     "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "files per commit"},
-    "--checkpoint": {"required": True, "help": "a shared folder for the stream's progress"},
+    "--checkpoint": {"required": True, "help": "a shared folder for the job's working files"},
     "--every": {"type": float, "metavar": "SECONDS", "help": "keep looking, with this pause"},
     "--exact": {"action": "store_true", "help": "count distinct values exactly"},
     "--lines": {"action": "store_true", "help": "also parse the lines and count the bad ones"},
     "--set": {
         "action": "append",
         "default": [],
-        "metavar": "NAME=VALUE",
-        "help": "a parameter; the value is read as JSON if it can be, else as text",
+        "metavar": "NAME[:json]=VALUE",
+        "help": "a parameter; it is text unless :json asks for a number, a flag or null",
     },
     "--conf": {
         "action": "append",
@@ -121,6 +124,8 @@ def index(spark: SparkSession, options: Options) -> None:
     """Lay a dataset's tables out for lookups, and collect their statistics."""
     dataset = Dataset(spark, options.dataset)
     optimize_layout(dataset)
+    if options.keys:
+        build_key_directory(dataset)
     analyze_dataset(dataset, options.exact).show(options.rows)
 
 
@@ -128,14 +133,15 @@ def sql(spark: SparkSession, options: Options) -> None:
     """Run a read-only query over a dataset's tables."""
     parameters = {}
     for name, _, value in (setting.partition("=") for setting in options.set):
-        parameters[name] = value
-        with suppress(ValueError):
-            parameters[name] = json.loads(value)
-    result = run_sql(Dataset(spark, options.dataset), options.query, parameters)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+        is_typed = name.endswith(":json")
+        parameters[name.removesuffix(":json")] = json.loads(value) if is_typed else value
+    _deliver(run_sql(Dataset(spark, options.dataset), options.query, parameters), options)
+
+
+def find(spark: SparkSession, options: Options) -> None:
+    """Fetch the rows of one author, id, thread or parent."""
+    dataset = Dataset(spark, options.dataset)
+    _deliver(look_up(dataset, options.kind, options.key, options.value), options)
 
 
 def status(spark: SparkSession, options: Options) -> None:
@@ -170,7 +176,8 @@ _COMMANDS: dict[Callable, str] = {
     watch: "dataset folder --checkpoint --comments --profile --batch-size --every",
     upsert: "dataset dumps --comments --profile",
     repair: "dataset --comments",
-    index: "dataset --exact --rows",
+    index: "dataset --keys --exact --rows",
+    find: "dataset key value --comments --output --rows",
     sql: "dataset query --set --output --rows",
     status: "dataset",
 }
@@ -201,6 +208,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
             release_scratch()
 
 
+def _deliver(result: DataFrame, options: Options) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _names(options: Options) -> str:
     names = options.communities or EVERY_COMMUNITY
     return Path(names[1:]).read_text(encoding="utf-8") if names.startswith("@") else names

@@ -25,6 +25,10 @@ class FileSystem:
     def absolute(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """The absolute path with percent escapes, as Spark reports the files of a scan."""
+        return self._path(self.absolute(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -33,7 +33,8 @@ def build_dataset(
     All of it happens under a new staging name, and both tables replace the published ones in one
     commit. Until then readers see the earlier dataset, and a build that fails changes nothing.
     ``audit`` may inspect the finished staging dataset, and keeps it unpublished by raising.
-    The wide profile is loaded in batches of ``batch_size`` files and keeps their ledger.
+    The wide profile is loaded in batches of ``batch_size`` files. Every build keeps a ledger, so
+    ``load_in_batches`` can bring it up to date later.
     """
     found = as_dumps(dataset.spark, dumps)
     found.require(*KINDS)

@@ -22,16 +22,18 @@ from pyspark.sql import functions as F
 from threadloom.functions.paths import COMMENTS, KINDS
 from threadloom.ingest.records import REJECT_COLUMNS, inspect_lines, parse_lines
 from threadloom.plans.batches import DEFAULT_BATCH_SIZE, LOAD_ORDER, number_batches
-from threadloom.plans.ledger import mark_loaded
+from threadloom.plans.ledger import file_states, mark_loaded
 from threadloom.plans.selection import Names, as_names, pick_communities
 from threadloom.profiles import Profile, get_profile
 from threadloom.runtime import Saved, in_turn, side_by_side
-from threadloom.sources.dumps import Dumps, DumpsLike, as_dumps
+from threadloom.sources.dumps import TEXT_LINE, CompressedDumps, Dumps, DumpsLike, as_dumps
 from threadloom.store.dataset import (
     DAMAGED,
+    FAILED,
     HISTORY,
     LEDGER,
     QUARANTINE,
+    RAW_LEDGER,
     Change,
     Dataset,
     Written,
@@ -40,6 +42,8 @@ from threadloom.store.dataset import (
 
 log = logging.getLogger(__name__)
 
+LINES = "lines"
+
 # table_rows is the size of the load's table just after it.
 HISTORY_COLUMNS = (
     "run_no bigint, time timestamp, command string, table_name string, table_rows bigint"
@@ -57,7 +61,11 @@ class Load:
     kind: str
     records: Written
     n_bad_lines: int
-    n_damaged_archives: int
+    damaged: Written
+
+    @property
+    def n_damaged_archives(self) -> int:
+        return self.damaged.n_rows
 
     @property
     def n_rows(self) -> int:
@@ -66,6 +74,8 @@ class Load:
 
 @dataclass(frozen=True)
 class BatchedLoad:
+    """Files that this run found damaged count as neither loaded nor skipped."""
+
     n_files_loaded: int
     n_files_skipped: int
     batches: list[Load]
@@ -81,15 +91,15 @@ def load_dumps(
     """Append all records of some dumps to the table of their kind, creating it if need be.
 
     Nothing is de-duplicated: loading a file twice doubles its rows. A missing file, a file of the
-    other kind or a table of another profile is refused. The rows are committed together with a
-    ``history`` row that records ``arguments``, by default those of this call.
+    other kind or a table of another profile is refused. The rows are committed together with their
+    ledger entries and a ``history`` row that records ``arguments``, by default the call's own.
     """
     profile = get_profile(profile, kind)
     found = as_dumps(dataset.spark, dumps)
     found.require(kind)
     change = dataset.change()
-    load = append_lines(change, found.lines(), profile)
-    _append_history(change, arguments or describe_load(dumps, profile), profile.table)
+    load = _append_dumps(change, found, profile, found.files)
+    append_history(change, arguments or describe_load(dumps, profile), profile.table)
     change.commit()
     return load
 
@@ -120,9 +130,10 @@ def load_raw(dataset: Dataset, dumps: DumpsLike) -> list[Load]:
     found = as_dumps(dataset.spark, dumps)
     found.require(*KINDS)
     change, loads = dataset.change(), []
+    log.info("%d file(s) to load", found.count())
     for profile in (get_profile("raw", kind) for kind in KINDS):
-        loads.append(append_lines(change, found.of_kind(profile.kind).lines(), profile))
-        _append_history(change, describe_load(dumps, profile), profile.table)
+        loads.append(_append_dumps(change, found.of_kind(profile.kind), profile, found.files))
+        append_history(change, describe_load(dumps, profile), profile.table)
     change.commit()
     return loads
 
@@ -139,21 +150,23 @@ def load_in_batches(
 
     Each batch of files is committed together with its ledger entries, so the load can be stopped
     at any time and simply run again. ``batch_size`` may differ by kind. ``before_commit`` sees
-    each written batch, and stops the load by raising.
+    each written batch, and stops the load by raising. A damaged archive gets no ledger entry, and
+    is tried again once its size or time has changed. Each table that grew gets a history row.
     """
     given = batch_size if isinstance(batch_size, Mapping) else dict.fromkeys(KINDS, batch_size)
     sizes = {kind: given.get(kind, DEFAULT_BATCH_SIZE) for kind in KINDS}
     if min(sizes.values()) < 1:
         raise ValueError("a batch needs at least one file")
-    pending = as_dumps(dataset.spark, dumps)
+    found = pending = as_dumps(dataset.spark, dumps)
     pending.require(*kinds)
     change = dataset.change()
     profiles = [get_profile(profile, kind) for kind in kinds]
     for each in profiles:
         change.declare(each.table, each.ddl, each.name)
-    n_skipped = 0
-    if LEDGER in change.tables:
-        marked = Saved(mark_loaded(pending.files, change.read(LEDGER)), n=F.count_if("loaded"))
+    ledger, n_skipped = _ledger_of(profiles[0]), 0
+    if ledger in change.tables:
+        failed = change.read(FAILED) if FAILED in change.tables else None
+        marked = Saved(mark_loaded(found.files, change.read(ledger), failed), n=F.count_if("loaded"))
         pending, n_skipped = pending.only(marked.rows.where("NOT loaded")), marked.measured["n"]
     log.info("%d file(s) to load, %d skipped as already loaded", pending.count(), n_skipped)
 
@@ -161,28 +174,47 @@ def load_in_batches(
 
     def write(profile: Profile, number: int) -> tuple[Change, Load]:
         batch, prepared = batch_of(profile.kind, number), change.blank()
-        entries = batch.files.selectExpr("file", "unix_timestamp() AS load_time")
-        load, _ = side_by_side(
-            dataset.spark,
-            lambda: append_lines(prepared, batch.lines(), profile),
-            lambda: prepared.append(LEDGER, entries),
-        )
-        return prepared, load
+        return prepared, _append_dumps(prepared, batch, profile, found.files)
 
     writes = (
         partial(write, each, number + 1)
         for each in profiles
         for number in range(math.ceil(pending.count(each.kind) / sizes[each.kind]))
     )
-    with closing(in_turn(dataset.spark, writes, _BATCHES_UNDER_WAY)) as written:
-        for prepared, load in written:
-            if before_commit:
-                before_commit(load)
-            change.absorb(prepared)
-            change.commit()
-            loads.append(load)
+    try:
+        with closing(in_turn(dataset.spark, writes, _BATCHES_UNDER_WAY)) as written:
+            for prepared, load in written:
+                if before_commit:
+                    before_commit(load)
+                change.absorb(prepared)
+                change.commit()
+                loads.append(load)
+        change.commit()
+    finally:
+        # A run that is stopped has stored its earlier batches, and so has a history too.
+        closing_change, grown = dataset.change(), {load.kind for load in loads if load.n_rows}
+        for each in profiles:
+            if each.kind in grown:
+                append_history(closing_change, describe_load(dumps, each), each.table)
+        closing_change.commit()
+    n_damaged = sum(load.n_damaged_archives for load in loads)
+    return BatchedLoad(pending.count() - n_damaged, n_skipped, loads)
+
+
+def store_lines(dataset: Dataset, archives: CompressedDumps) -> DataFrame:
+    """Append the archives' ``text_lines`` to the table ``lines``, and return those rows.
+
+    Each damaged archive goes to ``damaged_archives`` with its reason, in the same pass.
+    """
+    target = f"IF(line_no IS NULL, '{DAMAGED}', '{LINES}') AS target"
+    routed = archives.lines().selectExpr(*TEXT_LINE, "fault AS reason", target)
+    change = dataset.change()
+    change.declare(LINES, columns_of(routed.drop("reason", "target").schema))
+    change.declare(DAMAGED, columns_of(routed.schema, REJECT_COLUMNS[DAMAGED]))
+    written = change.append_routed(routed, [LINES, DAMAGED])
     change.commit()
-    return BatchedLoad(pending.count(), n_skipped, loads)
+    _warn_of(written[DAMAGED])
+    return written[LINES].read().drop("reason")
 
 
 def quarantine_bad_lines(dataset: Dataset, lines: DataFrame) -> DataFrame:
@@ -202,15 +234,44 @@ def append_lines(change: Change, lines: DataFrame, profile: Profile) -> Load:
     for name, columns in REJECT_COLUMNS.items():
         change.declare(name, columns_of(parsed.schema, columns))
     written = change.append_routed(parsed, [profile.table, *REJECT_COLUMNS])
-    load = Load(
-        profile.kind, written[profile.table], written[QUARANTINE].n_rows, written[DAMAGED].n_rows
-    )
+    load = Load(profile.kind, written[profile.table], written[QUARANTINE].n_rows, written[DAMAGED])
     log.info("%s: %d row(s), %d bad line(s)", profile.table, load.n_rows, load.n_bad_lines)
+    _warn_of(load.damaged)
+    return load
+
+
+def append_to_ledger(change: Change, files: DataFrame, profile: Profile) -> None:
+    change.append(_ledger_of(profile), files.selectExpr("file", "unix_timestamp() AS load_time"))
+
+
+def _append_dumps(change: Change, dumps: Dumps, profile: Profile, listing: DataFrame) -> Load:
+    """Add the dumps' rows, ledger entries for the intact ones, and the others' listed state."""
+    spark, lines = change.dataset.spark, dumps.lines()
+    if not isinstance(dumps, CompressedDumps):
+        # Lines that are already unpacked cannot turn out damaged, so the ledger need not wait.
+        entering = partial(append_to_ledger, change, dumps.files, profile)
+        return side_by_side(spark, partial(append_lines, change, lines, profile), entering)[0]
+    load, intact, writes = append_lines(change, lines, profile), dumps.files, []
     if load.n_damaged_archives:
-        log.warning("%d damaged archive(s) left out; see %s", load.n_damaged_archives, DAMAGED)
+        damaged = load.damaged.read().select("file")
+        intact = intact.join(damaged, "file", "left_anti")
+        failed = file_states(listing).join(damaged, "file", "left_semi")
+        writes.append(partial(change.append, FAILED, failed))
+    side_by_side(spark, partial(append_to_ledger, change, intact, profile), *writes)
     return load
 
 
+def _ledger_of(profile: Profile) -> str:
+    """Raw tables have their own ledger, so a file can be loaded both ways into one dataset."""
+    return LEDGER if profile.table in KINDS else RAW_LEDGER
+
+
+def _warn_of(damaged: Written) -> None:
+    if damaged.n_rows:
+        message = "%d damaged archive(s) left out; see the table %s of %s"
+        log.warning(message, damaged.n_rows, DAMAGED, damaged.dataset.path)
+
+
 def _cut_into_batches(dumps: Dumps, sizes: Mapping[str, int]) -> Callable[[str, int], Dumps]:
     most = max(math.ceil(dumps.count(kind) / sizes[kind]) for kind in KINDS)
     if most <= 1:
@@ -218,7 +279,7 @@ def _cut_into_batches(dumps: Dumps, sizes: Mapping[str, int]) -> Callable[[str,
     return dumps.in_batches(Saved(number_batches(dumps.files, sizes, dumps.count())).rows, most)
 
 
-def _append_history(change: Change, arguments: Sequence[str], table: str) -> None:
+def append_history(change: Change, arguments: Sequence[str], table: str) -> None:
     run_no = change.count(HISTORY) + 1 if HISTORY in change.tables else 1
     command = json.dumps(list(arguments), separators=(",", ":"), ensure_ascii=False)
     entry = (run_no, datetime.now(UTC), command, table, change.count(table))

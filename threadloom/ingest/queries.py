@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from threadloom.errors import MissingDump, Stopped
 from threadloom.functions.coercion import to_bigint
 from threadloom.functions.paths import COMMENTS, KINDS, SUBMISSIONS, dump_kind
-from threadloom.ingest import building, loading, releases, reports
+from threadloom.ingest import building, loading, promoting, releases, reports
 from threadloom.operators.activity import yearly_activity
+from threadloom.operators.lookups import by_ids, in_month
 from threadloom.operators.skew import lookup_join
 from threadloom.operators.versions import both_kinds, posts_and_comments
 from threadloom.plans.selection import missing_dumps
@@ -29,12 +30,16 @@ from threadloom.sources.tables import (
     read_name_list,
     read_release,
     read_submissions,
+    read_table,
     table_path,
 )
 from threadloom.store.dataset import HISTORY, LEDGER, QUARANTINE, Dataset
+from threadloom.store.layout import LOOKUP_KEYS, optimize_layout
 from threadloom.store.queries import stored_dataset
 from threadloom.store.reading import open_forum, read_linked
 
+_LOOKED_UP = ("subreddit", "id", "author", "created_utc", "score")
+
 # An example of a profile of one's own. ``edited`` is either a flag or the time of the edit.
 ENGAGEMENT = Profile(
     "engagement",
@@ -102,6 +107,34 @@ def load_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_kinds(*(dataset.read(f"raw_{kind}") for kind in KINDS), "*")
 
 
+def promote_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the compressed dumps raw, and from that alone build full tables with two more columns."""
+    raw, typed, added = Dataset.scratch(spark), Dataset.scratch(spark), ("subreddit_id", "retrieved_on")
+    loading.load_raw(raw, read_archives(spark, data_dir).without_strays())
+    promoting.promote_raw(raw, typed, "full", known_fields(*added))
+    return posts_and_comments(*open_forum(typed), *added)
+
+
+def load_into_prepared_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append two deliveries to laid-out tables, and run every kind of lookup after each."""
+    dataset, dumps, found = stored_dataset(spark, data_dir), read_lines(spark, data_dir), []
+    wanted = dict.fromkeys(LOOKUP_KEYS, read_table(spark, data_dir, "wanted_ids"))
+    wanted["author"] = read_table(spark, data_dir, "study_authors").selectExpr("author AS id")
+    optimize_layout(dataset)
+    is_main = F.col("file").startswith("dumps/main/")
+    for load_no, delivery in enumerate((is_main, ~is_main), 1):
+        for kind in KINDS:
+            loading.load_dumps(dataset, dumps.where(delivery).of_kind(kind), kind)
+        optimize_layout(dataset)
+        for kind, rows in zip(KINDS, open_forum(dataset)):
+            lookups = {key: by_ids(rows, wanted[key], key) for key in wanted if key in rows.columns}
+            lookups["month"] = in_month(rows, "harbor_talk", 2020, 10)
+            for access, hits in lookups.items():
+                labels = f"{load_no}L AS load_no", f"'{access}' AS access", f"'{kind}' AS kind"
+                found.append(hits.selectExpr(*labels, *_LOOKED_UP))
+    return reduce(DataFrame.union, found)
+
+
 def load_list_in_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the comments of the ``broad`` list in three runs, and sum up what each one added."""
     dumps, names = read_release(spark, data_dir), read_name_list(spark, data_dir, "broad")

@@ -211,3 +211,27 @@ SELECT kind, year, field,
             WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS json_type,
        count(*) AS n_records, count(*) / max(n_all) AS share
 FROM fields GROUP BY ALL"""
+
+_LOOKED_UP = "subreddit, id, author, created_utc, score"
+_ACCESSES = {
+    "month": "subreddit = 'harbor_talk' AND created_utc > 1601510400 AND created_utc < 1604188800",
+    "author": "author IN (SELECT author FROM study_authors)",
+    **{name: f"{name} IN (SELECT id FROM wanted_ids)" for name in ("id", "link_id", "parent_id")},
+}
+
+LOAD_INTO_PREPARED_DATASET = f"""
+WITH {RECORDS},
+loaded AS (SELECT *, IF(starts_with(file, 'dumps/main/'), 1, 2) AS since FROM records),
+kept AS MATERIALIZED (
+    SELECT 0 AS since, 'comments' AS kind, {_LOOKED_UP}, link_id, parent_id FROM forum_comments
+    UNION ALL SELECT 0, 'submissions', {_LOOKED_UP}, NULL, NULL FROM forum_submissions
+    UNION ALL SELECT since, kind, {keys(_LOOKED_UP.replace(",", ""), "t3_")}, NULL, NULL
+    FROM loaded WHERE kind = 'submissions'
+    UNION ALL SELECT since, kind, {keys(_LOOKED_UP.replace(",", "") + " link_id parent_id", "t1_")}
+    FROM loaded WHERE kind = 'comments')
+""" + " UNION ALL ".join(
+    f"""SELECT {load_no}::BIGINT AS load_no, '{access}' AS access, kind, {_LOOKED_UP}
+        FROM kept WHERE since <= {load_no} AND {condition}"""
+    for load_no in (1, 2)
+    for access, condition in _ACCESSES.items()
+)

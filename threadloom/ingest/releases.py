@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from threadloom.errors import ProfileMismatch
 from threadloom.functions.paths import COMMENTS, SUBMISSIONS
+from threadloom.ingest.loading import append_history, append_to_ledger, describe_load
 from threadloom.ingest.records import REJECT_COLUMNS, parse_lines, read_records
 from threadloom.operators.skew import lookup_join
 from threadloom.profiles import Profile, get_profile, known_fields
-from threadloom.runtime import Saved, side_by_side
+from threadloom.runtime import Saved, file_count_for, side_by_side
 from threadloom.sources.dumps import DumpsLike, as_dumps
 from threadloom.store.dataset import Change, Dataset
+from threadloom.store.layout import append_laid_out
 
 # Of an id's records, the last in this order is the newest. A null crawl time is the oldest.
 CRAWL_ORDER = ("retrieved_on", "file", "line_no")
@@ -40,13 +42,13 @@ def upsert_release(
     Each id's newest record replaces all stored rows with that id, or is inserted. Other rows stay
     as they are. Merging the same release again changes no row, not even in the quarantine.
 
-    A join on the ids alone finds the files that hold a row to replace, and only those are
-    rewritten. In a laid-out table, these are the files of the release's own communities.
+    A join on the ids alone finds the folders that hold a row to replace, and only those are
+    rewritten. A laid-out table stays so. The run is entered in the ledger and the history.
     """
     profile = get_profile(profile, kind)
     if not profile.prefixed_ids or "id" not in profile.columns:
         raise ProfileMismatch(f"rows of profile {profile.name} need not have an id to merge by")
-    dumps = as_dumps(dataset.spark, dumps)
+    arguments, dumps = ["upsert", *describe_load(dumps, profile)], as_dumps(dataset.spark, dumps)
     dumps.require(kind)
     change = dataset.change()
     change.declare(profile.table, profile.ddl, profile.name)
@@ -62,19 +64,24 @@ def upsert_release(
     stored = change.read(profile.table)
     if change.table(profile.table).folders:
         hits = lookup_join(stored.select("id", "_metadata.file_path"), crawled, "id", "left_semi")
-        # At most one path per file of the table, a list that planning any scan holds anyway.
-        files = hits.select("file_path").distinct().collect()
-        stored = change.take_out(profile.table, [row.file_path for row in files])
+        stored = change.take_out(profile.table, change.folders_holding(profile.table, hits))
     merged = latest.unionByName(lookup_join(stored, crawled, "id", "left_anti"))
+    write = partial(change.append, profile.table, merged, profile.name)
+    if change.table(profile.table).cluster_by:
+        n_files = file_count_for(stored.unionByName(records.select(*profile.columns)))
+        write = partial(append_laid_out, change, profile.table, merged, n_files)
+    intact = dumps.files.join(parsed.rows.where("line_no IS NULL"), "file", "left_anti")
     side_by_side(
         dataset.spark,
-        partial(change.append, profile.table, merged, profile.name),
+        write,
+        partial(append_to_ledger, change, intact, profile),
         *(
             partial(_append_new_rejects, change, name, parsed.rows)
             for name in REJECT_COLUMNS
             if parsed.measured[name]
         ),
     )
+    append_history(change, arguments, profile.table)
     change.commit()
     parsed.release()
 

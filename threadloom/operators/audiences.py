@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.text import is_named
-from threadloom.operators.ranking import top_per_group
+from threadloom.operators.ranking import running_totals, top_per_group
 from threadloom.operators.skew import find_hot_keys, lookup_join
 from threadloom.runtime import Saved
 
@@ -66,6 +66,38 @@ def community_overlap(comments: DataFrame, min_shared: int = 3, tile_size: int =
     )
 
 
+def similar_audiences(comments: DataFrame, min_percent: int = 10, tile_size: int = 256) -> DataFrame:
+    """Exactly the pairs of communities whose members have a Jaccard index of ``min_percent``.
+
+    Unlike a fixed count, a share prunes well: a community can set that share of its most
+    widespread members aside, and needs a partner of comparable size. The columns are those of
+    ``community_overlap``.
+    """
+    if not 0 < min_percent <= 100:
+        raise ValueError("min_percent must be above 0 and at most 100")
+    members = Saved(memberships(comments)).rows
+    reaches = members.groupBy("author").agg(F.count("*").alias("reach"))
+    ranked = running_totals(
+        lookup_join(members, reaches, "author"), ["subreddit"], ["reach", "author"], {"n": F.lit(1)}
+    )
+    kept = ranked.where(f"reach > 1 AND 100 * (n_total - n + 1) >= {min_percent} * n_total")
+    pairs, sizes = Saved(_count_candidates(kept, tile_size)).rows, members.groupBy("subreddit").count()
+    for side in "ab":
+        pairs = lookup_join(pairs, sizes.toDF(f"subreddit_{side}", f"n_{side}"), f"subreddit_{side}")
+    # Each member of the smaller community is looked up in the larger.
+    return (
+        pairs.where(f"100 * least(n_a, n_b) >= {min_percent} * greatest(n_a, n_b)")
+        .withColumn("subreddit", F.expr("IF(n_a < n_b, subreddit_a, subreddit_b)"))
+        .join(members, "subreddit")
+        .withColumn("subreddit", F.expr("IF(n_a < n_b, subreddit_b, subreddit_a)"))
+        .join(members, ["subreddit", "author"], "left_semi")
+        .groupBy("subreddit_a", "subreddit_b")
+        .agg(F.count("*").alias("n_shared"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b"))
+        .where(f"100 * n_shared >= {min_percent} * (n_a + n_b - n_shared)")
+        .withColumn("jaccard", F.expr("n_shared / (n_a + n_b - n_shared)"))
+    )
+
+
 def _count_candidates(kept: DataFrame, tile_size: int) -> DataFrame:
     """Count the kept members that communities have in common.
 

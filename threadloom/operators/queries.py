@@ -121,6 +121,11 @@ def participation_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.participation_inequality(read_comments(spark, data_dir))
 
 
+def similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of communities that share at least a tenth of all their commenters."""
+    return audiences.similar_audiences(read_comments(spark, data_dir), min_percent=10)
+
+
 def community_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of communities that share at least three commenters."""
     return audiences.community_overlap(read_comments(spark, data_dir))

@@ -174,14 +174,18 @@ SELECT subreddit, n AS n_authors, sum(x)::BIGINT AS n_comments,
        sum(x) FILTER (place <= ceil(n / 100)) / sum(x) AS top_share
 FROM counts GROUP BY subreddit, n"""
 
-COMMUNITY_OVERLAP = f"""
+_SHARED_MEMBERS = f"""
 WITH members AS (
     SELECT subreddit, author, count(*) OVER (PARTITION BY subreddit) AS n FROM forum_comments
     WHERE subreddit IS NOT NULL AND {NAMED} GROUP BY subreddit, author)
 SELECT a.subreddit AS subreddit_a, b.subreddit AS subreddit_b, count(*) AS n_shared,
        a.n AS n_a, b.n AS n_b, count(*) / (a.n + b.n - count(*)) AS jaccard
 FROM members a JOIN members b ON a.author = b.author AND a.subreddit < b.subreddit
-GROUP BY a.subreddit, b.subreddit, a.n, b.n HAVING count(*) >= 3"""
+GROUP BY a.subreddit, b.subreddit, a.n, b.n"""
+
+COMMUNITY_OVERLAP = f"{_SHARED_MEMBERS} HAVING count(*) >= 3"
+
+SIMILAR_AUDIENCES = f"{_SHARED_MEMBERS} HAVING 10 * count(*) >= a.n + b.n - count(*)"
 
 THREAD_COMMENTS = f"""
 WITH {MERGED}

@@ -43,7 +43,7 @@ def possible_parents(submissions: DataFrame, comments: DataFrame, *columns: str)
     )
 
 
-def posts_and_comments(submissions: DataFrame, comments: DataFrame) -> DataFrame:
+def posts_and_comments(submissions: DataFrame, comments: DataFrame, *more: str) -> DataFrame:
     """Both tables as one. ``text`` is a submission's selftext or a comment's body."""
     absent = F.lit(None).cast("string")
     return both_kinds(
@@ -52,4 +52,5 @@ def posts_and_comments(submissions: DataFrame, comments: DataFrame) -> DataFrame
         ),
         comments.withColumns({"title": absent, "text": F.col("body")}),
         *"subreddit id author created_utc score link_id parent_id title text".split(),
+        *more,
     )

@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from threadloom.functions.paths import is_dump
 
 
-def mark_loaded(listing: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add ``loaded``, which says whether the ledger knows a file."""
-    known = ledger.select("file", F.lit(True).alias("loaded")).distinct()
-    return listing.join(known, "file", "left").fillna({"loaded": False})
+def mark_loaded(listing: DataFrame, ledger: DataFrame, failed: DataFrame | None = None) -> DataFrame:
+    """Add ``loaded``: the ledger knows the file, or it has ``failed`` and not changed since."""
+    known = ledger.select("file")
+    if failed is not None:
+        known = known.union(file_states(listing).intersect(failed).select("file"))
+    marked = listing.join(known.distinct().withColumn("loaded", F.lit(True)), "file", "left")
+    return marked.fillna({"loaded": False})
+
+
+def file_states(listing: DataFrame) -> DataFrame:
+    """What shows whether a file has changed: its size, and its time if the listing has that."""
+    time = "modified_utc" if "modified_utc" in listing.columns else "bigint(NULL) AS modified_utc"
+    return listing.selectExpr("file", "size_bytes", time)
 
 
 def reconcile_ledger(listing: DataFrame, ledger: DataFrame) -> DataFrame:

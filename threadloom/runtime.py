@@ -78,8 +78,7 @@ def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     if not shared:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="threadloom-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{tempfile.gettempdir()}"
     own = _scratch_roots.setdefault(shared, NewFolder(spark, shared.rstrip("/"), "threadloom"))
     return NewFolder(spark, own.path, label)
 

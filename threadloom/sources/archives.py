@@ -18,9 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from threadloom.runtime import MIB, ship_with_tasks
+from threadloom.operators.skew import lookup_join
+from threadloom.runtime import MIB, Saved, estimated_bytes, ship_with_tasks
 from threadloom.sources.listing import locate
 
 ship_with_tasks(__name__)
@@ -30,9 +32,11 @@ BAD_ENCODING = "bad_encoding"
 
 # zstd expands data at most 32,768-fold, so small feeds bound what one call can return.
 _FEED_BYTES = 4096
-_BLOCK_BYTES = MIB // 2
+# Spark reads Parquet 4,096 rows at a time, so saved blocks must be small.
+_BLOCK_BYTES = MIB // 64
 _BATCH_BYTES = 4 * MIB
 _KEPT_BYTES = 256 * MIB
+_SCAN_TASK_BYTES = 128 * MIB
 
 # A block holds whole lines with LF between them; line_no is that of the first.
 _BLOCKS = pa.schema(
@@ -62,21 +66,36 @@ _REPORT = pa.schema(
 Opener = Callable[[], pa.NativeFile]
 
 
-def unpack_lines(archives: DataFrame, deal_to: int | None = None) -> DataFrame:
+def unpack_lines(archives: DataFrame) -> DataFrame:
     """One row (file, line_no, line, n_bytes, fault) per line; only LF ends a line.
 
     A line that is not UTF-8 has the fault ``bad_encoding``, and replacement characters for its
     odd bytes. A damaged archive gives none of its lines, but a single row without ``line_no``
     whose fault says what is wrong.
 
-    With ``deal_to``, an archive's task does nothing but decompress, and its blocks are shuffled
-    to that many partitions before they are split.
+    An archive is held in memory until it is known to be intact, so this is for small ones.
     """
-    lines, blocks = from_arrow_schema(_LINES), from_arrow_schema(_BLOCKS)
-    if deal_to is None:
-        return archives.mapInArrow(lambda batches: _split_blocks(_unpack_blocks(batches)), lines)
-    dealt = archives.mapInArrow(_unpack_blocks, blocks).repartition(deal_to, "file", "line_no")
-    return dealt.mapInArrow(_split_blocks, lines)
+    schema = from_arrow_schema(_LINES)
+    return archives.mapInArrow(lambda batches: _split_blocks(_unpack_blocks(batches)), schema)
+
+
+def unpack_large(archives: DataFrame) -> DataFrame:
+    """Like ``unpack_lines``, for archives of any size. They are decompressed at once, and only once.
+
+    An archive's task does nothing but decompress into the shared scratch space, and closes with a
+    fault if it meets one. Any number of tasks then split the blocks of the intact archives.
+    """
+    unverified = partial(_unpack_blocks, verify=False)
+    streamed = archives.mapInArrow(unverified, from_arrow_schema(_BLOCKS))
+    saved = Saved(streamed, n_damaged=F.count("fault"))
+    blocks = saved.rows
+    if saved.measured["n_damaged"]:
+        faults = Saved(blocks.where("fault IS NOT NULL")).rows
+        blocks = lookup_join(blocks, faults.select("file"), "file", "left_anti").union(faults)
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(saved.rows) < cores * _SCAN_TASK_BYTES:
+        blocks = blocks.repartition(cores, "file", "line_no")
+    return blocks.mapInArrow(_split_blocks, from_arrow_schema(_LINES))
 
 
 def check_archives(archives: DataFrame) -> DataFrame:
@@ -126,7 +145,7 @@ def _in_blocks(content: Iterable[bytes]) -> Iterator[bytes]:
 
 
 def _verified_blocks(opener: Opener) -> Iterable[bytes]:
-    """Read an archive to its end before handing out anything. Large ones are then read again."""
+    """Read an archive to its end before giving anything. One that outgrows memory is reread."""
     kept, size, pieces = [], 0, _decompress(opener)
     for piece in pieces:
         kept.append(piece)
@@ -136,23 +155,23 @@ def _verified_blocks(opener: Opener) -> Iterable[bytes]:
     return _in_blocks(kept)
 
 
-def _unpack(file: str, opener: Opener) -> Iterator[dict]:
+def _unpack(file: str, opener: Opener, verify: bool) -> Iterator[dict]:
+    line_no = 0
     try:
-        blocks = _verified_blocks(opener)
+        for block in _verified_blocks(opener) if verify else _in_blocks(_decompress(opener)):
+            yield {"file": file, "line_no": line_no, "block": block.removesuffix(b"\n")}
+            line_no += block.count(b"\n")
     except zstandard.ZstdError as error:
         yield {"file": file, "block": b"", "fault": str(error)}
-        return
-    line_no = 0
-    for block in blocks:
-        yield {"file": file, "line_no": line_no, "block": block.removesuffix(b"\n")}
-        line_no += block.count(b"\n")
 
 
-def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack_blocks(
+    batches: Iterator[pa.RecordBatch], verify: bool = True
+) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
         for file, opener in _openers(batch):
-            for row in _unpack(file, opener):
+            for row in _unpack(file, opener, verify):
                 held.append(row)
                 size += len(file) + len(row["block"])
                 if size >= _BATCH_BYTES:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 from os import PathLike
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadloom.errors import UnexpectedDump
@@ -20,16 +20,22 @@ from threadloom.filesystem import FileSystem
 from threadloom.functions.paths import KINDS, dump_kind, is_dump, is_dump_of, matches_any
 from threadloom.operators.skew import lookup_join, will_be_broadcast
 from threadloom.runtime import MIB, Saved, scratch_folder, use_all_cores, write_parquet
-from threadloom.sources.archives import check_archives, unpack_lines
+from threadloom.sources.archives import check_archives, unpack_large, unpack_lines
 from threadloom.sources.listing import list_files
 
 # Compressed bytes that one task unpacks and parses; the text is about ten times that.
 MIN_TASK_BYTES = MIB // 4
 MAX_TASK_BYTES = 64 * MIB
+# The text of an archive up to this size can be held in memory until it is known to be intact.
+_MAX_HELD_BYTES = 16 * MIB
+# So many files are ranked by size together.
+_RANKED_FILES = 1_000_000
 
 # Copying a table into one folder per batch costs about as much as this many scans of it.
 _MAX_RESCANS = 4
 
+TEXT_LINE = ("file", "line_no", "IF(fault IS NULL, line, NULL) AS line", "n_bytes")
+
 
 class Dumps(ABC):
     """Some dump files. ``files`` lists each of them once, with ``file`` and ``size_bytes``."""
@@ -131,21 +137,35 @@ class CompressedDumps(Dumps):
         follows. So the lines of large archives, and only those, are dealt out to other tasks.
         """
         total, n_files = self._total_bytes(), self.count()
-        task_bytes = min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, total // self._cores()))
+        task_bytes = min(_MAX_HELD_BYTES, max(MIN_TASK_BYTES, total // self._cores()))
         if all(kind.largest <= task_bytes for kind in self.census.values()):
             return unpack_lines(self._deal(n_files, total))
         is_large = F.col("size_bytes") > task_bytes
         small, large = self._where(~is_large), self._where(is_large)
         n_large, large_bytes = large.count(), large._total_bytes()
-        tasks = max(self._cores(), large_bytes // MAX_TASK_BYTES)
-        return unpack_lines(small._deal(n_files - n_large, total - large_bytes)).union(
-            unpack_lines(large._archives.repartition(n_large), deal_to=tasks)
-        )
+        lines = unpack_large(large.largest_first(n_large, n_large))
+        return lines.union(unpack_lines(small._deal(n_files - n_large, total - large_bytes)))
+
+    def largest_first(self, n_files: int, tasks: int) -> DataFrame:
+        """Deal the archives to the tasks in turn, from the largest down.
+
+        The first tasks start first, and no two get much more than one file's bytes apart.
+        """
+        lanes = n_files // _RANKED_FILES + 1
+        lane = F.pmod(F.hash("file"), F.lit(lanes))
+        order = [F.desc("size_bytes"), F.desc("file")]
+        rank = F.row_number().over(Window.partitionBy(lane).orderBy(*order))
+        ranked = self.files.withColumn("turn", (rank - 1) * lanes + lane)
+        if "payload" in self._archives.columns:
+            ranked = self._archives.join(ranked.select("file", "turn"), "file")
+        return ranked.repartitionById(tasks, F.col("turn") % tasks).sortWithinPartitions("turn")
 
     def text_lines(self) -> DataFrame:
-        """The lines of the intact archives: file, line_no, line (null unless UTF-8) and n_bytes."""
-        intact = self.lines().where("line_no IS NOT NULL")
-        return intact.selectExpr("file", "line_no", "IF(fault IS NULL, line, NULL) line", "n_bytes")
+        """The lines of the intact archives: file, line_no, line (null unless UTF-8) and n_bytes.
+
+        ``ingest.loading.store_lines`` gives the same, and reports the other archives.
+        """
+        return self.lines().where("line_no IS NOT NULL").selectExpr(*TEXT_LINE)
 
     def integrity_report(self) -> DataFrame:
         """Check every archive without loading it; see ``check_archives``."""
@@ -180,15 +200,17 @@ class DumpFiles(CompressedDumps):
         # Opening a file costs about as much as unpacking and parsing 4 KiB of it.
         work = n_bytes + n_files * 4096
         tasks = max(min(self._cores(), work // MIN_TASK_BYTES), work // MAX_TASK_BYTES)
-        return self._archives.repartition(max(1, min(n_files, tasks)))
+        if min(n_files, tasks) <= 1:
+            return self._archives.repartition(1).sortWithinPartitions(F.desc("size_bytes"))
+        return self.largest_first(n_files, min(n_files, tasks))
 
 
 class ArchiveTable(CompressedDumps):
     """A table with the ``file`` and the compressed ``payload`` of each archive."""
 
     def __init__(self, archives: DataFrame):
-        sized = archives.selectExpr("file", "bigint(length(payload)) AS size_bytes", "payload")
-        super().__init__(sized)
+        known = [name for name in ("file", "modified_utc", "payload") if name in archives.columns]
+        super().__init__(archives.selectExpr(*known, "bigint(length(payload)) AS size_bytes"))
 
     def _only(self, files: DataFrame) -> ArchiveTable:
         return ArchiveTable(self._archives.join(files.select("file"), "file", "left_semi"))

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadloom.ingest.loading import store_lines
 from threadloom.sources.tables import read_archives
+from threadloom.store.dataset import Dataset
 
 
 def scan_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of every intact archive, numbered from 0; null where it is not UTF-8."""
-    return read_archives(spark, data_dir).text_lines()
+    """Every line of every intact archive, numbered from 0; null where it is not UTF-8.
+
+    The damaged archives are logged, and stored with their reasons beside the lines.
+    """
+    return store_lines(Dataset.scratch(spark), read_archives(spark, data_dir))
 
 
 def archive_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import io
 import json
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 from os import PathLike
 from pathlib import PurePosixPath
 from typing import Any
@@ -29,6 +29,8 @@ from threadloom.runtime import arrow_table, scratch_folder, small_table, write_p
 
 HISTORY = "history"
 LEDGER = "loaded_files"
+RAW_LEDGER = "raw_loaded_files"
+FAILED = "failed_files"
 QUARANTINE = "quarantine"
 DAMAGED = "damaged_archives"
 STATISTICS = "statistics"
@@ -38,14 +40,27 @@ STATISTICS = "statistics"
 class Table:
     """What a version records about one table.
 
-    ``folders`` may name single files too. ``n_rows`` is None where the rows were not counted.
+    ``n_rows`` is None where the rows were not counted. Once the table has a layout, the folders
+    in ``prepared`` are sorted by ``cluster_by`` and have Bloom filters on ``lookup_keys``.
     """
 
     columns: str
     profile: str | None = None
     folders: list[str] = field(default_factory=list)
     n_rows: int | None = 0
-    clustered: bool = False
+    cluster_by: list[str] = field(default_factory=list)
+    lookup_keys: list[str] = field(default_factory=list)
+    prepared: list[str] = field(default_factory=list)
+
+    @classmethod
+    def from_record(cls, record: dict) -> Table:
+        """Entries that other releases of the library wrote, and this one lacks, are ignored."""
+        return cls(**{each.name: record[each.name] for each in fields(cls) if each.name in record})
+
+    @property
+    def clustered(self) -> bool:
+        """Whether all rows are laid out for lookups."""
+        return bool(self.cluster_by) and set(self.folders) <= set(self.prepared)
 
 
 @dataclass(frozen=True)
@@ -66,8 +81,13 @@ class Written:
 
 def columns_of(schema: StructType, names: Sequence[str] | None = None) -> str:
     """The DDL of some or all columns, always spelled the same way."""
-    fields = (schema[name] for name in names or schema.names)
-    return ", ".join(f"`{each.name}` {each.dataType.simpleString()}" for each in fields)
+    chosen = (schema[name] for name in names or schema.names)
+    return ", ".join(f"`{each.name}` {each.dataType.simpleString()}" for each in chosen)
+
+
+def plain_path(uri: str) -> str:
+    """The path of a file that a scan has reported."""
+    return unquote(uri).replace(":///", ":/", 1)
 
 
 class Dataset:
@@ -85,6 +105,10 @@ class Dataset:
         """A new, empty dataset in the shared scratch space."""
         return cls(spark, scratch_folder(spark, "dataset").path)
 
+    @property
+    def uri(self) -> str:
+        return self._files.uri(self.path)
+
     def version(self) -> int:
         """The number of the latest commit, or 0. Numbers have no gaps, so nothing is listed."""
         found, step = 0, 1
@@ -161,7 +185,7 @@ class Snapshot:
         stored = {"tables": {}, "marks": {}}
         if version:
             stored = json.loads(dataset._files.read_text(dataset._version_file(version)))
-        self.tables = {name: Table(**table) for name, table in stored["tables"].items()}
+        self.tables = {name: Table.from_record(table) for name, table in stored["tables"].items()}
         self.marks: dict[str, Any] = stored["marks"]
 
     def table(self, name: str) -> Table:
@@ -176,6 +200,15 @@ class Snapshot:
         """Where a table's Parquet files lie, for other tools to read."""
         return [self.dataset.locate(folder) for folder in self.table(name).folders]
 
+    def folders_holding(self, name: str, files: DataFrame) -> list[str]:
+        """The folders of a table in which the files lie that a scan has reported as ``file_path``."""
+        reported = files.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct().collect()
+        parents = {PurePosixPath(plain_path(parent)) for (parent,) in reported}
+        around = parents.union(*(parent.parents for parent in parents))
+        paths = {each: PurePosixPath(self.dataset.locate(each)) for each in self.table(name).folders}
+        # What was adopted may be a single file, or a folder with folders in it.
+        return [each for each, path in paths.items() if path in around or path.parent in parents]
+
     def count(self, name: str) -> int:
         known = self.table(name).n_rows
         return self.read(name).count() if known is None else known
@@ -235,28 +268,36 @@ class Change(Snapshot):
         self.tables[name] = Table(columns_of(rows.schema), profile)
         return self._extend(name, self._write(name, rows, **write_options))
 
-    def rewrite(
-        self, name: str, rows: DataFrame, clustered: bool = False, **write_options: Any
-    ) -> Written:
+    def rewrite(self, name: str, rows: DataFrame) -> Written:
         """Give an existing table new rows. It keeps its columns and its profile."""
-        table, part = self.table(name), self._write(name, rows, **write_options)
-        self.tables[name] = replace(
-            table, folders=part.folders, n_rows=part.n_rows, clustered=clustered
-        )
-        return Written(self.dataset, part)
+        part = self._write(name, rows)
+        self.empty(name)
+        return self._extend(name, part)
 
-    def take_out(self, name: str, files: Collection[str]) -> DataFrame:
-        """Drop some files, given by their URIs, from a table, and return their rows."""
-
-        def entry(uri: str) -> str:
-            return unquote(uri).replace(":///", ":/", 1).removeprefix(f"{self.dataset.path}/")
-
-        table, taken = self.table(name), set(map(entry, files))
+    def set_layout(self, name: str, cluster_by: list[str], lookup_keys: list[str]) -> None:
+        """Say how a table is to be laid out. Under other keys, no folder counts as prepared."""
+        table = self.table(name)
+        if (table.cluster_by, table.lookup_keys) != (cluster_by, lookup_keys):
+            keys = {"cluster_by": cluster_by, "lookup_keys": lookup_keys}
+            self.tables[name] = replace(table, prepared=[], **keys)
+
+    def append_prepared(self, name: str, rows: DataFrame, **write_options: Any) -> None:
+        """Add rows that follow the table's layout. With ``partition_by``, each part is a folder."""
+        part = self._write(name, rows, **write_options)
+        if write_options.get("partition_by"):
+            [whole] = part.folders
+            inside = self.dataset._files.names_in(self.dataset.locate(whole))
+            part = replace(part, folders=[f"{whole}/{each}" for each in inside if "=" in each])
+        self._extend(name, replace(part, prepared=part.folders))
+
+    def take_out(self, name: str, folders: Collection[str]) -> DataFrame:
+        """Drop some folders from a table, and return their rows."""
+        table, taken = self.table(name), set(folders)
         if taken:
-            present = set(map(entry, self.read(name).inputFiles()))
-            if not taken <= present:
-                raise ValueError(f"table {name} has no file {min(taken - present)}")
-            self.tables[name] = Table(table.columns, table.profile, sorted(present - taken), None)
+            left = [folder for folder in table.folders if folder not in taken]
+            prepared = [folder for folder in table.prepared if folder not in taken]
+            n_rows = None if left else 0
+            self.tables[name] = replace(table, folders=left, prepared=prepared, n_rows=n_rows)
         return self.dataset.scan(Table(table.columns, folders=sorted(taken)))
 
     def blank(self) -> Change:
@@ -271,7 +312,7 @@ class Change(Snapshot):
 
     def empty(self, name: str) -> None:
         """Leave a table without rows."""
-        self.tables[name] = replace(self.table(name), folders=[], n_rows=0)
+        self.tables[name] = replace(self.table(name), folders=[], prepared=[], n_rows=0)
 
     def commit(self) -> None:
         """Show everything done so far to readers, at once. Without news, nothing is written."""
@@ -303,6 +344,6 @@ class Change(Snapshot):
         table = self.table(name)
         if part.n_rows != 0:
             n_rows = None if None in (table.n_rows, part.n_rows) else table.n_rows + part.n_rows
-            folders = table.folders + part.folders
-            self.tables[name] = replace(table, folders=folders, n_rows=n_rows, clustered=False)
+            folders, prepared = table.folders + part.folders, table.prepared + part.prepared
+            self.tables[name] = replace(table, folders=folders, prepared=prepared, n_rows=n_rows)
         return Written(self.dataset, part)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import operator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +21,8 @@ from threadloom.runtime import Saved, in_session, side_by_side, side_session
 from threadloom.store.dataset import Dataset
 
 _WEEK_SECONDS = 7 * DAY_SECONDS
-_MAX_PUSHED_NAMES = 1000
+# A scan gets at most this many conditions, each with a list of names up to this long.
+_MAX_CONDITIONS, _MAX_LISTED_NAMES = 64, 32
 
 
 def export_months(
@@ -32,7 +36,8 @@ def export_months(
     """
     is_month = F.col("req_year").between(1970, 9998) & F.col("req_month").between(1, 12)
     checked = requests.withColumn("valid", F.isnotnull("subreddit") & is_month)
-    orders, wanted = _orders_by_week(checked), _wanted_rows(checked.where("valid"))
+    timed = _with_bounds(checked)
+    orders, wanted = _orders_by_week(timed), wanted_rows(timed.where("valid"))
     slot = F.expr(f"concat(created_utc DIV {_WEEK_SECONDS}, ' ', subreddit)")
     # Every extract costs a file, however small it is, so even little data should use all cores.
     settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -65,28 +70,42 @@ def export_months(
     )
 
 
-def _orders_by_week(requests: DataFrame) -> DataFrame:
-    """List each valid order under every week that it touches, so that an equi-join finds it."""
+def _with_bounds(requests: DataFrame) -> DataFrame:
     month = "IF(valid, make_date(req_year, req_month, 1), NULL)"
     offset = "60L * coalesce(utc_offset_min, 0)"
+    return requests.selectExpr(
+        "*",
+        f"unix_date({month}) * {DAY_SECONDS}L - {offset} AS start",
+        f"unix_date(add_months({month}, 1)) * {DAY_SECONDS}L - {offset} AS end",
+    )
+
+
+def _orders_by_week(orders: DataFrame) -> DataFrame:
+    """List each valid order under every week that it touches, so that an equi-join finds it."""
     weeks = f"sequence(start DIV {_WEEK_SECONDS}, end DIV {_WEEK_SECONDS})"
-    return (
-        requests.selectExpr(
-            "*",
-            f"unix_date({month}) * {DAY_SECONDS}L - {offset} AS start",
-            f"unix_date(add_months({month}, 1)) * {DAY_SECONDS}L - {offset} AS end",
-        )
-        .selectExpr("*", f"explode({weeks}) AS week")
-        .selectExpr("request_id", "start", "end", "concat(week, ' ', subreddit) AS slot")
+    return orders.selectExpr("*", f"explode({weeks}) AS week").selectExpr(
+        "request_id", "start", "end", "concat(week, ' ', subreddit) AS slot"
     )
 
 
-def _wanted_rows(orders: DataFrame) -> Column:
-    """A condition for the scan, which skips other communities unless very many are ordered."""
-    names = orders.select("subreddit").distinct().take(_MAX_PUSHED_NAMES + 1)
-    if len(names) > _MAX_PUSHED_NAMES:
-        return F.isnotnull("subreddit")
-    return F.col("subreddit").isin([row.subreddit for row in names])
+def wanted_rows(orders: DataFrame) -> Column:
+    """A condition by which a scan skips what no order (subreddit, start, end) asks for.
+
+    Orders that start at about the same time share one time range. Its communities are listed if
+    they are few, and otherwise given as a range of names.
+    """
+    names = F.sort_array(F.collect_set("subreddit"))
+    periods = orders.groupBy(F.expr(f"start DIV {4 * _WEEK_SECONDS}")).agg(
+        F.min("start"), F.max("end"), F.slice(names, 1, _MAX_LISTED_NAMES + 1), F.max("subreddit")
+    )
+    periods, conditions = sorted(periods.collect()), [F.lit(False)]
+    for group in batched(periods, math.ceil(len(periods) / _MAX_CONDITIONS) or 1):
+        _, starts, ends, first_names, last_names = zip(*group)
+        listed, name = sorted(set().union(*first_names)), F.col("subreddit")
+        is_complete = len(listed) <= _MAX_LISTED_NAMES
+        among = name.isin(listed) if is_complete else name.between(listed[0], max(last_names))
+        conditions.append(F.col("created_utc").between(min(starts), max(ends)) & among)
+    return reduce(operator.or_, conditions)
 
 
 def extract_folder(destination: Dataset, request_id: int, kind: str) -> str | None:

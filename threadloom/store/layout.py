@@ -8,13 +8,27 @@ filters for the other lookup keys.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from threadloom.errors import MissingTable
 from threadloom.functions.paths import KINDS
 from threadloom.operators.ranking import in_ranges
 from threadloom.runtime import MIB, count_input_files, file_count_for, side_by_side
-from threadloom.store.dataset import DAMAGED, HISTORY, LEDGER, QUARANTINE, Change, Dataset
+from threadloom.store.dataset import (
+    DAMAGED,
+    FAILED,
+    HISTORY,
+    LEDGER,
+    QUARANTINE,
+    RAW_LEDGER,
+    Change,
+    Dataset,
+)
 
 RECORD_TABLES = (*KINDS, *(f"raw_{kind}" for kind in KINDS))
 
@@ -32,45 +46,68 @@ _PARQUET_OPTIONS = {
     "parquet.bloom.filter.adaptive.enabled": True,
 }
 
+# A folder is the unit that versions list and upserts rewrite: about 16 GiB.
+_FILES_PER_FOLDER = 64
+
 # These tables gain small files with every load, and are compacted beyond this many.
-_LOG_TABLES = (HISTORY, LEDGER, QUARANTINE, DAMAGED)
+_LOG_TABLES = (HISTORY, LEDGER, RAW_LEDGER, FAILED, QUARANTINE, DAMAGED)
 _MAX_LOG_FILES = 64
 
 
 def optimize_layout(
     dataset: Dataset,
-    cluster_by: Sequence[str] = CLUSTER_KEYS,
-    lookup_keys: Sequence[str] = LOOKUP_KEYS,
+    cluster_by: Sequence[str] | None = None,
+    lookup_keys: Sequence[str] | None = None,
     force: bool = False,
 ) -> None:
     """Rewrite a dataset's record tables for lookups. No row changes, and nothing is loaded.
 
-    Keys that a table lacks are passed over. So are tables that have not changed since they were
-    last laid out, unless ``force`` is set. The job commits once, at its end.
+    Only rows that came since the last run are rewritten, unless the keys differ or ``force`` is
+    set, which also merges the sorted runs that many small loads leave. Keys default to those used
+    before, and those that a table lacks are passed over. The job commits once, at its end.
     """
     change = dataset.change()
     if not change.version:
         raise MissingTable(f"there is no dataset at {dataset.path}")
     rewrites = []
-    for name, table in change.tables.items():
-        if name in RECORD_TABLES and table.folders and (force or not table.clustered):
-            rewrites.append(partial(_lay_out, change, name, cluster_by, lookup_keys))
+    for name in change.tables:
+        if name in RECORD_TABLES:
+            rewrites.append(partial(_lay_out, change, name, cluster_by, lookup_keys, force))
         if name in _LOG_TABLES and count_input_files(change.read(name)) > _MAX_LOG_FILES:
             rewrites.append(partial(_compact, change, name))
     side_by_side(dataset.spark, *rewrites)
     change.commit()
 
 
+def append_laid_out(change: Change, name: str, rows: DataFrame, n_files: int | None = None) -> None:
+    """Add rows to a table in its layout. Unless they are a plain scan, say how many files to fill."""
+    table, n_files = change.table(name), n_files or file_count_for(rows)
+    blooms = {f"parquet.bloom.filter.enabled#{key}": True for key in table.lookup_keys}
+    ranged, parts = in_ranges(rows, table.cluster_by, n_files), []
+    if n_files > _FILES_PER_FOLDER:
+        part = F.expr(f"spark_partition_id() DIV {_FILES_PER_FOLDER}")
+        ranged, parts = ranged.withColumn("stretch", part), ["stretch"]
+    ordered = ranged.sortWithinPartitions(*parts, *table.cluster_by)
+    change.append_prepared(name, ordered, partition_by=parts, options=_PARQUET_OPTIONS | blooms)
+
+
 def _lay_out(
-    change: Change, name: str, cluster_by: Sequence[str], lookup_keys: Sequence[str]
+    change: Change,
+    name: str,
+    cluster_by: Sequence[str] | None,
+    lookup_keys: Sequence[str] | None,
+    force: bool,
 ) -> None:
-    rows = change.read(name)
-    order = [key for key in cluster_by if key in rows.columns] or rows.columns[:1]
-    blooms = {
-        f"parquet.bloom.filter.enabled#{key}": True for key in lookup_keys if key in rows.columns
-    }
-    ordered = in_ranges(rows, order, file_count_for(rows)).sortWithinPartitions(*order)
-    change.rewrite(name, ordered, clustered=True, options={**_PARQUET_OPTIONS, **blooms})
+    table = change.table(name)
+    columns = StructType.fromDDL(table.columns).names
+    if lookup_keys is None:
+        lookup_keys = table.lookup_keys if table.cluster_by else LOOKUP_KEYS
+    order = [key for key in cluster_by or table.cluster_by or CLUSTER_KEYS if key in columns]
+    change.set_layout(name, order or columns[:1], [key for key in lookup_keys if key in columns])
+    if pending := set(table.folders).difference([] if force else change.table(name).prepared):
+        append_laid_out(change, name, change.take_out(name, pending))
+        if table.n_rows is not None:
+            change.tables[name] = replace(change.table(name), n_rows=table.n_rows)
 
 
 def _compact(change: Change, name: str) -> None:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadloom.functions.paths import COMMENTS, KINDS
 from threadloom.operators.versions import posts_and_comments
 from threadloom.sources.tables import SCHEMAS, read_forum, read_table, table_path
-from threadloom.store import extracts, layout, reading
+from threadloom.store import directory, extracts, layout, reading
 from threadloom.store.dataset import Dataset
 from threadloom.store.repair import drop_repeated_rows
 from threadloom.store.statistics import analyze_dataset
+from threadloom.store.transcripts import export_transcripts
 
 POSTERS_WHO_COMMENT = """
 SELECT author, n_posts, n_comments
@@ -20,6 +22,14 @@ FROM (SELECT author, count(*) AS n_posts FROM submissions WHERE subreddit = :sub
 JOIN (SELECT author, count(*) AS n_comments FROM comments WHERE subreddit = :subreddit GROUP BY 1)
 USING (author)"""
 
+POSTS_BY_CALENDAR = """
+SELECT :pattern AS pattern, bucket, subreddit, n_posts, n_authors,
+       strftime('%s', first_time) AS first_epoch
+FROM (SELECT bucket, subreddit, count(*) AS n_posts, count(DISTINCT author) AS n_authors,
+             min(created_utc) AS first_time
+      FROM (SELECT *, strftime(:pattern, created_utc) AS bucket FROM submissions)
+      GROUP BY bucket, subreddit)"""
+
 
 def stored_dataset(spark: SparkSession, data_dir: str, kinds: Sequence[str] = KINDS) -> Dataset:
     """A new dataset whose first version is the stored tables.
@@ -43,7 +53,7 @@ def optimize_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store exact statistics of every column of both tables, and return them."""
-    return analyze_dataset(stored_dataset(spark, data_dir))
+    return analyze_dataset(stored_dataset(spark, data_dir)).drop("is_exact")
 
 
 def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +76,21 @@ def export_month_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a tenth of each community's threads as a dataset, and list them."""
     return extracts.sample_threads(Dataset.scratch(spark), *read_forum(spark, data_dir), share=0.1)
+
+
+def sql_calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask in SQL for submissions by week, by hour of the week and by day of the year."""
+    dataset, patterns = stored_dataset(spark, data_dir), ("%Y-%W", "%w-%H", "%j")
+    answers = (reading.run_sql(dataset, POSTS_BY_CALENDAR, {"pattern": each}) for each in patterns)
+    return reduce(DataFrame.union, answers)
+
+
+def build_key_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record in which communities and times every author, id, thread and parent occurs."""
+    return directory.build_key_directory(stored_dataset(spark, data_dir))
+
+
+def export_thread_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every conversation in reading order, and return each item with its place."""
+    written = export_transcripts(stored_dataset(spark, data_dir), Dataset.scratch(spark))
+    return written.select("kind", "id", "root_id", "position", "depth", "author", "text")

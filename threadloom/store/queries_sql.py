@@ -48,3 +48,40 @@ SELECT request_id, CASE WHEN low IS NULL THEN 'rejected' ELSE 'written' END AS s
 FROM bounds b LEFT JOIN activity a
     ON a.subreddit = b.subreddit AND created_utc > low AND created_utc < high
 GROUP BY request_id, low"""
+
+SQL_CALENDAR_ACTIVITY = " UNION ALL ".join(
+    f"""SELECT '{pattern}' AS pattern,
+               strftime(make_timestamp(created_utc * 1000000), '{pattern}') AS bucket, subreddit,
+               count(*) AS n_posts, count(DISTINCT author) AS n_authors,
+               min(created_utc)::VARCHAR AS first_epoch
+        FROM forum_submissions GROUP BY bucket, subreddit"""
+    for pattern in ("%Y-%W", "%w-%H", "%j")
+)
+
+BUILD_KEY_DIRECTORY = " UNION ALL ".join(
+    f"""SELECT '{kind}' AS kind, '{key}' AS key_name, {key} AS key_value, subreddit,
+               count(*) AS n_rows, count(*) - count(created_utc) AS n_untimed,
+               min(created_utc) AS first_utc, max(created_utc) AS last_utc
+        FROM forum_{kind} WHERE {key} IS NOT NULL GROUP BY {key}, subreddit"""
+    for kind, keys in zip(KINDS, ("author id", "author id link_id parent_id"))
+    for key in keys.split()
+)
+
+EXPORT_THREAD_TRANSCRIPTS = """
+WITH RECURSIVE merged AS (
+    SELECT 'submissions' AS kind, id, max(author) AS author, max(title) AS text,
+           max(created_utc) AS sent, NULL AS parent_id
+    FROM forum_submissions GROUP BY id UNION ALL
+    SELECT 'comments', id, max(author), max(body), max(created_utc), max(parent_id)
+    FROM forum_comments GROUP BY id),
+items AS (
+    SELECT *, (SELECT max(kind) FROM merged p WHERE p.id = m.parent_id) AS parent_kind,
+           row_number() OVER (ORDER BY sent NULLS LAST, id, kind) AS turn
+    FROM merged m),
+walks AS (
+    SELECT kind, id, id AS root_id, [turn] AS path FROM items WHERE parent_kind IS NULL UNION ALL
+    SELECT i.kind, i.id, root_id, list_append(path, turn)
+    FROM walks w JOIN items i ON i.parent_id = w.id AND i.parent_kind = w.kind)
+SELECT kind, id, root_id, row_number() OVER (PARTITION BY path[1] ORDER BY path) - 1 AS position,
+       len(path) - 1 AS depth, author, text
+FROM walks JOIN items USING (kind, id)"""

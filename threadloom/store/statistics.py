@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from functools import reduce
 
@@ -10,17 +11,21 @@ from pyspark.sql import functions as F
 
 from threadloom.errors import MissingTable, Refused
 from threadloom.runtime import use_all_cores
-from threadloom.store.dataset import STATISTICS, Dataset
+from threadloom.store.dataset import STATISTICS, Dataset, Snapshot
 from threadloom.store.layout import RECORD_TABLES
 
 
 def analyze_dataset(dataset: Dataset, exact: bool = True) -> DataFrame:
-    """Store ``column_statistics`` of the record tables as ``statistics``, and return that table."""
+    """Store ``column_statistics`` of the record tables as ``statistics``, and return that table.
+
+    Its column ``is_exact`` says whether ``n_distinct`` was counted or estimated.
+    """
     change = dataset.change()
     tables = {name: change.read(name) for name in RECORD_TABLES if name in change.tables}
     if not tables:
         raise MissingTable(f"there are no record tables at {dataset.path}")
-    change.replace(STATISTICS, column_statistics(tables, exact).coalesce(1))
+    statistics = column_statistics(tables, exact).withColumn("is_exact", F.lit(exact))
+    change.replace(STATISTICS, statistics.coalesce(1))
     change.commit()
     return change.read(STATISTICS)
 
@@ -28,24 +33,39 @@ def analyze_dataset(dataset: Dataset, exact: bool = True) -> DataFrame:
 def register_in_catalog(dataset: Dataset, database: str) -> None:
     """Enter the laid-out record tables in a new catalog database, with optimizer statistics.
 
-    The entries are external tables that point at the current version's files.
+    The entries are external tables that point at the current version's files. A table that
+    lies in several folders gets a partition for each, numbered in the added column ``folder``.
     """
     spark, snapshot = dataset.spark, dataset.snapshot()
     names = [name for name in RECORD_TABLES if name in snapshot.tables and snapshot.folders(name)]
     if not all(snapshot.table(name).clustered for name in names):
-        raise Refused("run optimize_layout first, which gathers each table in one folder")
+        raise Refused("run optimize_layout first")
     spark.sql("CREATE DATABASE IDENTIFIER(:database)", {"database": database})
     for name in names:
-        table, [folder] = f"{database}.{name}", snapshot.folders(name)
-        spark.catalog.createTable(table, folder, "parquet", snapshot.read(name).schema)
+        table, folders = f"{database}.{name}", snapshot.folders(name)
+        if len(folders) == 1:
+            spark.catalog.createTable(table, folders[0], "parquet", snapshot.read(name).schema)
+        else:
+            _register_folders(snapshot, name, table)
         spark.sql("ANALYZE TABLE IDENTIFIER(:t) COMPUTE STATISTICS FOR ALL COLUMNS", {"t": table})
 
 
+def _register_folders(snapshot: Snapshot, name: str, table: str) -> None:
+    def location(path: str) -> str:
+        return "LOCATION '" + re.sub(r"['\\]", r"\\\g<0>", path) + "'"
+
+    spark, columns = snapshot.dataset.spark, snapshot.table(name).columns
+    layout = f"USING parquet PARTITIONED BY (folder) {location(snapshot.folders(name)[0])}"
+    spark.sql(f"CREATE TABLE IDENTIFIER(:t) ({columns}, folder int) {layout}", {"t": table})
+    parts = (f"PARTITION (folder = {n}) {location(p)}" for n, p in enumerate(snapshot.folders(name)))
+    spark.sql(f"ALTER TABLE IDENTIFIER(:t) ADD {' '.join(parts)}", {"t": table})
+
+
 def column_statistics(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
     """Rows, nulls, distinct values, minimum and maximum of every column of some tables.
 
-    Counting distinct values exactly takes a second scan that shuffles every one of them, texts
-    included. With ``exact`` off they are estimated to about 1% from sketches.
+    Counting distinct values exactly takes a second scan that shuffles every one of them, longer
+    texts as their SHA-256 digests. With ``exact`` off they are estimated to about 1%.
     """
     summaries = reduce(DataFrame.union, (_summary(*table, exact) for table in tables.items()))
     if not exact:
@@ -73,15 +93,20 @@ def _summary(kind: str, rows: DataFrame, exact: bool) -> DataFrame:
 
 def _distinct_counts(kind: str, rows: DataFrame) -> DataFrame:
     """Every cell becomes a narrow row, so that all columns share a single aggregation."""
+    is_number = {name: kind in ("bigint", "int", "boolean") for name, kind in rows.dtypes}
+
+    def shortened(name: str) -> str:
+        text = f"binary(string(`{name}`))"
+        digest = f"IF(length({text}) < 32, {text}, unhex(sha2({text}, 256)))"
+        return f"{f'bigint(`{name}`)' if is_number[name] else digest} AS `{name}`"
+
     cells = ", ".join(
-        f"{place}, bigint(`{name}`), string(NULL)"
-        if sql_type in ("bigint", "int", "boolean")
-        else f"{place}, bigint(NULL), string(`{name}`)"
-        for place, (name, sql_type) in enumerate(rows.dtypes)
+        f"{place}, `{name}`, binary(NULL)" if number else f"{place}, bigint(NULL), `{name}`"
+        for place, (name, number) in enumerate(is_number.items())
     )
     names = ", ".join(f"'{name}'" for name in rows.columns)
     return (
-        use_all_cores(rows, *rows.columns)
+        use_all_cores(rows.selectExpr(*map(shortened, rows.columns)), *rows.columns)
         .selectExpr(f"stack({len(rows.columns)}, {cells}) AS (place, number, text)")
         .where("number IS NOT NULL OR text IS NOT NULL")
         .distinct()
