@@ -164,7 +164,7 @@ def test_each_arriving_file_is_loaded_exactly_once(dataset, tmp_path, monkeypatc
     write_dump(inbox / "vol2" / "empty_comments.zst", b"")
     write_dump(inbox / "vol2" / "cut_comments.zst", pack(b'{"id":"x"}\n')[:-1])
     crash_at_next_commit(monkeypatch, after=True)
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(Stopped):
         run()
     run()
 
@@ -173,3 +173,11 @@ def test_each_arriving_file_is_loaded_exactly_once(dataset, tmp_path, monkeypatc
     assert (dataset.read("quarantine").count(), dataset.read("damaged_archives").count()) == (1, 2)
     version = dataset.version()
     assert run() == 0 and dataset.version() == version
+
+
+def test_state_is_kept_in_rocksdb_by_default(spark, dataset, tmp_path):
+    inbox = Inbox(spark, tmp_path, "forum_comments")
+    inbox.deliver(comment("1", 5))
+    query = counts.track_daily_activity(inbox.stream, dataset, tmp_path / "progress")
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics

@@ -19,14 +19,7 @@ from threadloom.runtime import (
     write_parquet,
 )
 from threadloom.store.dataset import Dataset
-
-_OFF_HEAP_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # Counting the entries would cost a lookup before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
-}
+from threadloom.streaming.batches import ON_HEAP, STATE_STORE
 
 # State takes many times the space of the Parquet it comes from. Beyond this much input it is kept
 # off the heap, and each further such amount gets another partition.
@@ -50,8 +43,8 @@ def backfill(
     cores = dataset.spark.sparkContext.defaultParallelism
     partitions = max(1, min(cores, size // (MIB // 2)), size // _STATE_INPUT_BYTES)
     settings = {"spark.sql.shuffle.partitions": partitions}
-    if size > _STATE_INPUT_BYTES:
-        settings |= _OFF_HEAP_STATE
+    if size <= _STATE_INPUT_BYTES:
+        settings[STATE_STORE] = ON_HEAP
     spark = side_session(dataset.spark, settings)
 
     def deal(number: int, rows: DataFrame) -> DataFrame:

@@ -12,8 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threadloom.runtime import in_session, side_session
 from threadloom.store.dataset import Change, Dataset, Snapshot, Table
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+_OFF_HEAP_STATE = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Counting the entries would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+    # A batch then saves its own changes, and not a snapshot.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
 _MAX_PENDING_BATCHES = 16
 
 
@@ -75,12 +87,18 @@ def start(
     on_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     interval: str | None = None,
+    mode: str = "update",
 ) -> StreamingQuery:
-    """Start a query that ends once it has caught up, or with an ``interval`` runs until stopped."""
+    """Start a query that ends once it has caught up, or with an ``interval`` runs until stopped.
+
+    State never expires, so it is kept in RocksDB unless the session names another store.
+    """
+    if not stream.sparkSession.conf.get(STATE_STORE, None):
+        stream = in_session(stream, side_session(stream.sparkSession, _OFF_HEAP_STATE))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(on_batch)
-        .outputMode("update")
+        .outputMode(mode)
         .option("checkpointLocation", str(checkpoint))
         .trigger(**trigger)
         .start()

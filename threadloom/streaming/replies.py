@@ -1,31 +1,26 @@
 """Each thread's response in its first hour, from streams of submissions and comments.
 
-Either side may come first, by any length of time, so both must be remembered for good. They are
-kept as a narrow Parquet table, which is far smaller than a stream join's state would be and puts
-no thread's comments under a single key. A batch reads only the stretch of time that it touches.
+Either side may come first, by any length of time, so the join remembers both for good. Its state
+is keyed by thread and hour, so a batch reads only what it touches, however long the history.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadloom.operators.skew import lookup_join
 from threadloom.store.dataset import Change, Dataset
 from threadloom.streaming.batches import LiveTable, exactly_once, start
 
 WINDOW_SECONDS = 3600
-THREAD_EVENTS = "thread_events"
 
-# An update is a thread's whole result so far, which later rows can only improve on.
+# An update holds the comments and delays that a thread has not had before.
 FIRST_HOUR_REPLIES = LiveTable(
     "first_hour_replies",
     "id string, created_utc bigint, n_replies bigint, first_reply_s bigint",
     lambda rows: rows.groupBy("id", "created_utc").agg(
-        F.max("n_replies").alias("n_replies"), F.min("first_reply_s").alias("first_reply_s")
+        F.sum("n_replies").alias("n_replies"), F.min("first_reply_s").alias("first_reply_s")
     ),
 )
 
@@ -36,52 +31,40 @@ def track_first_hour_replies(
     dataset: Dataset,
     checkpoint: str,
     interval: str | None = None,
+    lanes: int = 4,
 ) -> StreamingQuery:
-    """Keep ``FIRST_HOUR_REPLIES``: each submission's distinct early comments and least delay."""
-    events = (
-        submissions.selectExpr("id AS thread", "string(NULL) AS comment", "created_utc AS time")
-        .union(comments.where("id IS NOT NULL").select("link_id", "id", "created_utc"))
-        .where("thread IS NOT NULL AND time IS NOT NULL")
-    )
-    return start(events, exactly_once(dataset, _apply), checkpoint, interval)
-
+    """Keep ``FIRST_HOUR_REPLIES``: each submission's distinct early comments and least delay.
 
-def _apply(change: Change, batch: DataFrame) -> None:
-    """Remember the batch, and count anew for the threads that it mentions."""
-    written = change.append(THREAD_EVENTS, batch)
-    if not written.n_rows:
-        return
-    arrived = written.read()
-    first, last = arrived.selectExpr("min(time)", "max(time)").first()
-    # The time span of each stored batch is noted, so that those far from this one are not opened.
-    events = change.table(THREAD_EVENTS)
-    spans = change.marks.setdefault(f"time spans of {THREAD_EVENTS}", {})
-    spans |= dict.fromkeys(written.table.folders, (first, last))
-    since, until = first - WINDOW_SECONDS, last + WINDOW_SECONDS
-    folders = [folder for folder, (low, high) in spans.items() if low <= until and high >= since]
-    nearby = change.dataset.scan(replace(events, folders=folders)).where(
-        f"time BETWEEN {since} AND {until}"
-    )
-    posts = nearby.where("comment IS NULL").selectExpr("thread", "time AS created_utc").distinct()
-    touched = posts.join(arrived.select("thread").distinct(), "thread", "left_semi")
+    The comments of one thread and hour are spread over ``lanes`` keys, each with a copy of the
+    submission. That number must stay the same for as long as the checkpoint is used.
+    """
+    hour = f"created_utc DIV {WINDOW_SECONDS}"
     # With the hour in the key, a submission meets only the comments of its own hour and the next.
-    hours = touched.selectExpr(
-        "thread",
-        "created_utc",
-        f"explode(array({_slot('created_utc', 0)}, {_slot('created_utc', 1)})) AS slot",
-    )
-    comments = nearby.where("comment IS NOT NULL").selectExpr(
-        "comment", "time", f"{_slot('time', 0)} AS slot"
+    posts = (
+        submissions.select("id", "created_utc")
+        .dropna()
+        .distinct()
+        .selectExpr("*", f"explode(array({hour}, {hour} + 1)) AS hour")
+        .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     )
-    responses = (
-        lookup_join(comments, hours, "slot")
+    replies = comments.selectExpr(
+        "link_id", "id", "created_utc", hour, f"pmod(hash(id), {lanes})"
+    ).toDF("id", "reply", "time", "hour", "lane")
+    # A comment counts once, but each of its versions may bring a new delay.
+    facts = """inline(array(struct(reply, bigint(NULL) AS delay),
+                            struct(string(NULL) AS reply, delay)))"""
+    new_facts = (
+        posts.join(replies.dropna(), ["id", "hour", "lane"])
         .withColumn("delay", F.try_subtract("time", "created_utc"))
         .where(f"delay BETWEEN 0 AND {WINDOW_SECONDS}")
-        .groupBy(F.col("thread").alias("id"), "created_utc")
-        .agg(F.count_distinct("comment").alias("n_replies"), F.min("delay").alias("first_reply_s"))
+        .selectExpr("id", "created_utc", facts)
+        .distinct()
     )
-    FIRST_HOUR_REPLIES.upsert(change, responses)
+    return start(new_facts, exactly_once(dataset, _apply), checkpoint, interval, mode="append")
 
 
-def _slot(time: str, hours_later: int) -> str:
-    return f"concat({time} DIV {WINDOW_SECONDS} + {hours_later}, ' ', thread)"
+def _apply(change: Change, new_facts: DataFrame) -> None:
+    added = new_facts.groupBy("id", "created_utc").agg(
+        F.count("reply").alias("n_replies"), F.min("delay").alias("first_reply_s")
+    )
+    FIRST_HOUR_REPLIES.upsert(change, added)

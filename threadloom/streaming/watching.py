@@ -5,66 +5,40 @@ from __future__ import annotations
 import time
 from os import PathLike
 
-from pyspark.sql import functions as F
-
-from threadloom.filesystem import LOCAL_SCHEME, absolute_paths
+from threadloom.filesystem import NewFolder, absolute_paths
 from threadloom.ingest.loading import load_in_batches
 from threadloom.profiles import Profile
-from threadloom.runtime import SCRATCH_PARENT, scratch_folder, side_session
-from threadloom.sources.dumps import DumpFiles
+from threadloom.runtime import SCRATCH_PARENT, side_session
 from threadloom.store.dataset import Dataset
-from threadloom.streaming.batches import start
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def ingest_arrivals(
     folder: str | PathLike,
     dataset: Dataset,
     kind: str,
-    checkpoint: str,
+    checkpoint: str | PathLike,
     profile: str | Profile = "full",
     files_per_batch: int = 1000,
     pause_seconds: float | None = None,
 ) -> int:
     """Load the dumps of one kind that arrived below ``folder`` since the last run; count them.
 
-    A file stream reports the new paths, and the loader streams each file itself, so files may be
-    of any size. Every batch is committed with its ledger entries, which makes one that Spark
-    delivers again harmless. Files must appear under their final name only when they are complete.
-
-    Spark's file streams pass over empty files and names that start with ``_``. A closing sweep
-    finds those, and the same ledger keeps it from loading anything twice.
+    A cycle lists the folder once, takes away what the ledger knows, and commits the rest in
+    batches together with their ledger entries. The ledger is thus the job's progress, and
+    ``checkpoint``, a shared folder, holds only the listing and the plan of the cycle under way.
+    An archive that was damaged, perhaps because it was still arriving, is tried again once it has
+    changed. Spark's own file stream would not do that, and would miss names that start with ``_``.
 
     With ``pause_seconds`` the job does not end, but looks again after each such pause.
     """
-    scratch = scratch_folder(dataset.spark, "watch")
-    cores = dataset.spark.sparkContext.defaultParallelism
-    settings = {
-        SCRATCH_PARENT: scratch.path,
-        # Left to itself, the stream would start one task per file just to look at its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-    }
-    spark = side_session(dataset.spark, settings)
-    [root] = absolute_paths(spark, [str(folder)])
-    names, loaded = f"*_{kind}.zst", []
-
-    def load(dumps: DumpFiles) -> None:
-        done = load_in_batches(dataset, dumps.of_kind(kind), files_per_batch, profile, [kind])
-        loaded.append(done.n_files_loaded)
-
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(pathGlobFilter=names, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        .load(root)
-        .select(F.regexp_replace("path", LOCAL_SCHEME, "/"), "length")
-        .toDF("file", "size_bytes")
-    )
+    root, shared = absolute_paths(dataset.spark, [str(folder), str(checkpoint)])
+    cycle = NewFolder(dataset.spark, shared, "cycle")
+    watched = Dataset(side_session(dataset.spark, {SCRATCH_PARENT: cycle.path}), dataset.path)
+    n_loaded = 0
     while True:
-        start(arrivals, lambda files, _: load(DumpFiles(files)), checkpoint).awaitTermination()
-        load(DumpFiles.find(spark, f"{root}/**/{names}"))
-        scratch.remove()
+        done = load_in_batches(watched, f"{root}/**/*_{kind}.zst", files_per_batch, profile, [kind])
+        n_loaded += done.n_files_loaded
+        cycle.remove()
         if pause_seconds is None:
-            return sum(loaded)
+            return n_loaded
         time.sleep(pause_seconds)
