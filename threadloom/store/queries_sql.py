@@ -70,7 +70,7 @@ BUILD_KEY_DIRECTORY = " UNION ALL ".join(
 EXPORT_THREAD_TRANSCRIPTS = """
 WITH RECURSIVE merged AS (
     SELECT 'submissions' AS kind, id, max(author) AS author, max(title) AS text,
-           max(created_utc) AS sent, NULL AS parent_id
+           max(created_utc) AS sent, NULL::VARCHAR AS parent_id
     FROM forum_submissions GROUP BY id UNION ALL
     SELECT 'comments', id, max(author), max(body), max(created_utc), max(parent_id)
     FROM forum_comments GROUP BY id),
