@@ -6,6 +6,7 @@ not personal, such as versions, prices and order numbers, are planted too.
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections.abc import Iterator
@@ -65,13 +66,14 @@ _EXAMPLES = pa.schema({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 
 def planted_examples(docs: DataFrame, n_examples: int = 3000, seed: int = 0) -> DataFrame:
-    """About ``n_examples`` rows (text, spans), made from the words of so many documents at most.
+    """About ``n_examples`` rows (text, spans), made from as many documents drawn by a hash.
 
     If there are fewer documents, each gives several examples.
     """
-    texts = keyed_texts(docs)
-    drawn = texts.orderBy(F.xxhash64(*ROW_KEY, F.lit(seed))).limit(n_examples)
-    per_document = -(-n_examples // max(1, docs.limit(n_examples).count()))
+    n_docs = max(1, docs.count())
+    lot = F.pmod(F.xxhash64(*ROW_KEY, F.lit(seed)), F.lit(n_docs))
+    drawn = keyed_texts(docs).where(lot < n_examples).distinct()
+    per_document = math.ceil(n_examples / n_docs)
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
