@@ -39,7 +39,7 @@ from threadloom.llm.hyperminhash import (
     shingle_sets,
     sketch,
 )
-from threadloom.operators.skew import lookup_join
+from threadloom.operators.skew import HotKeys, find_hot_keys, lookup_join
 from threadloom.runtime import Saved
 
 _SKETCHES = pa.schema(
@@ -110,8 +110,10 @@ def _assign(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     placed = _with_component(nodes.rows, labels, "node")
     firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
-    named = lookup_join(placed.drop("first"), firsts, "component").select("fingerprint", "first")
-    joined = lookup_join(rows.rows.select(*ROW_KEY, "size", "fingerprint"), named, "fingerprint", "left")
+    large = find_hot_keys(labels.rows, "component")
+    named = lookup_join(placed.select("fingerprint", "component"), firsts, "component", hot=large)
+    keys = rows.rows.select(*ROW_KEY, "size", "fingerprint")
+    joined = lookup_join(keys, named, "fingerprint", "left")
     result = Saved(joined.select(*ROW_KEY, "size", F.coalesce("first", own_key).alias("first")))
     for used in rows, nodes, labels:
         used.release()
@@ -131,13 +133,13 @@ def _connect(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> Saved
     labels = _add_links(None, best, sets.rows, likeness)
     labels = _add_links(labels, _across_components(likely.rows, labels), sets.rows, likeness)
 
-    unsettled = Saved(_in_mixed_buckets(_with_component(members.rows, labels, "node"), 3))
-    hopeful = Saved(_without_loners(unsettled.rows, sets.rows, likeness), n=F.count("*"))
-    if hopeful.measured["n"]:
-        pairs = Saved(_compare_in_tiles(hopeful.rows, sets.rows, likeness))
-        labels = _add_links(labels, pairs.rows, sets.rows, likeness)
-        pairs.release()
-    for used in members, sets, likely, unsettled, hopeful:
+    unsettled = Saved(_in_mixed_buckets(members.rows, labels), n=F.count("*"))
+    if unsettled.measured["n"]:
+        hopeful = Saved.freeing_shuffles(_without_loners(unsettled.rows, sets.rows, likeness))
+        pairs = _compare_in_tiles(hopeful.rows, sets.rows, likeness)
+        labels = _add_links(labels, pairs, sets.rows, likeness)
+        hopeful.release()
+    for used in members, sets, likely, unsettled:
         used.release()
     return labels
 
@@ -159,15 +161,18 @@ def _shared_buckets(sketches: DataFrame) -> Saved:
     return members
 
 
-def _with_component(rows: DataFrame, labels: Saved, node: str) -> DataFrame:
+def _with_component(
+    rows: DataFrame, labels: Saved, node: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Adds the ``component`` of the node in the column ``node``; unlinked ones are their own."""
-    joined = lookup_join(rows, labels.rows.toDF(node, "component"), node, "left")
+    joined = lookup_join(rows, labels.rows.toDF(node, "component"), node, "left", hot or {})
     return joined.withColumn("component", F.coalesce("component", node))
 
 
 def _across_components(pairs: DataFrame, labels: Saved) -> DataFrame:
-    one_end = _with_component(pairs, labels, "src").withColumnRenamed("component", "other")
-    return _with_component(one_end, labels, "dst").where("component != other")
+    one_end = _with_component(pairs, labels, "src", find_hot_keys(pairs, "src"))
+    both_ends = _with_component(one_end.withColumnRenamed("component", "other"), labels, "dst")
+    return both_ends.where("component != other")
 
 
 def _with_both_ends(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
@@ -194,12 +199,19 @@ def _add_links(
     labels: Saved | None, pairs: DataFrame, sets: DataFrame, likeness: Likeness
 ) -> Saved:
     """Confirm pairs on their full sets, and merge the components that they link."""
-    measured = _with_both_ends(pairs, sets, "shingles", "size").selectExpr(
-        "src", "dst", "size(array_intersect(src_shingles, dst_shingles)) AS shared",
+    tried = Saved(pairs.select("src", "dst"), n=F.count("*"))
+    if labels and not tried.measured["n"]:
+        tried.release()
+        return labels
+    measured = _with_both_ends(tried.rows, sets, "shingles", "size").selectExpr(
+        "src",
+        "dst",
+        "size(array_intersect(src_shingles, dst_shingles)) AS shared",
         "src_size + dst_size AS sizes",
     )
     confirmed = measured.where(f"{100 + likeness.percent}L * shared >= {likeness.percent} * sizes")
     links = Saved.freeing_shuffles(confirmed.select("src", "dst"), n=F.count("*"))
+    tried.release()
     merged = labels
     if labels is None:
         merged = connected_components(links.rows, links.measured["n"])
@@ -212,11 +224,12 @@ def _add_links(
     return merged
 
 
-def _in_mixed_buckets(members: DataFrame, least_members: int) -> DataFrame:
-    """The members of buckets that span components. In a bucket of two, one is the pivot."""
-    is_mixed = F.expr(f"min(component) < max(component) AND count(*) >= {least_members} AS mixed")
-    mixed = members.groupBy("bucket").agg(is_mixed).where("mixed").select("bucket")
-    return lookup_join(members, mixed, "bucket", "left_semi")
+def _in_mixed_buckets(members: DataFrame, labels: Saved) -> DataFrame:
+    """The members of buckets that span components. A bucket of two was settled by its pivot."""
+    placed = _with_component(members, labels, "node")
+    is_mixed = F.expr("min(component) < max(component) AND count(*) > 2 AS mixed")
+    mixed = placed.groupBy("bucket").agg(is_mixed).where("mixed").select("bucket")
+    return lookup_join(placed, mixed, "bucket", "left_semi", find_hot_keys(members, "bucket"))
 
 
 def _without_loners(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
