@@ -75,7 +75,10 @@ def test_warc_round_trip(spark, data_dir):
     assert_same_rows(leading(queries.warc_round_trip(spark, data_dir), ddl), expected)
 
 
-def test_toxicity_scores(spark, data_dir, docs):
+def test_toxicity_scores(spark):
+    # The smaller tables hold out only six toxic documents, too few to measure anything.
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = read(data_dir, "documents", "doc_id", "text")
     ddl = "doc_id bigint, held_out boolean, score double, predicted int"
     rows = leading(queries.toxicity_scores(spark, data_dir), ddl).collect()
     assert_same_rows([r[:2] for r in rows], [(i, zlib.crc32(b"%d" % i) % 5 == 0) for i, _ in docs])
