@@ -42,7 +42,11 @@ def odd_corpus(seed: int = 0) -> list[tuple[int | None, str | None]]:
     texts = [f"{prose(random, i % 9)} {common}\n{prose(random, i % 7)}" for i in range(60)]
     texts += [edited(random, base, i % 5) for i in range(40)]
     texts += [prose(random, 120, vocabulary=2) for _ in range(6)]
-    texts += [None, "", " \t\n", "one", "One", "ab " * 300, "ab  ab\tab " * 9, "é" * 500, base.upper()]
+    texts += [
+        None, "", " \t\n", "one", "One", "ab " * 300, "ab  ab\tab " * 9, "é" * 500, base.upper()
+    ]
     random.shuffle(texts)
     rows = list(enumerate(texts, -3))
-    return rows + [(500, twice), (500, twice), (501, base), (501, twice), (None, base), (None, None)]
+    return rows + [
+        (500, twice), (500, twice), (501, base), (501, twice), (None, base), (None, None)
+    ]

@@ -22,15 +22,20 @@ def test_hits_equal_brute_force_over_many_segments_and_blocks(spark, tmp_path):
     long = prose(Random(1), 100_000)
     rows = [*odd_corpus(), (600, long)]
     items = [(n, text[20:130]) for n, text in rows[5:40:3] if text]
-    items += [(7, "ONE!"), (7, "ab " * 12), (None, long[-90:]), (100, "b, a; b"), (8, None), (9, "?")]
+    items += [
+        (7, "ONE!"), (7, "ab " * 12), (None, long[-90:]), (100, "b, a; b"), (8, None), (9, "?")
+    ]
     PositionalIndex.build(documents(spark, rows), str(tmp_path / "index"), segment_bytes=2000)
-    index, search = PositionalIndex.open(spark, str(tmp_path / "index")), PhraseSearch(block_bytes=800)
+    index = PositionalIndex.open(spark, str(tmp_path / "index"))
+    search = PhraseSearch(block_bytes=800)
     report = contamination_report(index, benchmark(spark, items * 2), search).collect()
     expected = [
         (doc_id, len(plain.terms_of(text)), spans, ids, plain.covered(spans))
         for (doc_id, text), (spans, ids) in zip(rows, plain.contamination(rows, items))
     ]
-    assert_same_rows([(*r[:2], list(map(tuple, r.spans)), r.items, r.n_hit) for r in report], expected)
+    assert_same_rows(
+        [(*r[:2], list(map(tuple, r.spans)), r.items, r.n_hit) for r in report], expected
+    )
 
 
 def test_proximity_matches_keep_order_and_stay_in_one_document(spark):

@@ -33,7 +33,8 @@ def unigram_file():
 
 
 def test_any_words_are_split_as_the_library_splits_them(model):
-    library, search = SentencePieceProcessor(model_proto=model.serialized), SharedPrefixViterbi(model)
+    library = SentencePieceProcessor(model_proto=model.serialized)
+    search = SharedPrefixViterbi(model)
     words = st.tuples(st.integers(0, 20), st.text("aeinrsthe.-=\n\r01é梦\U0001f9f5", max_size=30))
 
     @settings(deadline=None, max_examples=200)
@@ -46,7 +47,9 @@ def test_any_words_are_split_as_the_library_splits_them(model):
 
 
 def test_odd_rows_are_encoded_and_decoded(spark, model):
-    rows = [*odd_corpus(), (600, "x" * 50_000), (601, "  two\0 <s> \U0001f9f5 "), (602, f"a{MARK}b")]
+    rows = [
+        *odd_corpus(), (600, "x" * 50_000), (601, "  two\0 <s> \U0001f9f5 "), (602, f"a{MARK}b")
+    ]
     library = SentencePieceProcessor(model_proto=model.serialized)
     encoded = encode_documents(documents(spark, rows), model)
     expected = [(i, library.encode(text or ""), i != 602) for i, text in rows]

@@ -60,7 +60,9 @@ def test_held_out_entities_are_found_with_their_bounds_and_kinds(spark, model):
     random = Random(9)
     examples = [make_example(prose(random, 40).split(), random) for _ in range(500)]
     docs = documents(spark, [(n, example["text"]) for n, example in enumerate(examples)])
-    found = {(n, *span[:3]) for n, spans in find_personal_data(docs, model).collect() for span in spans}
+    found = {
+        (n, *span[:3]) for n, spans in find_personal_data(docs, model).collect() for span in spans
+    }
     true = {(n, *span.values()) for n, example in enumerate(examples) for span in example["spans"]}
     assert len(found & true) >= 0.93 * max(len(found), len(true))
 
@@ -71,9 +73,13 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark, model):
         "Ask Dr. Vexley, born on 1980-04-12, at 12 Fennel Road.": (
             "Ask Dr. <NAME>, born on <BIRTH_DATE>, at <ADDRESS>."
         ),
-        "\U0001f600 a.b@c.example or 10.0.0.1 pays 4111 1111 1111 1111": "\U0001f600 <EMAIL> or <IP> pays <CARD>",
+        "\U0001f600 a.b@c.example or 10.0.0.1 pays 4111 1111 1111 1111": (
+            "\U0001f600 <EMAIL> or <IP> pays <CARD>"
+        ),
         "use 1.2.3.4@host.example once": "use <EMAIL> once",
-        f'{numbers}{word} token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"': f'{numbers}{word} token = "<SECRET>"',
+        f'{numbers}{word} token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"': (
+            f'{numbers}{word} token = "<SECRET>"'
+        ),
     }
     cases |= {text: text for text in (None, "", "Version 2.0 came out in 1999 and cost $15.50.")}
     docs = documents(spark, [(None, text) for text in cases] * 2)
@@ -86,4 +92,6 @@ def test_without_examples_the_patterns_still_work(spark):
     untrained = train_personal_data(planted_examples(documents(spark, [])))
     assert find_personal_data(documents(spark, []), untrained).collect() == []
     docs = documents(spark, [(1, "Dr. Vexley: v@x.example"), (2, None)])
-    assert_same_rows(find_personal_data(docs, untrained), [(1, [("email", 12, 23, "pattern")]), (2, [])])
+    assert_same_rows(
+        find_personal_data(docs, untrained), [(1, [("email", 12, 23, "pattern")]), (2, [])]
+    )

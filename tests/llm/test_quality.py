@@ -36,7 +36,9 @@ def test_measures_equal_plain_python(spark):
 def test_a_verdict_needs_evidence(spark):
     docs = documents(spark, [(n, *row) for n, row in enumerate(SITES)])
     hosts = {row.host: row for row in host_report(docs).collect()}
-    verdicts = [hosts[f"{name}.example"].host_verdict for name in ("spam", "tiny", "fine", "usual0")]
+    verdicts = [
+        hosts[f"{name}.example"].host_verdict for name in ("spam", "tiny", "fine", "usual0")
+    ]
     assert verdicts == ["blocked", "ordinary", "trusted", "ordinary"]
     assert (hosts["fine.example"].n_symbols, hosts["fine.example"].n_too_short) == (1, 1)
     assert hosts["tiny.example"].host_rate < hosts["spam.example"].host_rate < 0.9

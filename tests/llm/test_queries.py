@@ -16,7 +16,9 @@ from threadloom.llm.pieces import DEFAULT_MODEL
 
 
 def read(folder, table, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values())
+    )
 
 
 def leading(result, ddl):
@@ -105,7 +107,9 @@ def test_near_duplicate_groups(spark, data_dir, docs):
 def test_personal_data_spans(spark, data_dir, docs):
     ddl = """doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint,
         base_sha256 string, spans string"""
-    rows = {r.doc_id: r for r in leading(queries.personal_data_spans(spark, data_dir), ddl).collect()}
+    rows = {
+        r.doc_id: r for r in leading(queries.personal_data_spans(spark, data_dir), ddl).collect()
+    }
     assert len(rows) == len(docs)
     for doc_id, text in docs:
         spans = plain.pattern_spans(text)

@@ -25,14 +25,18 @@ MAILING_LIST = [
 
 
 def messages(spark, rows):
-    return table(spark, rows, thread_id=pa.int64(), sent=pa.int64(), role=pa.string(), text=pa.string())
+    return table(
+        spark, rows, thread_id=pa.int64(), sent=pa.int64(), role=pa.string(), text=pa.string()
+    )
 
 
 def test_replies_stand_under_what_they_quote(spark):
     linked = link_quotations(messages(spark, MAILING_LIST))
     chats = format_conversations(linked, "%s: %s|", turns_per_part=3)
     expected = [
-        (1, 0, [0, 1, 2], "ann: Which loom is best? I weave wool.|cy: A floor loom.|ann: Too large.|"),
+        (
+            1, 0, [0, 1, 2], "ann: Which loom is best? I weave wool.|cy: A floor loom.|ann: Too large.|"
+        ),
         (1, 1, [1], "dee: Then a table loom.\n\nOr a frame.|"),
         (1, 0, [0, 1], "bob: Is anyone selling yarn?|eve: I am.|"),
         (2, 0, [0], "fay: That was another list.|"),

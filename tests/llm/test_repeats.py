@@ -27,7 +27,9 @@ def test_multikey_quicksort_sorts_like_python(strings):
 
 def test_the_internal_nodes_of_banana():
     starts = np.arange(6)
-    levels = internal_nodes(np.frombuffer(b"banana", np.uint8), starts, 6 - starts, 0 * starts, starts)
+    levels = internal_nodes(
+        np.frombuffer(b"banana", np.uint8), starts, 6 - starts, 0 * starts, starts
+    )
     labels = {"banana"[i : i + d] for strings, _, depths in levels for i, d in zip(strings, depths)}
     assert labels == {"", "a", "ana", "na"}
 
@@ -68,4 +70,6 @@ def test_very_long_texts_are_searched_to_their_end(spark):
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_passages])
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_a_table_without_any_text(spark, remove, rows):
-    assert [row[:3] for row in remove(documents(spark, rows)).collect()] == [(None, 0, [])] * len(rows)
+    assert [
+        row[:3] for row in remove(documents(spark, rows)).collect()
+    ] == [(None, 0, [])] * len(rows)

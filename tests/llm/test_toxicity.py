@@ -22,7 +22,8 @@ def test_pairs_are_learnt_that_no_sum_of_weights_can_express(spark):
     rows = [(n, f"{a} {prose(random, 6, 200)} {b}") for n, (a, b) in enumerate(pairs)]
     marked = [(n, int(pair in abusive)) for n, pair in enumerate(pairs)]
     odd = [(600, None), (600, ""), (None, "zzz " * 300_000 + "SOGGY Zorblings!")]
-    docs, known = documents(spark, rows + odd), labels(spark, [*marked[:400] * 2, (None, 1), (1, None)])
+    docs = documents(spark, rows + odd)
+    known = labels(spark, [*marked[:400] * 2, (None, 1), (1, None)])
 
     def accuracy(scores):
         return np.mean([(scores[n] >= 0.5) == toxic for n, toxic in marked[400:]])

@@ -94,7 +94,9 @@ def test_gaps_are_logged_beside_the_records(spark, tmp_path):
     contents = {"damaged": first[:50] + second, "empty": b"", "foreign": b"not found"}
     for name, content in contents.items():
         Path(tmp_path, name).write_bytes(content)
-    files = table(spark, [(f"{tmp_path}/{name}",) for name in contents] * 2 + [()], file=pa.string())
+    files = table(
+        spark, [(f"{tmp_path}/{name}",) for name in contents] * 2 + [()], file=pa.string()
+    )
     sound, gaps = salvage_archives(files, str(tmp_path / "out"))
     assert_same_rows(sound.select("offset", "payload"), [(50, BLOCKS[1])])
     places = [(f"{tmp_path}/damaged", 0, 50), (f"{tmp_path}/foreign", 0, 9)]

@@ -188,7 +188,9 @@ def _estimate_pairs(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> Da
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             src, dst = (_sketches_in(batch, f"{end}_") for end in ("src", "dst"))
-            yield pa.record_batch([batch["src"], batch["dst"], estimate_jaccard(*src, *dst)], _PAIRS)
+            yield pa.record_batch(
+                [batch["src"], batch["dst"], estimate_jaccard(*src, *dst)], _PAIRS
+            )
 
     both = _with_both_ends(pairs, sets, "registers", "size")
     estimated = both.mapInArrow(estimate, from_arrow_schema(_PAIRS))
@@ -245,7 +247,9 @@ def _without_loners(members: DataFrame, sets: DataFrame, likeness: Likeness) ->
     )
     shared = F.col("size") - F.zeroifnull("n_private")
     least_union = F.col("size") + F.greatest("least_size", shared) - shared
-    hopeful = members.join(private, "node", "left").where(100 * shared >= likeness.percent * least_union)
+    hopeful = members.join(private, "node", "left").where(
+        100 * shared >= likeness.percent * least_union
+    )
     return hopeful.select("bucket", "node", "component")
 
 
@@ -265,7 +269,8 @@ def _compare_in_tiles(members: DataFrame, sets: DataFrame, likeness: Likeness) -
         )
         .where("n_outer > 0")
     )
-    block = "IF(component = largest, n_outer + pmod(hash(node), n_inner), pmod(hash(node), n_outer))"
+    block = """IF(component = largest, n_outer + pmod(hash(node), n_inner),
+                  pmod(hash(node), n_outer))"""
     partner = "explode(sequence(0, n_outer + IF(component = largest, 0, n_inner) - 1))"
     tiled = (
         lookup_join(members, blocks, "bucket")

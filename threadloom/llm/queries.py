@@ -72,7 +72,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scores = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out)))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda span: span.by == "pattern")
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        return F.concat_ws(
+            ",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")

@@ -61,7 +61,7 @@ class SegmentCRF:
 
     @classmethod
     def fit(cls, batches: Sequence[Batch], n_kinds: int, tolerance: float = 0.02) -> SegmentCRF:
-        """Maximise the likelihood by AdaGrad, until a pass gains under ``tolerance`` per example."""
+        """Maximise the likelihood by AdaGrad, while a pass gains ``tolerance`` per example."""
         shapes = (N_FEATURES, n_kinds), (n_kinds, n_kinds)
         model = cls(*(np.zeros(shape, np.float32) for shape in shapes))
         weight_squares, transition_squares = (np.ones(shape, np.float32) for shape in shapes)

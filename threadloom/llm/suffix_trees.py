@@ -131,7 +131,9 @@ def _sample_prefixes(
     drawn = draw_by_size(places, ends - starts, bucket_bytes)
     prefixes = np.zeros((anchoring.window + 1, len(drawn)), np.uint64)
     for depth in range(anchoring.window if len(drawn) else 0):
-        prefixes[depth + 1] = mix(prefixes[depth] + hashes.take(anchors[drawn] + depth, mode="clip"))
+        prefixes[depth + 1] = mix(
+            prefixes[depth] + hashes.take(anchors[drawn] + depth, mode="clip")
+        )
     tail = (places["length"] - places["lead"])[drawn]
     depth, suffix = np.nonzero(np.arange(anchoring.window)[:, None] < tail)
     yield {"prefix": prefixes[depth + 1, suffix].view(np.int64), "n_words": depth + 1}

@@ -151,7 +151,9 @@ def _choose_terms(examples: DataFrame, n_terms: int) -> np.ndarray:
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
 
     evidence = surprise(n_toxic, n * rate) + surprise(n - n_toxic, n * (1 - rate))
-    telling, common = (counted.rows.orderBy(-by, "term").limit(n_terms // 2) for by in (evidence, n))
+    telling, common = (
+        counted.rows.orderBy(-by, "term").limit(n_terms // 2) for by in (evidence, n)
+    )
     terms = np.unique(telling.union(common).toArrow()["term"].to_numpy())
     counted.release()
     return terms

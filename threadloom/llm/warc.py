@@ -30,7 +30,9 @@ from threadloom.sources.listing import locate
 MAX_RECORD_BYTES = 1024 * MIB
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BATCH_BYTES = 4 * MIB
 
 _FILES = pa.schema({"file": pa.string(), "size_bytes": pa.int64(), "n_records": pa.int64()})
