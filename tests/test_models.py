@@ -147,7 +147,9 @@ def test_planted_topics_are_recovered_among_very_many_words(spark, dataset):
         + [f"rare{n}x{word}" for word in range(30)]
         for n in range(2000)
     ]
-    rows = [{"id": str(n), "subreddit": t[0][:2], "title": " ".join(t)} for n, t in enumerate(titles)]
+    rows = [
+        {"id": str(n), "subreddit": t[0][:2], "title": " ".join(t)} for n, t in enumerate(titles)
+    ]
     found = topics.discover_topics(dataset, frame(spark, "forum_submissions", rows))
     planted = found.select("topic", "subreddit").distinct().collect()
     assert sorted(topic for topic, _ in planted) == list(range(10))

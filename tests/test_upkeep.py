@@ -70,7 +70,9 @@ def test_a_build_is_not_loaded_again_but_a_repaired_archive_is(dataset, tmp_path
 
 def test_only_new_rows_are_laid_out_unless_the_keys_change(spark, prepared, tmp_path):
     before = folders(prepared)
-    load_dumps(prepared, write_dump(tmp_path / "e_comments.zst", records("e", 1)), "comments", "thin")
+    load_dumps(
+        prepared, write_dump(tmp_path / "e_comments.zst", records("e", 1)), "comments", "thin"
+    )
     optimize_layout(prepared)
     assert len(before) == 4 and before < folders(prepared)
     register_in_catalog(prepared, "in_parts")
@@ -98,7 +100,9 @@ def test_a_lookup_opens_few_files_and_misses_no_later_row(prepared, tmp_path):
 
     build_key_directory(prepared)
     assert (fetch("t1_c7"), fetch("unknown")) == ((1, 1), (0, 0))
-    load_dumps(prepared, write_dump(tmp_path / "e_comments.zst", [{"id": "c7"}]), "comments", "thin")
+    load_dumps(
+        prepared, write_dump(tmp_path / "e_comments.zst", [{"id": "c7"}]), "comments", "thin"
+    )
     assert fetch("t1_c7") == (2, 2)
     build_key_directory(prepared)
     assert (fetch("t1_c7"), fetch("t1_b7")) == ((2, 2), (1, 1))
@@ -122,7 +126,9 @@ def test_percent_codes_are_filled_in_or_refused(prepared):
             run_sql(prepared, query, {"p": unknown}).collect()
 
 
-def test_large_archives_get_a_task_each_and_a_cut_one_is_reported(spark, dataset, tmp_path, monkeypatch):
+def test_large_archives_get_a_task_each_and_a_cut_one_is_reported(
+    spark, dataset, tmp_path, monkeypatch
+):
     monkeypatch.setattr(dumps, "_MAX_HELD_BYTES", 100)
     paths = [
         str(write_dump(tmp_path / f"{n}_comments.zst", [str(i**3) for i in range(n * 2000)]))
@@ -146,14 +152,18 @@ def test_a_large_archive_is_opened_once(monkeypatch):
 @pytest.mark.parametrize("n_communities", [2, 1500])
 def test_the_times_of_orders_reach_the_scan(spark, prepared, n_communities):
     orders = [(f"b{n or ''}", 1000, 2000) for n in range(n_communities)]
-    wanted = extracts.wanted_rows(frame(spark, "subreddit string, start bigint, end bigint", orders))
+    wanted = extracts.wanted_rows(
+        frame(spark, "subreddit string, start bigint, end bigint", orders)
+    )
     plan = prepared.read("comments").where(wanted)._jdf.queryExecution().sparkPlan()
     pushed = plan.collectLeaves().head().metadata().apply("PushedFilters")
     assert "LessThanOrEqual(created_utc,2000)" in pushed and "(subreddit," in pushed
 
 
 def test_promoting_again_doubles_nothing(dataset, tmp_path):
-    load_raw(dataset, write_dump(tmp_path / "a_comments.zst", [{"id": "x", "downs": "3"}, {"a": 1}]))
+    load_raw(
+        dataset, write_dump(tmp_path / "a_comments.zst", [{"id": "x", "downs": "3"}, {"a": 1}])
+    )
     for _ in range(2):
         promote_raw(dataset, dataset, "thin", known_fields("downs"))
     assert_same_rows(dataset.read("comments").select("id", "downs"), [("t1_x", 3)])

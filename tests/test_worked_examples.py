@@ -46,7 +46,9 @@ def test_resolve_parents(run):
     posts = rows("id author created_utc", ("p", "a", 9), ("p", "b", 1))
     comments = rows("id parent_id author created_utc", ("p", None, "z", 99), *[("c", "p")] * 2)
     comments += rows("id parent_id author", ("self", "self", "s"), ("lost", "P"))
-    found = run("resolve_parents", posts, comments).drop("parent_id", "subreddit", "author", "created_utc")
+    found = run("resolve_parents", posts, comments).drop(
+        "parent_id", "subreddit", "author", "created_utc"
+    )
     expected = [("c", "submissions", "b", 9)] * 2 + [("self", "comments", "s", None)]
     assert_same_rows(found, [*expected, ("p", None, None, None), ("lost", None, None, None)])
 
@@ -68,7 +70,9 @@ def test_reply_latency(run):
     times = [("a", "p", time) for time in (99, 100, 110, 120, 170, None)]
     comments = rows("subreddit parent_id created_utc", *times, (None, "p", 500), ("a", "row1", 103))
     found = run("reply_latency", rows("id created_utc", ("p", 100)), comments)
-    assert_same_rows(found, [("a", "submissions", 4, 25.0, 10, 70), ("a", "comments", 1, 3.0, 3, 3)])
+    assert_same_rows(
+        found, [("a", "submissions", 4, 25.0, 10, 70), ("a", "comments", 1, 3.0, 3, 3)]
+    )
 
 
 def test_coverage_gaps(run):
@@ -82,7 +86,9 @@ def test_activity_bursts(run):
     # 112 rows 28 days earlier make a baseline of 4, which 20 rows just reach five times over.
     counted = {("a", 0, None): 112, ("a", 28 * DAY, "u"): 10, ("a", 28 * DAY, "t"): 10}
     counted |= {("b", 0, "t"): 19, ("c", 0, "t"): 113, ("c", 28 * DAY, "t"): 20}
-    comments = rows("subreddit created_utc link_id", *(k for k, n in counted.items() for _ in range(n)))
+    comments = rows(
+        "subreddit created_utc link_id", *(k for k, n in counted.items() for _ in range(n))
+    )
     expected = [
         ("a", date(1970, 1, 1), 112, 0.0, None),
         ("a", date(1970, 1, 29), 20, 4.0, "t"),
@@ -93,7 +99,9 @@ def test_activity_bursts(run):
 
 def test_author_migration(run):
     tied = [("tied", "b", 0), ("tied", "a", YEAR_1971 - 1), ("tied", "b", YEAR_1971)]
-    others = [("stays", "a", 0), ("stays", "a", YEAR_1971), ("pause", "a", 0), ("pause", "b", 2 * YEAR_1971)]
+    others = [
+        ("stays", "a", 0), ("stays", "a", YEAR_1971), ("pause", "a", 0), ("pause", "b", 2 * YEAR_1971)
+    ]
     unnamed = [("[deleted]", "a", 0), ("[deleted]", "b", YEAR_1971)]
     comments = rows("author subreddit created_utc", *tied, *others, *unnamed)
     assert_same_rows(run("author_migration", comments=comments), [("1971", "a", "b", 1, 1 / 3)])
@@ -114,24 +122,34 @@ def test_author_triangles(run):
 
 
 def test_release_diff(run):
-    posts = rows("id score title", ("t3_same", 1), ("t3_same", 5), ("t3_edit", 1, ""), ("t3_old", 1))
+    posts = rows(
+        "id score title", ("t3_same", 1), ("t3_same", 5), ("t3_edit", 1, ""), ("t3_old", 1)
+    )
     first = [{"id": "same", "score": "1", "retrieved_on": 0}, {"id": "new", "score": 1}]
     second = [{"id": "same", "score": 2}, {"id": "new", "score": 2.0}, {"id": "edit", "score": 1}]
     release = lines("a_submissions.zst", *first) + lines("b_submissions.zst", *second)
-    expected = [("t3_same", "unchanged", 5, 1), ("t3_edit", "changed", 1, 1), ("t3_new", "added", None, 2)]
+    expected = [
+        ("t3_same", "unchanged", 5, 1), ("t3_edit", "changed", 1, 1), ("t3_new", "added", None, 2)
+    ]
     assert_same_rows(run("release_diff", posts, dump_lines=release).drop("subreddit"), expected)
 
 
 def test_misfiled_records(run):
     named = [{"id": "1", "subreddit": name} for name in ("a_b", None, "A_b", "A_b")]
-    found = run("misfiled_records", dump_lines=lines("x/a_b_comments.zst", *named, {"subreddit": "c"}))
+    found = run(
+        "misfiled_records", dump_lines=lines("x/a_b_comments.zst", *named, {"subreddit": "c"})
+    )
     assert_same_rows(found, [("x/a_b_comments.zst", "a_b", "A_b", 2, 2)])
 
 
 def test_export_thread_transcripts(run):
     replies = [("b", "p", 5), ("a", "p", 5), ("late", "p", None), ("under", "a", 9), ("p", "b", 0)]
-    comments = rows("id parent_id created_utc", *replies, ("loop", "loop"), ("x", "loop"), ("o", "?"))
+    comments = rows(
+        "id parent_id created_utc", *replies, ("loop", "loop"), ("x", "loop"), ("o", "?")
+    )
     found = run("export_thread_transcripts", rows("id", ("p",)), comments)
     thread = [("p", 0), ("a", 1), ("under", 2), ("b", 1), ("p", 2), ("late", 1)]
     expected = [(item, "p", place, depth) for place, (item, depth) in enumerate(thread)]
-    assert_same_rows(found.select("id", "root_id", "position", "depth"), [*expected, ("o", "o", 0, 0)])
+    assert_same_rows(
+        found.select("id", "root_id", "position", "depth"), [*expected, ("o", "o", 0, 0)]
+    )

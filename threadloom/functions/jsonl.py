@@ -81,7 +81,8 @@ def _with_written_numbers(keys: Mapping[str, int], text_struct: str) -> str:
         f"{unwrap.format(key) if key in plain else f'found.`{key}`'} AS `{key}`"
         for key in (*keys, _SEAL)
     )
-    reread = f"transform({_parse(text_struct, wrapped)}.{_SEAL}, again -> struct({', '.join(values)}))"
+    elements = f"{_parse(text_struct, wrapped)}.{_SEAL}"
+    reread = f"transform({elements}, again -> struct({', '.join(values)}))"
     suspect = rf"concat_ws('\n', '', {beginnings}) RLIKE r'{_MAYBE_ROUNDED}'"
     return f"IF({suspect}, coalesce(get({reread}, 0), found), found)"
 

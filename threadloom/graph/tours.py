@@ -67,7 +67,9 @@ def _double(stops: DataFrame) -> DataFrame:
     trees drop out early.
     """
     open_stops = stops.where("previous IS NOT NULL")
-    pairs = open_stops.join(stops.selectExpr("stop AS previous", "struct(*) AS earlier"), "previous")
+    pairs = open_stops.join(
+        stops.selectExpr("stop AS previous", "struct(*) AS earlier"), "previous"
+    )
     both = """inline(array(
         struct(stop, earlier.previous, depth + earlier.depth AS depth,
                position + earlier.position AS position, earlier.root, true AS advanced),

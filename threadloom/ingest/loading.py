@@ -166,7 +166,9 @@ def load_in_batches(
     ledger, n_skipped = _ledger_of(profiles[0]), 0
     if ledger in change.tables:
         failed = change.read(FAILED) if FAILED in change.tables else None
-        marked = Saved(mark_loaded(found.files, change.read(ledger), failed), n=F.count_if("loaded"))
+        marked = Saved(
+            mark_loaded(found.files, change.read(ledger), failed), n=F.count_if("loaded")
+        )
         pending, n_skipped = pending.only(marked.rows.where("NOT loaded")), marked.measured["n"]
     log.info("%d file(s) to load, %d skipped as already loaded", pending.count(), n_skipped)
 

@@ -108,8 +108,9 @@ def load_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the compressed dumps raw, and from that alone build full tables with two more columns."""
-    raw, typed, added = Dataset.scratch(spark), Dataset.scratch(spark), ("subreddit_id", "retrieved_on")
+    """Load the compressed dumps raw, and build full tables with two more columns from that."""
+    raw, typed = Dataset.scratch(spark), Dataset.scratch(spark)
+    added = ("subreddit_id", "retrieved_on")
     loading.load_raw(raw, read_archives(spark, data_dir).without_strays())
     promoting.promote_raw(raw, typed, "full", known_fields(*added))
     return posts_and_comments(*open_forum(typed), *added)

@@ -44,5 +44,5 @@ def tag(name: str, value: Column | str) -> Column:
 
 
 def hasher(n_features: int) -> HashingTF:
-    """Maps ``tokens`` to so many ``features``, each of which says whether any of its tokens came."""
+    """Maps ``tokens`` to so many ``features``, each saying whether any of its tokens came."""
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True)

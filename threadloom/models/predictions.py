@@ -13,7 +13,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.text import has_text, web_domain
@@ -27,7 +27,9 @@ N_FEATURES = 1 << 16
 
 # A fit ends when its loss has settled to within this share, and not at any count of iterations.
 _UNTIL_SETTLED = {"tol": 1e-6, "maxIter": 2**31 - 1}
+
 _SMOOTHING = 0.1
+_OFFERS = "array<struct<community string, prior double, unseen double, bonus double>>"
 
 
 def predict_controversial(
@@ -109,39 +111,55 @@ def classify_community(comments: DataFrame, names: Sequence[str], cutoff: int) -
     split = split_by_time(merged.where(F.col("subreddit").isin(*names) & has_text("body")), cutoff)
     if not split.n_train:
         return split.later.selectExpr("id", "subreddit", "string(NULL) AS predicted")
-    written = split.train.select(F.expr("subreddit AS name"), F.explode(tokens("body")).alias("word"))
-    counts = Saved(written.groupBy("word", "name").count()).rows
-    # A community's score is prior + n_known_words * unseen, plus a bonus for each word it has used.
-    smoothed_total = F.zeroifnull("total") + _SMOOTHING * (counts.select("word").distinct().count() or 1)
-    communities = Saved(
-        split.train.groupBy(F.expr("subreddit AS name"))
+    train = split.train.selectExpr("subreddit AS community", "body")
+    word = F.explode(tokens("body")).alias("word")
+    counts = Saved(train.select("community", word).groupBy("word", "community").count()).rows
+    communities = _describe_communities(train, counts)
+    earned = _word_bonuses(use_all_cores(split.later, "id").select("id", word), counts, communities)
+
+    # Every community also competes without a bonus, since it may have used none of the words.
+    listed = F.lit(json.dumps([row.asDict() | {"bonus": 0} for row in communities.collect()]))
+    offers = F.concat(F.from_json(listed, _OFFERS), F.coalesce("offers", F.array()))
+
+    def score(offer: Column) -> Column:
+        total = offer.prior + F.zeroifnull("n_known") * offer.unseen + offer.bonus
+        return F.struct(total.alias("total"), offer.community.alias("community"))
+
+    predicted = F.array_max(F.transform(offers, score)).community.alias("predicted")
+    return split.later.join(earned, "id", "left").select("id", "subreddit", predicted)
+
+
+def _describe_communities(train: DataFrame, counts: DataFrame) -> DataFrame:
+    """The log-probability of each community, and in it of a word that is ``unseen`` there.
+
+    The caller's list of names bounds these rows, which are collected and broadcast.
+    """
+    n_words = counts.select("word").distinct().count() or 1
+    unseen = F.log(_SMOOTHING / (F.zeroifnull("total") + _SMOOTHING * n_words))
+    return Saved(
+        train.groupBy("community")
         .agg(F.log(F.count("*")).alias("prior"))
-        .join(counts.groupBy("name").agg(F.sum("count").alias("total")), "name", "left")
-        .select("name", "prior", F.log(_SMOOTHING / smoothed_total).alias("unseen"))
+        .join(counts.groupBy("community").agg(F.sum("count").alias("total")), "community", "left")
+        .select("community", "prior", unseen.alias("unseen"))
     ).rows
-    bonus = F.log1p(F.col("count") / _SMOOTHING).cast("decimal(8, 6)").alias("bonus")
-    known = counts.select("word").distinct().select("word", F.lit(None), F.lit(1).cast("decimal(8, 6)"))
-    words = use_all_cores(split.later, "id").select("id", F.explode(tokens("body")).alias("word"))
-    bonuses = (
-        lookup_join(words, counts.select("word", "name", bonus).union(known), "word")
-        .groupBy("id", "name")
-        .agg(F.sum("bonus").cast("double").alias("bonus"))
-        .join(F.broadcast(communities), "name", "left")
+
+
+def _word_bonuses(words: DataFrame, counts: DataFrame, communities: DataFrame) -> DataFrame:
+    """Per id: its ``n_known`` words, and how much likelier than unseen they are in a community."""
+    # Decimals add up alike in any order. The rows without a community count the known words.
+    bonuses = counts.select("word", "community", F.log1p(F.col("count") / _SMOOTHING))
+    tallies = counts.select("word").distinct().select("word", F.lit(None), F.lit(1.0))
+    return (
+        lookup_join(words, bonuses.union(tallies).toDF("word", "community", "bonus"), "word")
+        .groupBy("id", "community")
+        .agg(F.expr("double(sum(CAST(bonus AS decimal(8, 6)))) AS bonus"))
+        .join(F.broadcast(communities), "community", "left")
         .groupBy("id")
         .agg(
-            F.expr("max(IF(name IS NULL, bonus, NULL)) AS n_known"),
-            F.expr("collect_list(struct(name, prior, unseen, bonus)) AS earned"),
+            F.expr("max(IF(community IS NULL, bonus, NULL)) AS n_known"),
+            F.expr("collect_list(struct(community, prior, unseen, bonus)) AS offers"),
         )
     )
-    # The caller's list bounds the communities, both here and in the broadcast above.
-    listed = json.dumps([row.asDict() | {"bonus": 0} for row in communities.collect()])
-    entry = "struct<name string, prior double, unseen double, bonus double>"
-    offers = F.concat(F.from_json(F.lit(listed), f"array<{entry}>"), F.coalesce("earned", F.array()))
-    scored = F.transform(
-        offers, lambda c: F.struct(c.prior + F.zeroifnull("n_known") * c.unseen + c.bonus, c["name"].alias("name"))
-    )
-    predicted = F.array_max(scored)["name"].alias("predicted")
-    return split.later.join(bonuses, "id", "left").select("id", "subreddit", predicted)
 
 
 def _fit(estimator: Estimator, train: DataFrame) -> Model:

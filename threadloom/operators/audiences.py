@@ -66,7 +66,9 @@ def community_overlap(comments: DataFrame, min_shared: int = 3, tile_size: int =
     )
 
 
-def similar_audiences(comments: DataFrame, min_percent: int = 10, tile_size: int = 256) -> DataFrame:
+def similar_audiences(
+    comments: DataFrame, min_percent: int = 10, tile_size: int = 256
+) -> DataFrame:
     """Exactly the pairs of communities whose members have a Jaccard index of ``min_percent``.
 
     Unlike a fixed count, a share prunes well: a community can set that share of its most
@@ -81,9 +83,12 @@ def similar_audiences(comments: DataFrame, min_percent: int = 10, tile_size: int
         lookup_join(members, reaches, "author"), ["subreddit"], ["reach", "author"], {"n": F.lit(1)}
     )
     kept = ranked.where(f"reach > 1 AND 100 * (n_total - n + 1) >= {min_percent} * n_total")
-    pairs, sizes = Saved(_count_candidates(kept, tile_size)).rows, members.groupBy("subreddit").count()
+    pairs = Saved(_count_candidates(kept, tile_size)).rows
+    sizes = members.groupBy("subreddit").count()
     for side in "ab":
-        pairs = lookup_join(pairs, sizes.toDF(f"subreddit_{side}", f"n_{side}"), f"subreddit_{side}")
+        pairs = lookup_join(
+            pairs, sizes.toDF(f"subreddit_{side}", f"n_{side}"), f"subreddit_{side}"
+        )
     # Each member of the smaller community is looked up in the larger.
     return (
         pairs.where(f"100 * least(n_a, n_b) >= {min_percent} * greatest(n_a, n_b)")

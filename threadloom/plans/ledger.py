@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from threadloom.functions.paths import is_dump
 
 
-def mark_loaded(listing: DataFrame, ledger: DataFrame, failed: DataFrame | None = None) -> DataFrame:
+def mark_loaded(
+    listing: DataFrame, ledger: DataFrame, failed: DataFrame | None = None
+) -> DataFrame:
     """Add ``loaded``: the ledger knows the file, or it has ``failed`` and not changed since."""
     known = ledger.select("file")
     if failed is not None:

@@ -80,7 +80,7 @@ def unpack_lines(archives: DataFrame) -> DataFrame:
 
 
 def unpack_large(archives: DataFrame) -> DataFrame:
-    """Like ``unpack_lines``, for archives of any size. They are decompressed at once, and only once.
+    """Like ``unpack_lines``, for archives of any size, which are decompressed now and only once.
 
     An archive's task does nothing but decompress into the shared scratch space, and closes with a
     fault if it meets one. Any number of tasks then split the blocks of the intact archives.

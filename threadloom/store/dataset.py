@@ -201,11 +201,13 @@ class Snapshot:
         return [self.dataset.locate(folder) for folder in self.table(name).folders]
 
     def folders_holding(self, name: str, files: DataFrame) -> list[str]:
-        """The folders of a table in which the files lie that a scan has reported as ``file_path``."""
+        """The folders of a table with the files that a scan has reported as ``file_path``."""
         reported = files.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct().collect()
         parents = {PurePosixPath(plain_path(parent)) for (parent,) in reported}
         around = parents.union(*(parent.parents for parent in parents))
-        paths = {each: PurePosixPath(self.dataset.locate(each)) for each in self.table(name).folders}
+        paths = {
+            each: PurePosixPath(self.dataset.locate(each)) for each in self.table(name).folders
+        }
         # What was adopted may be a single file, or a folder with folders in it.
         return [each for each, path in paths.items() if path in around or path.parent in parents]
 

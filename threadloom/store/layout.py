@@ -80,7 +80,7 @@ def optimize_layout(
 
 
 def append_laid_out(change: Change, name: str, rows: DataFrame, n_files: int | None = None) -> None:
-    """Add rows to a table in its layout. Unless they are a plain scan, say how many files to fill."""
+    """Add rows to a table in its layout. Unless they are a plain scan, give ``n_files``."""
     table, n_files = change.table(name), n_files or file_count_for(rows)
     blooms = {f"parquet.bloom.filter.enabled#{key}": True for key in table.lookup_keys}
     ranged, parts = in_ranges(rows, table.cluster_by, n_files), []

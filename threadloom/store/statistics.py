@@ -57,7 +57,9 @@ def _register_folders(snapshot: Snapshot, name: str, table: str) -> None:
     spark, columns = snapshot.dataset.spark, snapshot.table(name).columns
     layout = f"USING parquet PARTITIONED BY (folder) {location(snapshot.folders(name)[0])}"
     spark.sql(f"CREATE TABLE IDENTIFIER(:t) ({columns}, folder int) {layout}", {"t": table})
-    parts = (f"PARTITION (folder = {n}) {location(p)}" for n, p in enumerate(snapshot.folders(name)))
+    parts = (
+        f"PARTITION (folder = {n}) {location(p)}" for n, p in enumerate(snapshot.folders(name))
+    )
     spark.sql(f"ALTER TABLE IDENTIFIER(:t) ADD {' '.join(parts)}", {"t": table})
 
 
