@@ -44,7 +44,7 @@ from threadloom.runtime import Saved
 
 _SKETCHES = pa.schema(
     {name: pa.int64() for name in (*ROW_KEY, "size")}
-    | {"fingerprint": pa.binary(), "registers": pa.binary(), "bands": pa.list_(pa.int64())}
+    | {"fingerprint": pa.binary(), "bands": pa.list_(pa.int64())}
 )
 _SETS = pa.schema(
     {"node": pa.int64(), "size": pa.int64()}
@@ -105,8 +105,10 @@ def _assign(docs: DataFrame, likeness: Likeness) -> DataFrame:
     sketched = map_texts(texts, partial(_sketch_texts, likeness), _SKETCHES)
     rows = Saved(sketched.withColumn("node", F.monotonically_increasing_id()))
     equal_sets = rows.rows.where("size > 0").groupBy("fingerprint")
-    nodes = Saved(equal_sets.agg(F.min("node").alias("node"), F.min(own_key).alias("first")))
-    labels = _connect(rows.rows.join(nodes.rows, "node", "left_semi"), texts, likeness)
+    common = (F.any_value(name).alias(name) for name in ("size", "bands"))
+    merged = equal_sets.agg(F.min("node").alias("node"), F.min(own_key).alias("first"), *common)
+    nodes = Saved.freeing_shuffles(merged)
+    labels = _connect(nodes.rows, texts, likeness)
 
     placed = _with_component(nodes.rows, labels, "node")
     firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
@@ -120,12 +122,12 @@ def _assign(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return result.rows
 
 
-def _connect(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> Saved:
+def _connect(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> Saved:
     """The ``component`` of every ``node`` that has a link."""
-    members = _shared_buckets(sketches)
-    wanted = sketches.join(members.rows.select("node").distinct(), "node").drop("bands")
-    fetched = texts.join(wanted.drop("fingerprint"), ROW_KEY).dropDuplicates(ROW_KEY)
-    sets = Saved.freeing_shuffles(map_texts(fetched, partial(_list_shingles, likeness), _SETS))
+    members = _shared_buckets(nodes)
+    wanted = nodes.select("node", "first.*").join(members.rows, "node", "left_semi")
+    fetched = texts.join(wanted, ROW_KEY).dropDuplicates(ROW_KEY)
+    sets = Saved.freeing_shuffles(map_texts(fetched, partial(_sketch_texts, likeness), _SETS))
 
     spokes = members.rows.selectExpr("pivot AS src", "node AS dst").where("src != dst").distinct()
     likely = Saved(_estimate_pairs(spokes, sets.rows, likeness))
@@ -144,9 +146,9 @@ def _connect(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> Saved
     return labels
 
 
-def _shared_buckets(sketches: DataFrame) -> Saved:
+def _shared_buckets(nodes: DataFrame) -> Saved:
     """(bucket, node, size, pivot, least_size) for the buckets with several members."""
-    entries = sketches.select(F.explode("bands").alias("bucket"), "node", "size")
+    entries = nodes.select(F.explode("bands").alias("bucket"), "node", "size")
     # Pivots are chosen by one order everywhere, so that a family's buckets share a few of them.
     rank = F.shiftleft("size", 32) + F.hash("node")
     counted = entries.groupBy("bucket").agg(
@@ -306,20 +308,14 @@ def _sketches_in(batch: pa.RecordBatch, prefix: str = "") -> tuple[np.ndarray, n
 
 
 def _sketch_texts(likeness: Likeness, docs: pa.RecordBatch) -> Iterator[dict]:
+    """All that is known of some texts; each caller keeps the columns that it needs."""
     hashes, bounds = shingle_sets(docs["data"], likeness.shingle_words)
     registers, rows = sketch(hashes, bounds), np.arange(len(docs) + 1)
     keys = band_keys(registers, band_width(likeness.percent / 100, likeness.miss_rate))
-    yield {
-        "id": docs["id"],
-        "version": docs["version"],
+    yield dict(zip(docs.schema.names, docs.columns)) | {
         "size": np.diff(bounds),
+        "shingles": pa.ListArray.from_arrays(bounds, hashes.view(np.int64)),
         "fingerprint": [xxhash.xxh3_128_digest(own) for own in np.split(hashes, bounds[1:-1])],
         "registers": unflatten(registers.tobytes(), rows * registers[0].nbytes),
         "bands": pa.ListArray.from_arrays(rows * keys.shape[1], keys.ravel()),
     }
-
-
-def _list_shingles(likeness: Likeness, docs: pa.RecordBatch) -> Iterator[dict]:
-    hashes, bounds = shingle_sets(docs["data"], likeness.shingle_words)
-    shingles = pa.ListArray.from_arrays(bounds, hashes.view(np.int64))
-    yield {name: docs[name] for name in ("node", "size", "registers")} | {"shingles": shingles}
