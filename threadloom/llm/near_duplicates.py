@@ -47,7 +47,7 @@ _SKETCHES = pa.schema(
     | {"fingerprint": pa.binary(), "bands": pa.list_(pa.int64())}
 )
 _SETS = pa.schema(
-    {"node": pa.int64(), "size": pa.int64()}
+    {"node": pa.int64(), "size": pa.int64(), "bands": pa.list_(pa.int64())}
     | {"registers": pa.binary(), "shingles": pa.list_(pa.int64())}
 )
 _PAIRS = pa.schema({"src": pa.int64(), "dst": pa.int64(), "estimate": pa.float64()})
@@ -252,7 +252,7 @@ def _without_loners(members: DataFrame, sets: DataFrame, likeness: Likeness) ->
     hopeful = members.join(private, "node", "left").where(
         100 * shared >= likeness.percent * least_union
     )
-    return hopeful.select("bucket", "node", "component")
+    return hopeful.select("bucket", "node", "component", shared.alias("n_shared"))
 
 
 def _compare_in_tiles(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -285,16 +285,23 @@ def _compare_in_tiles(members: DataFrame, sets: DataFrame, likeness: Likeness) -
         return _compare_tile(tile.combine_chunks().to_batches()[0], likeness)
 
     pairs = tiled.groupBy("bucket", "low", "high").applyInArrow(compare, from_arrow_schema(_PAIRS))
-    return pairs.select("src", "dst").distinct()
+    return pairs.select("src", "dst")
 
 
 def _compare_tile(tile: pa.RecordBatch, likeness: Likeness) -> pa.Table:
-    node, component, block = (tile[name].to_numpy() for name in ("node", "component", "block"))
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    """Pairs that their private shingles rule out are skipped, as are those of an earlier band."""
+    names = ("node", "component", "block", "n_shared")
+    node, component, block, n_shared = (tile[name].to_numpy() for name in names)
+    bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
+    bands = tile["bands"].flatten().to_numpy().reshape(len(tile), -1)
+    earlier = bands[:, : np.argmax(bands[0] == bucket)]
     (registers, sizes), found = _sketches_in(tile), []
     for one in np.flatnonzero(block == low):
         apart = component > component[one] if low == high else component != component[one]
-        others = np.flatnonzero(apart & (block == high))
+        most_shared = np.minimum(n_shared[one], n_shared)
+        possible = 100 * most_shared >= likeness.percent * (sizes[one] + sizes - most_shared)
+        others = np.flatnonzero(apart & possible & (block == high))
+        others = others[(earlier[others] != earlier[one]).all(axis=1)]
         estimate = estimate_jaccard(registers[one], sizes[one], registers[others], sizes[others])
         if (likely := estimate >= likeness.least_estimate).any():
             columns = [np.full(likely.sum(), node[one]), node[others[likely]], estimate[likely]]
