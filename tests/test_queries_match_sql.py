@@ -14,8 +14,8 @@ ORDERED = {"yearly_activity", "activity_span", "author_scores", "top_authors"}
 
 # Queries that write, loop or measure on the way, and so could stumble over having no rows.
 MULTI_STEP = """analyze_tables author_timelines author_triangles build_study_dataset
-    build_wide_dataset community_overlap distinctive_terms export_month_extracts ingest_report
-    load_incremental load_plan reply_depths reply_subtree_sizes stream_daily_activity
+    build_wide_dataset community_overlap coordinated_authors distinctive_terms export_month_extracts
+    ingest_report load_incremental load_plan reply_depths reply_subtree_sizes stream_daily_activity
     stream_first_hour_replies upsert_new_release""".split()
 
 # Odd rows go through the plans for large tables, so both sets of plans are covered.

@@ -153,3 +153,16 @@ def test_export_thread_transcripts(run):
     assert_same_rows(
         found.select("id", "root_id", "position", "depth"), [*expected, ("o", "o", 0, 0)]
     )
+
+
+def test_coordinated_authors(run):
+    threads = {
+        "busy": [("x", 0), ("x", 1), ("y", 301), ("z", 302), ("[deleted]", 0), ("w", 9000)],
+        "early": [("x", -299), ("y", -599), ("z", 299), ("[deleted]", -299)],
+        "apart": [("x", 0), ("y", 301), ("z", 301), (None, 0)],
+        "untimed": [("x", None), ("y", 0)],
+        None: [("x", 0), ("y", 0)],
+    }
+    comments = [(thread, *comment) for thread, own in threads.items() for comment in own]
+    found = run("coordinated_authors", comments=rows("link_id author created_utc", *comments) * 2)
+    assert_same_rows(found, [("x", "y", 2, 3, 2 / 3), ("y", "z", 2, 3, 2 / 3)])

@@ -10,6 +10,7 @@ from threadloom.operators import (
     audiences,
     audits,
     authors,
+    coordination,
     links,
     lookups,
     sketches,
@@ -126,6 +127,11 @@ def similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.similar_audiences(read_comments(spark, data_dir), min_percent=10)
 
 
+def coordinated_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of authors who comment within five minutes of each other in several threads."""
+    return coordination.coordinated_authors(read_comments(spark, data_dir))
+
+
 def community_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of communities that share at least three commenters."""
     return audiences.community_overlap(read_comments(spark, data_dir))

@@ -283,3 +283,15 @@ SELECT subreddit,
                           ORDER BY n_uses / n_uses_all DESC, n_uses DESC, term) AS rank,
        term, n_uses, n_uses_all, (n_uses / n_here) / (n_uses_all / n_all) AS lift
 FROM uses WHERE n_uses >= 5 QUALIFY rank <= 10"""
+
+COORDINATED_AUTHORS = f"""
+WITH {MERGED},
+timed AS (SELECT * FROM comments WHERE {NAMED} AND created_utc IS NOT NULL),
+shared AS (
+    SELECT a.author AS author_a, b.author AS author_b,
+           min(abs(a.created_utc::HUGEINT - b.created_utc)) <= 300 AS met
+    FROM timed a JOIN timed b ON a.link_id = b.link_id AND a.author < b.author
+    GROUP BY a.author, b.author, a.link_id)
+SELECT author_a, author_b, count(*) FILTER (met) AS n_met, count(*) AS n_shared,
+       n_met / n_shared AS share
+FROM shared GROUP BY author_a, author_b HAVING n_met >= 2"""
