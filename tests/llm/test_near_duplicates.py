@@ -1,11 +1,13 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpora import documents, edited, odd_corpus, prose
+from threadloom.llm import near_duplicates
 from threadloom.llm.components import connected_components
 from threadloom.llm.hyperminhash import estimate_jaccard, sketch
 from threadloom.llm.near_duplicates import Likeness, drop_near_duplicates, group_near_duplicates
@@ -23,6 +25,19 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert_same_rows(found, plain.near_duplicates(rows))
 
 
+def test_a_tile_returns_one_link_for_each_merger():
+    words = prose(Random(1), 100, 10**6).split()
+    copies = [" ".join([*words, f"ending{n}"]) for n in range(200)]
+    # Similar enough to pass the estimate, but not the full sets.
+    texts = pa.array([*copies, " ".join(words[:74])], pa.binary())
+    [sets] = near_duplicates._sketch_texts(Likeness(), pa.record_batch({"data": texts}))
+    nodes, zeros = np.arange(201), np.zeros(201, np.int64)
+    placed = {"node": nodes, "component": nodes, "block": zeros, "low": zeros, "high": zeros}
+    shared = {"bucket": zeros + sets["bands"][0][0].as_py(), "n_shared": sets["size"]}
+    links = near_duplicates._link_tile(pa.record_batch(sets | placed | shared), Likeness())
+    assert links.to_pydict() == {"src": [0] * 199, "dst": list(range(1, 200))}
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(Random(0), 50)
     rows = [(2, text, "a"), (2, text, "a"), (3, f"{text} more", "b"), (None, text, "c")]

@@ -9,7 +9,8 @@ full sets confirm it. Only connectivity matters, so most pairs of a bucket are n
    family of near copies, however large, with about one comparison per member.
 2. In a bucket that still spans components, a member is set aside if so many of its shingles occur
    nowhere else that no link is possible. That settles texts that merely share boilerplate.
-3. What is left is compared exhaustively, across components only, in tiles of bounded size.
+3. What is left is compared exhaustively, across components only, in tiles of bounded size. A tile
+   confirms its own pairs and merges as it goes, so it returns fewer links than it has members.
 
 So no pair that shares a bucket is lost to a cap or a sample.
 """
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from threadloom.llm.arrays import flatten, unflatten
+from threadloom.llm.arrays import bounds_of, flatten, ranges, unflatten
 from threadloom.llm.components import connected_components
 from threadloom.llm.corpus import ROW_KEY, doc_id_from, keyed_texts, map_texts, row_key
 from threadloom.llm.hyperminhash import (
@@ -51,6 +52,9 @@ _SETS = pa.schema(
     | {"registers": pa.binary(), "shingles": pa.list_(pa.int64())}
 )
 _PAIRS = pa.schema({"src": pa.int64(), "dst": pa.int64(), "estimate": pa.float64()})
+_LINKS = pa.schema({"src": pa.int64(), "dst": pa.int64()})
+# In a tile, a set takes the room of one row for every so many shingles.
+_SHINGLES_PER_ROW = 2048
 
 
 @dataclass(frozen=True)
@@ -58,7 +62,7 @@ class Likeness:
     """Documents are linked if their sets of ``shingle_words`` words share ``percent`` percent.
 
     ``miss_rate`` is the chance that a pair just at that limit shares no bucket. ``tile_rows``
-    bounds the sketches on each side of a tile, and affects no result.
+    bounds the sets on each side of a tile, and affects no result.
     """
 
     percent: int = 75
@@ -72,6 +76,10 @@ class Likeness:
         share = self.percent / 100
         return share - 5 * math.sqrt(share * (1 - share) / N_REGISTERS) - 1 / N_REGISTERS
 
+    def links(self, shared: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether two sets with ``shared`` shingles in common and ``sizes`` in sum are linked."""
+        return 100 * shared >= self.percent * (sizes - shared)
+
 
 def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -138,8 +146,7 @@ def _connect(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> Saved:
     unsettled = Saved(_in_mixed_buckets(members.rows, labels), n=F.count("*"))
     if unsettled.measured["n"]:
         hopeful = Saved.freeing_shuffles(_without_loners(unsettled.rows, sets.rows, likeness))
-        pairs = _compare_in_tiles(hopeful.rows, sets.rows, likeness)
-        labels = _add_links(labels, pairs, sets.rows, likeness)
+        labels = _merge_components(labels, _link_in_tiles(hopeful.rows, sets.rows, likeness))
         hopeful.release()
     for used in members, sets, likely, unsettled:
         used.release()
@@ -210,12 +217,18 @@ def _add_links(
     measured = _with_both_ends(tried.rows, sets, "shingles", "size").selectExpr(
         "src",
         "dst",
-        "size(array_intersect(src_shingles, dst_shingles)) AS shared",
+        "bigint(size(array_intersect(src_shingles, dst_shingles))) AS shared",
         "src_size + dst_size AS sizes",
     )
-    confirmed = measured.where(f"{100 + likeness.percent}L * shared >= {likeness.percent} * sizes")
-    links = Saved.freeing_shuffles(confirmed.select("src", "dst"), n=F.count("*"))
+    confirmed = measured.where(likeness.links(F.col("shared"), F.col("sizes")))
+    merged = _merge_components(labels, confirmed)
     tried.release()
+    return merged
+
+
+def _merge_components(labels: Saved | None, confirmed: DataFrame) -> Saved:
+    """The labels after further links (src, dst). Labels that they replace are released."""
+    links = Saved.freeing_shuffles(confirmed.select("src", "dst"), n=F.count("*"))
     merged = labels
     if labels is None:
         merged = connected_components(links.rows, links.measured["n"])
@@ -252,22 +265,23 @@ def _without_loners(members: DataFrame, sets: DataFrame, likeness: Likeness) ->
     hopeful = members.join(private, "node", "left").where(
         100 * shared >= likeness.percent * least_union
     )
-    return hopeful.select("bucket", "node", "component", shared.alias("n_shared"))
+    room = F.ceil(F.col("size") / _SHINGLES_PER_ROW).alias("room")
+    return hopeful.select("bucket", "node", "component", shared.alias("n_shared"), room)
 
 
-def _compare_in_tiles(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The likely pairs from different components of a bucket.
+def _link_in_tiles(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Confirmed links (src, dst) that join all components of a bucket that can be joined.
 
     A bucket's members are dealt into blocks, those of its largest component last. A tile is a
     pair of blocks, and none is needed between two blocks of that component.
     """
-    sizes = members.groupBy("bucket", "component").count()
+    sizes = members.groupBy("bucket", "component").agg(F.sum("room").alias("room"))
     blocks = (
         sizes.groupBy("bucket")
         .agg(
-            F.expr("max(struct(count, component)).component AS largest"),
-            F.expr(f"ceil((sum(count) - max(count)) / {likeness.tile_rows}) AS n_outer"),
-            F.expr(f"ceil(max(count) / {likeness.tile_rows}) AS n_inner"),
+            F.expr("max(struct(room, component)).component AS largest"),
+            F.expr(f"ceil((sum(room) - max(room)) / {likeness.tile_rows}) AS n_outer"),
+            F.expr(f"ceil(max(room) / {likeness.tile_rows}) AS n_inner"),
         )
         .where("n_outer > 0")
     )
@@ -276,37 +290,54 @@ def _compare_in_tiles(members: DataFrame, sets: DataFrame, likeness: Likeness) -
     partner = "explode(sequence(0, n_outer + IF(component = largest, 0, n_inner) - 1))"
     tiled = (
         lookup_join(members, blocks, "bucket")
-        .join(sets.drop("shingles"), "node")
+        .join(sets, "node")
         .selectExpr("*", f"{block} AS block", f"{partner} AS partner")
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile.combine_chunks().to_batches()[0], likeness)
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile.combine_chunks().to_batches()[0], likeness)
 
-    pairs = tiled.groupBy("bucket", "low", "high").applyInArrow(compare, from_arrow_schema(_PAIRS))
-    return pairs.select("src", "dst")
+    return tiled.groupBy("bucket", "low", "high").applyInArrow(link, from_arrow_schema(_LINKS))
 
 
-def _compare_tile(tile: pa.RecordBatch, likeness: Likeness) -> pa.Table:
-    """Pairs that their private shingles rule out are skipped, as are those of an earlier band."""
-    names = ("node", "component", "block", "n_shared")
-    node, component, block, n_shared = (tile[name].to_numpy() for name in names)
+def _link_tile(tile: pa.RecordBatch, likeness: Likeness) -> pa.Table:
+    """One link for each merger of two components.
+
+    Pairs that their private shingles rule out are skipped, as are those of an earlier band.
+    """
+    node, block, n_shared = (tile[name].to_numpy() for name in ("node", "block", "n_shared"))
     bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
     bands = tile["bands"].flatten().to_numpy().reshape(len(tile), -1)
     earlier = bands[:, : np.argmax(bands[0] == bucket)]
-    (registers, sizes), found = _sketches_in(tile), []
+    registers, sizes = _sketches_in(tile)
+    shingles, bounds = tile["shingles"].flatten().to_numpy().view(np.uint64), bounds_of(sizes)
+    component, waiting, links = tile["component"].to_numpy().copy(), block == high, []
     for one in np.flatnonzero(block == low):
-        apart = component > component[one] if low == high else component != component[one]
-        most_shared = np.minimum(n_shared[one], n_shared)
-        possible = 100 * most_shared >= likeness.percent * (sizes[one] + sizes - most_shared)
-        others = np.flatnonzero(apart & possible & (block == high))
+        waiting[one] = False
+        possible = likeness.links(np.minimum(n_shared[one], n_shared), sizes[one] + sizes)
+        others = np.flatnonzero(waiting & possible & (component != component[one]))
         others = others[(earlier[others] != earlier[one]).all(axis=1)]
+        if not len(others):
+            continue
         estimate = estimate_jaccard(registers[one], sizes[one], registers[others], sizes[others])
-        if (likely := estimate >= likeness.least_estimate).any():
-            columns = [np.full(likely.sum(), node[one]), node[others[likely]], estimate[likely]]
-            found.append(pa.record_batch(columns, _PAIRS))
-    return pa.Table.from_batches(found, _PAIRS)
+        others = others[estimate >= likeness.least_estimate]
+        shared = _count_shared(shingles, bounds, one, others)
+        others = others[likeness.links(shared, sizes[one] + sizes[others])]
+        joined, first = np.unique(component[others], return_index=True)
+        component[np.isin(component, joined)] = component[one]
+        links += ({"src": node[one], "dst": dst} for dst in node[others[first]])
+    return pa.Table.from_pylist(links, _LINKS)
+
+
+def _count_shared(
+    shingles: np.ndarray, bounds: np.ndarray, one: int, others: np.ndarray
+) -> np.ndarray:
+    """How many shingles the set ``one`` has in common with each other. Sets are sorted."""
+    own, sizes = shingles[bounds[one] : bounds[one + 1]], bounds[others + 1] - bounds[others]
+    theirs = shingles[ranges(bounds[others], sizes)]
+    found = np.flatnonzero(own.take(np.searchsorted(own, theirs), mode="clip") == theirs)
+    return np.diff(np.searchsorted(found, bounds_of(sizes)))
 
 
 def _sketches_in(batch: pa.RecordBatch, prefix: str = "") -> tuple[np.ndarray, np.ndarray]:
