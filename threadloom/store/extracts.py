@@ -20,7 +20,7 @@ from threadloom.operators.versions import merge_versions
 from threadloom.runtime import Saved, in_session, side_by_side, side_session
 from threadloom.store.dataset import Dataset
 
-_WEEK_SECONDS = 7 * DAY_SECONDS
+WEEK_SECONDS = 7 * DAY_SECONDS
 # A scan gets at most this many conditions, each with a list of names up to this long.
 _MAX_CONDITIONS, _MAX_LISTED_NAMES = 64, 32
 
@@ -34,11 +34,9 @@ def export_months(
     a month are strict. All orders are served by one join per table, and a rerun replaces all
     extracts at once. Returns each request's ``status``, written or rejected, and its row counts.
     """
-    is_month = F.col("req_year").between(1970, 9998) & F.col("req_month").between(1, 12)
-    checked = requests.withColumn("valid", F.isnotnull("subreddit") & is_month)
-    timed = _with_bounds(checked)
-    orders, wanted = _orders_by_week(timed), wanted_rows(timed.where("valid"))
-    slot = F.expr(f"concat(created_utc DIV {_WEEK_SECONDS}, ' ', subreddit)")
+    checked = with_month_bounds(requests)
+    orders, wanted = _orders_by_week(checked), wanted_rows(checked.where("valid"))
+    slot = F.expr(f"concat(created_utc DIV {WEEK_SECONDS}, ' ', subreddit)")
     # Every extract costs a file, however small it is, so even little data should use all cores.
     settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
     change = destination.change()
@@ -70,10 +68,12 @@ def export_months(
     )
 
 
-def _with_bounds(requests: DataFrame) -> DataFrame:
+def with_month_bounds(requests: DataFrame) -> DataFrame:
+    """Adds whether an order is ``valid``, and if so the ``start`` and ``end`` of its month."""
+    is_month = F.col("req_year").between(1970, 9998) & F.col("req_month").between(1, 12)
     month = "IF(valid, make_date(req_year, req_month, 1), NULL)"
     offset = "60L * coalesce(utc_offset_min, 0)"
-    return requests.selectExpr(
+    return requests.withColumn("valid", F.isnotnull("subreddit") & is_month).selectExpr(
         "*",
         f"unix_date({month}) * {DAY_SECONDS}L - {offset} AS start",
         f"unix_date(add_months({month}, 1)) * {DAY_SECONDS}L - {offset} AS end",
@@ -82,7 +82,7 @@ def _with_bounds(requests: DataFrame) -> DataFrame:
 
 def _orders_by_week(orders: DataFrame) -> DataFrame:
     """List each valid order under every week that it touches, so that an equi-join finds it."""
-    weeks = f"sequence(start DIV {_WEEK_SECONDS}, end DIV {_WEEK_SECONDS})"
+    weeks = f"sequence(start DIV {WEEK_SECONDS}, end DIV {WEEK_SECONDS})"
     return orders.selectExpr("*", f"explode({weeks}) AS week").selectExpr(
         "request_id", "start", "end", "concat(week, ' ', subreddit) AS slot"
     )
@@ -95,7 +95,7 @@ def wanted_rows(orders: DataFrame) -> Column:
     they are few, and otherwise given as a range of names.
     """
     names = F.sort_array(F.collect_set("subreddit"))
-    periods = orders.groupBy(F.expr(f"start DIV {4 * _WEEK_SECONDS}")).agg(
+    periods = orders.groupBy(F.expr(f"start DIV {4 * WEEK_SECONDS}")).agg(
         F.min("start"), F.max("end"), F.slice(names, 1, _MAX_LISTED_NAMES + 1), F.max("subreddit")
     )
     periods, conditions = sorted(periods.collect()), [F.lit(False)]

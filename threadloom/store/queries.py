@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadloom.functions.paths import COMMENTS, KINDS
 from threadloom.operators.versions import posts_and_comments
 from threadloom.sources.tables import SCHEMAS, read_forum, read_table, table_path
-from threadloom.store import directory, extracts, layout, reading
+from threadloom.store import directory, extracts, layout, reading, skipping
 from threadloom.store.dataset import Dataset
 from threadloom.store.repair import drop_repeated_rows
 from threadloom.store.statistics import analyze_dataset
@@ -51,6 +51,19 @@ def optimize_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts_and_comments(*reading.open_forum(dataset))
 
 
+def layout_skipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the row groups that listed months, authors and ids need, before and after layout."""
+    ids = read_table(spark, data_dir, "wanted_ids")
+    authors = read_table(spark, data_dir, "study_authors").select("author")
+    lookups = [
+        skipping.month_lookups(read_table(spark, data_dir, "month_requests")),
+        skipping.key_lookups("author", authors),
+        *(skipping.key_lookups(key, ids) for key in ("id", "link_id", "parent_id")),
+    ]
+    dataset = stored_dataset(spark, data_dir)
+    return skipping.compare_layouts(dataset, reduce(DataFrame.union, lookups))
+
+
 def analyze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store exact statistics of every column of both tables, and return them."""
     return analyze_dataset(stored_dataset(spark, data_dir)).drop("is_exact")
