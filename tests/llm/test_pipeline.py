@@ -4,6 +4,7 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.comparing import assert_same_rows
@@ -22,17 +23,39 @@ ROWS = [
     *((6, text, "a") for text in (None, "", "too short", "again and " * 30)),
 ]
 KEPT = [(1, CLEAN), (2, COPIED), (5, f"{PRIVATE} <EMAIL>"), (None, LONG)]
+# The ids that each stage keeps when it is given all of ROWS.
+KEPT_ALONE = {
+    "quality_rules": [1, 1, 2, 3, 4, 5, None],
+    "near_duplicates": [1, 2, 4, 5, None, 6, 6, 6],
+    "decontamination": [1, 1, 2, 3, 5, None, 6, 6, 6, 6],
+    "personal_data": [doc_id for doc_id, _, _ in ROWS],
+}
+WORKING_NAMES = "row id version data host origin kept size first spans segment term _salt".split()
 
 
-@pytest.mark.parametrize(("rows", "kept"), [(ROWS, KEPT), ([], [])], ids=["odd rows", "no rows"])
-def test_every_stage_takes_effect(spark, tmp_path, rows, kept):
-    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+@pytest.fixture
+def folder(spark, tmp_path):
     items = table(spark, [(1, LEAKED[50:150]), (None, None)], item_id=pa.int64(), text=pa.string())
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
-    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize(("rows", "kept"), [(ROWS, KEPT), ([], [])], ids=["odd rows", "no rows"])
+def test_every_stage_takes_effect(spark, folder, rows, kept):
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    encoded = corpus_pipeline.run(spark, folder)
     assert_same_rows(decode_documents(encoded, load_piece_model(spark)), kept)
 
 
+@pytest.mark.parametrize("stage", KEPT_ALONE)
+def test_a_stage_takes_uncleaned_rows_and_passes_other_columns_on(spark, folder, stage):
+    docs = documents(spark, ROWS).withColumns({name: F.lit(name) for name in WORKING_NAMES})
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder)
+    assert result.dtypes == docs.dtypes
+    expected = [(doc_id, *WORKING_NAMES) for doc_id in KEPT_ALONE[stage]]
+    assert_same_rows(result.select("doc_id", *WORKING_NAMES), expected)
+
+
 def test_redaction_keeps_the_columns_and_updates_the_length(spark):
     rows = [(1, "at 10.20.30.40", 14), (None, None, None)]
     docs = table(spark, rows, doc_id=pa.int64(), text=pa.string(), n_chars=pa.int64())
