@@ -1,12 +1,14 @@
 """Streams under late rows, redelivery, restarts and crashes."""
 
 import json
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows
+from tests.conftest import session_settings
 from tests.samples import arrow_table, pack, records, write_dump
 from threadloom import run_sql
 from threadloom.errors import Stopped
@@ -19,10 +21,11 @@ from threadloom.streaming.watching import ingest_arrivals
 class Inbox:
     """A stream of one input table, to which a test delivers one batch at a time."""
 
-    def __init__(self, spark, folder, table):
+    def __init__(self, spark, folder, table, **options):
         self.folder, self.table = folder / table, table
         self.folder.mkdir()
-        self.stream = spark.readStream.schema(SCHEMAS[table]).parquet(str(self.folder))
+        reader = spark.readStream.schema(SCHEMAS[table]).options(**options)
+        self.stream = reader.parquet(str(self.folder))
 
     def deliver(self, *rows):
         number = len(list(self.folder.iterdir()))
@@ -116,6 +119,32 @@ def test_comments_may_come_long_before_their_submission(spark, dataset, tmp_path
     assert_same_rows(run(), [("t3_a", 100, 2, 0)])
 
 
+def test_a_batch_of_replies_reads_no_more_as_the_history_grows(spark, dataset, tmp_path):
+    posts, comments = (
+        Inbox(spark, tmp_path, f"forum_{kind}", maxFilesPerTrigger=1)
+        for kind in ("submissions", "comments")
+    )
+    # Every batch spans all years, so no earlier one could be passed over for its times.
+    random, expected = Random(0), []
+    for batch in range(20):
+        threads = {f"t3_{batch}_{n}": random.randrange(10**9) for n in range(30)}
+        posts.deliver(*({"id": id, "created_utc": time} for id, time in threads.items()))
+        comments.deliver(*(comment(f"re {id}", at + 9, link_id=id) for id, at in threads.items()))
+        expected += ((id, time, 1, 9) for id, time in threads.items())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        progress = tmp_path / "progress"
+        query = replies.track_first_hour_replies(posts.stream, comments.stream, dataset, progress)
+        query.awaitTermination()
+
+    assert_same_rows(replies.FIRST_HOUR_REPLIES.read(dataset), expected)
+    for metric in "rocksdbGetCount", "rocksdbTotalBytesReadThroughIterator":
+        reads = [
+            sum(state.customMetrics[metric] for state in batch.stateOperators)
+            for batch in query.recentProgress
+        ]
+        assert len(reads) == 20 and max(reads[-5:]) <= 1.5 * max(reads[:5])
+
+
 def test_an_older_crawl_never_displaces_a_newer_one(spark, dataset, tmp_path):
     inbox = Inbox(spark, tmp_path, "dump_lines")
     query = versions.track_latest_versions(
