@@ -12,6 +12,7 @@ from tests.llm import plain
 from tests.llm.corpora import documents, prose
 from threadloom.llm.pii import find_personal_data, redact_personal_data, train_personal_data
 from threadloom.llm.pii_examples import make_example, planted_examples
+from threadloom.llm.pii_features import CONTEXT_TOKENS, MAX_ENTITY_TOKENS, Tokenizer, describe
 from threadloom.llm.pii_patterns import match_patterns
 from threadloom.llm.queries import read_corpus_table
 from threadloom.llm.segment_crf import Batch, Features, Segment, SegmentCRF
@@ -88,6 +89,49 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark, model):
     assert_same_rows(redacted.select("text"), [(text,) for text in cases.values()] * 2)
 
 
+def test_names_are_found_in_any_alphabet_and_anywhere_in_a_text(spark, model):
+    filler = prose(Random(1), 300)
+    names = {"Dr. Özdemir": "Dr. <NAME>", "Maria Álvarez": "<NAME>", "Dr. Иванов": "Dr. <NAME>"}
+    frames = ["Ask {} about it.", f"page 7 of {filler} ask {{}} about {filler}"]
+    cases = {f.format(name): f.format(hidden) for f in frames for name, hidden in names.items()}
+    redacted = redact_personal_data(documents(spark, list(enumerate(cases))), model)
+    assert_same_rows(redacted.select("doc_id", "text"), list(enumerate(cases.values())))
+
+
+def test_spans_equal_those_of_decoding_each_text_whole(spark, model):
+    random, expected = Random(2), []
+    names = ["Dr. Özdemir", "Maria Álvarez", "Prof. Anna Łuska"]
+    texts = [
+        " ".join(f"{prose(random, random.randint(1, 6))} {random.choice(names)}" for _ in range(n))
+        for n in (1, 0, 3000, 7, 12_000, 40)
+    ]
+    for doc_id, text in enumerate(texts):
+        bounds, traits = Tokenizer().split(text)
+        best = model.field.best_labelling(model.field.candidates(describe(traits)))
+        spans = sorted((kind, int(bounds[a, 0]), int(bounds[b - 1, 1])) for a, b, kind, _ in best)
+        assert bool(spans) == bool(text)
+        expected.append((doc_id, [(model.kinds[kind], a, b, "model") for kind, a, b in spans]))
+    docs = documents(spark, list(enumerate(texts))).coalesce(1)
+    assert_same_rows(find_personal_data(docs, model), expected)
+
+
+def test_sharing_forms_changes_no_score(model):
+    random = Random(3)
+    text = " ".join(make_example(prose(random, 40).split(), random)["text"] for _ in range(40))
+    _, traits = Tokenizer().split(text)
+    for start, shared in enumerate(model.field.scores(describe(traits))):
+        low = max(0, start - CONTEXT_TOKENS)
+        alone = model.field.scores(describe(traits[low : start + MAX_ENTITY_TOKENS + 1]))
+        assert np.array_equal(shared, alone[start - low])
+
+
+def test_runs_of_capitalised_or_repeated_words_are_not_personal(spark, model):
+    listing = ", ".join(prose(Random(n), 5) for n in range(8))
+    texts = ["Again " * 40, "st " * 40, listing.title(), listing.upper()]
+    found = find_personal_data(documents(spark, list(enumerate(texts))), model)
+    assert_same_rows(found, [(n, []) for n in range(len(texts))])
+
+
 def test_without_examples_the_patterns_still_work(spark):
     untrained = train_personal_data(planted_examples(documents(spark, [])))
     assert find_personal_data(documents(spark, []), untrained).collect() == []

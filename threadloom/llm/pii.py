@@ -3,7 +3,7 @@
 Patterns find e-mail and IP addresses, card numbers and international phone numbers. The model
 (see ``segment_crf``) adds what only its form and context give away: names, street addresses,
 dates of birth, identity and account numbers, local phone numbers and secrets. It scores every
-segment of up to 14 tokens near a cue, and picks bounds and kinds together. Nothing is shuffled.
+segment of up to 14 tokens in every text, and picks bounds and kinds together. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -15,26 +15,25 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from threadloom.llm.arrays import bounds_of, owners
 from threadloom.llm.pii_features import (
     CONTEXT_TOKENS,
-    CUE,
     MAX_ENTITY_TOKENS,
     PADDING,
     Tokenizer,
     Traits,
     describe,
-    stretches_near_cues,
 )
 from threadloom.llm.pii_patterns import PATTERN_KINDS, match_patterns
 from threadloom.llm.segment_crf import Batch, Segment, SegmentCRF
 
 _BATCH_EXAMPLES = 32
 _SCORED_AT_ONCE = 4096
+_BLOCKS_AT_ONCE = 16
 
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by": pa.string()})
@@ -95,39 +94,44 @@ def _per_text(
     """The ``outcome`` of each ``text`` and its spans."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        found = _find_spans(texts, model)
-        return pa.array((outcome(text, found.get(i, [])) for i, text in enumerate(texts)), kind)
+        return pa.array(map(outcome, texts, _find_spans(texts, model)), kind)
 
     return F.arrow_udf(apply, from_arrow_type(kind))(F.make_valid_utf8("text"))
 
 
-def _find_spans(texts: pa.Array, model: PersonalDataModel) -> dict[int, list[Span]]:
-    """The sorted spans by row. The stretches of many texts are labelled in one go."""
-    found, places, traits, tokenizer = {}, [], [], Tokenizer()
-    with_cues = pc.indices_nonzero(pc.match_substring_regex(texts, CUE)).to_pylist()
-    for row in with_cues:
-        text = texts[row].as_py()
-        found[row] = [(*match, "pattern") for match in match_patterns(text)]
-        taken = bytearray(len(text))
-        for _, start, end, _ in found[row]:
+def _find_spans(texts: pa.Array, model: PersonalDataModel) -> Iterator[list[Span]]:
+    """The sorted spans of each text. Short texts are labelled several in one go."""
+    waiting, n_tokens, tokenizer = [], 0, Tokenizer()
+    for number, value in enumerate(texts, 1):
+        text = value.as_py() or ""
+        bounds, traits = tokenizer.split(text)
+        waiting.append((text, bounds, np.vstack([traits, PADDING])))
+        n_tokens += len(traits) + 1
+        if n_tokens >= _BLOCKS_AT_ONCE * _SCORED_AT_ONCE or number == len(texts):
+            yield from _spans_together(waiting, model)
+            waiting, n_tokens = [], 0
+
+
+def _spans_together(
+    split: list[tuple[str, np.ndarray, np.ndarray]], model: PersonalDataModel
+) -> Iterator[list[Span]]:
+    """For texts with their tokens: the patterns' matches, and the entities that none touches."""
+    texts, bounds, traits = zip(*split)
+    edges, entities = bounds_of([len(own) for own in traits]), [[] for _ in texts]
+    for first, end, kind, _ in _label(model.field, np.concatenate(traits)):
+        row = owners(edges, first)
+        tokens = bounds[row][first - edges[row] : end - edges[row]]
+        entities[row].append((model.kinds[kind], int(tokens[0, 0]), int(tokens[-1, 1]), "model"))
+    for text, own in zip(texts, entities):
+        spans, taken = [(*match, "pattern") for match in match_patterns(text)], bytearray(len(text))
+        for _, start, end, _ in spans:
             taken[start:end] = b"\1" * (end - start)
-        for stretch in stretches_near_cues(text):
-            bounds, described = tokenizer.split(text, *stretch)
-            places.append(np.array([(row, a, b, 1 in taken[a:b]) for a, b in [*bounds, (0, 0)]]))
-            traits += [*described, PADDING]
-        if traits and (len(traits) >= _SCORED_AT_ONCE or row == with_cues[-1]):
-            owner, starts, ends, is_taken = np.concatenate(places).T
-            for first, end, kind, _ in _label(model.field, np.array(traits), is_taken):
-                span = model.kinds[kind], int(starts[first]), int(ends[end - 1]), "model"
-                found[owner[first]].append(span)
-            places, traits = [], []
-    for spans in found.values():
-        spans.sort(key=lambda span: (model.kinds.index(span[0]), span[1]))
-    return found
-
-
-def _label(field: SegmentCRF, traits: np.ndarray, is_taken: np.ndarray) -> Iterator[Segment]:
-    """The best labelling's entities that no pattern has touched. Scores are held block by block."""
+        spans += [span for span in own if 1 not in taken[span[1] : span[2]]]
+        yield sorted(spans, key=lambda span: (model.kinds.index(span[0]), span[1]))
+
+
+def _label(field: SegmentCRF, traits: np.ndarray) -> list[Segment]:
+    """The entities of the best labelling. Scores are held block by block."""
 
     def candidates() -> Iterator[Segment]:
         for block in range(0, len(traits), _SCORED_AT_ONCE):
@@ -137,8 +141,7 @@ def _label(field: SegmentCRF, traits: np.ndarray, is_taken: np.ndarray) -> Itera
                 if block <= low + start < high:
                     yield Segment(low + start, low + end, kind, score)
 
-    entities = field.best_labelling(candidates())
-    return (entity for entity in entities if not is_taken[entity.start : entity.end].any())
+    return field.best_labelling(candidates())
 
 
 def _redact(value: pa.Scalar, spans: list[Span]) -> str | None:
@@ -153,13 +156,13 @@ def _redact(value: pa.Scalar, spans: list[Span]) -> str | None:
 def _label_tokens(
     text: str, spans: list[dict], kinds: tuple[str, ...], tokenizer: Tokenizer
 ) -> tuple[list[Traits], list[Segment]]:
-    (bounds, traits), entities = tokenizer.split(text, 0, len(text)), []
+    (bounds, traits), entities = tokenizer.split(text), []
     for span in sorted(spans, key=lambda span: span["start"]):
         start = bisect_right(bounds, span["start"], key=lambda token: token[1])
         end = bisect_left(bounds, span["end"], key=lambda token: token[0])
         if 0 < end - start <= MAX_ENTITY_TOKENS and not (entities and entities[-1].end > start):
             entities.append(Segment(start, end, kinds.index(span["kind"])))
-    return traits, entities
+    return list(map(tuple, traits.tolist())), entities
 
 
 def _in_batches(examples: list[tuple[list[Traits], list[Segment]]]) -> Iterator[Batch]:

@@ -1,7 +1,7 @@
 """Training examples for a corpus without annotations: made-up data planted in its own prose.
 
 All names, numbers and secrets here are drawn at random and belong to nobody. Look-alikes that are
-not personal, such as versions, prices and order numbers, are planted too.
+not personal, such as versions, prices, order numbers and headings, are planted too.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadloom.llm.corpus import ROW_KEY, keyed_texts
-from threadloom.llm.pii_features import LEXICON
+from threadloom.llm.pii_features import LEXICON, MAX_ENTITY_TOKENS
 from threadloom.llm.pii_patterns import luhn_sum
 
 # In these formats # is a digit, % one from 1 to 9, {x} a random value, and <...> the entity.
@@ -56,6 +56,7 @@ _LOOK_ALIKES = [
     "{byte}.{byte}.{over}.{byte}", "{over}.{byte}.{byte}.{over}", "%.#.#", "+%#", "@{word}",
     "{secret} {word}", "{naming} {word}", "{Word} {Word}", "{number} {Word}", "{calling} {word}",
     "{word}. {Word} {word}", "{AA} {AA} {AA}", "{Word} {Word} {Word}", "#########", "{word}@{word}",
+    "{Heading}", "{HEADING}", "{echo}",
 ]
 _DATES = ["19##-0%-1#", "%/1#/19##", "2#.0%.19##", "% {month} 19##", "{month} 1#, 200#"]
 _PLAIN_WORDS = "The report was sent to them, and it is here. Please read this first.".split()
@@ -114,11 +115,25 @@ def _fill(pattern: str, words: list[str], random: Random) -> str:
         number = body + str((remainder - luhn_sum(body + "0")) % 10)
         return random.choice(["", "", " ", "-"]).join(re.findall(".{1,4}", number))
 
+    def heading() -> str:
+        """Shows that capitalised words do not add up to a name or an address, however many."""
+        some = random.choices(words, k=random.randint(4, MAX_ENTITY_TOKENS))
+        return " ".join(word + random.choice(["", "", "", ","]) for word in some)
+
+    def echo() -> str:
+        """Shows the same for a word of the lexicon that is merely repeated."""
+        word = random.choice(random.choice(list(LEXICON.values())))
+        spelt = random.choice([word, word.lower()])
+        return " ".join([spelt] * random.randint(4, MAX_ENTITY_TOKENS))
+
     makers = {
         "#": lambda: draw(string.digits, 1),
         "%": lambda: draw(string.digits[1:], 1),
         "word": lambda: random.choice(words),
         "Word": lambda: random.choice(words).capitalize(),
+        "Heading": lambda: heading().title(),
+        "HEADING": lambda: heading().upper(),
+        "echo": echo,
         "AA": lambda: draw(string.ascii_uppercase, 2),
         "byte": lambda: str(random.randrange(random.choice([10, 256, 256]))),
         "over": lambda: str(random.randrange(256, 1000)),

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+import struct
 import zlib
-from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
-from threadloom.llm.arrays import mix
+from threadloom.llm.arrays import encode_distinct, mix
 from threadloom.llm.pii_patterns import digits_of, luhn_sum
 from threadloom.llm.segment_crf import N_FEATURES, Features
 
@@ -33,56 +34,39 @@ LEXICON = {
 }
 _ROLES = {word.lower(): role for role, words in LEXICON.items() for word in words}
 
-# Every kind of entity has a digit or an at sign, or stands beside one of these words.
-CUE = "|".join(
-    [
-        r"[0-9@]\w*",
-        r"[\[(]at[\])]",
-        rf"\b(?:{'|'.join(LEXICON['title'] + LEXICON['given'])})\.? [A-Z]",
-        rf"\b(?i:{'|'.join(LEXICON['naming'] + LEXICON['secret'])})\b",
-    ]
-)
-_CUE = re.compile(CUE, re.ASCII)
-_AROUND_CUE_CHARS = 120
-_TOKEN = re.compile(r"[^\W_]+|\S")
+_SPACED_TOKEN = re.compile(r"\s*+(?:[^\W_]+|\S)")
+_REMEMBERED_TOKENS = 1 << 18
 
 # A token's traits: hashes of its word, shape and role; its digits, their Luhn sums when an even or
 # an odd number of digits follows, and whether it is a number above 255; then whether it is real.
 Traits = tuple[int, int, int, int, int, int, int, int]
 PADDING: Traits = (0,) * 8
-
-
-def stretches_near_cues(text: str) -> Iterator[tuple[int, int]]:
-    """The disjoint parts of a text in which entities are looked for."""
-    start = end = 0
-    for cue in _CUE.finditer(text):
-        if cue.start() - _AROUND_CUE_CHARS > end:
-            if end:
-                yield start, end
-            start = cue.start() - _AROUND_CUE_CHARS
-        end = cue.end() + _AROUND_CUE_CHARS
-    if end:
-        yield start, min(end, len(text))
+_ROW_FORMAT = f"{2 + len(PADDING)}q"
 
 
 class Tokenizer:
     """Splits text into runs of letters and digits, and single signs. Remembers their traits."""
 
     def __init__(self) -> None:
-        self._traits = cache(_traits)
+        self._packed = lru_cache(_REMEMBERED_TOKENS)(_packed)
 
-    def split(self, text: str, start: int, end: int) -> tuple[list[tuple[int, int]], list[Traits]]:
-        """The bounds and the traits of the tokens in a part of a text."""
-        bounds = [token.span() for token in _TOKEN.finditer(text, start, end)]
-        spacing = (text[a - 1] if a > start else " " for a, _ in bounds)
-        pairs = zip(bounds, spacing)
-        return bounds, [self._traits(text[a:b], c if c.isspace() else "") for (a, b), c in pairs]
+    def split(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds and the traits of all tokens of a text, a row for each."""
+        tokens = _SPACED_TOKEN.findall(f" {text}".rstrip())
+        packed = b"".join(map(self._packed, tokens))
+        rows = np.frombuffer(packed, np.int64).reshape(-1, 2 + len(PADDING))
+        ends = rows[:, 0].cumsum() - 1
+        return np.column_stack([ends - rows[:, 1], ends]), rows[:, 2:]
 
 
 def describe(traits: np.ndarray) -> Features:
-    """The features of all segments of a run of tokens. No segment may hold ``PADDING``."""
+    """The features of all segments of a run of tokens. No segment may hold ``PADDING``.
+
+    Segments that differ only in their words have one form, which is described only once.
+    """
     n = len(traits)
-    padded = np.pad(traits.astype(np.uint64), ((CONTEXT_TOKENS, MAX_ENTITY_TOKENS), (0, 0))).T
+    padded = np.zeros((len(PADDING), CONTEXT_TOKENS + n + MAX_ENTITY_TOKENS), np.uint64)
+    padded[:, CONTEXT_TOKENS : CONTEXT_TOKENS + n] = traits.T
 
     def at(offset: int) -> np.ndarray:
         return padded[:, CONTEXT_TOKENS + offset : CONTEXT_TOKENS + offset + n]
@@ -93,21 +77,49 @@ def describe(traits: np.ndarray) -> Features:
     (word, shape, role), before, after, cues = at(0)[:3], at(-1)[:3], at(1)[:3], sum(recent_roles)
     opening = _numbered(0, [word, shape, role, *before, *recent_roles[1:], cues])
     closing = _numbered(1, [word, shape, role, *after[1:]])
+    inner = _numbered(3, [shape, role])
 
-    whole, allowed = [], []
-    shapes, roles, n_digits, even, odd, n_large, n_real = np.zeros((7, n), np.uint64)
+    # A segment's form is that of the segment one token shorter, and the look of its last token.
+    looks, (codes, samples) = _looks(padded[:, CONTEXT_TOKENS:]), _distinct(cues)
+    totals, described = np.zeros((7, len(samples)), np.uint64), []
+    forms, n_forms = np.empty((MAX_ENTITY_TOKENS, n), np.int64), 0
     for extra in range(MAX_ENTITY_TOKENS):
-        _, next_shape, next_role, digits, next_even, next_odd, large, real = at(extra)
-        shapes, roles = mix(shapes + next_shape), mix(roles + next_role)
-        even, odd = np.where(digits % 2, [odd, even], [even, odd]) + [next_even, next_odd]
-        n_digits, n_large, n_real = n_digits + digits, n_large + large, n_real + real
-        card_check = (n_digits >= 13) * (n_digits <= 19) * (1 + (even % 10 == 0))
-        traits_of_span = [n_real, shapes, roles, np.minimum(n_digits, 24), card_check]
-        in_context = [shapes + (n_large > 0), shapes + cues, shapes + 3 * roles]
-        whole.append(_numbered(2, traits_of_span + in_context))
-        allowed.append(n_real > extra)
-    inner = _numbered(3, [shape, role])
-    return Features(opening, inner, closing, np.stack(whole, axis=1), np.stack(allowed, axis=1))
+        shorter, (codes, samples) = codes, _distinct(codes << 32 | looks[extra : extra + n])
+        totals = _extended(totals[:, shorter[samples]], at(extra)[:, samples])
+        described.append(np.vstack([totals, cues[samples], totals[-1] > extra]))
+        forms[extra], n_forms = n_forms + codes, n_forms + len(samples)
+
+    shapes, roles, n_digits, even, _, n_large, n_real, cues, allowed = np.hstack(described)
+    card_check = (n_digits >= 13) * (n_digits <= 19) * (1 + (even % 10 == 0))
+    traits_of_span = [n_real, shapes, roles, np.minimum(n_digits, 24), card_check]
+    in_context = [shapes + (n_large > 0), shapes + cues, shapes + 3 * roles]
+    whole = _numbered(2, traits_of_span + in_context)
+    return Features(opening, inner, closing, whole, allowed > 0, forms)
+
+
+def _looks(tokens: np.ndarray) -> np.ndarray:
+    """A code that tokens share exactly if all their traits but the word are equal."""
+    _, shape, role, digits, even, odd, large, real = tokens
+    named, _ = _distinct(shape << 32 | role)
+    counted, _ = _distinct(digits << 10 | even << 6 | odd << 2 | large << 1 | real)
+    return _distinct(named << 32 | counted)[0]
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A code for each key, and for each code one place where it stands."""
+    codes, distinct = encode_distinct(pa.array(keys))
+    places = np.empty(len(distinct), np.int64)
+    places[codes] = np.arange(len(keys))
+    return codes.astype(np.uint64), places
+
+
+def _extended(totals: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The totals of the traits of segments, after each has taken in one more token."""
+    shapes, roles, n_digits, even, odd, n_large, n_real = totals
+    _, shape, role, digits, next_even, next_odd, large, real = tokens
+    even, odd = np.where(digits % 2, [odd, even], [even, odd]) + [next_even, next_odd]
+    shapes, roles = mix(np.array([shapes + shape, roles + role]))
+    return np.array([shapes, roles, n_digits + digits, even, odd, n_large + large, n_real + real])
 
 
 def _numbered(family: int, values: list[np.ndarray]) -> np.ndarray:
@@ -116,17 +128,29 @@ def _numbered(family: int, values: list[np.ndarray]) -> np.ndarray:
     return (mix(np.array(values, np.uint64).T + salts) & (N_FEATURES - 1)).astype(np.int32)
 
 
+def _packed(spaced: str) -> bytes:
+    """A token's length with and without the white space before it, and its traits."""
+    token = spaced.lstrip()
+    traits = _traits(token, spaced[: -len(token)][-1:])
+    return struct.pack(_ROW_FORMAT, len(spaced), len(token), *traits)
+
+
 def _traits(token: str, spacing: str) -> Traits:
+    if token.isalpha():
+        shape = "AA" if token[1:].isupper() else "Aa" if token[0].isupper() else "a"
+        return *_hashes(token.lower(), spacing + shape), 0, 0, 0, 0, 1
     digits, size = digits_of(token), min(len(token).bit_length(), 6)
     if token == digits:
         shape = f"9*{min(len(token), 20)}"
     elif digits:
         shape = f"{'A' if token.isupper() else 'a'}9*{size}"
-    elif token.isalpha():
-        shape = "AA" if token[1:].isupper() else "Aa" if token[0].isupper() else "a"
     else:
         shape = token
     word, checked = shape if digits else token.lower(), digits[-20:]
-    hashes = (zlib.crc32(each.encode()) for each in (word, spacing + shape, _ROLES.get(word, "")))
-    is_large = token == digits and int(checked) > 255
+    hashes, is_large = _hashes(word, spacing + shape), token == digits and int(checked) > 255
     return *hashes, len(digits), luhn_sum(checked), luhn_sum(checked + "0"), is_large, 1
+
+
+def _hashes(word: str, shape: str) -> tuple[int, int, int]:
+    role = _ROLES.get(word, "")
+    return zlib.crc32(word.encode()), zlib.crc32(shape.encode()), zlib.crc32(role.encode())

@@ -11,12 +11,16 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+# No match passes its check without one of these.
+_REQUIRED = re.compile(r"[0-9@]")
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
 
 def match_patterns(text: str) -> Iterator[tuple[str, int, int]]:
     """(kind, start, end) of each kind's leftmost matches. One that fails its check is dropped."""
+    if not _REQUIRED.search(text):
+        return
     searches = (_EMAIL, _has_domain), (_IP, _is_ip), (_CARD, _is_card), (_PHONE, _is_phone)
     for kind, (pattern, passes) in zip(PATTERN_KINDS, searches):
         yield from ((kind, *match.span()) for match in pattern.finditer(text) if passes(match[0]))

@@ -28,6 +28,7 @@ class Features(NamedTuple):
 
     ``opening``, ``inner`` and ``closing`` have a row per token, which counts for a segment that
     starts with, holds or ends with it. ``whole`` and ``allowed`` go by start and length - 1.
+    With ``forms``, segments share their rows instead: it names each one's by length - 1 and start.
     """
 
     opening: np.ndarray
@@ -35,6 +36,11 @@ class Features(NamedTuple):
     closing: np.ndarray
     whole: np.ndarray
     allowed: np.ndarray
+    forms: np.ndarray | None = None
+
+    def whole_of(self, start: np.ndarray, extra: np.ndarray) -> np.ndarray:
+        """The rows of ``whole`` for the segments with these starts and lengths - 1."""
+        return self.whole[(start, extra) if self.forms is None else self.forms[extra, start]]
 
 
 class Segment(NamedTuple):
@@ -81,10 +87,12 @@ class SegmentCRF:
     def scores(self, features: Features) -> np.ndarray:
         """The score of every segment, by start, length - 1 and kind."""
         opening, inner, closing, scores = map(self._add_weights, features[:4])
+        scores[~features.allowed] = _IMPOSSIBLE
+        if features.forms is not None:
+            scores = scores.take(features.forms, axis=0).swapaxes(0, 1)
         for extra in range(min(scores.shape[:2])):
             opening = opening[: len(inner) - extra] + inner[extra:]
             scores[: len(opening), extra] += opening + closing[extra:]
-        scores[~features.allowed] = _IMPOSSIBLE
         return scores
 
     def _add_weights(self, numbers: np.ndarray) -> np.ndarray:
@@ -100,7 +108,9 @@ class SegmentCRF:
         """
         slack = self.transitions.max(axis=0).clip(0) + self.transitions.max(axis=1).clip(0)
         scores = self.scores(features)
-        start, extra, kind = np.nonzero(scores + slack > 0)
+        starts = np.flatnonzero((scores.max(axis=1) + slack > 0).any(axis=1))
+        among, extra, kind = np.nonzero(scores[starts] + slack > 0)
+        start = starts[among]
         columns = start, start + extra + 1, kind, scores[start, extra, kind]
         return list(map(Segment, *(column.tolist() for column in columns)))
 
@@ -187,7 +197,7 @@ def _feature_slopes(features: Features, slopes: np.ndarray) -> tuple[np.ndarray,
     np.add.at(opening, start, slopes)
     np.add.at(closing, start + extra, slopes)
     inner = np.cumsum(opening - closing, axis=0) + closing
-    numbers = (*features[:3], features.whole[start, extra])
+    numbers = (*features[:3], features.whole_of(start, extra))
     rows, codes = np.unique(np.concatenate([n.ravel() for n in numbers]), return_inverse=True)
     shares = zip((opening, inner, closing, slopes), numbers)
     spread = np.concatenate([np.repeat(share, n.shape[1], axis=0) for share, n in shares])
