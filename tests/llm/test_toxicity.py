@@ -35,6 +35,20 @@ def test_pairs_are_learnt_that_no_sum_of_weights_can_express(spark):
     assert accuracy(dict(score_toxicity(docs, additive).collect())) < 0.7
 
 
+def test_pairs_are_learnt_among_thousands_of_commoner_words(spark):
+    # Each of 6,000 words is in more texts than the paired ones, and says more about the label.
+    abusive = {("soggy", "zorblings"), ("rusty", "quaxes")}
+    pairs = list(product(["soggy", "rusty"], ["zorblings", "quaxes"])) * 6
+    rows = [(n, f"{a} {b}") for n, (a, b) in enumerate(pairs)]
+    marked = [(n, int(pair in abusive)) for n, pair in enumerate(pairs)]
+    common = [" ".join(f"{letter}{n}" for n in range(3000)) for letter in "vw"]
+    others = [(n, n % 2) for n in range(24, 46)]
+    docs = documents(spark, rows + [(n, common[toxic]) for n, toxic in others])
+    machine = train_toxicity(docs, labels(spark, marked[:20] + others))
+    scores = dict(score_toxicity(docs, machine).collect())
+    assert all((scores[n] >= 0.5) == toxic for n, toxic in marked[20:])
+
+
 def test_the_linear_time_formula_equals_the_sum_over_pairs():
     random = np.random.default_rng(0)
     weights, factors = random.normal(size=4), random.normal(size=(4, 3))

@@ -4,9 +4,9 @@ Added weights cannot say that a word is harmless alone and abusive beside the na
 factorization machine gives each term a short vector too, and adds the dot product of every pair
 of terms in a text, at a cost that is linear in the terms.
 
-The terms of a text are its distinct lower-case words and their stems, hashed to 32 bits. Spark
-counts them in the labelled texts, keeps the most telling and the most common, and reduces each
-example to a bit per kept term. The machine is fitted to those bits, and tasks score all texts.
+The terms of a text are its distinct lower-case words and their stems. Every term is hashed to one
+of ``N_SLOTS`` (2 ** 20) slots, however rare or neutral it is. Spark reduces each example to the
+list of its slots, the machine is fitted to those sparse rows, and tasks score all texts.
 """
 
 from __future__ import annotations
@@ -15,72 +15,98 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.llm.arrays import (
     as_objects,
+    bounds_of,
     encode_distinct,
     find_sorted,
-    flatten,
+    ranges,
     runs,
-    unflatten,
 )
 from threadloom.llm.corpus import map_texts, text_bytes
 from threadloom.llm.words import ALPHANUMERIC
 from threadloom.runtime import Saved
 
+N_SLOTS = 1 << 20
+
 _STEM_CHARS = 5
 _BATCH_EXAMPLES = 256
 _LEARNING_RATE = 0.05
 # Fitting ends when so many steps have lowered the mean loss by less than the tolerance.
 _PATIENCE_STEPS, _TOLERANCE = 200, 1e-3
 
-_COUNTS = pa.schema({"term": pa.int64(), "n": pa.int64(), "n_toxic": pa.int64()})
-_EXAMPLES = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32(), "bits": pa.binary()})
+_EXAMPLES = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32(), "slots": pa.list_(pa.int32())})
 _SCORES = pa.schema({"doc_id": pa.int64(), "score": pa.float64()})
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """The ``row`` and ``column`` of each term present, row by row, and the number in each row."""
+
+    row: np.ndarray
+    column: np.ndarray
+    sizes: np.ndarray
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """For each row, the sum of the values of its columns."""
+        heads, totals = runs(self.row)[0], np.zeros((len(self.sizes), *values.shape[1:]))
+        totals[self.row[heads]] = np.add.reduceat(values.take(self.column, axis=0), heads)
+        return totals
+
+    def spread(self, values: np.ndarray, n_columns: int) -> np.ndarray:
+        """For each column, the sum of the values of its rows."""
+        return np.bincount(self.column, values.take(self.row), n_columns)
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """A ``bias``, and for each of the sorted hashed ``terms`` a weight and a row of factors."""
+    """A ``bias``, and for each of the sorted slots in ``terms`` a weight and a row of factors.
+
+    Slots that no example has are not stored, as their weights and factors are zero.
+    """
 
     terms: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def logits(self, present: np.ndarray) -> np.ndarray:
-        """The log odds for rows of zeros and ones, one column per term."""
-        summed = present @ self.factors
-        pairs = ((summed**2).sum(axis=1) - present @ (self.factors**2).sum(axis=1)) / 2
-        return self.bias + present @ self.weights + pairs * _pair_scale(present)
+    def logits(self, present: SparseRows | np.ndarray) -> np.ndarray:
+        """The log odds for sparse rows, or for rows of zeros and ones with a column per term."""
+        if isinstance(present, np.ndarray):
+            present = SparseRows(*present.nonzero(), present.sum(axis=1))
+        summed, own = present.total(self.factors), np.einsum("tf,tf->t", self.factors, self.factors)
+        pairs = ((summed**2).sum(axis=1) - present.total(own)) / 2
+        return self.bias + present.total(self.weights) + pairs * _pair_scale(present)
 
-    def gradients(self, present: np.ndarray, errors: np.ndarray) -> list[np.ndarray]:
+    def gradients(self, present: SparseRows, errors: np.ndarray) -> list[np.ndarray]:
         """For the bias, the weights and the factors, given the loss's slope at each logit."""
-        scaled = errors * _pair_scale(present)
-        pulled = present.T @ (scaled[:, None] * (present @ self.factors))
-        own = (scaled @ present)[:, None] * self.factors
-        return [errors.sum(keepdims=True), errors @ present, pulled - own]
+        scaled, width = errors * _pair_scale(present), len(self.terms)
+        pulled = np.empty(self.factors.shape[::-1], self.factors.dtype)
+        for slope, summed in zip(pulled, present.total(self.factors).T):
+            slope[:] = present.spread(scaled * summed, width)
+        slopes = -present.spread(scaled, width).astype(pulled.dtype)[:, None] * self.factors
+        slopes += pulled.T
+        return [errors.sum(keepdims=True), present.spread(errors, width), slopes]
 
 
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     n_factors: int = 8,
-    n_terms: int = 2048,
     max_examples: int = 50_000,
     penalty: float = 0.3,
 ) -> FactorizationMachine:
     """Fit a machine to the documents that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
     At most ``max_examples`` labels are used, drawn by a hash of the id. That bounds what is
-    broadcast, and with ``n_terms`` the bits that are fitted in memory. ``penalty`` is the weight
+    broadcast, and how many sparse rows are fitted in memory. ``penalty`` is the weight
     of the L1 norm of the weights, and of half the squared factors, against the summed loss.
 
     Labels with a null are ignored. An id with conflicting labels is toxic, and repeated rows
@@ -91,14 +117,13 @@ def train_toxicity(
     drawn = Saved(merged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("data"))
     examples = texts.join(F.broadcast(drawn.rows), "doc_id")
-    terms = _choose_terms(examples, n_terms)
-    reduced = map_texts(examples, partial(_reduce_to_bits, terms), _EXAMPLES)
-    table = reduced.groupBy("doc_id", "toxic").agg(F.max("bits").alias("bits")).toArrow()
+    reduced = map_texts(examples, _reduce_to_slots, _EXAMPLES)
+    table = reduced.groupBy("doc_id", "toxic").agg(F.max("slots").alias("slots")).toArrow()
     drawn.release()
     table = table.sort_by("doc_id")
-    bits, _ = flatten(table["bits"].combine_chunks())
-    bits = bits.reshape(len(table), math.ceil(len(terms) / 8))
-    return _fit(terms, bits, table["toxic"].to_numpy(), n_factors, penalty)
+    lists = table["slots"].combine_chunks()
+    slots, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    return _fit(slots, sizes, table["toxic"].to_numpy(), n_factors, penalty)
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
@@ -109,9 +134,10 @@ def score_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
     """
 
     def score(chunk: pa.RecordBatch) -> Iterator[dict]:
-        for rows, present in _presence(chunk, machine.terms):
-            logits = machine.logits(present.astype(np.float64))
-            yield {"doc_id": rows["doc_id"], "score": _sigmoid(logits)}
+        row, slots, sizes = _slots(chunk["data"])
+        column = find_sorted(machine.terms, np.arange(N_SLOTS))[slots]
+        present = SparseRows(row[column >= 0], column[column >= 0], sizes)
+        yield {"doc_id": chunk["doc_id"], "score": _sigmoid(machine.logits(present))}
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("data"))
     return map_texts(texts, score, _SCORES)
@@ -127,86 +153,65 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.array([whole, stems], np.int64), codes, bounds
 
 
-def _count_terms(examples: pa.RecordBatch) -> Iterator[dict]:
-    hashes, codes, bounds = _hashed_terms(examples["data"])
-    if len(codes):
-        row = np.repeat(np.arange(len(examples)), np.diff(bounds))
-        pairs = np.sort(hashes[:, codes] * len(examples) + row, axis=None)
-        term, row = np.divmod(pairs[runs(pairs)[0]], len(examples))
-        heads, n = runs(term)
-        n_toxic = np.add.reduceat(examples["toxic"].to_numpy()[row], heads)
-        yield {"term": term[heads], "n": n, "n_toxic": n_toxic}
-
-
-def _choose_terms(examples: DataFrame, n_terms: int) -> np.ndarray:
-    """Half by the evidence that they go with a label; half by frequency, for the interactions."""
-    counts = map_texts(examples, _count_terms, _COUNTS).groupBy("term")
-    counted = Saved(
-        counts.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where("n > 1"),
-        rate=F.expr("(sum(n_toxic) + 1) / (sum(n) + 2)"),
-    )
-    n, n_toxic, rate = F.col("n"), F.col("n_toxic"), counted.measured["rate"] or 0.5
-
-    def surprise(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
-
-    evidence = surprise(n_toxic, n * rate) + surprise(n - n_toxic, n * (1 - rate))
-    telling, common = (
-        counted.rows.orderBy(-by, "term").limit(n_terms // 2) for by in (evidence, n)
-    )
-    terms = np.unique(telling.union(common).toArrow()["term"].to_numpy())
-    counted.release()
-    return terms
-
-
-def _presence(
-    chunk: pa.RecordBatch, terms: np.ndarray
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """A few rows at a time, with a matrix that says which of the terms each one has."""
-    hashes, codes, bounds = _hashed_terms(chunk["data"])
-    columns = find_sorted(terms, hashes)
-    for start in range(0, len(chunk), _BATCH_EXAMPLES):
-        edges = bounds[start : start + _BATCH_EXAMPLES + 1]
-        row = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-        # Unknown terms, at -1, fall into a spare last column.
-        present = np.zeros((len(edges) - 1, len(terms) + 1), np.bool_)
-        present[row, columns[:, codes[edges[0] : edges[-1]]]] = True
-        yield chunk[start : start + _BATCH_EXAMPLES], present[:, :-1]
-
-
-def _reduce_to_bits(terms: np.ndarray, examples: pa.RecordBatch) -> Iterator[dict]:
-    for rows, present in _presence(examples, terms):
-        bits = np.packbits(present, axis=1)
-        packed = unflatten(bits.tobytes(), np.arange(len(rows) + 1) * bits.shape[1])
-        yield {"doc_id": rows["doc_id"], "toxic": rows["toxic"], "bits": packed}
+def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and a slot, in order, and how many each text has."""
+    hashes, codes, bounds = _hashed_terms(texts)
+    row = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    pairs = np.sort(row * N_SLOTS + (hashes % N_SLOTS)[:, codes], axis=None)
+    row, slots = np.divmod(pairs[runs(pairs)[0]], N_SLOTS)
+    return row, slots.astype(np.int32), np.bincount(row, minlength=len(texts))
+
+
+def _reduce_to_slots(examples: pa.RecordBatch) -> Iterator[dict]:
+    _, slots, sizes = _slots(examples["data"])
+    lists = pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), slots)
+    yield {"doc_id": examples["doc_id"], "toxic": examples["toxic"], "slots": lists}
+
+
+def _renumbered(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, all below ``limit``, and the place of each value among them."""
+    seen = np.zeros(limit, np.bool_)
+    seen[values] = True
+    return np.flatnonzero(seen), (seen.cumsum(dtype=values.dtype) - 1)[values]
 
 
 def _fit(
-    terms: np.ndarray, bits: np.ndarray, toxic: np.ndarray, n_factors: int, penalty: float
+    slots: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, n_factors: int, penalty: float
 ) -> FactorizationMachine:
-    """Adam on mini-batches, with a proximal step for the L1 norm, until the loss stops falling."""
+    """Adam on mini-batches, with a proximal step for the L1 norm, until the loss stops falling.
+
+    A step moves only the slots of its batch, and charges them the penalty of the steps they missed.
+    """
     random, n = np.random.default_rng(0), len(toxic)
+    (terms, columns), starts = _renumbered(slots, N_SLOTS), bounds_of(sizes)
     parts = [
         np.log([(toxic.sum() + 0.1) / (n - toxic.sum() + 0.9)], dtype=np.float32),
         np.zeros(len(terms), np.float32),
         random.normal(0, 0.1, (len(terms), n_factors)).astype(np.float32),
     ]
-    machine, (_, weights, factors) = FactorizationMachine(terms, *parts), parts
+    machine, (bias, weights, factors) = FactorizationMachine(terms, *parts), parts
     means, squares = ([np.zeros_like(part) for part in parts] for _ in range(2))
-    best, loss = math.inf, 0.0
+    best, loss, moved_at = math.inf, 0.0, np.zeros(len(terms), np.int64)
     for step in count(1) if n else ():
         batch = random.choice(n, min(n, _BATCH_EXAMPLES), replace=False)
-        present = np.unpackbits(bits[batch], axis=1, count=len(terms)).astype(np.float32)
-        logits, wanted = machine.logits(present), toxic[batch].astype(np.float32)
-        slopes = machine.gradients(present, (_sigmoid(logits) - wanted) / len(batch))
-        slopes[2] += penalty / n * factors
-        for part, slope, mean, square in zip(parts, slopes, means, squares):
+        own = columns[ranges(starts[batch], sizes[batch])].astype(np.int64)
+        used, column = _renumbered(own, len(terms))
+        present = SparseRows(np.repeat(np.arange(len(batch)), sizes[batch]), column, sizes[batch])
+        local = FactorizationMachine(used, bias, weights[used], factors.take(used, axis=0))
+        logits, wanted = local.logits(present), toxic[batch].astype(np.float32)
+        slopes = local.gradients(present, (_sigmoid(logits) - wanted) / len(batch))
+        owed, moved_at[used] = penalty / n * (step - moved_at[used]).astype(np.float32), step
+        slopes[2] += owed[:, None] * local.factors
+        for part, at, slope, *moments in zip(parts, ([0], used, used), slopes, means, squares):
+            value, mean, square = (each.take(at, axis=0) for each in (part, *moments))
+            slope = slope.astype(np.float32, copy=False)
             mean += (slope - mean) * max(0.1, 1 / step)
             square += (slope**2 - square) * max(0.001, 1 / step)
             pace = _LEARNING_RATE / (np.sqrt(square) + 1e-3)
-            part -= pace * mean
+            value -= pace * mean
             if part is weights:
-                part -= np.clip(part, -pace * penalty / n, pace * penalty / n)
+                value -= np.clip(value, -pace * owed, pace * owed)
+            part[at], moments[0][at], moments[1][at] = value, mean, square
         loss += np.mean(np.logaddexp(0, logits) - wanted * logits) / _PATIENCE_STEPS
         if step % _PATIENCE_STEPS == 0:
             loss += penalty / n * (np.abs(weights).sum() + (factors**2).sum() / 2)
@@ -216,9 +221,9 @@ def _fit(
     return machine
 
 
-def _pair_scale(present: np.ndarray) -> np.ndarray:
+def _pair_scale(present: SparseRows) -> np.ndarray:
     """Pairs grow with the square of the terms; this keeps long texts from being all pairs."""
-    return 1 / np.maximum(present.sum(axis=1), 1)
+    return 1 / np.maximum(present.sizes, 1)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
