@@ -3,83 +3,133 @@
 A node's degree bounds its core number, and so does the h-index of its neighbours' bounds. Applying
 that over and over ends at the core numbers (Lü et al., 2016), but takes hundreds of steps, because
 one node's fall sets off the next. Such cascades run among nodes with similar bounds. So each pass
-groups the nodes into blocks by the power of two of their bound, and lets a task run all cascades
-within its block. A handful of passes is then enough.
+groups the nodes into blocks of consecutive bounds, and lets a task run all cascades within its
+block. Once a pass lets no node fall below k, those at k or above are the k-core. The bound k is
+then final, and later passes leave its nodes out.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadloom.graph.network import AuthorGraph
-from threadloom.runtime import Saved, ship_with_tasks
+from threadloom.graph.parts import PartitionedArcs
+from threadloom.runtime import Saved, ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 
-_LEVEL = "int(log2(bound))"
-_N_LEVELS = 64
+_BLOCKS = StructType().add("bound", "long").add("first", "integer").add("pieces", "integer")
+# The longest cascades run among equal bounds, which stay together up to this many blocks' worth.
+_EQUAL_BOUND_BLOCKS = 8
+# A task sorts this many offers at a time, which keeps its working arrays small.
+_SLICE_OFFERS = 250_000
 
 
 def core_numbers(graph: AuthorGraph, block_arcs: int = 2_000_000) -> DataFrame:
-    """Each author's ``degree`` and ``core_number``. ``block_arcs`` bounds the size of blocks."""
-    bounds, earlier = graph.nodes.selectExpr("node", "degree", "degree AS bound"), None
-    for number in count():
-        levels = dict(bounds.groupBy(F.expr(_LEVEL)).sum("degree").collect())
-        cuts = tuple(math.ceil(levels.get(level, 1) / block_arcs) for level in range(_N_LEVELS))
-        block = f"{_LEVEL} + {_N_LEVELS} * pmod(hash(node, {number}), array{cuts}[{_LEVEL}])"
-        arcs = graph.arcs.select("src", "dst")
-        for end in ("src", "dst"):
-            values = bounds.selectExpr("node", f"bound AS {end}_bound", f"{block} AS {end}_block")
-            arcs = graph.along(arcs, values, end)
-        # Neighbours outside the block stay fixed, so a hub's many are merely counted per bound.
-        support = arcs.groupBy(
-            F.expr("dst_block AS block"),
-            F.expr("dst AS node"),
-            F.expr("dst_bound AS bound"),
-            F.expr("IF(src_block = dst_block, src, NULL) AS neighbour"),
-            F.expr("least(src_bound, dst_bound) AS offered"),
-        ).count()
-        settled = support.groupBy("block").applyInArrow(
-            _settle, "node bigint, degree bigint, bound bigint, fell boolean"
-        )
-        saved = Saved(settled, n_fallen=F.count_if("fell"))
-        if earlier:
-            earlier.release()
-        bounds, earlier = saved.rows, saved
-        if not saved.measured["n_fallen"]:
-            cores = graph.nodes.select("node", "author").join(bounds, "node")
-            return graph.hand_back(cores.selectExpr("author", "degree", "bound AS core_number"))
+    """Each author's ``degree`` and ``core_number``.
+
+    A block has up to ``block_arcs`` arcs, or about eight times that if its bounds are all equal.
+    """
+    bounds, earlier, before = graph.nodes.selectExpr("node", "degree", "degree AS bound"), None, {}
+    with PartitionedArcs(graph.arcs.select("src", "dst"), graph.hubs) as arcs:
+        for number in count():
+            # No bound exceeds its degree, so n arcs allow fewer than sqrt(2n) different bounds.
+            sizes = bounds.groupBy("bound").agg(F.count("*"), F.sum("degree")).collect()
+            now = {bound: n_nodes for bound, n_nodes, _ in sizes}
+            crossed, before = _crossed(before, now), now
+            unsettled = {bound: n_arcs for bound, _, n_arcs in sizes if bound in crossed}
+            if not unsettled:
+                break
+            blocks = small_table(graph.session, _plan_blocks(unsettled, block_arcs), _BLOCKS)
+            block = F.expr(f"first + pmod(hash(node, {number}), pieces)")
+            placed = bounds.join(F.broadcast(blocks), "bound", "left").withColumn("block", block)
+            saved = Saved(_lower_bounds(arcs, placed))
+            if earlier:
+                earlier.release()
+            bounds, earlier = saved.rows, saved
+    cores = graph.nodes.select("node", "author").join(bounds.hint("shuffle_hash"), "node")
+    return graph.hand_back(cores.selectExpr("author", "degree", "bound AS core_number"))
+
+
+def _crossed(before: dict[int, int], now: dict[int, int]) -> set[int]:
+    """The bounds k for which the number of nodes at k or above has changed."""
+    change, crossed, balance = Counter(now), set(), 0
+    change.subtract(before)
+    for bound in sorted(change, reverse=True):
+        if balance := balance + change[bound]:
+            crossed.add(bound)
+    return crossed
+
+
+def _plan_blocks(arcs_by_bound: dict[int, int], block_arcs: int) -> list[tuple[int, int, int]]:
+    """Each bound with its first block and its number of blocks. No block spans a power of two."""
+    plan, first, pieces, filled, level = [], 0, 0, 0, 0
+    for bound, n_arcs in sorted(arcs_by_bound.items(), reverse=True):
+        if filled + n_arcs > block_arcs or bound.bit_length() != level:
+            first, filled, level = first + pieces, 0, bound.bit_length()
+        pieces, filled = math.ceil(n_arcs / (_EQUAL_BOUND_BLOCKS * block_arcs)), filled + n_arcs
+        plan.append((bound, first, pieces))
+    return plan
+
+
+def _lower_bounds(arcs: PartitionedArcs, nodes: DataFrame) -> DataFrame:
+    """One pass over the nodes that have a ``block``. The others keep their bounds."""
+    joined = arcs.with_values(
+        dst=nodes.where("block IS NOT NULL").select("node", "bound", "block"),
+        src=nodes.selectExpr("node", "bound AS src_bound", "block AS src_block"),
+    )
+    blocks = arcs.per_dst(joined, _gather_offers).groupBy("block")
+    settled = blocks.applyInArrow(_settle, "node bigint, degree bigint, bound bigint")
+    return settled.union(nodes.where("block IS NULL").select(*settled.columns))
+
+
+def _gather_offers(arcs: DataFrame) -> DataFrame:
+    # Neighbours outside the block stay fixed, so a hub's many are merely counted per bound.
+    node = ["part", "dst", "bound", "block"]
+    support = arcs.groupBy(
+        *node,
+        F.expr("IF(src_block = block, src, NULL) AS neighbour"),
+        F.expr("int(least(src_bound, bound)) AS offered"),
+    ).agg(F.expr("int(count(*)) AS weight"))
+    offers = F.expr("collect_list(struct(neighbour, offered, weight)) AS offers")
+    return support.groupBy(*node).agg(offers).selectExpr("block", "dst AS node", "bound", "offers")
 
 
 def _settle(block: pa.Table) -> pa.Table:
     """Lower a block's bounds until none falls any more. Only neighbours of fallers are redone."""
-    block = block.sort_by("node")
-    nodes, starts, lengths = np.unique(
-        block["node"].to_numpy(), return_index=True, return_counts=True
-    )
-    before = block["bound"].to_numpy()[starts]
-    offered, weight = block["offered"].to_numpy(), block["count"].to_numpy()
-    inside = block["neighbour"].is_valid().to_numpy()
-    neighbour = np.searchsorted(nodes, block["neighbour"].fill_null(nodes[0]).to_numpy())
-
-    bound, due = before.copy(), np.arange(len(nodes))
-    while len(due):
-        firsts = np.cumsum(lengths[due]) - lengths[due]
-        owner = np.repeat(np.arange(len(due)), lengths[due])
-        rows = np.arange(len(owner)) + (starts[due] - firsts)[owner]
-        values = np.where(inside[rows], bound[neighbour[rows]], offered[rows])
-        lowered = np.minimum(bound[due], _h_indexes(values, weight[rows], owner, firsts))
-        affected = rows[(lowered < bound[due])[owner] & inside[rows]]
-        bound[due] = lowered
-        due = np.unique(neighbour[affected])
-    degree = np.add.reduceat(weight, starts)
-    return pa.table({"node": nodes, "degree": degree, "bound": bound, "fell": bound < before})
+    nodes, offers = block["node"].combine_chunks(), pc.list_flatten(block["offers"])
+    lengths = pc.list_value_length(block["offers"]).to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    neighbour, offered, weight = offers.flatten()
+    neighbour = pc.index_in(neighbour, nodes).fill_null(-1).to_numpy()
+    offered, weight = offered.to_numpy(), weight.to_numpy()
+
+    bound, waiting = block["bound"].to_numpy().copy(), np.arange(len(nodes))
+    while len(waiting):
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths[waiting]) // _SLICE_OFFERS)) + 1
+        affected = []
+        for due in np.split(waiting, cuts):
+            firsts = np.cumsum(lengths[due]) - lengths[due]
+            owner = np.repeat(np.arange(len(due)), lengths[due])
+            rows = np.arange(len(owner)) + (starts[due] - firsts)[owner]
+            others = neighbour[rows]
+            values = np.where(others >= 0, bound[others], offered[rows])
+            lowered = np.minimum(bound[due], _h_indexes(values, weight[rows], owner, firsts))
+            weakened = (lowered < bound[due])[owner] & (values > lowered[owner]) & (others >= 0)
+            affected.append(np.unique(others[weakened]))
+            bound[due] = lowered
+        waiting = np.unique(np.concatenate(affected))
+    degree = np.add.reduceat(weight, starts, dtype=np.int64)
+    return pa.table({"node": nodes, "degree": degree, "bound": bound})
 
 
 def _h_indexes(
