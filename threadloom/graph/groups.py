@@ -7,14 +7,16 @@ by hash, lest neighbours keep trading places. All sums are of integers, which ma
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.graph.network import AuthorGraph, session_for
+from threadloom.graph.parts import PartitionedArcs
 from threadloom.operators.skew import find_hot_keys, lookup_join
-from threadloom.runtime import Saved
+from threadloom.runtime import Saved, in_session, side_session
 
 
 def author_groups(graph: AuthorGraph, tolerance: float = 1e-3) -> DataFrame:
@@ -23,13 +25,15 @@ def author_groups(graph: AuthorGraph, tolerance: float = 1e-3) -> DataFrame:
     Nodes move, and levels are added, for as long as modularity rises by more than ``tolerance``.
     """
     total = graph.total_strength or 1
-    arcs = graph.arcs.select("src", "dst", "weight")
-    nodes = Saved(graph.nodes.selectExpr("node", "strength", "0L AS inside"), q=_modularity(total))
+    session = _without_broadcasts(graph.session)
+    arcs = in_session(graph.arcs.select("src", "dst", "weight"), session)
+    authors = in_session(graph.nodes, session)
+    nodes = Saved(authors.selectExpr("node", "strength", "0L AS inside"), q=_modularity(total))
     levels, spent = [], []
     for level in count():
         labels = _move_nodes(arcs, nodes.rows, total, tolerance, seed=level)
         merged = Saved(_merge_groups(arcs, labels.rows), n_arcs=F.count("*"))
-        arcs = merged.read_in(session_for(graph.session, merged.measured["n_arcs"]))
+        arcs = merged.read_in(session_for(session, merged.measured["n_arcs"]))
         groups = arcs.groupBy(F.expr("src AS node")).agg(
             F.expr("sum(weight) AS strength"), F.expr("sum(IF(src = dst, weight, 0)) AS inside")
         )
@@ -41,7 +45,7 @@ def author_groups(graph: AuthorGraph, tolerance: float = 1e-3) -> DataFrame:
         if gain <= tolerance:
             break
 
-    members = graph.nodes.select("author", "node")
+    members = authors.select("author", "node")
     if levels:
         # Going from the top down joins the small tables first.
         final, *lower = (each.rows.select("node", "label") for each in reversed(levels))
@@ -56,6 +60,11 @@ def author_groups(graph: AuthorGraph, tolerance: float = 1e-3) -> DataFrame:
     return graph.hand_back(lookup_join(members, names, "node").select("author", "group_id"))
 
 
+def _without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A broadcast goes through the driver, which would collect all labels again at every step."""
+    return side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+
+
 def _modularity(total: int) -> Column:
     return F.expr(f"coalesce(sum(inside) / {total} - sum(pow(strength / {total}, 2)), 0)")
 
@@ -63,40 +72,50 @@ def _modularity(total: int) -> Column:
 def _move_nodes(
     arcs: DataFrame, nodes: DataFrame, total: int, tolerance: float, seed: int
 ) -> Saved:
-    """Let the nodes of one level, each alone at first, choose a group ``label``.
-
-    Each step also measures the modularity of the labels that it starts from.
-    """
+    """Let the nodes of one level, each alone at first, choose a group ``label``."""
     hubs = find_hot_keys(arcs, "src")
     # A loop without weight offers every node its own group, also if no neighbour is in it.
     offers = lookup_join(
         arcs.where("src != dst").union(nodes.selectExpr("node", "node", "0L")),
-        nodes.selectExpr("node AS dst", "strength"),
+        nodes.selectExpr("node AS dst", "strength").hint("shuffle_hash"),
         "dst",
         hot=hubs,
     )
+    with PartitionedArcs(offers, hubs) as placed:
+        return _take_steps(placed, nodes, total, tolerance, seed)
+
+
+def _choose_labels(offers: DataFrame, allowed: str, total: int) -> DataFrame:
+    """Each node's best ``allowed`` label, and its ``share`` of the modularity before it moves."""
     gain = f"ties - strength / {total} * (volume - IF(own, strength, 0))"
     share = F.expr(f"max(IF(own, ties / {total} - strength / {total} * volume / {total}, NULL))")
+    choice = f"max(IF({allowed}, struct({gain} AS gain, own, label), NULL)) AS best"
+    return (
+        offers.groupBy("part", "dst", "strength", "label", "volume")
+        .agg(F.expr("sum(weight) AS ties"), F.expr("bool_or(src = dst) AS own"))
+        .groupBy("dst", "part", "strength")
+        .agg(F.expr(choice), share.cast("decimal(20, 18)").alias("share"))
+        .selectExpr("dst AS node", "strength", "best.label", "best.own", "share")
+    )
+
+
+def _take_steps(
+    offers: PartitionedArcs, nodes: DataFrame, total: int, tolerance: float, seed: int
+) -> Saved:
+    """Move nodes while it pays. Each step measures the modularity of the labels it starts from."""
     states: list[Saved] = []
     for step in count():
         if not states:
             # Two lone nodes would swap labels, so at first a node may only join a stronger one.
-            groups = nodes.selectExpr("node AS src", "node AS label", "strength AS volume")
+            groups = nodes.selectExpr("node", "node AS label", "strength AS volume")
             allowed = "volume > strength OR volume = strength AND label <= dst"
         else:
             current = states[-1].rows
             volumes = current.groupBy("label").agg(F.expr("sum(strength) AS volume"))
-            groups = lookup_join(current.selectExpr("node AS src", "label"), volumes, "label")
+            groups = lookup_join(current.select("node", "label"), volumes, "label")
             allowed = f"own OR pmod(hash(dst, {seed}, {step}), 4) > 0"
-        choice = f"max(IF({allowed}, struct({gain} AS gain, own, label), NULL)) AS best"
-        chosen = (
-            lookup_join(offers, groups, "src", hot=hubs)
-            .groupBy("dst", "strength", "label", "volume")
-            .agg(F.expr("sum(weight) AS ties"), F.expr("bool_or(src = dst) AS own"))
-            .groupBy(F.expr("dst AS node"), "strength")
-            .agg(F.expr(choice), share.cast("decimal(20, 18)").alias("share"))
-            .select("node", "strength", "best.label", "best.own", "share")
-        )
+        choose = partial(_choose_labels, allowed=allowed, total=total)
+        chosen = offers.per_dst(offers.with_values(src=groups), choose)
         states.append(Saved(chosen, n_moved=F.expr("count_if(NOT own)"), q_before=F.sum("share")))
         if len(states) > 3:
             states.pop(0).release()
