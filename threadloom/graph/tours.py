@@ -1,8 +1,10 @@
-"""Reading order for reply trees of any size and shape, in DataFrame operations only.
+"""Reading order for reply trees of any size and shape.
 
-A tree is unrolled into its Euler tour, a linked list of stops: one at a node before its first
-child, and one after each child. Pointer doubling ranks that list in log(size) joins. No stop is
-pointed at twice, so neither a node with millions of replies nor a long chain makes a hot key.
+Trees that fit a task are dealt into buckets and placed there, which takes one shuffle.
+
+A larger tree is unrolled into its Euler tour, a linked list of stops: one at a node before its
+first child, and one after each child. Pointer doubling ranks that list in log(size) joins. No stop
+is pointed at twice, so neither a node with millions of replies nor a long chain makes a hot key.
 """
 
 from __future__ import annotations
@@ -10,19 +12,52 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadloom.graph.chunks import DEFAULT_CHUNK_ROWS, place
 from threadloom.operators.ranking import running_totals
-from threadloom.runtime import Saved
+from threadloom.runtime import Saved, shuffle_partitions
 
 
-def reading_order(nodes: DataFrame, sibling_order: Sequence[Column | str]) -> DataFrame:
+def reading_order(
+    nodes: DataFrame,
+    sibling_order: Sequence[Column | str],
+    within: str | None = None,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
     """Place each node (id, parent) of a forest under its parent and after its earlier siblings.
 
     Ids must be unique, a ``parent`` must be null or another row's id, and there must be no cycle.
     Returns ``id``, its ``root``, its ``depth`` and its ``position`` in the tree, both from 0.
+
+    ``within`` names a column that has one value throughout each tree; ids must then be strings or
+    numbers. Only values with over ``chunk_rows`` nodes take the tour. Neither affects a result.
     """
+    if within is None:
+        return _place_by_tour(nodes, sibling_order)
+    key = F.xxhash64(within)
+    sizes = nodes.groupBy(key.alias("key")).count()
+    n_nodes, large = sizes.selectExpr(
+        "zeroifnull(sum(count))", f"collect_list(IF(count > {chunk_rows}, key, NULL))"
+    ).first()
+    n_buckets = max(4 * n_nodes // chunk_rows, shuffle_partitions(nodes.sparkSession))
+    small = nodes.where(~key.isin(large)).withColumn("_bucket", F.pmod(key, F.lit(n_buckets)))
+    placed = _place_in_buckets(small, sibling_order)
+    if large:
+        placed = placed.union(_place_by_tour(nodes.where(key.isin(large)), sibling_order))
+    return placed
+
+
+def _place_in_buckets(nodes: DataFrame, sibling_order: Sequence[Column | str]) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*sibling_order))
+    buckets = nodes.select("_bucket", "id", "parent", rank.alias("rank")).groupBy("_bucket")
+    id_type = nodes.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, root {id_type}, depth bigint, position bigint"
+    return Saved(buckets.applyInArrow(place, schema)).rows
+
+
+def _place_by_tour(nodes: DataFrame, sibling_order: Sequence[Column | str]) -> DataFrame:
     passes = [_save(_tour(nodes, sibling_order))]
     while passes[-1].measured["n_open"]:
         passes.append(_save(_double(passes[-1].rows)))

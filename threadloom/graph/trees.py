@@ -51,6 +51,24 @@ def reply_depths(
     )
 
 
+def find_roots(nodes: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Each node's id, parent_id and created_utc with its ``root_id``, null if its chain is endless.
+
+    Ids must be unique, and a parent_id null or another row's id. ``link_id`` helps to form chunks.
+    """
+    columns, schema = ["id", "parent_id", "created_utc"], f"{chunks.CLIMBED}, created_utc "
+    schema += nodes.schema["created_utc"].dataType.simpleString()
+    climbed = map_chunks(nodes, _LOCALITY, columns, chunks.climb, schema, chunk_rows)
+    climbed = Saved(climbed.drop("chunk")).rows
+    leaving = Saved(climbed.where("open").select(*columns, "target"))
+    junctions = climbed.join(leaving.rows.selectExpr("target AS id").distinct(), "id", "left_semi")
+    junctions = _follow(junctions.select("id", "target", "steps", "open"))
+    ends = junctions.selectExpr("id AS target", "IF(open, NULL, target) AS root_id")
+    followed = Saved(lookup_join(leaving.rows, ends, "target").select(*columns, "root_id"))
+    leaving.release()
+    return followed.rows.union(climbed.where("NOT open").select(*columns, "target"))
+
+
 def subtree_sizes(comments: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per comment id: its direct replies, all its descendants and the longest chain below it.
 

@@ -45,13 +45,14 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     lines = _parse_lines(F.col("text"))
     passages = Saved(numbered.select("thread_id", "message_no", F.inline(let(lines, _passages))))
     parents = _choose_parents(_find_originals(passages.rows))
-    forest = Saved(numbered.select("message_no").join(parents, "message_no", "left")).rows
+    threads = numbered.select("message_no", "thread_id")
+    forest = Saved(threads.join(parents, "message_no", "left")).rows
     passages.release()
-    placed = reading_order(forest.toDF("id", "parent"), ["id"]).selectExpr(
+    placed = reading_order(forest.toDF("id", "thread", "parent"), ["id"], "thread").selectExpr(
         "id AS message_no", "root AS conversation", "depth", "position AS turn"
     )
     unquoted = numbered.withColumn("text", _own_text(lines))
-    return unquoted.join(forest, "message_no").join(placed, "message_no")
+    return unquoted.join(forest.drop("thread_id"), "message_no").join(placed, "message_no")
 
 
 def format_conversations(

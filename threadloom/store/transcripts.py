@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.functions.paths import COMMENTS
+from threadloom.functions.paths import COMMENTS, SUBMISSIONS
 from threadloom.graph.tours import reading_order
-from threadloom.graph.trees import reply_depths
+from threadloom.graph.trees import find_roots
 from threadloom.operators.skew import find_hot_keys, lookup_join
 from threadloom.operators.versions import both_kinds, merge_versions, possible_parents
 from threadloom.runtime import Saved
@@ -30,25 +30,21 @@ def export_transcripts(dataset: Dataset, destination: Dataset) -> DataFrame:
     ends are left out, and listed in ``comments_in_cycles``.
     """
     submissions, comments = open_forum(dataset)
-    links = merge_versions(comments, "parent_id", "link_id", "created_utc")
-    parents, hot = possible_parents(submissions, comments), find_hot_keys(comments, "parent_id")
-    linked = Saved(lookup_join(links, parents, "parent_id", "left", hot))
-    among_comments = F.when(F.col("parent_kind") == COMMENTS, F.col("parent_id"))
-    chains = reply_depths(submissions, linked.rows.withColumn("parent_id", among_comments))
+    nodes = find_roots(_link_items(submissions, comments))
     change = destination.change()
-    endless = change.replace(ENDLESS, chains.where("status = 'cycle'").select("id"))
+    rootless = nodes.where("root_id IS NULL").select(_id_in("id").alias("id"))
+    endless = change.replace(ENDLESS, rootless)
     if endless.n_rows:
         log.warning("%d comment(s) on or below a cycle left out; see %s", endless.n_rows, ENDLESS)
 
-    replies = linked.rows.join(endless.read(), "id", "left_anti").selectExpr(
-        "struct('comments' AS kind, id) AS id",
-        "nvl2(parent_kind, struct(parent_kind AS kind, parent_id AS id), NULL) AS parent",
-        "created_utc",
-    )
-    posts = submissions.selectExpr("struct('submissions' AS kind, id) AS id").distinct()
-    forest = Saved(replies.unionByName(posts, allowMissingColumns=True))
-    placed = reading_order(forest.rows, [F.asc_nulls_last("created_utc"), "id"]).selectExpr(
-        "id.kind", "id.id", "root.id AS root_id", "root.kind AS root_kind", "position", "depth"
+    forest = nodes.where("root_id IS NOT NULL").withColumnRenamed("parent_id", "parent")
+    placed = reading_order(forest, [F.asc_nulls_last("created_utc"), "id"], "root_id").select(
+        _kind_in("id").alias("kind"),
+        _id_in("id").alias("id"),
+        _id_in("root").alias("root_id"),
+        _kind_in("root").alias("root_kind"),
+        "position",
+        "depth",
     )
     shown = ["author", "created_utc", "score", "text", "selftext"]
     items = both_kinds(
@@ -58,9 +54,34 @@ def export_transcripts(dataset: Dataset, destination: Dataset) -> DataFrame:
         *shown,
     )
     merged = items.groupBy("kind", "id").agg(*(F.max(name).alias(name) for name in shown))
-    ordered = placed.join(merged, ["kind", "id"]).orderBy("root_id", "root_kind", "position")
-    change.replace(TRANSCRIPTS, ordered)
+    joined = placed.join(merged.hint("merge"), ["kind", "id"])
+    ordered = joined.orderBy("root_id", "root_kind", "position")
+    change.replace(TRANSCRIPTS, ordered, options={"compression": "zstd"})
     change.commit()
-    linked.release()
-    forest.release()
     return change.read(TRANSCRIPTS)
+
+
+def _link_items(submissions: DataFrame, comments: DataFrame) -> DataFrame:
+    """One row per item, whose ``id`` and ``parent_id`` are keys. A parent not stored is null."""
+    links = merge_versions(comments, "parent_id", "link_id", "created_utc")
+    parents, hot = possible_parents(submissions, comments), find_hot_keys(comments, "parent_id")
+    parent = F.when(F.isnotnull("parent_kind"), _key(F.col("parent_kind"), "parent_id"))
+    replies = lookup_join(links, parents.hint("merge"), "parent_id", "left", hot).select(
+        _key(F.lit(COMMENTS), "id").alias("id"), parent.alias("parent_id"), "link_id", "created_utc"
+    )
+    threads = submissions.selectExpr("id AS link_id").distinct()
+    posts = threads.withColumn("id", _key(F.lit(SUBMISSIONS), "link_id"))
+    return replies.unionByName(posts, allowMissingColumns=True)
+
+
+def _key(kind: Column, id_column: str) -> Column:
+    """The id behind its kind's initial, as a submission and a comment may have the same id."""
+    return F.concat_ws(":", F.substring(kind, 1, 1), id_column)
+
+
+def _kind_in(key: str) -> Column:
+    return F.when(F.col(key).startswith(COMMENTS[0]), COMMENTS).otherwise(SUBMISSIONS)
+
+
+def _id_in(key: str) -> Column:
+    return F.expr(f"IF(length({key}) > 1, substr({key}, 3), NULL)")
