@@ -1,6 +1,7 @@
 """All messages are made up."""
 
 import pyarrow as pa
+from pyspark.sql import GroupedData
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import table
@@ -46,6 +47,12 @@ def test_replies_stand_under_what_they_quote(spark):
     assert_same_rows(chats.select("thread_id", "part", "messages.depth", "chat"), expected)
 
 
+def test_messages_are_ordered_without_python_workers(spark, monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInArrow", None)
+    linked = link_quotations(messages(spark, MAILING_LIST[:3]))
+    assert_same_rows(linked.select("role", "turn"), [("ann", 0), ("bob", 0), ("cy", 1)])
+
+
 def test_a_common_passage_is_traced_to_its_latest_author(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(quotations, "_BAND_BITS", 2)
     rows = [(1, n, "user", "Go on." if n % 7 == 0 else f"> Go on.\nPart {n}") for n in range(40)]
