coordinated_authors: shuffle half as much to find the same pairs

Symptom: 0.07 GB of comments took 624 MB of shuffle writes and 647 MB of reads.
Evidence: Visits were copied at each join: 6.3 million rows (145 MB) to recheck set-aside threads from both authors' sides, 83 MB to pair neighbours and 70 MB to mark every author's busiest thread.
Fix: Send each join only the visits it needs. Only busy threads are set aside and are rechecked from one side, neighbours pair up over one shared shuffle, and shared threads are counted for paired authors alone. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1297 -> 905 s, shuffle 9.66 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.66 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 323 -> 285 MB; at 6 GB of input CPU 6174 -> 3218 s, shuffle 66.88 -> 23.75 GB, spill 0.00 -> 0.00 GB, read 16.02 -> 17.99 GB, longest task 137 -> 16 s, peak JVM execution memory of a task 747 -> 470 MB; with hot keys, at 1 GB of input CPU 2291 -> 804 s, shuffle 19.36 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.48 GB, longest task 52 -> 8 s, peak JVM execution memory of a task 606 -> 294 MB.

@@ -1,7 +1,8 @@
 """Accounts that keep turning up together, as leads to coordinated behaviour.
 
 Time is cut into slots as long as the greatest gap that counts. An author's comments in one slot
-of a thread are one *visit*, which can only meet visits of the same or a neighbouring slot.
+of a thread are one *visit*, which can only meet visits of the same or a neighbouring slot. Visits
+are joined by *cell*, a run of slots in a thread, so only those at its edge need to be sent twice.
 """
 
 from __future__ import annotations
@@ -16,7 +17,14 @@ from threadloom.operators.versions import merge_versions
 from threadloom.runtime import Saved
 
 _PAIR = ["author_a", "author_b"]
-_MEETING = ["least(author, other) AS author_a", "greatest(author, other) AS author_b", "link_id"]
+_UNDIRECTED = ["least(author, other) AS author_a", "greatest(author, other) AS author_b"]
+
+# Longer cells copy fewer visits, but compare more that are too far apart.
+_CELL_SLOTS = 8
+_THREAD_OF_CELL = "substring(cell, instr(cell, ' ') + 1)"
+
+# Up to this many visits, a thread's meetings are too few to be worth the joins that avoid them.
+_QUIET_VISITS = 256
 
 
 def coordinated_authors(
@@ -28,15 +36,20 @@ def coordinated_authors(
     counts those threads, ``n_shared`` all in which both comment, and ``share`` is their ratio.
     Versions of a comment are merged first; comments without a thread or time do not count.
     """
-    visits = Saved(_visits(comments, max(within_seconds, 1)))
-    marked = Saved(_set_aside_busiest(visits.rows, min_threads - 1))
-    visits.release()
-    proposed = Saved(_open_meetings(marked.rows, within_seconds))
-    meetings = proposed.rows.union(_further_meetings(proposed.rows, marked.rows, within_seconds))
-    counted = meetings.groupBy(_PAIR).agg(F.count_distinct("link_id").alias("n_met"))
-    pairs = Saved(counted.where(F.col("n_met") >= min_threads))
+    visits = _with_thread_size(_visits(comments, max(within_seconds, 1)))
+    quiet = visits.rows.where("size IS NULL")
+    busy = Saved(_set_aside_busiest(visits.rows.where("size IS NOT NULL"), min_threads - 1))
+    kept = quiet.unionByName(busy.rows.where("NOT aside").drop("aside"))
+    proposed = Saved(_open_meetings(kept, within_seconds))
+    counted = proposed.rows.union(_further_meetings(proposed.rows, busy.rows, within_seconds))
+    enough = counted.where(F.col("n_met") >= min_threads)
+    pairs = Saved(enough.groupBy(_PAIR).agg(F.max("n_met").alias("n_met")))
+    busy.release()
     proposed.release()
-    return _count_shared(pairs.rows, marked.rows).selectExpr("*", "n_met / n_shared AS share")
+    shared = _count_shared(pairs.rows, visits.rows)
+    visits.release()
+    pairs.release()
+    return shared.selectExpr("*", "n_met / n_shared AS share")
 
 
 def _visits(comments: DataFrame, slot_seconds: int) -> DataFrame:
@@ -50,6 +63,18 @@ def _visits(comments: DataFrame, slot_seconds: int) -> DataFrame:
     )
 
 
+def _with_thread_size(visits: DataFrame) -> Saved:
+    """Adds ``size``: the number of visits to a busy thread, and null for a quiet one."""
+    plain = Saved(visits)
+    sizes = plain.rows.groupBy("link_id").agg(F.count("*").alias("size"))
+    # Once saved, the list has a known size, by which Spark decides whether to shuffle the visits.
+    busy = Saved(sizes.where(F.col("size") > _QUIET_VISITS))
+    sized = Saved(lookup_join(plain.rows, busy.rows, "link_id", "left"))
+    plain.release()
+    busy.release()
+    return sized
+
+
 def _set_aside_busiest(visits: DataFrame, n_threads: int) -> DataFrame:
     """Marks the visits to each author's ``n_threads`` busiest threads as ``aside``.
 
@@ -58,56 +83,75 @@ def _set_aside_busiest(visits: DataFrame, n_threads: int) -> DataFrame:
     """
     if n_threads < 1:
         return visits.withColumn("aside", F.lit(False))
-    sized = lookup_join(visits, visits.groupBy("link_id").count(), "link_id")
-    threads = sized.select("author", "link_id", "count").distinct()
-    busiest = top_per_group(threads, ["author"], [F.desc("count"), "link_id"], n_threads)
+    threads = visits.select("author", "link_id", "size").distinct()
+    busiest = top_per_group(threads, ["author"], [F.desc("size"), "link_id"], n_threads)
     listed = busiest.groupBy("author").agg(F.collect_list("link_id").alias("busiest"))
     aside = F.array_contains("busiest", F.col("link_id")).alias("aside")
     return lookup_join(visits, listed, "author").select(*visits.columns, aside)
 
 
-def _as_others(visits: DataFrame, slots: str) -> DataFrame:
-    """The visits as the other side of a meeting, listed under each of the ``slots``."""
-    times = "came AS other_came", "went AS other_went"
-    return visits.selectExpr("author AS other", "link_id", f"explode({slots}) AS slot", *times)
+def _in_cells(visits: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+    """Lists each visit under its cell, and any other within so many slots before or after it."""
+    runs = f"sequence((slot - {before}) DIV {_CELL_SLOTS}, (slot + {after}) DIV {_CELL_SLOTS})"
+    listed = visits.selectExpr("*", f"explode({runs}) AS run")
+    return listed.selectExpr("concat_ws(' ', run, link_id) AS cell", "author", "came", "went")
 
 
-def _meetings(neighbours: DataFrame, within_seconds: int) -> DataFrame:
-    gap = F.expr("greatest(came - other_went, other_came - went)")
-    met = neighbours.where("author != other").where(gap <= within_seconds)
-    return met.selectExpr(*_MEETING).distinct()
+def _meetings(neighbours: DataFrame, within_seconds: int, *columns: str) -> DataFrame:
+    """``columns`` and the thread of those visits ``a`` and ``b`` that are close enough, once."""
+    gap = F.expr("greatest(a.came - b.went, b.came - a.went)")
+    met = neighbours.where(gap <= within_seconds)
+    return met.selectExpr(*columns, f"{_THREAD_OF_CELL} AS link_id").distinct()
 
 
 def _open_meetings(visits: DataFrame, within_seconds: int) -> DataFrame:
-    """The meetings in threads that neither author set aside."""
-    kept, cell = visits.where("NOT aside"), F.concat_ws(" ", "slot", "link_id")
-    others = _as_others(kept, "array(slot, slot + 1)").withColumn("cell", cell)
-    neighbours = lookup_join(kept.withColumn("cell", cell), others.drop("link_id", "slot"), "cell")
-    return _meetings(neighbours, within_seconds)
+    """The pairs that meet on these visits, and in how many threads, as ``n_met``."""
+    # Both sides are the same rows, so Spark writes a single shuffle for the two.
+    listed = _in_cells(visits, after=1)
+    neighbours = lookup_join(listed.alias("a"), listed.alias("b"), "cell")
+    pair = "a.author AS author_a", "b.author AS author_b"
+    met = _meetings(neighbours.where("a.author < b.author"), within_seconds, *pair)
+    return met.groupBy(_PAIR).agg(F.count("*").alias("n_met"))
 
 
 def _further_meetings(proposed: DataFrame, visits: DataFrame, within_seconds: int) -> DataFrame:
-    """The meetings of proposed pairs in the threads that one of the two set aside."""
-    both_ways = "stack(2, author_a, author_b, author_b, author_a) AS (author, other)"
-    pairs = proposed.select(_PAIR).distinct().selectExpr(both_ways)
-    others = _as_others(visits.where("aside"), "array(slot - 1, slot, slot + 1)")
-    hot = find_hot_keys(proposed.selectExpr(both_ways), "other")
-    sought = lookup_join(pairs, others, "other", hot=hot)
-    return _meetings(sought.join(visits, ["author", "link_id", "slot"]), within_seconds)
-
+    """The proposed pairs that also meet in threads set aside, with those added to ``n_met``.
 
-def _count_shared(pairs: DataFrame, visits: DataFrame) -> DataFrame:
-    """Adds ``n_shared``. Only the less active author's threads are tried, so bots cost little."""
-    threads = visits.select("author", "link_id").distinct()
-    activity, sized = threads.groupBy("author").count(), pairs
+    Of two authors, the one who went further down the order of threads has set aside every shared
+    thread that either did. So only that one's visits are tried, and in a tie the fewer.
+    """
+    aside, furthest = visits.where("aside"), F.max(F.struct(-F.col("size"), "link_id"))
+    ranks = aside.groupBy("author").agg(F.struct(furthest, -F.count("*")))
+    pairs = Saved(_directed(proposed, ranks)).rows
+    others = _in_cells(aside, before=1, after=1).withColumnRenamed("author", "other")
+    sought = lookup_join(pairs, others.alias("b"), "other")
+    neighbours = sought.join(_in_cells(visits).alias("a"), ["author", "cell"])
+    met = _meetings(neighbours, within_seconds, *_UNDIRECTED, "n_met")
+    return met.groupBy(_PAIR).agg(F.expr("max(n_met) + count(*) AS n_met"))
+
+
+def _directed(pairs: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The pairs of two authors in ``ranks``, as the lower ranked ``author`` and the ``other``."""
+    ranked = pairs
     for end in _PAIR:
         hot = find_hot_keys(pairs, end)
-        sized = lookup_join(sized, activity.toDF(end, f"n_{end}"), end, hot=hot)
-    directed = sized.selectExpr(
-        *pairs.columns,
-        "IF(n_author_a <= n_author_b, author_a, author_b) AS author",
-        "IF(n_author_a <= n_author_b, author_b, author_a) AS other",
+        ranked = lookup_join(ranked, ranks.toDF(end, f"rank_{end}"), end, hot=hot)
+    return ranked.selectExpr(
+        "IF(rank_author_a <= rank_author_b, author_a, author_b) AS author",
+        "IF(rank_author_a <= rank_author_b, author_b, author_a) AS other",
+        "n_met",
     )
-    tried = lookup_join(directed, threads, "author")
+
+
+def _count_shared(pairs: DataFrame, visits: DataFrame) -> DataFrame:
+    """Adds ``n_shared``. Only the less active author's threads are tried, so bots cost little."""
+    paired = Saved(pairs.select(F.explode(F.array(*_PAIR)).alias("author")).distinct()).rows
+    visited = lookup_join(visits, paired, "author", "left_semi").select("author", "link_id")
+    threads = Saved(visited.distinct()).rows
+    directed = _directed(pairs, threads.groupBy("author").count())
+    # A pair is repeated for every thread tried, so it travels as a number.
+    numbered = Saved(directed.withColumn("pair", F.monotonically_increasing_id())).rows
+    tried = lookup_join(numbered, threads, "author").select("pair", "other", "link_id")
     shared = tried.join(threads.toDF("other", "link_id"), ["other", "link_id"], "left_semi")
-    return shared.groupBy(pairs.columns).agg(F.count("*").alias("n_shared"))
+    counts = shared.groupBy("pair").agg(F.count("*").alias("n_shared"))
+    return numbered.join(counts, "pair").selectExpr(*_UNDIRECTED, "n_met", "n_shared")
