@@ -119,6 +119,42 @@ def test_comments_may_come_long_before_their_submission(spark, dataset, tmp_path
     assert_same_rows(run(), [("t3_a", 100, 2, 0)])
 
 
+def catch_up_on_replies(spark, dataset, folder, post_rows, comment_rows):
+    posts, comments = (
+        Inbox(spark, folder, f"forum_{kind}") for kind in ("submissions", "comments")
+    )
+    posts.deliver(*({"id": id, "created_utc": time} for id, time in post_rows))
+    comments.deliver(*comment_rows)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        progress = folder / "progress"
+        query = replies.track_first_hour_replies(posts.stream, comments.stream, dataset, progress)
+        query.awaitTermination()
+    return query
+
+
+def test_replies_keep_little_state_and_leave_none_to_replay(spark, dataset, tmp_path):
+    posts = [(f"t3_{hour}", 3600 * hour + 5) for hour in range(48)]
+    query = catch_up_on_replies(spark, dataset, tmp_path, posts, [])
+    stored = {state.operatorName: state for state in query.lastProgress.stateOperators}
+    assert 0 < stored["symmetricHashJoin"].numRowsUpdated < 5 * len(posts)
+    assert not list((tmp_path / "progress").rglob("*.changelog"))
+
+
+def test_the_first_hour_is_exact_at_any_time_and_on_odd_rows(spark, dataset, tmp_path):
+    times = [3600 * hour + second for hour in range(-13, 14) for second in (-1, 0, 1)]
+    times += [-(2**63), 2**63 - 2, 2**63 - 1]
+    posts = [("t3_a", time) for time in (*times, None)] + [(None, 0)]
+    # Each id comes with two different times.
+    timed = [(str(n // 2), time) for n, time in enumerate(times)]
+    comments = [comment(*each) for each in (*timed, ("untimed", None), (None, 0))]
+    comments.append(comment("no thread", 0, link_id=None))
+    catch_up_on_replies(spark, dataset, tmp_path, posts * 2, comments * 2)
+    expected = [
+        ("t3_a", time, len({id for id, at in timed if 0 <= at - time <= 3600}), 0) for time in times
+    ]
+    assert_same_rows(replies.FIRST_HOUR_REPLIES.read(dataset), expected)
+
+
 def test_a_batch_of_replies_reads_no_more_as_the_history_grows(spark, dataset, tmp_path):
     posts, comments = (
         Inbox(spark, tmp_path, f"forum_{kind}", maxFilesPerTrigger=1)

stream_first_hour_replies: write less to the join's state

Symptom: The stream took 253 CPU seconds per GB on 0.08 GB, a third of it garbage collection.
Evidence: The join stages took over half of that. Each submission was stored eight times, more rows than all comments together, and every restart replayed the whole state.
Fix: Key the join by six-hour period, so a submission is stored under five times on average with the same four lanes, and let catch-up runs save RocksDB snapshots that need no replay. Checkpoints from before cannot be continued; backfill into a new dataset.
Effect: at 1 GB of input CPU 1258 -> 892 s, shuffle 0.86 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7039 -> 4556 s, shuffle 5.67 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 77 -> 44 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1176 -> 885 s, shuffle 0.86 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -18,12 +18,13 @@ from threadloom.store.dataset import Change, Dataset, Snapshot, Table
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _OFF_HEAP_STATE = {
     STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Counting the entries would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
     # A batch then saves its own changes, and not a snapshot.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    _CHANGELOG: True,
 }
 
 _MAX_PENDING_BATCHES = 16
@@ -88,13 +89,16 @@ def start(
     checkpoint: str,
     interval: str | None = None,
     mode: str = "update",
+    snapshots: bool = False,
 ) -> StreamingQuery:
     """Start a query that ends once it has caught up, or with an ``interval`` runs until stopped.
 
-    State never expires, so it is kept in RocksDB unless the session names another store.
+    State never expires, so it is kept in RocksDB unless the session names another store. With
+    ``snapshots`` a batch saves RocksDB's new files, so that a restart has no changes to replay.
     """
     if not stream.sparkSession.conf.get(STATE_STORE, None):
-        stream = in_session(stream, side_session(stream.sparkSession, _OFF_HEAP_STATE))
+        settings = _OFF_HEAP_STATE | ({_CHANGELOG: False} if snapshots else {})
+        stream = in_session(stream, side_session(stream.sparkSession, settings))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(on_batch)

@@ -1,7 +1,7 @@
 """Each thread's response in its first hour, from streams of submissions and comments.
 
 Either side may come first, by any length of time, so the join remembers both for good. Its state
-is keyed by thread and hour, so a batch reads only what it touches, however long the history.
+is keyed by thread and period, so a batch reads only what it touches, however long the history.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from threadloom.streaming.batches import LiveTable, exactly_once, start
 
 WINDOW_SECONDS = 3600
 
+# Longer periods store fewer submissions twice, but put more of a thread under the same keys.
+_WINDOWS_PER_PERIOD = 6
+
 # An update holds the comments and delays that a thread has not had before.
 FIRST_HOUR_REPLIES = LiveTable(
     "first_hour_replies",
@@ -35,32 +38,36 @@ def track_first_hour_replies(
 ) -> StreamingQuery:
     """Keep ``FIRST_HOUR_REPLIES``: each submission's distinct early comments and least delay.
 
-    The comments of one thread and hour are spread over ``lanes`` keys, each with a copy of the
+    The comments of one thread and period are spread over ``lanes`` keys, each with a copy of the
     submission. That number must stay the same for as long as the checkpoint is used.
     """
     hour = f"created_utc DIV {WINDOW_SECONDS}"
-    # With the hour in the key, a submission meets only the comments of its own hour and the next.
+    first_lane = f"({hour}) DIV {_WINDOWS_PER_PERIOD} * {lanes}"
+    last_lane = f"({hour} + 1) DIV {_WINDOWS_PER_PERIOD} * {lanes} + {lanes - 1}"
+    # Lanes are numbered through all periods. Only in a period's last hour does a submission need
+    # those of the next as well.
     posts = (
         submissions.select("id", "created_utc")
         .dropna()
         .distinct()
-        .selectExpr("*", f"explode(array({hour}, {hour} + 1)) AS hour")
-        .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+        .selectExpr("*", f"explode(sequence({first_lane}, {last_lane})) AS lane")
     )
     replies = comments.selectExpr(
-        "link_id", "id", "created_utc", hour, f"pmod(hash(id), {lanes})"
-    ).toDF("id", "reply", "time", "hour", "lane")
+        "link_id", "id", "created_utc", f"{first_lane} + pmod(hash(id), {lanes})"
+    ).toDF("id", "reply", "time", "lane")
     # A comment counts once, but each of its versions may bring a new delay.
     facts = """inline(array(struct(reply, bigint(NULL) AS delay),
                             struct(string(NULL) AS reply, delay)))"""
     new_facts = (
-        posts.join(replies.dropna(), ["id", "hour", "lane"])
+        posts.join(replies.dropna(), ["id", "lane"])
         .withColumn("delay", F.try_subtract("time", "created_utc"))
         .where(f"delay BETWEEN 0 AND {WINDOW_SECONDS}")
         .selectExpr("id", "created_utc", facts)
         .distinct()
     )
-    return start(new_facts, exactly_once(dataset, _apply), checkpoint, interval, mode="append")
+    on_batch = exactly_once(dataset, _apply)
+    # A job that only catches up is started again and again, with both inputs in its state.
+    return start(new_facts, on_batch, checkpoint, interval, mode="append", snapshots=not interval)
 
 
 def _apply(change: Change, new_facts: DataFrame) -> None:
