@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.samples import frame, pack, read_rows, records, write_dump
+from tests.conftest import LARGE_TABLE_PLANS, session_settings
+from tests.measuring import plan_metric
+from tests.samples import frame, pack, read_rows, records, write_dump, write_tables
 from threadloom import (
     Dataset,
     build_dataset,
     load_dumps,
     load_in_batches,
     load_raw,
+    open_forum,
     optimize_layout,
     run_sql,
     upsert_release,
@@ -26,6 +29,7 @@ from threadloom.functions.paths import KINDS
 from threadloom.ingest import queries
 from threadloom.ingest.loading import store_lines
 from threadloom.ingest.promoting import promote_raw
+from threadloom.operators import lookups
 from threadloom.profiles import Profile, known_fields
 from threadloom.sources import archives, dumps
 from threadloom.sources.dumps import DumpFiles
@@ -83,6 +87,48 @@ def test_only_new_rows_are_laid_out_unless_the_keys_change(spark, prepared, tmp_
     assert len(authors) == 201 and authors == sorted(authors)
 
 
+def test_appended_rows_can_be_read_alone_until_a_rewrite(prepared, tmp_path):
+    load_dumps(prepared, write_dump(tmp_path / "e_submissions.zst", records("e", 2)), "submissions")
+    earlier = prepared.snapshot()
+    load_dumps(prepared, tmp_path / "old" / "b_comments.zst", "comments", "thin")
+    assert [rows.count() for rows in open_forum(prepared, since=earlier)] == [0, 50]
+    assert [rows.count() for rows in open_forum(prepared)] == [2, 250]
+    optimize_layout(prepared, force=True)
+    with pytest.raises(ValueError, match="rewritten"):
+        open_forum(prepared, since=earlier)
+
+
+def test_stored_rows_are_scanned_once_per_list_and_not_per_load(spark, tmp_path):
+    stored = [{"id": f"t1_{n}", "link_id": f"t3_{n}", "parent_id": f"t3_{n}"} for n in range(500)]
+    tables = {
+        "forum_comments": [row | {"subreddit": "a", "author": row["id"]} for row in stored],
+        "dump_lines": [
+            ("dumps/main/a_comments.zst", 0, '{"id":"7"}'),
+            ("dumps/late/a_comments.zst", 0, '{"id":"late","link_id":"t3_8"}'),
+        ],
+        "wanted_ids": [("t1_7",), ("t3_8",)],
+        "study_authors": [("t1_9", None)],
+    }
+    found = queries.load_into_prepared_dataset(spark, write_tables(tmp_path, tables))
+    first = [("id", "t1_7")] * 2 + [("link_id", "t1_8"), ("parent_id", "t1_8"), ("author", "t1_9")]
+    expected = [(load_no, *hit) for load_no in (1, 2) for hit in first]
+    expected.append((2, "link_id", "t1_late"))
+    assert_same_rows(found.select("load_no", "access", "id"), expected)
+    assert plan_metric(found, "Scan parquet", "numOutputRows") < 3 * len(stored)
+
+
+@pytest.mark.parametrize("settings", [{}, LARGE_TABLE_PLANS], ids=["short list", "long list"])
+def test_a_row_is_found_once_for_each_key_that_matches(spark, settings):
+    stored = [("a", "a", "ash"), ("a", "a", "ash"), ("b", "", None), ("ash", None, "a")]
+    rows = frame(spark, "id string, link_id string, author string", stored)
+    ids = frame(spark, "id string", [("a",), ("a",), ("",), (None,)])
+    wanted = {"id": ids, "link_id": ids, "author": frame(spark, "id string", [("ash",), (None,)])}
+    with session_settings(spark, settings):
+        expected = [(*stored[0], key) for key in wanted] * 2 + [("b", "", None, "link_id")]
+        assert_same_rows(lookups.by_keys(rows, wanted), expected)
+        assert_same_rows(lookups.by_keys(rows.limit(0), wanted), [])
+
+
 def test_an_upsert_rewrites_one_folder_and_keeps_the_layout(prepared, tmp_path):
     before = folders(prepared)
     recrawl = write_dump(tmp_path / "c_comments.zst", [{"id": "c25", "score": -1}])

load_into_prepared_dataset: stop searching the same rows again

Symptom: The job read 14.3 million rows for 0.10 GB of input, about ten times what its tables hold.
Evidence: 10.4 million of them went to the lookups, which scanned the whole dataset once per key and again after each load.
Fix: Stop repeating those scans. After a load only the appended folders are searched (open_forum's new "since") and earlier hits carry over, and keys with the same short list share a scan (by_keys). Long lists keep one join per key, so tasks hold no more rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 586 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.10 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3803 -> 2820 s, shuffle 32.27 -> 22.17 GB, spill 4.88 -> 5.37 GB, read 27.21 -> 21.60 GB, longest task 49 -> 40 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 842 -> 683 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.11 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -18,7 +18,7 @@ from threadloom.functions.coercion import to_bigint
 from threadloom.functions.paths import COMMENTS, KINDS, SUBMISSIONS, dump_kind
 from threadloom.ingest import building, loading, promoting, releases, reports
 from threadloom.operators.activity import yearly_activity
-from threadloom.operators.lookups import by_ids, in_month
+from threadloom.operators.lookups import by_keys, in_month
 from threadloom.operators.skew import lookup_join
 from threadloom.operators.versions import both_kinds, posts_and_comments
 from threadloom.plans.selection import missing_dumps
@@ -117,23 +117,28 @@ def promote_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_into_prepared_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append two deliveries to laid-out tables, and run every kind of lookup after each."""
+    """Append two deliveries to laid-out tables, and run every kind of lookup after each.
+
+    A load leaves earlier rows as they are, so each is searched once and stays a hit from then on.
+    """
     dataset, dumps, found = stored_dataset(spark, data_dir), read_lines(spark, data_dir), []
     wanted = dict.fromkeys(LOOKUP_KEYS, read_table(spark, data_dir, "wanted_ids"))
     wanted["author"] = read_table(spark, data_dir, "study_authors").selectExpr("author AS id")
     optimize_layout(dataset)
+    searched = None
     is_main = F.col("file").startswith("dumps/main/")
     for load_no, delivery in enumerate((is_main, ~is_main), 1):
         for kind in KINDS:
             loading.load_dumps(dataset, dumps.where(delivery).of_kind(kind), kind)
         optimize_layout(dataset)
-        for kind, rows in zip(KINDS, open_forum(dataset)):
-            lookups = {key: by_ids(rows, wanted[key], key) for key in wanted if key in rows.columns}
-            lookups["month"] = in_month(rows, "harbor_talk", 2020, 10)
-            for access, hits in lookups.items():
-                labels = f"{load_no}L AS load_no", f"'{access}' AS access", f"'{kind}' AS kind"
-                found.append(hits.selectExpr(*labels, *_LOOKED_UP))
-    return reduce(DataFrame.union, found)
+        for kind, rows in zip(KINDS, open_forum(dataset, since=searched)):
+            listed = by_keys(rows, {key: wanted[key] for key in wanted if key in rows.columns})
+            month = in_month(rows, "harbor_talk", 2020, 10).withColumn("access", F.lit("month"))
+            labels = f"{load_no}L AS load_no", "access", f"'{kind}' AS kind"
+            found.append(listed.union(month).selectExpr(*labels, *_LOOKED_UP))
+        searched = dataset.snapshot()
+    from_then_on = F.explode(F.sequence("load_no", F.lit(load_no)))
+    return reduce(DataFrame.union, found).withColumn("load_no", from_then_on)
 
 
 def load_list_in_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ Conditions compare stored columns with constants, so they reach the Parquet scan
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from threadloom.functions.dates import month_bounds
 from threadloom.functions.paths import COMMENTS, SUBMISSIONS
 from threadloom.operators.ranking import running_totals
-from threadloom.operators.skew import find_hot_keys, lookup_join
+from threadloom.operators.skew import find_hot_keys, lookup_join, will_be_broadcast
 from threadloom.operators.versions import both_kinds
 
 # The columns of a month's extract.
@@ -84,6 +86,24 @@ def by_ids(rows: DataFrame, ids: DataFrame | Iterable[str], key: str = "id") ->
     return lookup_join(rows, wanted, key, "left_semi").select(*rows.columns)
 
 
+def by_keys(rows: DataFrame, wanted: Mapping[str, DataFrame]) -> DataFrame:
+    """``by_ids`` for several keys. A row comes once for each that matches, named in ``access``.
+
+    Keys that have the same small table are looked up in one scan. A large table takes a shuffle,
+    whose tasks would then hold every row once per key, so there each key keeps its own join.
+    """
+    keys_of, found = defaultdict(list), []
+    for key, ids in wanted.items():
+        keys_of[ids].append(key)
+    for ids, keys in keys_of.items():
+        if len(keys) > 1 and will_be_broadcast(ids):
+            values = rows.unpivot(rows.columns, keys, "access", "_value")
+            found.append(by_ids(values, ids, "_value").drop("_value"))
+        else:
+            found += (by_ids(rows, ids, key).withColumn("access", F.lit(key)) for key in keys)
+    return reduce(DataFrame.union, found)
+
+
 def fetch_by_ids(submissions: DataFrame, comments: DataFrame, ids: DataFrame) -> DataFrame:
     """``by_ids`` over both tables. ``text`` is a submission's title or a comment's body."""
     rows = both_kinds(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.errors import ParseException
@@ -12,21 +13,25 @@ from pyspark.sql import functions as F
 
 from threadloom.errors import MissingTable, NotAQuery
 from threadloom.functions.dates import define_strftime
-from threadloom.functions.paths import COMMENTS, SUBMISSIONS
+from threadloom.functions.paths import COMMENTS, KINDS, SUBMISSIONS
 from threadloom.profiles import ID_PREFIXES
 from threadloom.runtime import in_session, side_session
-from threadloom.store.dataset import Dataset, Snapshot
+from threadloom.store.dataset import Dataset, Snapshot, Table
 
 # The ways in which a mere query can start a program or call any Java method.
 _ESCAPES = ("ScriptTransformation", "CallMethodViaReflection", "TryReflect")
 
 
-def open_forum(dataset: Dataset) -> tuple[DataFrame, DataFrame]:
+def open_forum(dataset: Dataset, since: Snapshot | None = None) -> tuple[DataFrame, DataFrame]:
     """The submissions and comments of one version, with ids that link_id and parent_id match.
 
-    Wide tables store bare ids, which get their prefixes here.
+    Wide tables store bare ids, which get their prefixes here. With ``since``, an earlier version,
+    only the rows appended after it are read. That is refused if its own rows have been rewritten.
     """
     snapshot = dataset.snapshot()
+    if since is not None:
+        for kind in since.tables.keys() & KINDS:
+            snapshot.tables[kind] = _appended(snapshot.table(kind), since.table(kind))
     return read_linked(snapshot, SUBMISSIONS), read_linked(snapshot, COMMENTS)
 
 
@@ -61,6 +66,13 @@ def run_sql(dataset: Dataset, query: str, parameters: Mapping[str, Any] | None =
     return in_session(result, dataset.spark)
 
 
+def _appended(table: Table, earlier: Table) -> Table:
+    known = set(earlier.folders)
+    if not known.issubset(table.folders):
+        raise ValueError("the table was rewritten, so its new rows cannot be told from the old")
+    return replace(table, folders=[each for each in table.folders if each not in known])
+
+
 def _require_query(spark: SparkSession, statement: str) -> None:
     """Ask Spark's parser. Syntax errors surface as they are; valid commands are refused."""
     parser = spark._jsparkSession.sessionState().sqlParser()
